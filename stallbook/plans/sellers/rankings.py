@@ -88,7 +88,7 @@ def customer_scores_by_seller(sales: DataFrame) -> DataFrame:
     """RFM measures and scores, 1 as best, among each seller's customers. Recency counts to the latest of all sales."""
     pair = ["seller_id", rfm.CUSTOMER]
     measures = rfm.rfm_measures(sales, pair).dropna(subset=pair)
-    return rfm.with_segment(with_group_tiles(measures, rfm.best_first(), rfm.TILES, ["seller_id"]))
+    return rfm.with_segment(with_group_tiles(measures, rfm.best_first(), rfm.TILES, "seller_id"))
 
 
 def seller_customer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
