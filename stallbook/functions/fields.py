@@ -23,6 +23,11 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether each field of a record is either free of double quotes or enclosed in them, inner ones doubled."""
+    return line.rlike(_RECORD)
+
+
 def split_record(line: Column) -> Column:
     """The unquoted fields of a comma-separated record; null if the record is null or badly quoted.
 
@@ -30,7 +35,7 @@ def split_record(line: Column) -> Column:
     """
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted_fields, _unquote)
+        is_well_quoted(line), F.transform(quoted_fields, _unquote)
     )
 
 

@@ -26,4 +26,4 @@ def great_circle_km(from_lat: str, from_lng: str, to_lat: str, to_lng: str) -> C
 def zip_text(prefix: str) -> Column:
     """A zip prefix with the leading zeros that storing it as a number lost."""
     digits = F.col(prefix).cast("string")
-    return F.lpad(digits, F.greatest(F.length(digits), F.lit(ZIP_DIGITS)), "0")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(ZIP_DIGITS)), "0").alias("zip_text")

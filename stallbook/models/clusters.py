@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,10 +12,18 @@ from pyspark.sql import functions as F
 
 from stallbook.plans.customers.rfm import CUSTOMER, MEASURES, known_customer_measures
 from stallbook.plans.star.sales import order_sales
+from stallbook.scratch import materialize
+from stallbook.session import side_by_side
 from stallbook.sources.feeds import Feeds
 
+FEATURES = ("recency_feature", "frequency_feature", "monetary_feature")
+
 # K-means finds a local optimum, so it is started from each of these seeds and the best result kept.
-SEEDS = (1, 2, 3)
+SEEDS = (1, 2, 3, 4)
+
+# The edge of a grid cell in standard deviations, and the fewest cells that can stand in for the customers.
+CELL_SIZE = 0.04
+MIN_CELLS = 2000
 
 Centres = list[list[float]]
 
@@ -22,8 +31,7 @@ Centres = list[list[float]]
 def cluster_customers(measures: DataFrame, clusters: int = 5) -> DataFrame:
     """Add ``cluster_id``, 1 for the cluster that spends most on average, to customers with all three measures."""
     customers = _with_features(measures.dropna(subset=list(MEASURES)))
-    centres = _learn_centres(customers, clusters)
-    assigned = customers.withColumn("centre", _nearest(centres)["centre"])
+    assigned = customers.withColumn("centre", _nearest(_learn_centres(customers, clusters)))
     spending = assigned.groupBy("centre").agg(F.avg(F.col("monetary").cast("double")).alias("mean")).collect()
     by_spending = [row.centre for row in sorted(spending, key=lambda row: (-row.mean, row.centre))]
     cluster_id = F.array_position(F.lit(by_spending).cast("array<int>"), F.col("centre")).cast("int")
@@ -31,39 +39,51 @@ def cluster_customers(measures: DataFrame, clusters: int = 5) -> DataFrame:
 
 
 def _with_features(customers: DataFrame) -> DataFrame:
-    """Add recency and the logarithms of the two long-tailed measures, each standardised, as ``point``."""
+    """Add recency and the logarithms of the two long-tailed measures, each standardised."""
     raw = [
         F.col("recency").cast("double"),
         F.log1p("frequency"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0))),
     ]
-    moments = customers.agg(*[F.array(F.avg(feature), F.stddev_pop(feature)) for feature in raw]).first()
-    scaled = [
-        (feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(raw, moments, strict=True)
-    ]
-    return customers.withColumn("point", F.array(*scaled))
+    moments = customers.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in raw]).first()
+    return customers.withColumns(
+        {
+            name: (value - mean) / spread if spread else F.lit(0.0)
+            for name, value, (mean, spread) in zip(FEATURES, raw, moments, strict=True)
+        }
+    )
 
 
 def _learn_centres(customers: DataFrame, clusters: int) -> Centres:
-    few = customers.select("point").distinct().limit(clusters + 1).collect()
+    """K-means takes dozens of passes. One pass sums all customers up on a fine grid, and the rest read only that."""
+    points = _weighted_means(customers, [F.floor(F.col(name) / CELL_SIZE) for name in FEATURES])
+    if points.count() < MIN_CELLS:
+        points = _weighted_means(customers, [F.col(name) for name in FEATURES])
+    few = points.take(clusters + 1)
     if len(few) <= clusters:
         return sorted(row.point for row in few)
-    vectors = customers.select(array_to_vector(F.col("point")).alias("features"))
-    models = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(vectors) for seed in SEEDS]
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
+    searches = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.002, weightCol="weight") for seed in SEEDS]
+    models = side_by_side(customers.sparkSession, [partial(search.fit, vectors) for search in searches])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
+def _weighted_means(customers: DataFrame, cell: list[Column]) -> DataFrame:
+    means = customers.groupBy(*cell).agg(F.array(*map(F.avg, FEATURES)).alias("point"), F.count("*").alias("weight"))
+    return materialize(means.select("point", "weight"))
+
+
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """The squared distance from ``point`` to the nearest of the centres, and that centre's index."""
+    """The index of the centre that is nearest to a customer's features."""
     candidates = [
         F.struct(
-            sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre)).alias("distance"),
+            sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre, strict=True)).alias("distance"),
             F.lit(index).alias("centre"),
         )
         for index, centre in enumerate(centres)
     ]
-    return F.array_min(F.array(*candidates).cast("array<struct<distance: double, centre: int>>"))
+    return F.array_min(F.array(*candidates).cast("array<struct<distance: double, centre: int>>"))["centre"]
 
 
 def rfm_clusters(spark: SparkSession, feed_dir: str, clusters: int = 5) -> DataFrame:

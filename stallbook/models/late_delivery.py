@@ -11,7 +11,7 @@ from stallbook.models.training import HOLDOUT_DAYS, as_examples, fit_probability
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.logistics.places import with_distance
 from stallbook.plans.star.dimensions import build_dim_orders
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import FeedFrames, Feeds
 
 # Longer distances come from misplaced zip points rather than from real routes.
@@ -42,15 +42,17 @@ def predict_delays(feeds: FeedFrames, holdout_days: int = HOLDOUT_DAYS) -> DataF
     )
     sellers = feeds["order_items"].select("order_id", "seller_id").distinct()
     parcels = materialize(with_distance(lookup_join(delivered, sellers, "order_id", "left"), feeds))
+    records = {"slow_seller": ("seller_id", "handling_days"), "slow_state": ("state", "transit_days")}
     # An order is as late as its slowest parcel.
     per_order = (
-        with_track_record(parcels, {"slow_seller": ("seller_id", "handling_days"), "slow_state": ("state", "transit_days")})
+        with_track_record(parcels, records)
         .groupBy("order_id", "is_past", "is_delayed", "promised_days")
         .agg(*[F.max(name).alias(name) for name in ("slow_seller", "slow_state", "distance_km")])
     )
     distance = F.when(F.col("distance_km") <= FARTHEST_KM, F.col("distance_km"))
     features = [F.col("promised_days"), distance, distance.isNull(), F.col("slow_seller"), F.col("slow_state")]
-    examples = as_examples(per_order, ["order_id", "is_delayed"], F.when(F.col("is_past"), F.col("is_delayed")), features)
+    label = F.when(F.col("is_past"), F.col("is_delayed"))
+    examples = as_examples(per_order, ["order_id", "is_delayed"], label, features)
     probability = fit_probability(examples)
     return examples.where(F.isnull("label")).select("order_id", "is_delayed", probability.alias("delay_probability"))
 

@@ -10,7 +10,7 @@ from stallbook.functions.times import date_of
 from stallbook.models.training import HOLDOUT_DAYS, as_examples, fit_probability, training_cutoff
 from stallbook.plans.customers.rfm import CUSTOMER
 from stallbook.plans.star.sales import order_sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
 
 

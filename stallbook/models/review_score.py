@@ -11,7 +11,7 @@ from stallbook.models.training import HOLDOUT_DAYS, as_examples, fit_value, trai
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.star.dimensions import build_dim_orders
 from stallbook.plans.star.sales import order_reviews
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import FeedFrames, Feeds
 
 WORST_SCORE, BEST_SCORE = 1.0, 5.0

@@ -15,7 +15,7 @@ from stallbook.functions.delivery import PURCHASED
 from stallbook.functions.money import or_zero
 from stallbook.functions.times import date_of
 from stallbook.operators.joins import lookup_join
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 # Models learn from what was bought up to this many days before the latest purchase, and predict the rest.
 HOLDOUT_DAYS = 180

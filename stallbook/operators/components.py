@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

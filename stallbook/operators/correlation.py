@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
 from stallbook.operators.ranking import with_running_totals
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 
 def correlate(rows: DataFrame, x: str, y: str) -> DataFrame:
@@ -19,7 +19,7 @@ def correlate(rows: DataFrame, x: str, y: str) -> DataFrame:
     pairs = materialize(complete.groupBy("x", "y").count())
     values = _centred_values(pairs)
     for axis in ("x", "y"):
-        centred = values.where(F.col("axis") == axis).select(F.col("value").alias(axis), F.struct("*").alias(f"on_{axis}"))
+        centred = values.where(F.col("axis") == axis).select("value", F.struct("*")).toDF(axis, f"on_{axis}")
         pairs = lookup_join(pairs, centred, axis)
 
     def moment(left: str, right: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 # The summed distance exceeds the least possible by at most this share, plus this much per point.
 RELATIVE_TOLERANCE = 0.009

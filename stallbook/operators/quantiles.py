@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
 from stallbook.operators.ranking import with_running_totals
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

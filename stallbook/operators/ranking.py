@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 MIN_SLICES = 8
 MAX_SLICES = 16_000

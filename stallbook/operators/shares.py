@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import ratio
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 
 def with_share(totals: DataFrame, amount: str, name: str) -> DataFrame:

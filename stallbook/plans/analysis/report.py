@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.money import TOTAL
 from stallbook.plans.analysis import headline
-from stallbook.plans.load.refresh import refresh_table, store_sales
-from stallbook.plans.star.sales import item_sales, with_revenue
-from stallbook.session import error_summary, local_frame, materialize
+from stallbook.plans.load.refresh import temporary_warehouse
+from stallbook.plans.star.sales import ITEM_DETAILS, item_sales, with_revenue
+from stallbook.scratch import materialize
+from stallbook.session import error_summary, local_frame
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import DIM_CUSTOMERS, FACT_ORDER_ITEMS
 from stallbook.sources.warehouse import Warehouse
@@ -52,7 +53,7 @@ def run_each(analyses: Mapping[str, Callable[[], DataFrame]]) -> list[Outcome]:
     outcomes = []
     for name, analysis in analyses.items():
         try:
-            outcomes.append(Outcome(name, rows=_computed(analysis())))
+            outcomes.append(Outcome(name, rows=materialize(analysis())))
             log.info("%s is done", name)
         except Exception as error:
             outcomes.append(Outcome(name, error=error_summary(error)))
@@ -60,13 +61,6 @@ def run_each(analyses: Mapping[str, Callable[[], DataFrame]]) -> list[Outcome]:
     return outcomes
 
 
-def _computed(result: DataFrame) -> DataFrame:
-    if not result.columns:
-        return result
-    # Stored under positional names, because a query may well return two columns of the same name.
-    return materialize(result.toDF(*[f"c{index}" for index in range(len(result.columns))])).toDF(*result.columns)
-
-
 def run_report(spark: SparkSession, warehouse_dir: str, analyses: Sequence[str] = tuple(ANALYSES)) -> DataFrame:
     """Run standard analyses on a loaded warehouse as one report. One that fails is logged and adds no rows."""
     if unknown := [name for name in analyses if name not in ANALYSES]:
@@ -80,7 +74,6 @@ def run_report(spark: SparkSession, warehouse_dir: str, analyses: Sequence[str]
 
 def analysis_report(spark: SparkSession, feed_dir: str, analyses: Sequence[str] = tuple(ANALYSES)) -> DataFrame:
     """The standard report for an export: store what it reads in a temporary warehouse, and run it there."""
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark)
-    refresh_table(feeds, warehouse, DIM_CUSTOMERS)
-    store_sales(warehouse, item_sales(feeds))
+    feeds = Feeds(spark, feed_dir)
+    warehouse = temporary_warehouse(feeds, item_sales(feeds).drop(*ITEM_DETAILS), [DIM_CUSTOMERS])
     return run_report(spark, warehouse.location, analyses)

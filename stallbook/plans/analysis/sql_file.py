@@ -8,6 +8,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType
 
 from stallbook.plans.analysis.report import Outcome, run_each
 from stallbook.plans.load.schema import load_from_scratch
@@ -18,6 +19,9 @@ from stallbook.sources.warehouse import Warehouse
 
 STARTER_FILE = "starter_analyses.sql"
 
+# Spark's type for one date minus another. Warehouse SQL expects a number of days, so that is what is shown.
+_DATE_DIFFERENCE = DayTimeIntervalType(DayTimeIntervalType.DAY)
+
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(f"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
@@ -33,34 +37,46 @@ def run_statements(warehouse: Warehouse, script: str) -> list[Outcome]:
     """Run the statements in order, with every warehouse table as a view under its name.
 
     They run in a session of their own: views and settings that they make carry over from one statement
-    to the next, but not to the caller.
+    to the next, but not to the caller. Statements differ in their columns, so each result row is JSON,
+    next to a ``row_order`` that rises in the order in which the statement returned it.
     """
     session = sibling_session(warehouse.spark)
     stored = Warehouse(session, warehouse.location)
     for name in stored.table_names():
         stored.read(stored.declaration(name)).createOrReplaceTempView(name)
     statements = enumerate(split_statements(script), 1)
-    return run_each({f"statement {number}": partial(session.sql, text) for number, text in statements})
+    return run_each({f"statement {number}": partial(_result_rows, session, text) for number, text in statements})
+
+
+def _result_rows(session: SparkSession, statement: str) -> DataFrame:
+    result = session.sql(statement)
+    # Columns are taken by position, because a query may well return two of the same name.
+    by_position = result.toDF(*[f"c{index}" for index in range(len(result.columns))])
+    values = [
+        (F.col(position).cast("int") if field.dataType == _DATE_DIFFERENCE else F.col(position)).alias(field.name)
+        for position, field in zip(by_position.columns, result.schema, strict=True)
+    ]
+    as_json = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+    return by_position.select(F.monotonically_increasing_id().alias("row_order"), as_json.alias("result_row"))
 
 
 def run_sql_file(spark: SparkSession, warehouse_dir: str, sql_file: str | None = None) -> DataFrame:
     """Run a file of semicolon-separated statements on a loaded warehouse, going on past failures.
 
-    Statements differ in their columns, so each result row comes back as JSON; a statement that fails
-    or returns nothing has one row without it. Without a file, the starter analyses are run.
+    Each result row comes back as JSON; a statement that fails or returns nothing has one row without
+    it. Without a file, the starter analyses are run.
     """
     starter = resources.files(__package__) / STARTER_FILE
     script = Files(spark).read_text(sql_file) if sql_file else starter.read_text(encoding="utf-8")
     outcomes = list(enumerate(run_statements(Warehouse(spark, warehouse_dir), script), 1))
     statuses = [(number, "failed" if outcome.error else "done", outcome.error) for number, outcome in outcomes]
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     results = reduce(
         DataFrame.union,
-        [outcome.rows.select(F.lit(number), as_json) for number, outcome in outcomes if outcome.error is None],
-        local_frame(spark, [], "statement_no int, result_row string"),
+        [outcome.rows.select(F.lit(number), "*") for number, outcome in outcomes if outcome.error is None],
+        local_frame(spark, [], "statement_no int, row_order bigint, result_row string"),
     )
     statements = local_frame(spark, statuses, "statement_no int, status string, error string")
-    return statements.join(results, "statement_no", "left")
+    return statements.join(results, "statement_no", "left").orderBy("statement_no", "row_order")
 
 
 def analysis_file_run(spark: SparkSession, feed_dir: str, sql_file: str | None = None) -> DataFrame:

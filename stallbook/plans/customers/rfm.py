@@ -16,7 +16,7 @@ from stallbook.functions.times import date_of
 from stallbook.operators.ranking import ascending, descending, sort_key, with_tiles
 from stallbook.plans.star.dimensions import build_dim_customers
 from stallbook.plans.star.sales import order_sales, with_revenue
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import CUSTOMER_RFM, DIM_CUSTOMERS, FACT_ORDER_ITEMS
 from stallbook.sources.warehouse import Warehouse

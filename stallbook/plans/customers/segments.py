@@ -12,7 +12,7 @@ from stallbook.operators.shares import with_share
 from stallbook.plans.customers import rfm
 from stallbook.plans.customers.rfm import CUSTOMER
 from stallbook.plans.star.sales import order_sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
 
 # The segments that marketing acts on; all others are labelled 'Other'.

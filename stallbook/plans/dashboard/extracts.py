@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stallbook.plans.customers.rfm import build_customer_rfm
 from stallbook.plans.dashboard import sheets
-from stallbook.plans.load.refresh import refresh_table, store_sales
-from stallbook.plans.star.sales import item_sales, with_revenue, with_review
-from stallbook.session import materialize
+from stallbook.plans.load.refresh import temporary_warehouse
+from stallbook.plans.star.sales import ITEM_DETAILS, item_sales, with_revenue, with_review
+from stallbook.scratch import materialize
+from stallbook.session import side_by_side
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS, FACT_ORDER_ITEMS, Table
 from stallbook.sources.warehouse import Warehouse
@@ -44,6 +45,7 @@ def build_sheets(warehouse: Warehouse, states: Sequence[str] | None, segments: S
     sales = with_revenue(warehouse.read_bucketed(FACT_ORDER_ITEMS)).withColumn("item_rows", F.lit(1))
     customers, geolocation, orders = map(warehouse.read, (DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS))
     cards = materialize(sheets.kpi_cards(sales))
+    marks = sheets.sales_map(sales, customers, geolocation, states)
 
     def card(title: str, figure: str, text: str) -> Sheet:
         return Sheet(title, EXECUTIVE, cards.select(figure, text), figure)
@@ -52,7 +54,7 @@ def build_sheets(warehouse: Warehouse, states: Sequence[str] | None, segments: S
         card("Total Revenue KPI", "total_revenue", "revenue_text"),
         card("Total Orders KPI", "total_orders", "orders_text"),
         card("AOV KPI", "average_order_value", "average_order_value_text"),
-        Sheet("Sales by State Map", EXECUTIVE, sheets.sales_map(sales, customers, geolocation, states), "total_revenue"),
+        Sheet("Sales by State Map", EXECUTIVE, marks, "total_revenue"),
         Sheet("RFM Analysis", CUSTOMERS, sheets.rfm_sheet(build_customer_rfm(sales, customers), segments), "monetary"),
         Sheet("Review Score by Delivery", LOGISTICS, sheets.review_by_delivery(sales, orders), "review_score_sum"),
     ]
@@ -66,16 +68,17 @@ def refresh_extracts(
 ) -> DataFrame:
     """Replace each sheet's extract in a loaded warehouse, and report its rows and the total of its measure."""
     warehouse = Warehouse(spark, warehouse_dir)
-    summaries = [
-        warehouse.replace(sheet.extract, sheet.rows).agg(
-            F.lit(sheet.title).alias("sheet"),
-            F.lit(sheet.dashboard).alias("dashboard"),
-            F.count("*").alias("mark_count"),
-            F.sum(sheet.measure).cast("double").alias("measure_total"),
-        )
-        for sheet in build_sheets(warehouse, states, segments)
-    ]
-    return reduce(DataFrame.union, summaries)
+    writes = [partial(_store_extract, warehouse, sheet) for sheet in build_sheets(warehouse, states, segments)]
+    return reduce(DataFrame.union, side_by_side(spark, writes))
+
+
+def _store_extract(warehouse: Warehouse, sheet: Sheet) -> DataFrame:
+    return warehouse.replace(sheet.extract, sheet.rows).agg(
+        F.lit(sheet.title).alias("sheet"),
+        F.lit(sheet.dashboard).alias("dashboard"),
+        F.count("*").alias("mark_count"),
+        F.sum(sheet.measure).cast("double").alias("measure_total"),
+    )
 
 
 def dashboard_refresh(
@@ -85,8 +88,7 @@ def dashboard_refresh(
     segments: Sequence[str] = sheets.DEFAULT_SEGMENTS,
 ) -> DataFrame:
     """The dashboard refresh for an export: store what it reads in a temporary warehouse, and run it there."""
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark)
-    for table in (DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS):
-        refresh_table(feeds, warehouse, table)
-    store_sales(warehouse, with_review(item_sales(feeds), feeds["reviews"]))
+    feeds = Feeds(spark, feed_dir)
+    sales = with_review(item_sales(feeds), feeds["reviews"]).drop(*ITEM_DETAILS)
+    warehouse = temporary_warehouse(feeds, sales, [DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS])
     return refresh_extracts(spark, warehouse.location, states, segments)

@@ -71,7 +71,7 @@ def sales_map(
         {"geolocation_zip_code_prefix": ZIP, "geolocation_lat": "latitude", "geolocation_lng": "longitude"}
     )
     return marks.join(points, ZIP, "left").select(
-        "customer_state", ZIP, zip_text(ZIP).alias("zip_text"), "customer_city", "latitude", "longitude", "total_revenue"
+        "customer_state", ZIP, zip_text(ZIP), "customer_city", "latitude", "longitude", "total_revenue"
     )
 
 
@@ -82,7 +82,7 @@ def rfm_sheet(customer_rfm: DataFrame, segments: Sequence[str] = DEFAULT_SEGMENT
 
 
 def review_by_delivery(sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items and their summed review scores for punctual and delayed orders. A row of ``sales`` is ``item_rows`` items."""
+    """Items and summed review scores for punctual and delayed orders. A row of ``sales`` is ``item_rows`` items."""
     timelines = orders.select("order_id", delivery_timeline()).where(F.col("delivery_timeline").isin(ON_TIME, DELAYED))
     return (
         lookup_join(sales, timelines, "order_id")

@@ -23,7 +23,8 @@ from stallbook.functions.times import date_of, month_of
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.customers.rfm import refresh_stored_rfm
 from stallbook.plans.dashboard.sheets import only_value
-from stallbook.plans.load.refresh import refresh_table
+from stallbook.plans.load.refresh import temporary_warehouse
+from stallbook.plans.star.sales import build_fact
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import CUSTOMER_RFM, DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS, FACT_ORDER_ITEMS, Table
 from stallbook.sources.warehouse import Warehouse
@@ -69,7 +70,10 @@ Filters = Mapping[str, Sequence[object]]
 
 
 def compose_view(
-    tables: Mapping[Table, DataFrame], dimensions: Sequence[str], measures: Sequence[str], filters: Filters | None = None
+    tables: Mapping[Table, DataFrame],
+    dimensions: Sequence[str],
+    measures: Sequence[str],
+    filters: Filters | None = None,
 ) -> DataFrame:
     """One row per combination of ``dimensions`` that occurs, with the ``measures``.
 
@@ -106,7 +110,8 @@ class _RelatedRows:
             self._labelled.add(table)
         for name, members in filters.items():
             table, value = _field(name)
-            self._rows[table] = self._rows[table].where(value.isin(list(members)) | (value.isNull() & (None in members)))
+            is_member = value.isin(list(members)) | (value.isNull() & (None in members))
+            self._rows[table] = self._rows[table].where(is_member)
             self._filtered.add(table)
 
     def labelled(self, table: Table, came_from: Table | None = None) -> DataFrame:
@@ -176,8 +181,7 @@ def dashboard_custom_view(
     filters: Filters | None = None,
 ) -> DataFrame:
     """A user's view of an export: store the five tables in a temporary warehouse, and answer it there."""
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark)
-    for table in (DIM_CUSTOMERS, DIM_GEOLOCATION, FACT_ORDER_ITEMS, DIM_ORDERS):
-        refresh_table(feeds, warehouse, table)
+    feeds = Feeds(spark, feed_dir)
+    warehouse = temporary_warehouse(feeds, build_fact(feeds), [DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS])
     refresh_stored_rfm(spark, warehouse.location)
     return query_view(spark, warehouse.location, dimensions, measures, filters)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.fields import STRICT_TYPES, number_problem
 from stallbook.operators.fence import computed_once
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources import deliveries
 from stallbook.sources.feeds import with_parsed_times
 from stallbook.sources.tables import Table

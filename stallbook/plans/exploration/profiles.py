@@ -46,7 +46,8 @@ def numeric_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
         for feed, names in NUMERIC_MEASURES.items()
     ]
     finite = reduce(DataFrame.union, stacked).where(F.abs("x") < float("inf"))
-    measures = local_frame(spark, [(name,) for names in NUMERIC_MEASURES.values() for name in names], "column_name string")
+    all_names = [(name,) for names in NUMERIC_MEASURES.values() for name in names]
+    measures = local_frame(spark, all_names, "column_name string")
     return measures.join(describe(finite, "column_name", "x"), "column_name", "left").fillna({"value_count": 0})
 
 

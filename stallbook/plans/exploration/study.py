@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.plans.exploration import distributions, lateness, profiles
+from stallbook.session import side_by_side
 from stallbook.sources.feeds import FeedFrames, Feeds
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
@@ -38,8 +39,12 @@ SECTIONS = {
 
 def run_study(feeds: FeedFrames, results: Warehouse) -> dict[str, DataFrame]:
     """Compute every finding in full, store it as ``study_<finding>``, and return them by name."""
-    findings = {name: find(feeds) for name, find in FINDINGS.items()}
-    return {name: results.replace(Table.like(f"study_{name}", rows), rows) for name, rows in findings.items()}
+
+    def store(name: str) -> tuple[str, DataFrame]:
+        rows = FINDINGS[name](feeds)
+        return name, results.replace(Table.like(f"study_{name}", rows), rows)
+
+    return dict(side_by_side(results.spark, [partial(store, name) for name in FINDINGS]))
 
 
 def exploration_report(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from stallbook.operators.joins import restrict_to
 from stallbook.plans.customers.rfm import with_recency
 from stallbook.plans.load.refresh import ORDERS_LINE, last_line, refresh_table
 from stallbook.plans.star.sales import build_fact, order_sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import FeedFrames, Feeds, with_parsed_times
 from stallbook.sources.journal import after, journal_first_sightings
 from stallbook.sources.tables import FACT_ORDER_ITEMS, Table
@@ -101,7 +101,8 @@ def fact_incremental_load(spark: SparkSession, feed_dir: str, warehouse_dir: str
     month = month_of("order_purchase_timestamp").alias("purchase_month")
     before = warehouse.read(FACT_ORDER_ITEMS).select(month, F.lit(True).alias("is_before"))
     add_new_sales(feeds, warehouse)
-    now = warehouse.read(FACT_ORDER_ITEMS).select(month, F.lit(False).alias("is_before"), item_revenue().alias("amount"))
+    amount = item_revenue().alias("amount")
+    now = warehouse.read(FACT_ORDER_ITEMS).select(month, F.lit(False).alias("is_before"), amount)
     return (
         now.unionByName(before, allowMissingColumns=True)
         .groupBy("purchase_month")

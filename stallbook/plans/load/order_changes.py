@@ -9,7 +9,7 @@ from stallbook.operators.dedup import last_per_key
 from stallbook.operators.joins import restrict_to
 from stallbook.plans.deliveries.ingest import typed_records
 from stallbook.plans.load.refresh import refresh_table
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.deliveries import read_files, read_lines
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.journal import after

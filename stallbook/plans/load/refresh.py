@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from stallbook.plans.customers.rfm import refresh_stored_rfm
 from stallbook.plans.star import dimensions
 from stallbook.plans.star.sales import build_fact
-from stallbook.session import error_summary, local_frame
+from stallbook.session import error_summary, local_frame, side_by_side
 from stallbook.sources import tables
 from stallbook.sources.feeds import FeedFrames, Feeds
 from stallbook.sources.tables import Table
@@ -109,10 +110,13 @@ def refresh_table(feeds: FeedFrames, warehouse: Warehouse, table: Table) -> Data
     return warehouse.replace(table, BUILDERS[table](feeds), progress)
 
 
-def store_sales(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Store item sales as a slim fact table, for a temporary warehouse that serves only reports by order and buyer."""
-    fact = tables.FACT_ORDER_ITEMS.narrowed_to(sales.drop("order_item_id", "product_id", "seller_id").columns)
-    warehouse.replace(fact, fact.project(sales))
+def temporary_warehouse(feeds: FeedFrames, sales: DataFrame, needed: Sequence[Table]) -> Warehouse:
+    """A warehouse for a single report: the dimensions it needs, and whichever fact columns ``sales`` has."""
+    warehouse = Warehouse(sales.sparkSession)
+    fact = tables.FACT_ORDER_ITEMS.narrowed_to(sales.columns)
+    star = {fact: fact.project(sales), **{table: BUILDERS[table](feeds) for table in needed}}
+    side_by_side(warehouse.spark, [partial(warehouse.replace, table, rows) for table, rows in star.items()])
+    return warehouse
 
 
 def dim_customers(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans.star.dimensions import customer_addresses
 from stallbook.plans.star.sales import build_fact
-from stallbook.session import scratch_folder
+from stallbook.scratch import scratch_folder
 from stallbook.sources.feeds import Feeds
-from stallbook.sources.staging import read_staged, staged_lines, write_staged
+from stallbook.sources.staging import read_staged, staged_folder, staged_lines, write_staged
 from stallbook.sources.tables import DIM_CUSTOMERS, FACT_ORDER_ITEMS, Table
 from stallbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+def stage(rows: DataFrame, table: Table, staging_dir: str | None) -> str:
+    """Export a table's rows, without a ``staging_dir`` to a temporary one, and return the folder of the files."""
+    spark = rows.sparkSession
+    staging_dir = staging_dir or scratch_folder(spark, "staging")
+    write_staged(rows, table, staging_dir)
+    folder = staged_folder(spark, table, staging_dir)
+    log.info("%s is staged in %s", table.name, folder)
+    return folder
 
-def load_staged(warehouse: Warehouse, table: Table, staging_dir: str) -> DataFrame:
-    """Replace a table by its staging files, cutting over-wide text. One bad record fails the whole load."""
-    return warehouse.replace(table, read_staged(warehouse.spark, table, staging_dir), rebalance=True)
+
+def load_staged(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
+    """Replace a table by the staging files at ``path``, cutting over-wide text. One bad record fails the load."""
+    return warehouse.replace(table, read_staged(warehouse.spark, table, path), rebalance=True)
 
 
 def fact_staging_export(spark: SparkSession, feed_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Export the fact table as pipe-delimited staging files, and return the records that the files hold."""
-    staging_dir = staging_dir or scratch_folder(spark, "staging")
-    write_staged(build_fact(Feeds(spark, feed_dir)), FACT_ORDER_ITEMS, staging_dir)
-    return staged_lines(read_staged(spark, FACT_ORDER_ITEMS.as_text(), staging_dir))
+    folder = stage(build_fact(Feeds(spark, feed_dir)), FACT_ORDER_ITEMS, staging_dir)
+    return staged_lines(read_staged(spark, FACT_ORDER_ITEMS.as_text(), folder))
 
 
 def staged_table_load(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, staging_dir: str | None = None
 ) -> DataFrame:
     """Bulk-load the customer dimension by way of staging files, and return the stored table."""
-    staging_dir = staging_dir or scratch_folder(spark, "staging")
-    write_staged(customer_addresses(Feeds(spark, feed_dir)), DIM_CUSTOMERS, staging_dir)
-    return load_staged(Warehouse(spark, warehouse_dir), DIM_CUSTOMERS, staging_dir)
+    folder = stage(customer_addresses(Feeds(spark, feed_dir)), DIM_CUSTOMERS, staging_dir)
+    return load_staged(Warehouse(spark, warehouse_dir), DIM_CUSTOMERS, folder)

@@ -12,7 +12,7 @@ from stallbook.operators.geometric_median import geometric_medians
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.star.dimensions import build_dim_geolocation
 from stallbook.plans.star.sales import item_sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import FeedFrames, Feeds
 
 ZIP = "geolocation_zip_code_prefix"

@@ -35,8 +35,8 @@ def order_lanes(feeds: FeedFrames) -> DataFrame:
     )
     customer_states = feeds["customers"].select("customer_id", cut_to_width("customer_state")).dropna().distinct()
     seller_states = feeds["sellers"].select("seller_id", cut_to_width("seller_state")).dropna().distinct()
-    origins = lookup_join(feeds["order_items"], seller_states, "seller_id").select("order_id", "seller_state").distinct()
-    return lookup_join(orders, customer_states, "customer_id").join(origins, "order_id")
+    origins = lookup_join(feeds["order_items"], seller_states, "seller_id").select("order_id", "seller_state")
+    return lookup_join(orders, customer_states, "customer_id").join(origins.distinct(), "order_id")
 
 
 def delivery_lane_performance(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def unbalanced_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
         .when(F.col("difference") > 0, "overpaid")
         .when(F.col("difference") < 0, "underpaid")
     )
-    return balances.select("order_id", problem.alias("problem"), "billed", "paid", "difference").dropna(subset="problem")
+    judged = balances.select("order_id", problem.alias("problem"), "billed", "paid", "difference")
+    return judged.where(F.isnotnull("problem"))
 
 
 def payment_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stallbook.plans.customers import rfm
 from stallbook.plans.sellers.performance import seller_sales
 from stallbook.plans.star.dimensions import build_dim_products
 from stallbook.plans.star.sales import item_sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
 
 

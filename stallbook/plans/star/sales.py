@@ -6,7 +6,7 @@ that a feed repeats counts again, and a row without a match drops out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT, item_revenue, or_zero, total_or_zero
@@ -14,6 +14,9 @@ from stallbook.operators.joins import lookup_join
 from stallbook.sources.feeds import FeedFrames, with_parsed_times
 from stallbook.sources.tables import FACT_ORDER_ITEMS, cut_to_width
 
+# The fact columns that reports by order or buyer can do without.
+ITEM_DETAILS = ("order_item_id", "product_id", "seller_id")
+
 
 def order_lines(feeds: FeedFrames) -> DataFrame:
     """Each order line, times parsed, with its buyer and the address that this order went to."""
@@ -80,25 +83,28 @@ def order_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def with_payment(sales: DataFrame, payments: DataFrame) -> DataFrame:
-    """Repeat each order's payment on its sales. Summing it over them counts it once per item."""
-    return lookup_join(sales, order_payments(payments), "order_id", "left").withColumns(
-        {
-            "payment_value": or_zero("payment_value").try_cast(AMOUNT),
-            "payment_installments": or_zero("payment_installments").cast("smallint"),
-        }
-    )
+def _stored_review_score() -> Column:
+    return or_zero("stored_score").try_cast("smallint")
 
 
 def with_review(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     """Repeat each order's stored review score on its sales."""
     reviewed = lookup_join(sales, order_reviews(reviews), "order_id", "left")
-    return reviewed.withColumn("review_score", or_zero("stored_score").try_cast("smallint"))
+    return reviewed.withColumn("review_score", _stored_review_score())
 
 
 def as_fact(sales: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Item-level sales as rows of the fact table."""
-    return FACT_ORDER_ITEMS.project(with_review(with_payment(sales, payments), reviews))
+    """Item-level sales as rows of the fact table.
+
+    An order's payment and review repeat on each of its items, so a sum over the table counts them that often.
+    """
+    per_order = order_payments(payments).join(order_reviews(reviews), "order_id", "full")
+    order_values = {
+        "payment_value": or_zero("payment_value").try_cast(AMOUNT),
+        "payment_installments": or_zero("payment_installments").cast("smallint"),
+        "review_score": _stored_review_score(),
+    }
+    return FACT_ORDER_ITEMS.project(lookup_join(sales, per_order, "order_id", "left").withColumns(order_values))
 
 
 def build_fact(feeds: FeedFrames) -> DataFrame:

@@ -1,18 +1,19 @@
-"""Spark session setup and the shared folder that holds intermediate results."""
+"""Starting and configuring a Spark session, and small conveniences for running jobs in it."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from itertools import takewhile
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stallbook.sources.files import Files
+Result = TypeVar("Result")
 
 # Runtime settings the plans count on. A value the user has set is never overridden.
 PLAN_SETTINGS = {
@@ -60,49 +61,17 @@ def sibling_session(spark: SparkSession) -> SparkSession:
     return sibling
 
 
-def error_summary(error: Exception) -> str:
-    """An error's message without the JVM stack trace that Spark appends to it."""
-    lines = takewhile(lambda line: not line.startswith(("\tat ", "JVM stacktrace")), str(error).splitlines())
-    return " ".join(line.strip() for line in lines).strip() or type(error).__name__
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="stallbook-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    """The number of partitions the session shuffles into, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/stallbook-{purpose}-{uuid.uuid4().hex}"
-    Files(spark).make_temporary_folder(folder)
-    return folder
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
-
-    For results that several passes read. Unlike a cache the copy survives the loss of an executor,
-    and it tells the optimizer its true size, so a small result is broadcast and a large one is not.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent actions together, so that executors don't idle through each one's last tasks."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
@@ -110,3 +79,9 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def error_summary(error: Exception) -> str:
+    """An error's message without the JVM stack trace that Spark appends to it."""
+    lines = takewhile(lambda line: not line.startswith(("\tat ", "JVM stacktrace")), str(error).splitlines())
+    return " ".join(line.strip() for line in lines).strip() or type(error).__name__

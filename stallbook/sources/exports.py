@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.fields import clean_name, null_if_missing
-from stallbook.operators.joins import lookup_join
-from stallbook.operators.ranking import with_running_totals
-from stallbook.session import materialize
+from stallbook.sources.csv_files import read_csv
 from stallbook.sources.tables import SchemaMismatch, Table
 
-# Quoted fields may hold line breaks, so a file is read by one task: export a large feed as many files.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-
 _WHOLE_NUMBER_TYPES = ("smallint", "int", "bigint")
 
 
@@ -31,12 +26,9 @@ def read_csv_export(spark: SparkSession, path: str, feed: Table) -> DataFrame:
     that can't be read fails the job rather than vanish. If the feed declares ``line_no`` and the files
     don't have it, records are numbered in the order of the files' names and of their lines.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).csv(path)
-    found = _match_columns(raw, [name for name in feed.columns if name != "line_no"], path)
-    values = [_typed(found[name], name, data_type) for name, data_type in feed.columns.items() if name in found]
-    if "line_no" in found or "line_no" not in feed.columns:
-        return raw.select(*values)
-    return _with_line_numbers(raw, values).select(*feed.columns)
+    raw = read_csv(spark, path, numbered="line_no" in feed.columns)
+    found = _match_columns(raw, list(feed.columns), path)
+    return raw.select(*[_typed(found[name], name, data_type) for name, data_type in feed.columns.items()])
 
 
 def _match_columns(raw: DataFrame, required: list[str], path: str) -> dict[str, Column]:
@@ -55,14 +47,3 @@ def _typed(field: Column, name: str, data_type: str) -> Column:
     digits = F.regexp_replace(text, r"\.0*\z", "") if data_type in _WHOLE_NUMBER_TYPES else text
     complaint = F.raise_error(F.concat(F.lit(f"{name} is not a valid {data_type}: "), text))
     return F.when(text.isNotNull(), F.coalesce(digits.try_cast(data_type), complaint)).alias(name)
-
-
-def _with_line_numbers(raw: DataFrame, values: list[Column]) -> DataFrame:
-    # The ids rise by one within a file, but start wherever the scan put the file; storing them fixes them.
-    records = materialize(
-        raw.select(*values, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"))
-    )
-    files = materialize(records.groupBy("_file").agg(F.max("_id").alias("_last_id"), F.count("*").alias("_lines")))
-    files = with_running_totals(files, F.col("_file"), {"_last_line": F.col("_lines")})
-    line_no = F.col("_last_line") - (F.col("_last_id") - F.col("_id"))
-    return lookup_join(records, materialize(files), "_file").withColumn("line_no", line_no)

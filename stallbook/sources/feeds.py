@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT
 from stallbook.functions.times import parse_time
-from stallbook.session import prepare
+from stallbook.session import prepare, side_by_side
 from stallbook.sources.exports import read_csv_export, read_parquet_export
 from stallbook.sources.files import Files
 from stallbook.sources.tables import Table
@@ -120,7 +121,7 @@ class Feeds(Mapping[str, DataFrame]):
             if path.endswith(".parquet"):
                 self._opened[feed] = self.spark.read.schema(FEEDS[feed].ddl).parquet(path)
             else:
-                self._opened[feed] = read_csv_export(self.spark, path, FEEDS[feed])
+                self._open_by_names(feed, path)
         return self._opened[feed]
 
     def __iter__(self) -> Iterator[str]:
@@ -138,11 +139,13 @@ class Feeds(Mapping[str, DataFrame]):
         paths = {feed: self._find(feed) for feed in FEEDS}
         if missing := [feed for feed, path in paths.items() if path is None]:
             raise MissingFeeds(self.location, missing)
-        for feed, path in paths.items():
-            read = read_parquet_export if path.endswith(".parquet") else read_csv_export
-            self._opened[feed] = read(self.spark, path, FEEDS[feed])
+        side_by_side(self.spark, [partial(self._open_by_names, feed, path) for feed, path in paths.items()])
         return self
 
+    def _open_by_names(self, feed: str, path: str) -> None:
+        read = read_parquet_export if path.endswith(".parquet") else read_csv_export
+        self._opened[feed] = read(self.spark, path, FEEDS[feed])
+
     def _find(self, feed: str) -> str | None:
         table = FEEDS[feed].name
         names = [self._file_names[feed]] if feed in self._file_names else [f"{table}.parquet", f"{table}.csv"]

@@ -12,13 +12,13 @@ class Files:
     """Paths are resolved by Hadoop, exactly as Spark's readers and writers resolve them."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsc.hadoopConfiguration()
 
-    def _resolve(self, location: str):
-        path = self._path(location)
-        return path.getFileSystem(self._conf), path
+    def absolute(self, location: str) -> str:
+        """The location with its scheme, so that the catalog can't take it as relative to a folder of its own."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
 
     def exists(self, location: str) -> bool:
         system, path = self._resolve(location)
@@ -55,20 +55,26 @@ class Files:
         if not system.rename(draft, path):
             raise OSError(f"could not write {location}")
 
-    def make_temporary_folder(self, location: str) -> None:
+    def make_folder_until_exit(self, location: str) -> None:
         """Make a new folder that is removed when the application ends."""
         system, path = self._make_folder(location)
         system.deleteOnExit(path)
 
     @contextmanager
-    def new_folder(self, location: str) -> Iterator[None]:
-        """Make a new folder for the block to fill, and take it away again if the block fails."""
+    def new_folder(self, location: str, keep: bool = True) -> Iterator[None]:
+        """Make a new folder for the block to fill. It stays only if the block succeeds and ``keep`` is set."""
         system, path = self._make_folder(location)
+        stays = False
         try:
             yield
-        except BaseException:
-            system.delete(path, True)
-            raise
+            stays = keep
+        finally:
+            if not stays:
+                system.delete(path, True)
+
+    def _resolve(self, location: str):
+        path = self._path(location)
+        return path.getFileSystem(self._conf), path
 
     def _make_folder(self, location: str):
         system, path = self._resolve(location)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import restrict_to
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.sources.tables import Table
+from stallbook.sources.versions import Versions
 
 DELIMITER = "|"
 NULL_WORD = "NULL"
@@ -37,21 +38,34 @@ def _quoted(text: Column) -> Column:
 
 
 def write_staged(rows: DataFrame, table: Table, staging_dir: str) -> None:
-    """Write ``rows``, uncut, to the table's folder in ``staging_dir``, in place of an earlier export."""
+    """Write ``rows``, uncut, below the table's folder in ``staging_dir``.
+
+    Once they are complete the files take the place of the earlier export; see ``staged_folder``.
+    """
     table.check(dict(rows.dtypes))
     writer = staged_lines(rows.select(*table.columns)).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.mode("overwrite").text(_folder(table, staging_dir))
+    exports = _exports(rows.sparkSession, table, staging_dir)
+    exports.publish(exports.next_number(), {"columns": table.columns}, writer.mode("append").text)
+
+
+def staged_folder(spark: SparkSession, table: Table, staging_dir: str) -> str:
+    """The folder to point a bulk loader at: it holds the table's latest complete export and nothing older."""
+    exports = _exports(spark, table, staging_dir)
+    newest = exports.newest()
+    if newest is None:
+        raise FileNotFoundError(f"no complete export in {exports.location}")
+    return exports.folder(newest)
 
 
-def read_staged(spark: SparkSession, table: Table, staging_dir: str) -> DataFrame:
-    """The table's staged records in its declared types.
+def read_staged(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """The records of a staging file, or a folder of them, in the table's declared types.
 
     A record with the wrong number of fields or an unreadable value fails the job, with a message that
     names the file and the record or value.
     """
     text_columns = ", ".join(f"`{name}` string" for name in [*table.columns, _BROKEN_RECORD])
     records = spark.read.csv(
-        _folder(table, staging_dir),
+        path,
         schema=text_columns,
         sep=DELIMITER,
         escape='"',
@@ -77,5 +91,5 @@ def _refusal(reason: str, text: Column) -> Column:
     return F.raise_error(F.concat_ws(": ", F.lit("cannot load"), "_metadata.file_path", F.lit(reason), text))
 
 
-def _folder(table: Table, staging_dir: str) -> str:
-    return f"{staging_dir.rstrip('/')}/{table.name}"
+def _exports(spark: SparkSession, table: Table, staging_dir: str) -> Versions:
+    return Versions(spark, f"{staging_dir.rstrip('/')}/{table.name}")

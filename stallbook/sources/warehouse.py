@@ -1,39 +1,34 @@
 """A warehouse of Parquet tables, in which every write is visible entirely or not at all.
 
-Spark's own overwrite empties a folder before it writes, so a failed job would leave no table. Here
-each write goes to a new folder, ``<location>/<table>/load=<n>``, and ends with a small receipt that
-names the loads the table now consists of. Readers follow the newest receipt. A failed write therefore
-changes nothing, a running reader is not disturbed, and a job's progress is committed with its rows.
-
-A table takes one writer at a time. Earlier loads are left in place; ``superseded_folders`` lists the
-ones that a retention policy can expire.
+A table is a set of ``Versions`` whose receipt names the folders that hold its rows. The receipt also
+carries the progress of the job that wrote it, so rows and progress are committed together. Earlier
+folders are left in place; ``superseded_folders`` lists the ones that a retention policy can expire.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
-import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.dedup import last_per_key
-from stallbook.session import local_frame, prepare, scratch_folder, shuffle_partitions
+from stallbook.scratch import scratch_folder
+from stallbook.session import local_frame, prepare, shuffle_partitions
 from stallbook.sources.files import Files
 from stallbook.sources.tables import Table
+from stallbook.sources.versions import Versions
 
 # Upserted rows are kept beside a table until they reach this share of its size, then folded into it.
 FOLD_CHANGES_AT = 0.25
 
 # A bucket this many times the mean is too hot for one task, unless it is small anyway.
-HOT_BUCKET_FACTOR = 4
+HOT_BUCKET_FACTOR = 2
 HOT_BUCKET_BYTES = 256 * 2**20
 
-_RECEIPT = "_receipt.json"
-
 Progress = Mapping[str, int | str | None]
 
 
@@ -57,8 +52,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = prepare(spark)
-        self.location = (location or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._files = Files(spark)
+        self.location = Files(spark).absolute(location or scratch_folder(spark, "warehouse"))
 
     def exists(self, table: Table) -> bool:
         return self._receipt(table.name) is not None
@@ -68,7 +62,7 @@ class Warehouse:
         return self._required_receipt(name).table
 
     def table_names(self) -> list[str]:
-        names = [path.rsplit("/", 1)[1] for path in self._files.matching(f"{self.location}/[a-z]*")]
+        names = [path.rpartition("/")[2] for path in Files(self.spark).matching(f"{self.location}/[a-z]*")]
         return sorted(name for name in names if self._receipt(name))
 
     def progress(self, table: Table) -> Progress:
@@ -83,8 +77,8 @@ class Warehouse:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self._rows(self._receipt_or_new(table))
 
-    def read_last_append(self, table: Table) -> DataFrame:
-        """Only the rows that the latest append added."""
+    def read_last_load(self, table: Table) -> DataFrame:
+        """Only the files of the latest append, or of the compaction that has taken them in since."""
         receipt = self._required_receipt(table.name)
         return self._scan(receipt.table, receipt.loads[-1:]).drop("load")
 
@@ -97,13 +91,13 @@ class Warehouse:
         receipt = self._required_receipt(table.name)
         if not receipt.loads or receipt.changes or self._has_hot_bucket(receipt):
             return self._rows(receipt)
-        stored = receipt.table
-        name = _catalog_name(self._folder(stored.name, receipt.loads[-1]))
+        stored, versions = receipt.table, self._versions(table.name)
+        name = _catalog_name(versions.folder(receipt.loads[-1]))
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({stored.ddl}, load string) USING parquet PARTITIONED BY (load) "
             f"CLUSTERED BY ({stored.bucket_by}) INTO {receipt.buckets} BUCKETS LOCATION {{folder}}",
-            folder=f"{self.location}/{stored.name}",
+            folder=versions.location,
         )
         partitions = " ".join(f"PARTITION (load = '{load:09d}')" for load in receipt.loads)
         self.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
@@ -112,12 +106,12 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Record an empty table, unless it exists."""
         if not self.exists(table):
-            self._commit(table.name, self._next_load(table), self._new_receipt(table))
+            self._commit(self._next_load(table), self._new_receipt(table))
 
     def drop(self, table: Table) -> None:
         """Withdraw a table if it exists. As with an external table, its files stay."""
         if self.exists(table):
-            self._commit(table.name, self._next_load(table), None)
+            self._versions(table.name).publish(self._next_load(table), None)
 
     def replace(
         self, table: Table, rows: DataFrame, progress: Progress | None = None, rebalance: bool = False
@@ -129,14 +123,14 @@ class Warehouse:
         """
         load = self._next_load(table)
         receipt = replace(self._new_receipt(table), loads=[load], progress=progress or {})
-        self._commit(table.name, load, receipt, _by_bucket(rows, receipt) if rebalance else rows)
+        self._commit(load, receipt, _by_bucket(rows, receipt) if rebalance else rows)
         return self._rows(receipt)
 
     def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` as new files; what is stored already is neither read nor rewritten."""
         load, before = self._next_load(table), self._receipt_or_new(table)
         after = replace(before, loads=[*before.loads, load], progress={**before.progress, **(progress or {})})
-        self._commit(table.name, load, after, _by_bucket(rows, before))
+        self._commit(load, after, _by_bucket(rows, before))
 
     def upsert(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
         """Let ``rows``, one per primary key, replace the stored rows with their keys or join the table.
@@ -149,8 +143,9 @@ class Warehouse:
             self.append(table, rows, progress)
             return
         after = replace(before, changes=[*before.changes, load], progress={**before.progress, **(progress or {})})
-        self._commit(table.name, load, after, rows)
-        if self._bytes(table, after.changes) > FOLD_CHANGES_AT * self._bytes(table, after.loads):
+        self._commit(load, after, rows)
+        versions = self._versions(table.name)
+        if versions.size(after.changes) > FOLD_CHANGES_AT * versions.size(after.loads):
             self.compact(table)
 
     def compact(self, table: Table) -> None:
@@ -160,18 +155,14 @@ class Warehouse:
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of a table that no new reader will open."""
-        receipt = self._receipt(name)
-        current = {*receipt.loads, *receipt.changes} if receipt else set()
-        newest = _load_number(self._newest_receipt_path(name))
-        folders = self._files.matching(f"{self.location}/{name}/load=*")
-        return sorted(path for path in folders if _load_number(path) < newest and _load_number(path) not in current)
-
-    def _commit(self, name: str, load: int, receipt: Receipt | None, rows: DataFrame | None = None) -> None:
-        folder = self._folder(name, load)
-        with self._files.new_folder(folder):
-            if rows is not None:
-                self._write(receipt, load, rows, folder)
-            self._files.write_text(f"{folder}/{_RECEIPT}", json.dumps(receipt and asdict(receipt)))
+        versions = self._versions(name)
+        newest, receipt = versions.newest() or 0, self._receipt(name)
+        in_use = {*receipt.loads, *receipt.changes} if receipt else set()
+        return sorted(versions.folder(load) for load in versions.numbers() if load < newest and load not in in_use)
+
+    def _commit(self, load: int, receipt: Receipt, rows: DataFrame | None = None) -> None:
+        fill = None if rows is None else partial(self._write, receipt, load, rows)
+        self._versions(receipt.table.name).publish(load, asdict(receipt), fill)
 
     def _write(self, receipt: Receipt, load: int, rows: DataFrame, folder: str) -> None:
         table = receipt.table
@@ -195,37 +186,30 @@ class Warehouse:
         return rows.drop("load")
 
     def _scan(self, table: Table, loads: list[int]) -> DataFrame:
-        columns = f"{table.ddl}, load int"
+        columns, versions = f"{table.ddl}, load int", self._versions(table.name)
         if not loads:
             return local_frame(self.spark, [], columns)
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.location}/{table.name}")
-        return reader.parquet(*[self._folder(table.name, load) for load in loads])
+        reader = self.spark.read.schema(columns).option("basePath", versions.location)
+        return reader.parquet(*map(versions.folder, loads))
 
     def _has_hot_bucket(self, receipt: Receipt) -> bool:
-        size = self._bytes(receipt.table, receipt.loads)
+        versions = self._versions(receipt.table.name)
+        size = versions.size(receipt.loads)
         limit = max(HOT_BUCKET_BYTES, HOT_BUCKET_FACTOR * size / receipt.buckets)
         if size <= limit:
             return False
-        folders = [self._folder(receipt.table.name, load) for load in receipt.loads]
-        listing = self.spark.read.format("binaryFile").load(folders)
+        listing = self.spark.read.format("binaryFile").load([versions.folder(load) for load in receipt.loads])
         buckets = listing.groupBy(F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)).agg(F.sum("length").alias("bytes"))
         return not buckets.where(F.col("bytes") > limit).isEmpty()
 
-    def _bytes(self, table: Table, loads: list[int]) -> int:
-        return sum(self._files.size(self._folder(table.name, load)) for load in loads)
-
-    def _folder(self, name: str, load: int) -> str:
-        return f"{self.location}/{name}/load={load:09d}"
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.spark, f"{self.location}/{name}")
 
     def _next_load(self, table: Table) -> int:
-        return _load_number(next(self._files.matching(f"{self.location}/{table.name}/load=*"), None)) + 1
-
-    def _newest_receipt_path(self, name: str) -> str | None:
-        return next(self._files.matching(f"{self.location}/{name}/load=*/{_RECEIPT}"), None)
+        return self._versions(table.name).next_number()
 
     def _receipt(self, name: str) -> Receipt | None:
-        path = self._newest_receipt_path(name)
-        stored = json.loads(self._files.read_text(path)) if path else None
+        stored = self._versions(name).receipt()
         return Receipt(**{**stored, "table": Table(**stored["table"])}) if stored else None
 
     def _required_receipt(self, name: str) -> Receipt:
@@ -251,9 +235,5 @@ def _by_bucket(rows: DataFrame, receipt: Receipt) -> DataFrame:
     return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
 
 
-def _load_number(path: str | None) -> int:
-    return int(re.findall(r"/load=(\d+)", path)[-1]) if path else 0
-
-
 def _catalog_name(folder: str) -> str:
     return f"stallbook_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"

@@ -12,12 +12,12 @@ from stallbook.functions.money import TOTAL, average_order_value, total
 from stallbook.functions.times import date_of
 from stallbook.plans.load.incremental import feeds_for_lines
 from stallbook.plans.star.sales import order_sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import FEEDS, FeedFrames, Feeds
 from stallbook.sources.journal import after, journal_first_sightings
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.runner import BATCH, Pace, holds_batch, read_stream, run
+from stallbook.streaming.runner import BATCH, Pace, batch_by_batch, holds_batch, read_stream, run
 
 # What each batch brought per day and order; it tells an order's later lines from its first.
 DAILY_ORDER_JOURNAL = Table(
@@ -60,7 +60,7 @@ def stream_daily_kpis(
 ) -> DataFrame:
     """Keep a table of revenue, exact distinct orders and order value per purchase day current; return it."""
     feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
-    lines = read_stream(spark, feed_dir, FEEDS["orders"], pace)
-    sink = lines.select("order_id", "customer_id", "order_purchase_timestamp").writeStream
-    run(sink.foreachBatch(partial(add_order_lines, feeds, warehouse)), warehouse, "daily_kpis", pace)
+    orders = read_stream(spark, feed_dir, FEEDS["orders"], pace)
+    lines = orders.select("order_id", "customer_id", "order_purchase_timestamp")
+    run(batch_by_batch(lines, partial(add_order_lines, feeds, warehouse)), warehouse, "daily_kpis", pace)
     return warehouse.read_or_empty(DAILY_KPIS)

@@ -18,7 +18,7 @@ from stallbook.plans.star.sales import as_fact, order_lines
 from stallbook.sources.feeds import FEEDS, FeedFrames, Feeds
 from stallbook.sources.tables import FACT_ORDER_ITEMS, TIME, Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.runner import BATCH, Pace, holds_batch, read_stream, run
+from stallbook.streaming.runner import BATCH, Pace, batch_by_batch, holds_batch, read_stream, run
 
 ARRIVED_ORDERS = Table(
     "arrived_orders",
@@ -39,11 +39,12 @@ def add_arrivals(feeds: FeedFrames, warehouse: Warehouse, batch: DataFrame, batc
         if not holds_batch(warehouse, journal, batch_id):
             warehouse.append(journal, journal.project(rows.withColumn(BATCH, F.lit(batch_id))), {BATCH: batch_id})
 
-    new_orders, new_items = (warehouse.read_last_append(journal).drop(BATCH) for journal in arrivals)
+    is_new = F.col(BATCH) == batch_id
+    new_orders, new_items = (warehouse.read_last_load(journal).where(is_new).drop(BATCH) for journal in arrivals)
     sales = new_orders.join(warehouse.read(ARRIVED_ITEMS).drop(BATCH), "order_id")
     payments, reviews = feeds["payments"], feeds["reviews"]
     if batch_id > 0:
-        earlier_orders = warehouse.read(ARRIVED_ORDERS).where(F.col(BATCH) < batch_id).drop(BATCH)
+        earlier_orders = warehouse.read(ARRIVED_ORDERS).where(~is_new).drop(BATCH)
         sales = sales.unionByName(earlier_orders.join(new_items, "order_id"))
         touched = new_orders.select("order_id").union(new_items.select("order_id"))
         payments, reviews = (restrict_to(rows, touched, "order_id") for rows in (payments, reviews))
@@ -62,5 +63,5 @@ def stream_fact_load(
     )
     items = read_stream(spark, feed_dir, FEEDS["order_items"], pace).withColumn("is_order", F.lit(False))
     arrivals = orders.unionByName(items, allowMissingColumns=True)
-    run(arrivals.writeStream.foreachBatch(partial(add_arrivals, feeds, warehouse)), warehouse, "fact_load", pace)
+    run(batch_by_batch(arrivals, partial(add_arrivals, feeds, warehouse)), warehouse, "fact_load", pace)
     return warehouse.read_or_empty(FACT_ORDER_ITEMS)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stallbook.scratch import scratch_scope
 from stallbook.sources.feeds import MissingFeeds
 from stallbook.sources.files import Files
 from stallbook.sources.tables import Table
@@ -21,11 +23,12 @@ class Pace:
     """How a stream takes its input.
 
     Without an ``interval`` such as ``"1 minute"`` it works off what has arrived and stops. A micro-batch
-    takes files up to ``batch_bytes`` together, and always at least one.
+    takes all new files, or with ``batch_files`` at most that many. Each micro-batch scans the tables that
+    it joins, so a backlog is cheapest in one.
     """
 
     interval: str | None = None
-    batch_bytes: int = 256 * 2**30
+    batch_files: int | None = None
 
 
 def read_stream(spark: SparkSession, feed_dir: str, table: Table, pace: Pace) -> DataFrame:
@@ -33,8 +36,21 @@ def read_stream(spark: SparkSession, feed_dir: str, table: Table, pace: Pace) ->
     folder, name = feed_dir.rstrip("/"), f"{table.name}.parquet"
     if not Files(spark).exists(f"{folder}/{name}"):
         raise MissingFeeds(folder, [table.name])
+    reader = spark.readStream.schema(table.ddl)
+    if pace.batch_files:
+        reader = reader.option("maxFilesPerTrigger", pace.batch_files)
     # A file stream takes a folder or a pattern but no plain file. The braces make a pattern of either.
-    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", pace.batch_bytes).parquet(f"{folder}/{{{name}}}")
+    return reader.parquet(f"{folder}/{{{name}}}")
+
+
+def batch_by_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each micro-batch's new and changed rows to ``handle``, and then clears its scratch files."""
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(batch, batch_id)
+
+    return rows.writeStream.outputMode("update").foreachBatch(handle_in_scope)
 
 
 def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:

@@ -11,11 +11,11 @@ from stallbook.functions.delivery import delivery_timeline
 from stallbook.functions.money import ratio
 from stallbook.functions.times import week_of
 from stallbook.plans.star.dimensions import build_dim_orders
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import FEEDS, Feeds, with_parsed_times
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.runner import BATCH, Pace, discard, holds_batch, read_stream, run
+from stallbook.streaming.runner import BATCH, Pace, batch_by_batch, discard, holds_batch, read_stream, run
 
 WEEKLY_REVIEWS = Table(
     "weekly_reviews",
@@ -61,11 +61,10 @@ def add_reviews(timelines: DataFrame, warehouse: Warehouse, reviews: DataFrame,
 def stream_review_by_timeliness(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep weekly review scores for delayed, punctual and undelivered orders current, a re-sent review counting once."""
+    """Keep weekly review scores for delayed, punctual and undelivered orders current; a re-sent review counts once."""
     feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
     timelines = materialize(build_dim_orders(feeds).select("order_id", delivery_timeline()))
     reviews = first_arrivals(read_stream(spark, feed_dir, FEEDS["reviews"], pace))
-    sink = reviews.writeStream.outputMode("update").foreachBatch(partial(add_reviews, timelines, warehouse))
-    run(sink, warehouse, "weekly_reviews", pace)
+    run(batch_by_batch(reviews, partial(add_reviews, timelines, warehouse)), warehouse, "weekly_reviews", pace)
     mean_score = ratio(F.col("score_sum"), F.col("review_count"))
     return warehouse.read_or_empty(WEEKLY_REVIEWS).withColumn("mean_score", mean_score).drop("score_sum")

@@ -40,7 +40,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True)), f"{result.dtypes} != {expected.columns} {types}"
+        assert result.dtypes == list(zip(expected.columns, types, strict=True))
         assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -53,9 +53,12 @@ def sales(*purchases: tuple[str | None, str, str | None, str | None]) -> dict[st
     return {
         "raw_customers": [{"customer_id": order, "customer_unique_id": person} for person, order, _, _ in purchases],
         "raw_orders": [
-            {"order_id": order, "customer_id": order, "order_purchase_timestamp": time} for _, order, time, _ in purchases
+            {"order_id": order, "customer_id": order, "order_purchase_timestamp": time}
+            for _, order, time, _ in purchases
+        ],
+        "raw_order_items": [
+            {"order_id": order, "price": price, "freight_value": 0} for _, order, _, price in purchases
         ],
-        "raw_order_items": [{"order_id": order, "price": price, "freight_value": 0} for _, order, _, price in purchases],
     }
 
 
@@ -91,7 +94,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def table(count: int, **pools: Sequence[object]) -> list[dict]:
         rows = [{column: draw.choice(pool) for column, pool in pools.items()} for _ in range(count)]
         rows += draw.choices(rows, k=count // 6)
-        return [{**row, "line_no": number} for row, number in zip(rows, draw.sample(range(-9, 999), len(rows)), strict=True)]
+        numbers = draw.sample(range(-9, 999), len(rows))
+        return [{**row, "line_no": number} for row, number in zip(rows, numbers, strict=True)]
 
     orders, accounts, products, sellers = ids("o", 70), ids("c", 60), ids("p", 14), ids("s", 7)
     times, zips = _GOOD_TIMES * 2 + _BAD_TIMES, [None, 0, 7, 1234, 99999, 123456]
@@ -102,7 +106,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     degrees = [None, 0.0, 1.5, -20.0, -20.0, 33.25, 90.0, -90.0, 120.0, 180.0, 200.0, float("nan")]
     return {
         "raw_orders": table(
-            100, order_id=orders, customer_id=[None, *accounts], order_status=labels, **dict.fromkeys(ORDER_TIMES, times)
+            100,
+            order_id=orders,
+            customer_id=[None, *accounts],
+            order_status=labels,
+            **dict.fromkeys(ORDER_TIMES, times),
         ),
         "raw_customers": table(
             75,
@@ -138,7 +146,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "raw_products": table(
             30, product_id=products, product_category_name=categories, **dict.fromkeys(PRODUCT_SIZES, sizes)
         ),
-        "raw_sellers": table(12, seller_id=sellers, seller_zip_code_prefix=zips, seller_city=cities, seller_state=_STATES),
+        "raw_sellers": table(
+            12, seller_id=sellers, seller_zip_code_prefix=zips, seller_city=cities, seller_state=_STATES
+        ),
         "raw_geolocation": table(
             60, geolocation_zip_code_prefix=zips[:-1], geolocation_lat=degrees, geolocation_lng=degrees
         ),
