@@ -130,7 +130,8 @@ def _accumulate(
     )
     so_far = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.col("_before")[name] + F.sum(weight).over(so_far) for name, weight in weights.items()}
-    return rows.select("*", block).join(offsets, "_block").withColumns(totals).drop("_block", "_before")
+    summed = rows.select("*", block).join(offsets, "_block").withColumns(totals)
+    return summed.select(*rows.columns, *weights, *[f"{name}_total" for name in weights])
 
 
 def _first_keys_of_tiles(sliced: DataFrame, keys: Sequence[str], tiles: int) -> Cuts:

@@ -40,7 +40,7 @@ def _match_columns(raw: DataFrame, required: list[str], path: str) -> dict[str,
 
 
 def _typed(field: Column, name: str, data_type: str) -> Column:
-    text = null_if_missing(field)
+    text = null_if_missing(field.cast("string"))
     if data_type == "string":
         return text.alias(name)
     # Tools that hold a whole-number column with gaps as floats export it as "2.0".

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from stallbook.sources.deliveries import FEED_FILES, FEED_LINES
@@ -44,6 +47,30 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution left it after running."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().rpartition("== Initial Plan ==")[0] or printed.getvalue()
+
+
+def least_mean_distance(points: np.ndarray) -> float:
+    """The smallest mean distance from one place to the points, by trying ever finer grids of places."""
+    steps = np.linspace(-1, 1, 9)
+    grid = np.array([(across, up) for across in steps for up in steps])
+    best, reach = points.mean(axis=0), np.ptp(points, axis=0).max()
+    for _ in range(40):
+        costs = np.linalg.norm(points - (best + reach * grid)[:, None], axis=2).mean(axis=1)
+        best, reach = best + reach * grid[costs.argmin()], reach * 0.6
+    return costs.min()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

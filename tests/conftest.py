@@ -9,7 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stallbook.session import build_session
+from stallbook.plans.load.schema import load_from_scratch
+from stallbook.session import build_session, sibling_session
+from stallbook.sources.feeds import Feeds
+from stallbook.sources.warehouse import Warehouse
 from tests.made_up import awkward_tables, write_export
 
 
@@ -32,6 +35,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def cluster_like(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables like huge ones: nothing is broadcast, and kilobytes count as skew."""
+    session = sibling_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    return session
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """An empty warehouse in the test's own folder."""
+    return Warehouse(spark, str(tmp_path))
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Callable[[str], str]:
     """The supplied tables at a scale such as ``"sf0.01"``."""
@@ -53,9 +73,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["supplied", "awkward"])
+@pytest.fixture(scope="session")
+def loaded_warehouse(spark: SparkSession, awkward_dir: str) -> Warehouse:
+    """The awkward export as a warehouse. Tests that share it leave its star schema as it is."""
+    loaded = Warehouse(spark)
+    load_from_scratch(Feeds(spark, awkward_dir), loaded)
+    return loaded
+
+
+@pytest.fixture(params=["supplied", "awkward", "empty"])
 def feed_dir(request: pytest.FixtureRequest) -> str:
-    """Runs a test on the supplied tables and again on the made-up awkward ones."""
+    """Runs a test on the supplied tables, on the made-up awkward ones, and on empty ones."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 

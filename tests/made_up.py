@@ -48,6 +48,27 @@ def write_export(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+class GrowingExport:
+    """The awkward export, of which the ``growing`` tables arrive a third at a time, by ``line_no`` or not."""
+
+    def __init__(self, folder: Path, growing: Sequence[str], in_order: bool):
+        tables = awkward_tables(seed=1)
+        self._waiting = {name: tables.pop(name) for name in growing}
+        for rows in self._waiting.values():
+            random.Random(2).shuffle(rows)
+            if in_order:
+                rows.sort(key=lambda row: row["line_no"])
+        self._thirds = 0
+        self.folder = write_export(folder, **tables)
+        self.grow()
+
+    def grow(self) -> None:
+        for name, rows in self._waiting.items():
+            third = rows[len(rows) * self._thirds // 3 : len(rows) * (self._thirds + 1) // 3]
+            write_table(Path(self.folder, f"{name}.parquet", f"part-{self._thirds}.parquet"), name, third)
+        self._thirds += 1
+
+
 def sales(*purchases: tuple[str | None, str, str | None, str | None]) -> dict[str, list[dict]]:
     """The three tables behind one-item orders given as (person, order, purchase time, price), without freight."""
     return {
