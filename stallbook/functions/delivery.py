@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.times import days_between
 
 PURCHASED = "order_purchase_timestamp"
+APPROVED = "order_approved_at"
 SHIPPED = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"

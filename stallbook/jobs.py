@@ -10,12 +10,12 @@ from stallbook.models import clusters, late_delivery, repeat_purchase, review_sc
 from stallbook.plans.analysis import headline, report, sql_file
 from stallbook.plans.customers import cohorts, identity, rfm, segments
 from stallbook.plans.dashboard import extracts, sheets, views
-from stallbook.plans.deliveries import errors, ingest, inspection
+from stallbook.plans.deliveries import errors, ingest, inspection, resent
 from stallbook.plans.exploration import distributions, lateness, profiles, study
-from stallbook.plans.load import colocated, incremental, order_changes, refresh, schema, staged, upkeep
-from stallbook.plans.logistics import places, times
-from stallbook.plans.markets import payments, trends
-from stallbook.plans.quality import keys, totals, values
+from stallbook.plans.load import colocated, delivered_sales, incremental, order_changes, refresh, schema, staged, upkeep
+from stallbook.plans.logistics import backlog, places, times
+from stallbook.plans.markets import categories, payments, trends
+from stallbook.plans.quality import keys, plausibility, totals, values
 from stallbook.plans.sellers import performance, rankings
 from stallbook.plans.star import summaries
 from stallbook.streaming import csv_ingest, daily_kpis, fact_load, order_status, weekly_reviews
@@ -39,6 +39,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         order_changes.dim_orders_upsert,
         incremental.fact_incremental_load,
         incremental.rfm_incremental_refresh,
+        delivered_sales.delivered_sales_load,
     ),
     "Working on a loaded warehouse": (
         report.run_report,
@@ -55,6 +56,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         inspection.csv_delivery_check,
         inspection.csv_header_normalize,
         inspection.csv_type_inference,
+        resent.csv_resent_files,
         ingest.csv_orders_ingest,
         ingest.csv_items_ingest,
         ingest.ingest_feed,
@@ -98,14 +100,19 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         totals.payment_reconciliation,
         totals.state_revenue_overcount,
         totals.timeliness_rule_comparison,
+        plausibility.order_sequence_audit,
+        plausibility.price_outliers,
+        plausibility.city_spelling_variants,
     ),
     "Customers": (
         summaries.dim_customers_one_per_id,
         identity.customer_address_history,
         identity.customer_identity_groups,
+        identity.buyer_rfm,
         segments.rfm_segment_labels,
         segments.rfm_best_customers,
         segments.rfm_segment_summary,
+        segments.rfm_score_ranges,
         segments.rfm_segment_migration,
         rfm.approx_rfm_scores,
         cohorts.cohort_retention,
@@ -123,11 +130,14 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         trends.revenue_cube,
         trends.approx_state_month_kpis,
         payments.payment_type_mix,
+        categories.category_scorecard,
     ),
     "Logistics": (
         times.delivery_lane_performance,
         times.approx_delivery_quartiles,
         times.delay_score_correlation,
+        times.review_score_by_delay,
+        backlog.order_backlog,
         places.shipping_distance_bands,
         places.zip_median_points,
     ),

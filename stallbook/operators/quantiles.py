@@ -22,7 +22,7 @@ FENCE_FACTOR = 1.5
 def describe(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: count, mean, sample standard deviation, extremes and interpolated quartiles of ``value``."""
     return (
-        _counts_with_quartiles(rows, group, value)
+        counts_with_quartiles(rows, group, value)
         .groupBy(group, "value_count", "mean_value", *QUARTILES)
         .agg(
             F.sum(F.col("count") * (F.col(value) - F.col("mean_value")) ** 2).alias("squares"),
@@ -39,7 +39,7 @@ def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     reach = FENCE_FACTOR * (F.col("q3") - F.col("q1"))
     inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        _counts_with_quartiles(rows, group, value)
+        counts_with_quartiles(rows, group, value)
         .groupBy(group, "value_count", *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col(value))).alias("whisker_low"),
@@ -49,7 +49,7 @@ def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def _counts_with_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
+def counts_with_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
     """The count of each non-null value of each non-null group, next to its group's size, mean and quartiles."""
     counts = materialize(rows.where(F.isnotnull(value)).groupBy(group, value).count())
     summary = (

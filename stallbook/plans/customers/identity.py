@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from stallbook.operators.components import connected_components
 from stallbook.operators.joins import lookup_join
 from stallbook.operators.periods import validity_periods
 from stallbook.plans.customers.rfm import CUSTOMER
+from stallbook.plans.customers.segments import segment_customers
 from stallbook.plans.star.dimensions import address_columns, address_key
+from stallbook.plans.star.sales import order_sales
 from stallbook.sources.feeds import Feeds, with_parsed_times
 
 
@@ -32,8 +36,8 @@ def customer_address_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return address_history(feeds["orders"], feeds["customers"])
 
 
-def identity_groups(customers: DataFrame) -> DataFrame:
-    """Each person with the smallest id and the size of the group that shared ``customer_id`` values tie them to.
+def linked_people(customers: DataFrame) -> DataFrame:
+    """Each person whom shared ``customer_id`` values tie to others, with the smallest id among them as ``group_id``.
 
     People who share a ``customer_id`` are linked to the smallest of them rather than pairwise, and only
     linked people, a small minority, take part in the search for groups.
@@ -44,16 +48,22 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min(CUSTOMER).alias("first_person"), F.max(CUSTOMER).alias("last_person"))
         .where(F.col("first_person") != F.col("last_person"))
     )
-    members = connected_components(lookup_join(accounts, shared, "customer_id"), CUSTOMER, "first_person")
-    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    grouped = lookup_join(members, sizes, "component").withColumnRenamed("node", CUSTOMER)
+    links = lookup_join(accounts, shared, "customer_id")
+    return connected_components(links, CUSTOMER, "first_person").toDF(CUSTOMER, "group_id")
+
+
+def identity_groups(customers: DataFrame) -> DataFrame:
+    """Every known person with the id and size of their group; someone without links is a group of one."""
+    members = linked_people(customers)
+    grouped = lookup_join(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
     return (
-        accounts.select(CUSTOMER)
+        customers.select(CUSTOMER)
+        .dropna()
         .distinct()
         .join(grouped, CUSTOMER, "left")
         .select(
             CUSTOMER,
-            F.coalesce("component", CUSTOMER).alias("group_id"),
+            F.coalesce("group_id", CUSTOMER).alias("group_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
@@ -62,3 +72,12 @@ def identity_groups(customers: DataFrame) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Group the ids that merged accounts tie together, so that value can be counted per real buyer."""
     return identity_groups(Feeds(spark, feed_dir)["customers"])
+
+
+def buyer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """RFM scores, 5 as best, and labels per group of merged accounts. An order that its ids share counts once."""
+    feeds = Feeds(spark, feed_dir)
+    people = feeds["customers"].join(linked_people(feeds["customers"]), CUSTOMER, "left")
+    buyers = people.select("customer_id", F.coalesce("group_id", CUSTOMER).alias(CUSTOMER)).distinct()
+    segments = segment_customers(order_sales(ChainMap({"customers": buyers}, feeds)))
+    return segments.withColumnRenamed(CUSTOMER, "group_id")

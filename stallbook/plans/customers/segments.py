@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import total_or_zero
+from stallbook.functions.money import TOTAL, total_or_zero
 from stallbook.functions.times import date_of
 from stallbook.operators.ranking import ascending, descending, sort_key, top_rows, with_tiles
 from stallbook.operators.shares import with_share
@@ -55,6 +55,20 @@ def rfm_segment_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def rfm_score_ranges(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The values that each score stands for. Where neighbouring scores share a value, ids alone told them apart."""
+    scores = [
+        F.struct(F.lit(name).alias("measure"), F.col(score).alias("score"), F.col(name).cast(TOTAL).alias("value"))
+        for name, score in zip(rfm.MEASURES, rfm.SCORES, strict=True)
+    ]
+    return (
+        rfm_segment_labels(spark, feed_dir)
+        .select(F.inline(F.array(*scores)))
+        .groupBy("measure", "score")
+        .agg(F.count("*").alias("customer_count"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    )
+
+
 def rfm_segment_migration(spark: SparkSession, feed_dir: str, days: int = 90) -> DataFrame:
     """How many customers moved from each segment to each other in the last ``days``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.fields import STRICT_TYPES, number_problem
+from stallbook.functions.fields import number_problem
 from stallbook.operators.fence import computed_once
 from stallbook.scratch import materialize
 from stallbook.sources import deliveries
@@ -29,6 +29,7 @@ def typed_records(lines: DataFrame, files: DataFrame, feed: str) -> DataFrame:
         "line_id",
         *[F.col(name).try_cast(data_type).alias(name) for name, data_type in columns.items()],
         "file_id",
+        "delivery_id",
         "received_at",
         "reason",
         F.when(F.isnotnull("reason"), F.col("raw_line")).alias("raw_line"),
@@ -38,10 +39,8 @@ def typed_records(lines: DataFrame, files: DataFrame, feed: str) -> DataFrame:
 
 def _refusal(name: str, data_type: str) -> Column:
     text = F.col(name)
-    if data_type in STRICT_TYPES:
-        problem = number_problem(text, F.lit(data_type))
-    else:
-        problem = F.when(text.isNotNull() & text.try_cast(data_type).isNull(), "invalid number")
+    unreadable = F.when(text.isNotNull() & text.try_cast(data_type).isNull(), "invalid number")
+    problem = F.coalesce(number_problem(text, deliveries.checked_type(F.lit(name))), unreadable)
     return F.concat(problem, F.lit(f" in {name}"))
 
 

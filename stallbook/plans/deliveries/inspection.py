@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.fields import INTEGER_PATTERN, NULL_WORDS, NUMBER_PATTERN, clean_name_column, split_header
@@ -14,10 +14,15 @@ from stallbook.sources.feeds import FEEDS
 INFERRED_TYPES = ["integer", "float", "text"]
 
 
+def missing_feeds() -> Column:
+    """Aggregate a delivery's files into the feeds that it has no file for, separated by commas."""
+    lacking = [F.when(~F.bool_or(F.col("feed") == feed), feed) for feed in sorted(FEEDS)]
+    return F.concat_ws(",", *lacking).alias("missing_feeds")
+
+
 def csv_delivery_check(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per delivery: its files and lines, and which of the nine feeds it lacks."""
     line_counts = read_lines(spark, feed_dir).groupBy("file_id").count()
-    lacking = [F.when(~F.bool_or(F.col("feed") == feed), feed) for feed in sorted(FEEDS)]
     return (
         read_files(spark, feed_dir)
         .join(line_counts, "file_id", "left")
@@ -25,7 +30,7 @@ def csv_delivery_check(spark: SparkSession, feed_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("file_count"),
             or_zero(F.sum("count")).alias("line_count"),
-            F.concat_ws(",", *lacking).alias("missing_feeds"),
+            missing_feeds(),
         )
         .withColumn("is_complete", F.col("missing_feeds") == "")
     )

@@ -19,6 +19,9 @@ DURATION_QUANTILES = {"p25_seconds": 0.25, "p50_seconds": 0.5, "p75_seconds": 0.
 # An estimated quantile is off by at most one in this many of the seller's orders.
 QUANTILE_ACCURACY = 1000
 
+# The highest mean score that counts as a poor review.
+POOR_SCORE = 2
+
 
 def order_lanes(feeds: FeedFrames) -> DataFrame:
     """Each fully timed order once per route, from a seller's state to a customer's, that it travels."""
@@ -79,9 +82,27 @@ def approx_delivery_quartiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     return duration_quantiles(build_dim_orders(feeds), feeds["order_items"])
 
 
+def scored_delays(feeds: FeedFrames) -> DataFrame:
+    """Each order that has a review score, with its mean score and its delay in whole days."""
+    scores = order_reviews(feeds["reviews"]).where(F.isnotnull("mean_score"))
+    return build_dim_orders(feeds).select("order_id", delivery_delay()).join(scores, "order_id")
+
+
 def delay_score_correlation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How strongly an order's delay in whole days goes with its mean review score."""
-    feeds = Feeds(spark, feed_dir)
-    delays = build_dim_orders(feeds).select("order_id", delivery_delay())
-    scored = delays.join(order_reviews(feeds["reviews"]), "order_id")
-    return correlate(scored, "delivery_delay", "mean_score").withColumnRenamed("pair_count", "order_count")
+    figures = correlate(scored_delays(Feeds(spark, feed_dir)), "delivery_delay", "mean_score")
+    return figures.withColumnRenamed("pair_count", "order_count")
+
+
+def review_score_by_delay(spark: SparkSession, feed_dir: str, band_days: int = 3) -> DataFrame:
+    """The mean review and the share of poor ones per band of days late; the band of undelivered orders is null."""
+    band = (F.floor(F.col("delivery_delay") / band_days) * band_days).cast("int")
+    return (
+        scored_delays(Feeds(spark, feed_dir))
+        .groupBy(band.alias("days_late_from"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.avg("mean_score").alias("mean_review"),
+            F.avg((F.col("mean_score") <= POOR_SCORE).cast("int")).alias("poor_review_share"),
+        )
+    )

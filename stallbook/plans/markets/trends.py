@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import average_order_value, ratio, total
 from stallbook.functions.sketches import distinct_sketch
 from stallbook.functions.times import month_of
-from stallbook.operators.joins import lookup_join
-from stallbook.plans.star.dimensions import build_dim_products
-from stallbook.plans.star.sales import order_lines, order_sales, with_revenue
+from stallbook.plans.star.sales import order_sales, product_sales
 from stallbook.sources.feeds import Feeds
 
 CUBE_DIMENSIONS = ("product_category_name", "customer_state", "purchase_month")
@@ -71,9 +69,7 @@ def sales_cube(sales: DataFrame) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The headline figures for every combination of category, state and month, with all subtotals."""
-    feeds = Feeds(spark, feed_dir)
-    items = lookup_join(with_revenue(feeds["order_items"]), build_dim_products(feeds), "product_id", "left")
-    return sales_cube(order_lines(feeds).join(items, "order_id"))
+    return sales_cube(product_sales(Feeds(spark, feed_dir)))
 
 
 def estimated_reach(sales: DataFrame) -> DataFrame:

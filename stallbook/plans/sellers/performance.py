@@ -19,8 +19,8 @@ def seller_sales(feeds: FeedFrames) -> DataFrame:
     return item_sales(feeds).where(F.isnotnull("seller_id"))
 
 
-def scorecards(sales: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per seller: items, orders, customers, revenue, late orders and mean review, each order counting once.
+def scorecards(sales: DataFrame, orders: DataFrame, reviews: DataFrame, by: str = "seller_id") -> DataFrame:
+    """Per seller, or other column: items, orders, customers, revenue, late orders and the orders' mean review.
 
     One pass reduces the sales both to a row per seller and order and to a row per seller and customer;
     the distinct counts and per-order figures are then plain aggregates of those rows.
@@ -28,7 +28,7 @@ def scorecards(sales: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataF
     timed = lookup_join(sales, orders.select("order_id", is_delayed().alias("delayed")), "order_id")
     reviewed = lookup_join(timed, order_reviews(reviews), "order_id", "left")
     reduced = reviewed.groupingSets(
-        [["seller_id", "order_id"], ["seller_id", "customer_unique_id"]], "seller_id", "order_id", "customer_unique_id"
+        [[by, "order_id"], [by, "customer_unique_id"]], by, "order_id", "customer_unique_id"
     ).agg(
         F.count("*").alias("items"),
         F.sum("revenue").alias("revenue"),
@@ -39,7 +39,7 @@ def scorecards(sales: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataF
     def per_order(name: str) -> Column:
         return F.when(F.isnotnull("order_id"), F.col(name))
 
-    cards = reduced.groupBy("seller_id").agg(
+    cards = reduced.groupBy(by).agg(
         F.sum(per_order("items")).alias("item_rows"),
         F.count("order_id").alias("total_orders"),
         F.count("customer_unique_id").alias("customer_count"),
@@ -48,7 +48,7 @@ def scorecards(sales: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataF
         F.avg(per_order("mean_score")).alias("mean_review"),
     )
     figures = ("item_rows", "total_orders", "customer_count", "revenue")
-    return cards.select("seller_id", *figures, average_order_value(), "delayed_orders", "mean_review")
+    return cards.select(by, *figures, average_order_value(), "delayed_orders", "mean_review")
 
 
 def seller_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:

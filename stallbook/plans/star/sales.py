@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT, item_revenue, or_zero, total_or_zero
 from stallbook.operators.joins import lookup_join
+from stallbook.plans.star.dimensions import build_dim_products
 from stallbook.sources.feeds import FeedFrames, with_parsed_times
-from stallbook.sources.tables import FACT_ORDER_ITEMS, cut_to_width
+from stallbook.sources.tables import FACT_ORDER_ITEMS, with_cut_text
 
 # The fact columns that reports by order or buyer can do without.
 ITEM_DETAILS = ("order_item_id", "product_id", "seller_id")
@@ -20,8 +21,7 @@ ITEM_DETAILS = ("order_item_id", "product_id", "seller_id")
 
 def order_lines(feeds: FeedFrames) -> DataFrame:
     """Each order line, times parsed, with its buyer and the address that this order went to."""
-    lines = with_parsed_times(feeds["orders"]).join(feeds["customers"], "customer_id")
-    return lines.withColumn("customer_state", cut_to_width("customer_state"))
+    return with_parsed_times(feeds["orders"]).join(with_cut_text(feeds["customers"]), "customer_id")
 
 
 def with_revenue(items: DataFrame) -> DataFrame:
@@ -34,6 +34,12 @@ def item_sales(feeds: FeedFrames) -> DataFrame:
     return order_lines(feeds).join(with_revenue(feeds["order_items"]), "order_id")
 
 
+def product_sales(feeds: FeedFrames) -> DataFrame:
+    """``item_sales`` with the columns of the product dimension, which are null for an unknown product."""
+    items = lookup_join(with_revenue(feeds["order_items"]), build_dim_products(feeds), "product_id", "left")
+    return order_lines(feeds).join(items, "order_id")
+
+
 def order_sales(feeds: FeedFrames) -> DataFrame:
     """``item_sales`` with each order's items added up before the join, for analyses by order or buyer.
 

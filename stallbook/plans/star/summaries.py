@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.plans.star.dimensions import address_columns, address_key, customer_addresses
 from stallbook.plans.star.sales import order_payments, order_reviews
 from stallbook.sources.feeds import FeedFrames, Feeds
-from stallbook.sources.tables import cut_to_width
+from stallbook.sources.tables import with_cut_text
 
 
 def main_addresses(feeds: FeedFrames) -> DataFrame:
@@ -19,7 +19,7 @@ def main_addresses(feeds: FeedFrames) -> DataFrame:
         .groupBy("customer_unique_id")
         .agg(F.min(address_key()).alias("address"), F.count("*").alias("address_count"))
         .select("customer_unique_id", *address_columns("address"), "address_count")
-        .withColumns({name: cut_to_width(name) for name in ("customer_city", "customer_state")})
+        .transform(with_cut_text)
     )
 
 

@@ -50,7 +50,7 @@ def with_headers(files: DataFrame) -> DataFrame:
     names = F.transform(split_header(F.col("header_line")), clean_name_column)
     typed = F.transform(
         "column_names",
-        lambda name, index: F.struct(index.alias("index"), name.alias("name"), _checked_type(name).alias("type")),
+        lambda name, index: F.struct(index.alias("index"), name.alias("name"), checked_type(name).alias("type")),
     )
     return (
         files.withColumn("column_names", names)
@@ -59,7 +59,8 @@ def with_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _checked_type(name: Column) -> Column:
+def checked_type(name: Column) -> Column:
+    """The type that a bulk load holds the column of this name to; null if it doesn't check the column."""
     return (
         F.when(name.isin(*SMALLINT_COLUMNS), "smallint")
         .when(name.isin(*AMOUNT_COLUMNS), AMOUNT)

@@ -36,6 +36,11 @@ def cut_to_width(name: str) -> Column:
     return F.substring(name, 1, TEXT_WIDTHS[name]).alias(name)
 
 
+def with_cut_text(rows: DataFrame) -> DataFrame:
+    """Cut whichever of the columns with a declared width ``rows`` has."""
+    return rows.withColumns({name: cut_to_width(name) for name in rows.columns if name in TEXT_WIDTHS})
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """The columns, keys and layout of a table. Keys are declared, not enforced; the audits check them."""

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stallbook.plain_sql import plain_sql
 from stallbook.plans.deliveries.ingest import typed_records
 from stallbook.plans.load import incremental, order_changes, refresh
+from stallbook.plans.load.delivered_sales import delivered_sales_load
 from stallbook.plans.star.sales import build_fact
 from stallbook.sources.deliveries import read_files, read_lines
-from stallbook.sources.feeds import Feeds
+from stallbook.sources.feeds import FEEDS, Feeds
 from stallbook.sources.tables import DIM_ORDERS, FACT_ORDER_ITEMS
 from tests.comparing import assert_matches_sql
 from tests.faults import stop_at_write
@@ -82,3 +83,22 @@ def test_a_change_replaces_the_whole_row(spark, export):
         (None, None, "kept"),
         (None, None, "inserted"),
     ]
+
+
+def test_a_delivery_is_loaded_once_it_is_complete_and_only_once(spark, warehouse, export):
+    texts = {
+        "orders": ["order_id,customer_id", "o1,c1"],
+        "customers": ["customer_id,customer_unique_id", "c1,ann"],
+        "order_items": ["order_id,price", "o1,5.00", "o1,five"],
+    }
+    sent = [(1, feed) for feed in [*FEEDS, "order_items"]] + [(2, feed) for feed in FEEDS]
+    files, lines = [], []
+    for file_id, (delivery_id, feed) in enumerate(sent):
+        header, *records = texts.get(feed, ["unused"])
+        files.append({"file_id": file_id, "delivery_id": delivery_id, "feed": feed, "header_line": header})
+        lines += [{"line_id": 9 * file_id + n, "file_id": file_id, "raw_line": text} for n, text in enumerate(records)]
+
+    for arrived, loaded in ((files[:-1], [1]), (files, [1, 2]), (files, [1, 2])):
+        stored = delivered_sales_load(spark, export(feed_files=arrived, feed_lines=lines), warehouse.location)
+        rows = stored.select("delivery_id", "order_id", "customer_unique_id", "price").collect()
+        assert sorted(rows) == [(delivery_id, "o1", "ann", 5) for delivery_id in loaded]
