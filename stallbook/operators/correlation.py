@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
-from stallbook.operators.ranking import with_running_totals
+from stallbook.operators.running_totals import with_running_totals
 from stallbook.scratch import materialize
 
 
@@ -42,7 +42,7 @@ def correlate(rows: DataFrame, x: str, y: str) -> DataFrame:
 def _centred_values(pairs: DataFrame) -> DataFrame:
     """Each distinct value of each axis, with how far it and its mean rank lie from the axis's mean."""
     stacked = pairs.unpivot("count", ["x", "y"], "axis", "value")
-    counts = materialize(stacked.groupBy("axis", "value").agg(F.sum("count").alias("count")))
+    counts = stacked.groupBy("axis", "value").agg(F.sum("count").alias("count"))
     weights = {"through": F.col("count"), "sum": F.col("count") * F.col("value")}
     mean = F.col("sum_total") / F.col("through_total")
     mean_rank = F.col("through") - (F.col("count") - 1) / 2

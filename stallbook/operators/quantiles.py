@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup_join
-from stallbook.operators.ranking import with_running_totals
-from stallbook.scratch import materialize
+from stallbook.operators.running_totals import store_in_slices, sum_through_slices
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -51,9 +50,9 @@ def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 def counts_with_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
     """The count of each non-null value of each non-null group, next to its group's size, mean and quartiles."""
-    counts = materialize(rows.where(F.isnotnull(value)).groupBy(group, value).count())
+    counts = store_in_slices(rows.where(F.isnotnull(value)).groupBy(group, value).count(), F.col(value), [group])
     summary = (
-        with_running_totals(counts, F.col(value), {"through": F.col("count")}, [group])
+        sum_through_slices(counts, F.col(value), {"through": F.col("count")})
         .groupBy(group)
         .agg(
             F.sum("count").alias("value_count"),
@@ -61,7 +60,7 @@ def counts_with_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
             *[_quantile(value, fraction).alias(name) for name, fraction in QUARTILES.items()],
         )
     )
-    return lookup_join(counts, summary, group)
+    return lookup_join(counts.select(group, value, "count"), summary, group)
 
 
 def _quantile(value: str, fraction: float) -> Column:

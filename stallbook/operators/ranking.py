@@ -1,35 +1,11 @@
-"""Exact ranks, running totals and tiles that never send a whole table or group through one task.
-
-A plain window sorts each group in a single task. Here the ordering is first cut into slices of about
-equal size, at keys drawn from a sample; each slice is sorted by itself, and a row's position is its
-place in the slice plus the size of the slices before it. The sample decides only how even the slices
-are, never the result. The cut points enter the plan as constants, so a task that is run again
-assigns the same slices.
-
-Functions that slice read their input several times: pass a stored or materialized table.
-"""
+"""Orderings as single comparable values, and the first rows by one."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from stallbook.scratch import materialize
-
-MIN_SLICES = 8
-MAX_SLICES = 16_000
-SAMPLES_PER_SLICE = 10
-
-# A group of up to this many rows is left to a plain window.
-SMALL_GROUP_ROWS = 250_000
-
-# Per key column, some of its values in ascending order, each as JSON. There are about MAX_SLICES at most.
-Cuts = Mapping[str, Sequence[str]]
 
 
 def ascending(name: str, nulls_first: bool = False) -> tuple[Column, Column]:
@@ -62,145 +38,3 @@ def top_rows(rows: DataFrame, count: int, key: Column) -> DataFrame:
     leaders = rows.select(key.alias("key"), F.struct(*rows.columns).alias("row")).orderBy("key").limit(count)
     in_order = leaders.agg(F.sort_array(F.collect_list(F.struct("key", "row"))).alias("leaders"))
     return in_order.select(F.posexplode("leaders")).select((F.col("pos") + 1).alias("row_no"), "col.row.*")
-
-
-def with_running_totals(
-    rows: DataFrame, key: Column, weights: Mapping[str, Column], group: Sequence[str] = ()
-) -> DataFrame:
-    """Add each named weight's sum up to and including the row, in ``key`` order within the row's group.
-
-    The sum over the whole group is added as ``<name>_total``. Keys must not tie within a group.
-    """
-    sliced = _with_slices(rows, {"_order": F.struct(*group, key.alias("key"))})
-    return _accumulate(sliced, sliced, "_order", weights, group).drop("_order", "_order_slice")
-
-
-def with_group_tiles(rows: DataFrame, orderings: Mapping[str, Column], tiles: int, group: str) -> DataFrame:
-    """Add ``ntile(tiles)`` within each group for each named ordering. Orderings must not tie.
-
-    Group sizes are counted first. The small groups, usually all, share one shuffle for all orderings.
-    """
-    sizes = rows.groupBy(F.col(group).alias("_large")).count()
-    large_groups = materialize(sizes.where(F.col("count") > SMALL_GROUP_ROWS).select("_large"))
-    plain = {
-        name: F.ntile(tiles).over(Window.partitionBy(group).orderBy(key)).cast("bigint")
-        for name, key in orderings.items()
-    }
-    if large_groups.isEmpty():
-        return rows.withColumns(plain)
-
-    is_large = F.col(group).eqNullSafe(F.col("_large"))
-    keys = {name: F.struct(group, key.alias("key")) for name, key in orderings.items()}
-    tiled = sliced = _with_slices(materialize(rows.join(large_groups, is_large, "left_semi")), keys)
-    size, larger_tiles = F.expr(f"_place_total div {tiles}"), F.col("_place_total") % tiles
-    reached = [F.col("_place") > tile * size + F.least(F.lit(tile), larger_tiles) for tile in range(tiles)]
-    for name in orderings:
-        placed = _accumulate(tiled, sliced, name, {"_place": F.lit(1)}, [group])
-        tiled = placed.withColumn(name, sum(flag.cast("bigint") for flag in reached)).select(*sliced.columns)
-    small = rows.join(large_groups, is_large, "left_anti").withColumns(plain)
-    return small.union(tiled.select(*small.columns))
-
-
-def with_tiles(rows: DataFrame, orderings: Mapping[str, Column], tiles: int) -> DataFrame:
-    """Add ``ntile(tiles)`` over the whole table for each named ``sort_key``. Orderings must not tie.
-
-    The table is neither sorted nor shuffled. Only the few slices in which a tile begins are ranked, to
-    find the exact key of each tile's first row; a row's tile is the number of those it has reached.
-    """
-    names = list(orderings)
-    first_keys = _first_keys_of_tiles(_with_slices(rows, orderings), names, tiles)
-    tiled = _locate(rows.withColumns(dict(orderings)), first_keys)
-    return tiled.select(*rows.columns, *[F.col(f"{name}_slice").cast("bigint").alias(name) for name in names])
-
-
-def _accumulate(
-    rows: DataFrame, sliced: DataFrame, key: str, weights: Mapping[str, Column], group: Sequence[str]
-) -> DataFrame:
-    """Running totals on ``rows``. Slices are weighed on ``sliced``: the same rows, by a plan that is cheap to rerun."""
-    block = F.struct(*group, F.col(f"{key}_slice").alias("slice")).alias("_block")
-    # This window sees one row per slice.
-    by_slice = Window.partitionBy(F.col("_block").withField("slice", F.lit(0))).orderBy("_block.slice")
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = sliced.groupBy(block).agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-    offsets = sums.select(
-        "_block",
-        F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in weights]).alias("_before"),
-        *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
-    )
-    so_far = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.col("_before")[name] + F.sum(weight).over(so_far) for name, weight in weights.items()}
-    summed = rows.select("*", block).join(offsets, "_block").withColumns(totals)
-    return summed.select(*rows.columns, *weights, *[f"{name}_total" for name in weights])
-
-
-def _first_keys_of_tiles(sliced: DataFrame, keys: Sequence[str], tiles: int) -> Cuts:
-    slices = ", ".join(f"{key}_slice" for key in keys)
-    stacked = sliced.selectExpr(f"posexplode(array({slices})) AS (ordering, slice)", *keys)
-    sizes = defaultdict(dict)
-    for ordering, slice_no, size in stacked.groupBy("ordering", "slice").count().collect():
-        sizes[ordering][slice_no] = size
-    starts = [(ordering, *start) for ordering in sizes for start in _tile_starts(sizes[ordering], tiles)]
-
-    first_keys = {key: [] for key in keys}
-    if not starts:
-        return first_keys
-    found = (
-        stacked.where(" OR ".join(f"(ordering = {ordering} AND slice = {number})" for ordering, number, _ in starts))
-        .selectExpr("ordering", "slice", *[f"if(ordering = {i}, {key}, NULL) AS {key}" for i, key in enumerate(keys)])
-        .withColumn("place", F.row_number().over(Window.partitionBy("ordering", "slice").orderBy(*keys)))
-        .where(f"array(ordering, slice, place) IN ({', '.join(f'array{start}' for start in starts)})")
-        .select("ordering", "slice", "place", F.coalesce(*map(F.to_json, keys)))
-    )
-    for ordering, _, _, key_json in sorted(found.collect()):
-        first_keys[keys[ordering]].append(key_json)
-    return first_keys
-
-
-def _tile_starts(sizes: Mapping[int, int], tiles: int) -> list[tuple[int, int]]:
-    """From the size of every slice, the slice and the place in it, from 1, at which each tile begins."""
-    tile_size, larger_tiles = divmod(sum(sizes.values()), tiles)
-    starts = [tile * tile_size + min(tile, larger_tiles) for tile in range(tiles)]
-    places, before = [], 0
-    for slice_no, size in sorted(sizes.items()):
-        places += [(slice_no, start - before + 1) for start in starts if before <= start < before + size]
-        before += size
-    return places
-
-
-def _with_slices(rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """Add each named key, and a ``<name>_slice`` that rises with it and divides the rows about evenly."""
-    row_count = rows.count()
-    # Growing with the square root keeps both the slices and their number modest.
-    slices = min(MAX_SLICES, max(MIN_SLICES, math.isqrt(row_count) // 10))
-    keyed = rows.withColumns(dict(keys))
-    sample = keyed.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1)), seed=1)
-    cuts = sample.selectExpr(
-        *[
-            f"transform(filter(sort_array(collect_list({name})), (key, i) -> i % {SAMPLES_PER_SLICE} = 0), "
-            f"key -> to_json(key)) AS {name}"
-            for name in keys
-        ]
-    )
-    return _locate(keyed, cuts.first().asDict())
-
-
-def _locate(keyed: DataFrame, cuts: Cuts) -> DataFrame:
-    """Add ``<key>_slice``, the number of the key's cuts at or below the row's value.
-
-    This is a binary search with one column per step, which stays inside generated code: thousands of
-    cuts cost a row a dozen comparisons.
-    """
-    constants = {
-        f"{key}_cuts": F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(keyed.schema[key].dataType))
-        for key, values in cuts.items()
-    }
-    steps = []
-    for key, values in cuts.items():
-        found = "0"
-        for step in (2**power for power in reversed(range(len(values).bit_length()))):
-            steps.append(f"{found} + if(get({key}_cuts, {found} + {step - 1}) <= {key}, {step}, 0) AS {key}_{step}")
-            found = f"{key}_{step}"
-        steps.append(f"{found} AS {key}_slice")
-    searched = keyed.withColumns(constants).selectExpr("*", *steps)
-    return searched.select(*keyed.columns, *[f"{key}_slice" for key in cuts])

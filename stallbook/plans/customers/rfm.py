@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import total
 from stallbook.functions.times import date_of
-from stallbook.operators.ranking import ascending, descending, sort_key, with_tiles
+from stallbook.operators.ranking import ascending, descending, sort_key
+from stallbook.operators.tiles import with_tiles
 from stallbook.plans.star.dimensions import build_dim_customers
 from stallbook.plans.star.sales import order_sales, with_revenue
 from stallbook.scratch import materialize

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import TOTAL, total_or_zero
 from stallbook.functions.times import date_of
-from stallbook.operators.ranking import ascending, descending, sort_key, top_rows, with_tiles
+from stallbook.operators.ranking import ascending, descending, sort_key, top_rows
 from stallbook.operators.shares import with_share
+from stallbook.operators.tiles import with_tiles
 from stallbook.plans.customers import rfm
 from stallbook.plans.customers.rfm import CUSTOMER
 from stallbook.plans.star.sales import order_sales
 from stallbook.scratch import materialize
+from stallbook.session import side_by_side
 from stallbook.sources.feeds import Feeds
 
 # The segments that marketing acts on; all others are labelled 'Other'.
@@ -78,10 +82,10 @@ def rfm_segment_migration(spark: SparkSession, feed_dir: str, days: int = 90) ->
     sales = materialize(sales)
     purchase_date = date_of("order_purchase_timestamp")
     then = sales.agg(F.date_sub(F.max(purchase_date), days)).first()[0]
-    earlier = segment_customers(sales.where(purchase_date <= F.lit(then)))
+    periods = (sales.where(purchase_date <= F.lit(then)), sales)
+    earlier, current = side_by_side(spark, [partial(segment_customers, period) for period in periods])
     return (
-        segment_customers(sales)
-        .select(CUSTOMER, F.col("rfm_segment").alias("to_segment"))
+        current.select(CUSTOMER, F.col("rfm_segment").alias("to_segment"))
         .join(earlier.select(CUSTOMER, "rfm_segment"), CUSTOMER, "left")
         .groupBy(F.coalesce("rfm_segment", F.lit("none")).alias("from_segment"), "to_segment")
         .agg(F.count("*").alias("customer_count"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,25 +58,32 @@ def last_line(lines: DataFrame) -> int | None:
 def load_tables(
     warehouse: Warehouse, star: Mapping[Table, DataFrame], run_id: str | None = None, progress: Progress | None = None
 ) -> list[TableLoad]:
-    """Replace the tables one after the other, each committed by itself, and stop at the first that fails.
+    """Replace the tables in order, each committed by itself, and stop at the first that fails.
 
-    The failed table keeps the rows it had. Called again with the same ``run_id``, the load leaves the
-    tables that this run has finished and carries on with the rest.
+    The failed table and those after it keep the rows they had. Called again with the same ``run_id``,
+    the load leaves the tables that this run has finished and carries on with the rest.
     """
-    outcomes: list[TableLoad] = []
-    for table, rows in star.items():
-        if outcomes and outcomes[-1].status != "loaded":
-            outcomes.append(TableLoad(table.name, "skipped"))
-            continue
-        try:
-            if run_id is None or warehouse.progress(table).get(RUN_ID) != run_id:
-                warehouse.replace(table, rows, {**(progress or {}), RUN_ID: run_id})
-        except Exception as error:
-            outcomes.append(TableLoad(table.name, "failed", error=error_summary(error)))
-            log.error("%s failed to load: %s", table.name, outcomes[-1].error)
-        else:
-            outcomes.append(TableLoad(table.name, "loaded", warehouse.read(table).count()))
-            log.info("%s holds %d rows", table.name, outcomes[-1].row_count)
+    run_id, error = run_id or uuid.uuid4().hex, None
+
+    def is_loaded(table: Table) -> bool:
+        return warehouse.progress(table).get(RUN_ID) == run_id
+
+    pending = {table: rows for table, rows in star.items() if not is_loaded(table)}
+    try:
+        warehouse.replace_in_order(pending, {**(progress or {}), RUN_ID: run_id})
+    except Exception as failure:
+        error = error_summary(failure)
+
+    loaded = list(takewhile(is_loaded, star))
+    row_counts = side_by_side(warehouse.spark, [warehouse.read(table).count for table in loaded])
+    outcomes = [TableLoad(table.name, "loaded", count) for table, count in zip(loaded, row_counts, strict=True)]
+    for outcome in outcomes:
+        log.info("%s holds %d rows", outcome.table_name, outcome.row_count)
+    if unfinished := list(star)[len(loaded) :]:
+        failed, *skipped = unfinished
+        log.error("%s failed to load in run %s: %s", failed.name, run_id, error)
+        outcomes.append(TableLoad(failed.name, "failed", error=error))
+        outcomes += [TableLoad(table.name, "skipped") for table in skipped]
     return outcomes
 
 
@@ -114,8 +122,7 @@ def temporary_warehouse(feeds: FeedFrames, sales: DataFrame, needed: Sequence[Ta
     """A warehouse for a single report: the dimensions it needs, and whichever fact columns ``sales`` has."""
     warehouse = Warehouse(sales.sparkSession)
     fact = tables.FACT_ORDER_ITEMS.narrowed_to(sales.columns)
-    star = {fact: fact.project(sales), **{table: BUILDERS[table](feeds) for table in needed}}
-    side_by_side(warehouse.spark, [partial(warehouse.replace, table, rows) for table, rows in star.items()])
+    warehouse.replace_in_order({fact: fact.project(sales), **{table: BUILDERS[table](feeds) for table in needed}})
     return warehouse
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.delivery import DELIVERED, PROMISED, PURCHASED
 from stallbook.functions.times import date_of
-from stallbook.operators.ranking import with_running_totals
+from stallbook.operators.running_totals import with_running_totals
 from stallbook.plans.star.dimensions import build_dim_orders
-from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
 
 # The statuses in which an order without a delivery time is still expected to arrive.
@@ -44,7 +43,7 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
         "open_orders": F.col("placed") - F.col("delivered"),
         "overdue_orders": F.col("fell_due") - F.col("caught_up"),
     }
-    return with_running_totals(materialize(daily), F.col("day"), changes).select("day", "placed", "delivered", *changes)
+    return with_running_totals(daily, F.col("day"), changes).select("day", "placed", "delivered", *changes)
 
 
 def _is_under_way() -> Column:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import TOTAL, ratio, total, total_or_zero
 from stallbook.operators.joins import lookup_join
-from stallbook.operators.ranking import ascending, descending, sort_key, with_group_tiles, with_running_totals
+from stallbook.operators.ranking import ascending, descending, sort_key
+from stallbook.operators.running_totals import with_running_totals
+from stallbook.operators.tiles import with_group_tiles
 from stallbook.plans.customers import rfm
 from stallbook.plans.sellers.performance import seller_sales
 from stallbook.plans.star.dimensions import build_dim_products
@@ -53,7 +55,7 @@ def standing_by_state(sales: DataFrame) -> DataFrame:
     )
     weights = {"sellers": F.col("tied"), "market": F.col("tied_revenue")}
     level = F.struct("customer_state", "revenue").alias("level")
-    ranks = with_running_totals(materialize(levels), -F.col("revenue"), weights, ["customer_state"]).select(
+    ranks = with_running_totals(levels, -F.col("revenue"), weights, ["customer_state"]).select(
         level,
         ratio(F.col("revenue"), F.col("market_total")).alias("market_share"),
         (F.col("sellers") - F.col("tied") + 1).alias("state_rank"),
@@ -68,7 +70,7 @@ def seller_sales_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def revenue_concentration(sales: DataFrame) -> DataFrame:
     """Sellers from the largest down, each with the revenue and share of all up to and including them."""
-    sellers = materialize(sales.groupBy("seller_id").agg(total_or_zero("revenue").alias("revenue")))
+    sellers = sales.groupBy("seller_id").agg(total_or_zero("revenue").alias("revenue"))
     key = sort_key(descending("revenue"), ascending("seller_id"))
     return with_running_totals(sellers, key, {"seller_rank": F.lit(1), "running": F.col("revenue")}).select(
         "seller_id",

@@ -45,7 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     folder = _new_name(shared_folder(spark), "scope")
     token = _scope_folder.set(folder)
     try:
-        with Files(spark).new_folder(folder, keep=False):
+        with Files(spark).new_folder(folder):
             yield
     finally:
         _scope_folder.reset(token)

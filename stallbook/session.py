@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from itertools import takewhile
 from typing import TypeVar
 
@@ -69,9 +70,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions together, so that executors don't idle through each one's last tasks."""
+    return [attempt.result() for attempt in attempt_side_by_side(spark, actions)]
+
+
+def attempt_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Future[Result]]:
+    """Like ``side_by_side``, but once all have ended, each action's result or error is left to the caller."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        return [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

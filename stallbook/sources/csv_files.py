@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.fields import clean_name, clean_name_column, is_well_quoted, split_header
-from stallbook.operators.ranking import with_running_totals
+from stallbook.operators.running_totals import with_running_totals
 from stallbook.scratch import materialize
 from stallbook.sources.tables import SchemaMismatch
 
@@ -58,7 +58,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
     scanned = spark.read.text(path, lineSep="\n").select("value", split, F.monotonically_increasing_id().alias("id"))
     lines = materialize(scanned)
-    splits = materialize(lines.groupBy("split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines")))
+    splits = lines.groupBy("split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
     splits = materialize(with_running_totals(splits, F.col("split"), {"through": F.col("lines")}))
     place = F.col("id") - F.col("first_id") + 1
     return lines.join(splits, "split").select(
@@ -77,7 +77,7 @@ def _check_headers(headers: DataFrame, field_count: int, path: str) -> None:
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     # Lines that open a field and lines that close one take turns, so each two of them span a record.
-    borders = materialize(lines.where(_opens_or_closes_field()).select("line_no"))
+    borders = lines.where(_opens_or_closes_field()).select("line_no")
     spans = (
         with_running_totals(borders, F.col("line_no"), {"place": F.lit(1)})
         .groupBy(F.ceil(F.col("place") / 2))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -61,15 +61,13 @@ class Files:
         system.deleteOnExit(path)
 
     @contextmanager
-    def new_folder(self, location: str, keep: bool = True) -> Iterator[None]:
-        """Make a new folder for the block to fill. It stays only if the block succeeds and ``keep`` is set."""
+    def new_folder(self, location: str, keep_if: Callable[[], bool] = lambda: False) -> Iterator[None]:
+        """Make a folder that did not exist, and remove it when the block ends unless ``keep_if`` holds by then."""
         system, path = self._make_folder(location)
-        stays = False
         try:
             yield
-            stays = keep
         finally:
-            if not stays:
+            if not keep_if():
                 system.delete(path, True)
 
     def _resolve(self, location: str):

@@ -8,7 +8,8 @@ follow the newest receipt, so they see all of a write or none of it.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,35 +25,44 @@ class Versions:
         self.location = location
         self._files = Files(spark)
 
+    @staticmethod
+    def label(number: int) -> str:
+        """The number as folder names spell it, padded so that they sort in its order."""
+        return f"{number:09d}"
+
     def folder(self, number: int) -> str:
-        return f"{self.location}/load={number:09d}"
+        return f"{self.location}/load={self.label(number)}"
 
     def numbers(self) -> Iterator[int]:
         """The number of every folder, finished or not, from the highest down."""
         return (int(path.rpartition("=")[2]) for path in self._files.matching(f"{self.location}/load=*"))
 
-    def next_number(self) -> int:
-        return next(self.numbers(), 0) + 1
-
     def newest(self) -> int | None:
         """The number of the last finished write, if there is one."""
-        return next((number for number in self.numbers() if self._files.exists(self._receipt_path(number))), None)
+        return next(filter(self._is_published, self.numbers()), None)
 
     def receipt(self) -> dict | None:
         """What the last finished write recorded."""
         newest = self.newest()
         return None if newest is None else json.loads(self._files.read_text(self._receipt_path(newest)))
 
-    def publish(self, number: int, receipt: dict | None, fill: Callable[[str], None] | None = None) -> None:
-        """Make the folder, let ``fill`` write into it, and finish it. If that fails, the folder is taken away."""
-        with self._files.new_folder(self.folder(number)):
-            if fill:
-                fill(self.folder(number))
-            self._files.write_text(self._receipt_path(number), json.dumps(receipt))
+    @contextmanager
+    def draft(self) -> Iterator[int]:
+        """Make the next folder and give its number. Unless the block publishes it, the folder is taken away."""
+        number = next(self.numbers(), 0) + 1
+        with self._files.new_folder(self.folder(number), keep_if=lambda: self._is_published(number)):
+            yield number
 
-    def size(self, numbers: list[int]) -> int:
+    def publish(self, number: int, receipt: dict | None) -> None:
+        """Finish a draft, which readers follow from now on."""
+        self._files.write_text(self._receipt_path(number), json.dumps(receipt))
+
+    def size(self, numbers: Iterable[int]) -> int:
         """Bytes stored in the given folders."""
         return sum(self._files.size(self.folder(number)) for number in numbers)
 
+    def _is_published(self, number: int) -> bool:
+        return self._files.exists(self._receipt_path(number))
+
     def _receipt_path(self, number: int) -> str:
         return f"{self.folder(number)}/{_RECEIPT}"

@@ -7,8 +7,8 @@ folders are left in place; ``superseded_folders`` lists the ones that a retentio
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.dedup import last_per_key
 from stallbook.scratch import scratch_folder
-from stallbook.session import local_frame, prepare, shuffle_partitions
+from stallbook.session import attempt_side_by_side, local_frame, prepare, shuffle_partitions
+from stallbook.sources import layout
 from stallbook.sources.files import Files
 from stallbook.sources.tables import Table
 from stallbook.sources.versions import Versions
@@ -25,10 +26,6 @@ from stallbook.sources.versions import Versions
 # Upserted rows are kept beside a table until they reach this share of its size, then folded into it.
 FOLD_CHANGES_AT = 0.25
 
-# A bucket this many times the mean is too hot for one task, unless it is small anyway.
-HOT_BUCKET_FACTOR = 2
-HOT_BUCKET_BYTES = 256 * 2**20
-
 Progress = Mapping[str, int | str | None]
 
 
@@ -88,30 +85,29 @@ class Warehouse:
         That takes one task per bucket. If a hot key has made one bucket far larger than the others,
         the table is read in ordinary splits instead.
         """
-        receipt = self._required_receipt(table.name)
-        if not receipt.loads or receipt.changes or self._has_hot_bucket(receipt):
+        receipt, versions = self._required_receipt(table.name), self._versions(table.name)
+        if receipt.changes or layout.has_hot_bucket(self.spark, receipt.buckets, versions, receipt.loads):
             return self._rows(receipt)
-        stored, versions = receipt.table, self._versions(table.name)
-        name = _catalog_name(versions.folder(receipt.loads[-1]))
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({stored.ddl}, load string) USING parquet PARTITIONED BY (load) "
-            f"CLUSTERED BY ({stored.bucket_by}) INTO {receipt.buckets} BUCKETS LOCATION {{folder}}",
-            folder=versions.location,
-        )
-        partitions = " ".join(f"PARTITION (load = '{load:09d}')" for load in receipt.loads)
-        self.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
-        return self.spark.table(name).drop("load")
+        return self.spark.sql(self._in_catalog(receipt))
+
+    def create_view(self, table: Table, view: str) -> None:
+        """Make ``view`` in Spark's catalog show the table as it is now. Pending upserts are folded in first."""
+        if self._required_receipt(table.name).changes:
+            self.compact(table)
+        query = self._in_catalog(self._required_receipt(table.name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({{view}}) AS {query}", view=view)
 
     def create(self, table: Table) -> None:
         """Record an empty table, unless it exists."""
         if not self.exists(table):
-            self._commit(self._next_load(table), self._new_receipt(table))
+            with self._draft(table) as load:
+                self._publish(load, self._new_receipt(table))
 
     def drop(self, table: Table) -> None:
         """Withdraw a table if it exists. As with an external table, its files stay."""
         if self.exists(table):
-            self._versions(table.name).publish(self._next_load(table), None)
+            with self._draft(table) as load:
+                self._versions(table.name).publish(load, None)
 
     def replace(
         self, table: Table, rows: DataFrame, progress: Progress | None = None, rebalance: bool = False
@@ -121,16 +117,32 @@ class Warehouse:
         Rows for a bucketed table that don't come from a join or an aggregation on its bucket column
         need ``rebalance``; otherwise every task writes a file for every bucket.
         """
-        load = self._next_load(table)
-        receipt = replace(self._new_receipt(table), loads=[load], progress=progress or {})
-        self._commit(load, receipt, _by_bucket(rows, receipt) if rebalance else rows)
+        with self._draft(table) as load:
+            receipt = replace(self._new_receipt(table), loads=[load])
+            self._write(receipt, load, rows, rebalance)
+            self._publish(load, receipt, progress)
         return self._rows(receipt)
 
+    def replace_in_order(self, tables: Mapping[Table, DataFrame], progress: Progress | None = None) -> None:
+        """Replace several tables, in order, up to the first that can't be written; its error is raised.
+
+        The files are written side by side and only then published, one table right after the other, so
+        readers don't spend the length of a load with some tables new and others old.
+        """
+        with ExitStack() as drafts:
+            loads = {table: drafts.enter_context(self._draft(table)) for table in tables}
+            receipts = {table: replace(self._new_receipt(table), loads=[loads[table]]) for table in tables}
+            writes = [partial(self._write, receipts[table], loads[table], rows) for table, rows in tables.items()]
+            for table, written in zip(tables, attempt_side_by_side(self.spark, writes), strict=True):
+                written.result()
+                self._publish(loads[table], receipts[table], progress)
+
     def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` as new files; what is stored already is neither read nor rewritten."""
-        load, before = self._next_load(table), self._receipt_or_new(table)
-        after = replace(before, loads=[*before.loads, load], progress={**before.progress, **(progress or {})})
-        self._commit(load, after, _by_bucket(rows, before))
+        before = self._receipt_or_new(table)
+        with self._draft(table) as load:
+            self._write(before, load, rows, rebalance=True)
+            self._publish(load, replace(before, loads=[*before.loads, load]), progress)
 
     def upsert(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
         """Let ``rows``, one per primary key, replace the stored rows with their keys or join the table.
@@ -138,14 +150,14 @@ class Warehouse:
         Ids are random, so even a small batch touches every file. Rather than rewrite the table each
         time, changes are stored beside it and win on reading, until there are enough to fold them in.
         """
-        load, before = self._next_load(table), self._receipt_or_new(table)
+        before, versions = self._receipt_or_new(table), self._versions(table.name)
         if not before.loads:
             self.append(table, rows, progress)
             return
-        after = replace(before, changes=[*before.changes, load], progress={**before.progress, **(progress or {})})
-        self._commit(load, after, rows)
-        versions = self._versions(table.name)
-        if versions.size(after.changes) > FOLD_CHANGES_AT * versions.size(after.loads):
+        with versions.draft() as load:
+            layout.write_rows(rows, before.table, versions.folder(load))
+            self._publish(load, replace(before, changes=[*before.changes, load]), progress)
+        if versions.size([*before.changes, load]) > FOLD_CHANGES_AT * versions.size(before.loads):
             self.compact(table)
 
     def compact(self, table: Table) -> None:
@@ -160,20 +172,17 @@ class Warehouse:
         in_use = {*receipt.loads, *receipt.changes} if receipt else set()
         return sorted(versions.folder(load) for load in versions.numbers() if load < newest and load not in in_use)
 
-    def _commit(self, load: int, receipt: Receipt, rows: DataFrame | None = None) -> None:
-        fill = None if rows is None else partial(self._write, receipt, load, rows)
-        self._versions(receipt.table.name).publish(load, asdict(receipt), fill)
+    def _draft(self, table: Table) -> AbstractContextManager[int]:
+        return self._versions(table.name).draft()
 
-    def _write(self, receipt: Receipt, load: int, rows: DataFrame, folder: str) -> None:
-        table = receipt.table
-        table.check(dict(rows.dtypes))
-        writer = table.project(rows).write.format("parquet").mode("append").option("path", folder)
-        if not table.bucket_by or load in receipt.changes:
-            writer.save()
-            return
-        # Spark writes buckets only through the catalog; the entry is not needed afterwards.
-        writer.bucketBy(receipt.buckets, table.bucket_by).sortBy(*table.sort_by).saveAsTable(_catalog_name(folder))
-        self.spark.sql(f"DROP TABLE {_catalog_name(folder)}")
+    def _write(self, receipt: Receipt, load: int, rows: DataFrame, rebalance: bool = False) -> None:
+        table, buckets = receipt.table, receipt.buckets
+        arranged = layout.by_bucket(rows, table, buckets) if rebalance else rows
+        layout.write_rows(arranged, table, self._versions(table.name).folder(load), buckets)
+
+    def _publish(self, load: int, receipt: Receipt, progress: Progress | None = None) -> None:
+        advanced = replace(receipt, progress={**receipt.progress, **(progress or {})})
+        self._versions(receipt.table.name).publish(load, asdict(advanced))
 
     def _rows(self, receipt: Receipt) -> DataFrame:
         rows = self._scan(receipt.table, receipt.loads)
@@ -192,22 +201,13 @@ class Warehouse:
         reader = self.spark.read.schema(columns).option("basePath", versions.location)
         return reader.parquet(*map(versions.folder, loads))
 
-    def _has_hot_bucket(self, receipt: Receipt) -> bool:
+    def _in_catalog(self, receipt: Receipt) -> str:
         versions = self._versions(receipt.table.name)
-        size = versions.size(receipt.loads)
-        limit = max(HOT_BUCKET_BYTES, HOT_BUCKET_FACTOR * size / receipt.buckets)
-        if size <= limit:
-            return False
-        listing = self.spark.read.format("binaryFile").load([versions.folder(load) for load in receipt.loads])
-        buckets = listing.groupBy(F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)).agg(F.sum("length").alias("bytes"))
-        return not buckets.where(F.col("bytes") > limit).isEmpty()
+        return layout.external_table(self.spark, receipt.table, receipt.buckets, versions, receipt.loads)
 
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.location}/{name}")
 
-    def _next_load(self, table: Table) -> int:
-        return self._versions(table.name).next_number()
-
     def _receipt(self, name: str) -> Receipt | None:
         stored = self._versions(name).receipt()
         return Receipt(**{**stored, "table": Table(**stored["table"])}) if stored else None
@@ -225,15 +225,3 @@ class Warehouse:
         # One bucket per shuffle partition: rows that leave a join or an aggregation on the bucket
         # column are then already where they belong, and are written without another shuffle.
         return Receipt(table, shuffle_partitions(self.spark))
-
-
-def _by_bucket(rows: DataFrame, receipt: Receipt) -> DataFrame:
-    """Bring each bucket's rows together. Unlike a repartition, a rebalance still splits a hot bucket."""
-    if not receipt.table.bucket_by:
-        return rows
-    bucket = F.pmod(F.hash(receipt.table.bucket_by), F.lit(receipt.buckets))
-    return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-
-
-def _catalog_name(folder: str) -> str:
-    return f"stallbook_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"

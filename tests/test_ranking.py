@@ -1,4 +1,4 @@
-"""Sliced ranking gives exactly what sorting everything in one place gives."""
+"""Ranking in parallel gives exactly what sorting everything in one place gives."""
 
 from __future__ import annotations
 
@@ -9,12 +9,21 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stallbook.operators import ranking
-from stallbook.operators.ranking import ascending, descending, sort_key
-from stallbook.session import local_frame
+from stallbook.operators import selection, tiles
+from stallbook.operators.ranking import ascending, descending, sort_key, top_rows
+from stallbook.operators.running_totals import with_running_totals
+from stallbook.session import local_frame, sibling_session
 from tests.comparing import assert_same_rows
 
 
+@pytest.fixture
+def many_slices(spark):
+    """A session that doesn't merge small partitions, so that groups reach over several slices."""
+    session = sibling_session(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def tied_rows(spark, count: int):
     """Rows with heavy ties, nulls, odd ids and one group that holds half of them."""
     draw = random.Random(count)
@@ -33,34 +42,49 @@ def orderings():
     }
 
 
-@pytest.mark.parametrize("count", [0, 1, 4, 5, 7, 23, 3001])
-def test_tiles_equal_ntile(spark, count):
+@pytest.mark.parametrize("sorted_keys", [200, selection.SORTED_KEYS])
+@pytest.mark.parametrize("count", [0, 1, 4, 5, 7, 23, 201, 3001])
+def test_tiles_equal_ntile_with_and_without_narrowing_the_search(spark, monkeypatch, count, sorted_keys):
+    monkeypatch.setattr(selection, "SORTED_KEYS", sorted_keys)
     rows = tied_rows(spark, count)
-    tiled = ranking.with_tiles(rows, {name: key for name, (key, _) in orderings().items()}, 5)
+    tiled = tiles.with_tiles(rows, {name: key for name, (key, _) in orderings().items()}, 5)
     plain = {name: F.ntile(5).over(Window.orderBy(*order)) for name, (_, order) in orderings().items()}
     assert_same_rows(tiled.collect(), rows.withColumns(plain).collect())
 
 
+def test_selection_is_exact_however_poor_the_samples(spark, monkeypatch):
+    monkeypatch.setattr(selection, "SORTED_KEYS", 40)
+    places = [0, 1, 777, 2500, 4999]
+    keys = selection.keys_at_places(spark.range(5000), 5000, sort_key(descending("id")), places)
+    assert [-key[1] for key in spark.range(1).select(*keys).first()] == [4999 - place for place in places]
+
+
+def test_selection_refuses_a_key_that_tells_no_rows_apart(spark, monkeypatch):
+    monkeypatch.setattr(selection, "SORTED_KEYS", 40)
+    with pytest.raises(ValueError, match="ties"):
+        selection.keys_at_places(spark.range(99).withColumn("id", F.lit(1)), 99, sort_key(ascending("id")), [50])
+
+
 @pytest.mark.parametrize("small_group_rows", [50, 10_000])
-def test_group_tiles_equal_ntile_with_and_without_large_groups(spark, monkeypatch, small_group_rows):
-    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", small_group_rows)
-    rows = tied_rows(spark, 1003)
-    tiled = ranking.with_group_tiles(rows, {name: key for name, (key, _) in orderings().items()}, 5, "shop")
+def test_group_tiles_equal_ntile_with_and_without_large_groups(many_slices, monkeypatch, small_group_rows):
+    monkeypatch.setattr(tiles, "SMALL_GROUP_ROWS", small_group_rows)
+    rows = tied_rows(many_slices, 1003)
+    tiled = tiles.with_group_tiles(rows, {name: key for name, (key, _) in orderings().items()}, 5, "shop")
     by_shop = Window.partitionBy("shop")
     plain = {name: F.ntile(5).over(by_shop.orderBy(*order)) for name, (_, order) in orderings().items()}
     assert_same_rows(tiled.collect(), rows.withColumns(plain).collect())
 
 
 @pytest.mark.parametrize("group", [[], ["shop"]])
-def test_running_totals_equal_a_window(spark, group):
-    rows, (key, order) = tied_rows(spark, 800), orderings()["down"]
+def test_running_totals_equal_a_window(many_slices, group):
+    rows, (key, order) = tied_rows(many_slices, 800), orderings()["down"]
     whole = Window.partitionBy(*group)
     plain = rows.select("*", F.sum("amount").over(whole.orderBy(*order)), F.sum("amount").over(whole))
-    assert_same_rows(ranking.with_running_totals(rows, key, {"sum": F.col("amount")}, group).collect(), plain.collect())
+    assert_same_rows(with_running_totals(rows, key, {"sum": F.col("amount")}, group).collect(), plain.collect())
 
 
 @pytest.mark.parametrize("count", [3, 40])
 def test_top_rows_are_numbered_in_order(spark, count):
     rows, (key, order) = tied_rows(spark, count), orderings()["down"]
     expected = [(place, *row) for place, row in enumerate(rows.orderBy(*order).take(10), 1)]
-    assert_same_rows(ranking.top_rows(rows, 10, key).collect(), expected)
+    assert_same_rows(top_rows(rows, 10, key).collect(), expected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.plans.load import upkeep
 from stallbook.session import local_frame
-from stallbook.sources import warehouse as warehouse_module
+from stallbook.sources import layout
 from stallbook.sources.tables import SchemaMismatch, Table
 from stallbook.sources.warehouse import MissingTable, Warehouse
 from tests.comparing import assert_same_rows, executed_plan
@@ -97,7 +97,7 @@ def test_buckets_are_sorted_and_spare_the_shuffle_even_after_an_append(spark, tm
 
 
 def test_a_hot_bucket_is_not_left_to_one_task(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "HOT_BUCKET_BYTES", 1)
+    monkeypatch.setattr(layout, "HOT_BUCKET_BYTES", 1)
     even = many_notes(spark, 30_000)
     skewed = even.withColumn("id", F.when(F.col("id") % 3 > 0, F.col("id")))
     for rows, by_bucket in ((even, True), (skewed, False)):
