@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.plans.customers.rfm import CUSTOMER, MEASURES, known_customer_measures
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import customer_sales
 from stallbook.scratch import materialize
 from stallbook.session import side_by_side
 from stallbook.sources.feeds import Feeds
@@ -88,4 +88,4 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
 
 def rfm_clusters(spark: SparkSession, feed_dir: str, clusters: int = 5) -> DataFrame:
     """Learn customer segments from recency, frequency and monetary value."""
-    return cluster_customers(known_customer_measures(order_sales(Feeds(spark, feed_dir))), clusters)
+    return cluster_customers(known_customer_measures(customer_sales(Feeds(spark, feed_dir))), clusters)

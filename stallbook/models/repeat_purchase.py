@@ -9,7 +9,7 @@ from stallbook.functions.delivery import PURCHASED
 from stallbook.functions.times import date_of
 from stallbook.models.training import HOLDOUT_DAYS, as_examples, fit_probability, training_cutoff
 from stallbook.plans.customers.rfm import CUSTOMER
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import customer_sales
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
 
@@ -54,4 +54,4 @@ def predict_returns(sales: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataF
 
 def repeat_purchase_model(spark: SparkSession, feed_dir: str, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Learn from purchase history which customers will buy again, to find those at risk."""
-    return predict_returns(order_sales(Feeds(spark, feed_dir)), holdout_days)
+    return predict_returns(customer_sales(Feeds(spark, feed_dir)), holdout_days)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def lookup_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to an aggregate that has one row per ``key``.
+    """Join ``rows``, in which a key may be hot, to an aggregate that has one row, or a few, per ``key``.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
     from a shuffle. An aggregate does not: the join would reuse its partitions, and one task would
@@ -20,5 +20,5 @@ def lookup_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` whose keys, nulls included, occur in ``wanted``. A small ``wanted`` spares the shuffle."""
-    wanted_keys = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys])
+    wanted_keys = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()
     return rows.join(wanted_keys, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], "left_semi")

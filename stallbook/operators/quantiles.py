@@ -33,12 +33,12 @@ def describe(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
+def box_plot(rows: DataFrame, group: str, value: str, weight: str | None = None) -> DataFrame:
     """Per group: quartiles, the furthest values within the fences, and how many values lie outside."""
     reach = FENCE_FACTOR * (F.col("q3") - F.col("q1"))
     inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        counts_with_quartiles(rows, group, value)
+        counts_with_quartiles(rows, group, value, weight)
         .groupBy(group, "value_count", *QUARTILES)
         .agg(
             F.min(F.when(inside, F.col(value))).alias("whisker_low"),
@@ -48,9 +48,13 @@ def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def counts_with_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """The count of each non-null value of each non-null group, next to its group's size, mean and quartiles."""
-    counts = store_in_slices(rows.where(F.isnotnull(value)).groupBy(group, value).count(), F.col(value), [group])
+def counts_with_quartiles(rows: DataFrame, group: str, value: str, weight: str | None = None) -> DataFrame:
+    """The count of each non-null value of each non-null group, next to its group's size, mean and quartiles.
+
+    A row counts once, or as often as its ``weight`` column says.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(group, value).agg(F.sum(weight or F.lit(1)).alias("count"))
+    counts = store_in_slices(counts, F.col(value), [group])
     summary = (
         sum_through_slices(counts, F.col(value), {"through": F.col("count")})
         .groupBy(group)

@@ -10,7 +10,7 @@ from stallbook.operators.joins import lookup_join
 from stallbook.operators.ranking import ascending, descending, sort_key, top_rows
 from stallbook.plans.customers.rfm import CUSTOMER, MEASURES, SCORES, rfm_scores
 from stallbook.plans.star.dimensions import build_dim_customers
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import customer_sales, order_sales
 from stallbook.sources.feeds import Feeds
 
 # The titles under which the analyses appear in reports.
@@ -62,9 +62,9 @@ def kpi_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 def top_states_by_revenue(spark: SparkSession, feed_dir: str, count: int = 10) -> DataFrame:
     """The customer states with the most revenue."""
     feeds = Feeds(spark, feed_dir)
-    return sales_by_state(order_sales(feeds), build_dim_customers(feeds), count)
+    return sales_by_state(customer_sales(feeds), build_dim_customers(feeds), count)
 
 
 def rfm_top_customers(spark: SparkSession, feed_dir: str, count: int = 10) -> DataFrame:
     """The customers with the highest RFM score numbers, where 1 is best."""
-    return highest_rfm_scores(order_sales(Feeds(spark, feed_dir)), count)
+    return highest_rfm_scores(customer_sales(Feeds(spark, feed_dir)), count)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.functions.money import TOTAL
 from stallbook.plans.analysis import headline
 from stallbook.plans.load.refresh import temporary_warehouse
-from stallbook.plans.star.sales import ITEM_DETAILS, item_sales, with_revenue
+from stallbook.plans.star.sales import ITEM_DETAILS, sale_rows, with_revenue
 from stallbook.scratch import materialize
 from stallbook.session import error_summary, local_frame
 from stallbook.sources.feeds import Feeds
@@ -75,5 +75,5 @@ def run_report(spark: SparkSession, warehouse_dir: str, analyses: Sequence[str]
 def analysis_report(spark: SparkSession, feed_dir: str, analyses: Sequence[str] = tuple(ANALYSES)) -> DataFrame:
     """The standard report for an export: store what it reads in a temporary warehouse, and run it there."""
     feeds = Feeds(spark, feed_dir)
-    warehouse = temporary_warehouse(feeds, item_sales(feeds).drop(*ITEM_DETAILS), [DIM_CUSTOMERS])
+    warehouse = temporary_warehouse(feeds, sale_rows(feeds).drop(*ITEM_DETAILS), [DIM_CUSTOMERS])
     return run_report(spark, warehouse.location, analyses)

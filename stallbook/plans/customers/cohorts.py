@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import ratio, total
 from stallbook.functions.times import month_of
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import customer_sales
 from stallbook.sources.feeds import Feeds
 
 
@@ -39,4 +39,4 @@ def retention_by_cohort(sales: DataFrame) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Follow customers by the month of their first purchase: how many come back, and what they spend."""
-    return retention_by_cohort(order_sales(Feeds(spark, feed_dir)))
+    return retention_by_cohort(customer_sales(Feeds(spark, feed_dir)))

@@ -13,15 +13,14 @@ from stallbook.operators.periods import validity_periods
 from stallbook.plans.customers.rfm import CUSTOMER
 from stallbook.plans.customers.segments import segment_customers
 from stallbook.plans.star.dimensions import address_columns, address_key
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import customer_sales
 from stallbook.sources.feeds import Feeds, with_parsed_times
 
 
 def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's addresses as periods without gaps or overlaps; at one instant the lowest address counts."""
     purchases = (
-        with_parsed_times(orders)
-        .join(customers, "customer_id")
+        lookup_join(with_parsed_times(orders), customers.distinct(), "customer_id")
         .dropna(subset=[CUSTOMER, "order_purchase_timestamp"])
         .groupBy(CUSTOMER, "order_purchase_timestamp")
         .agg(F.min(address_key()).alias("address"))
@@ -79,5 +78,5 @@ def buyer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
     feeds = Feeds(spark, feed_dir)
     people = feeds["customers"].join(linked_people(feeds["customers"]), CUSTOMER, "left")
     buyers = people.select("customer_id", F.coalesce("group_id", CUSTOMER).alias(CUSTOMER)).distinct()
-    segments = segment_customers(order_sales(ChainMap({"customers": buyers}, feeds)))
+    segments = segment_customers(customer_sales(ChainMap({"customers": buyers}, feeds)))
     return segments.withColumnRenamed(CUSTOMER, "group_id")

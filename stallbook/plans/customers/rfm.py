@@ -16,7 +16,7 @@ from stallbook.functions.times import date_of
 from stallbook.operators.ranking import ascending, descending, sort_key
 from stallbook.operators.tiles import with_tiles
 from stallbook.plans.star.dimensions import build_dim_customers
-from stallbook.plans.star.sales import order_sales, with_revenue
+from stallbook.plans.star.sales import customer_sales, with_revenue
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import CUSTOMER_RFM, DIM_CUSTOMERS, FACT_ORDER_ITEMS
@@ -90,7 +90,7 @@ def refresh_stored_rfm(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def customer_rfm_refresh(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the stored RFM table straight from the feeds: measures, scores, segment and address."""
     feeds = Feeds(spark, feed_dir)
-    rows = build_customer_rfm(order_sales(feeds), build_dim_customers(feeds))
+    rows = build_customer_rfm(customer_sales(feeds), build_dim_customers(feeds))
     return Warehouse(spark, warehouse_dir).replace(CUSTOMER_RFM, rows)
 
 
@@ -99,7 +99,7 @@ def approx_rfm_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
 
     One pass of quantile sketches replaces the ranking; a boundary is off by at most 0.01% of the customers.
     """
-    measures = known_customer_measures(order_sales(Feeds(spark, feed_dir)))
+    measures = known_customer_measures(customer_sales(Feeds(spark, feed_dir)))
     badness = [sign * F.col(name).cast("double") for name, sign in zip(MEASURES, (1, -1, -1), strict=True)]
     fractions = [tile / TILES for tile in range(1, TILES)]
     boundaries = measures.agg(*[F.percentile_approx(value, fractions, 10_000) for value in badness]).first()

@@ -14,7 +14,7 @@ from stallbook.operators.shares import with_share
 from stallbook.operators.tiles import with_tiles
 from stallbook.plans.customers import rfm
 from stallbook.plans.customers.rfm import CUSTOMER
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import customer_sales
 from stallbook.scratch import materialize
 from stallbook.session import side_by_side
 from stallbook.sources.feeds import Feeds
@@ -32,7 +32,7 @@ def segment_customers(sales: DataFrame) -> DataFrame:
 
 def rfm_segment_labels(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Score every customer with 5 as best, and label the champions, those at risk and the new ones."""
-    return segment_customers(order_sales(Feeds(spark, feed_dir)))
+    return segment_customers(customer_sales(Feeds(spark, feed_dir)))
 
 
 def rfm_best_customers(spark: SparkSession, feed_dir: str, count: int = 10) -> DataFrame:
@@ -78,7 +78,7 @@ def rfm_segment_migration(spark: SparkSession, feed_dir: str, days: int = 90) ->
 
     The earlier segments are scored as they would have been then; ``none`` marks customers who came since.
     """
-    sales = order_sales(Feeds(spark, feed_dir)).select(CUSTOMER, "order_id", "order_purchase_timestamp", "revenue")
+    sales = customer_sales(Feeds(spark, feed_dir)).select(CUSTOMER, "order_id", "order_purchase_timestamp", "revenue")
     sales = materialize(sales)
     purchase_date = date_of("order_purchase_timestamp")
     then = sales.agg(F.date_sub(F.max(purchase_date), days)).first()[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.plans.customers.rfm import build_customer_rfm
 from stallbook.plans.dashboard import sheets
 from stallbook.plans.load.refresh import temporary_warehouse
-from stallbook.plans.star.sales import ITEM_DETAILS, item_sales, with_revenue, with_review
+from stallbook.plans.star.sales import ITEM_DETAILS, sale_rows, with_revenue, with_review
 from stallbook.scratch import materialize
 from stallbook.session import side_by_side
 from stallbook.sources.feeds import Feeds
@@ -42,7 +42,7 @@ def build_sheets(warehouse: Warehouse, states: Sequence[str] | None, segments: S
 
     For the same reason RFM scores are worked out afresh instead of read from the stored RFM table.
     """
-    sales = with_revenue(warehouse.read_bucketed(FACT_ORDER_ITEMS)).withColumn("item_rows", F.lit(1))
+    sales = with_revenue(warehouse.read_bucketed(FACT_ORDER_ITEMS))
     customers, geolocation, orders = map(warehouse.read, (DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS))
     cards = materialize(sheets.kpi_cards(sales))
     marks = sheets.sales_map(sales, customers, geolocation, states)
@@ -89,6 +89,6 @@ def dashboard_refresh(
 ) -> DataFrame:
     """The dashboard refresh for an export: store what it reads in a temporary warehouse, and run it there."""
     feeds = Feeds(spark, feed_dir)
-    sales = with_review(item_sales(feeds), feeds["reviews"]).drop(*ITEM_DETAILS)
+    sales = with_review(sale_rows(feeds), feeds["reviews"]).drop(*ITEM_DETAILS)
     warehouse = temporary_warehouse(feeds, sales, [DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS])
     return refresh_extracts(spark, warehouse.location, states, segments)

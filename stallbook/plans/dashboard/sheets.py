@@ -13,7 +13,7 @@ from stallbook.functions.geo import zip_text
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.customers.rfm import CUSTOMER, MEASURES, SCORES, build_customer_rfm
 from stallbook.plans.star.dimensions import build_dim_customers, build_dim_geolocation, build_dim_orders
-from stallbook.plans.star.sales import order_sales, with_review
+from stallbook.plans.star.sales import customer_sales, order_sales, with_review
 from stallbook.sources.feeds import Feeds
 
 # The segments that the RFM sheet opens with.
@@ -82,7 +82,7 @@ def rfm_sheet(customer_rfm: DataFrame, segments: Sequence[str] = DEFAULT_SEGMENT
 
 
 def review_by_delivery(sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items and summed review scores for punctual and delayed orders. A row of ``sales`` is ``item_rows`` items."""
+    """Items and summed review scores for punctual and delayed orders."""
     timelines = orders.select("order_id", delivery_timeline()).where(F.col("delivery_timeline").isin(ON_TIME, DELAYED))
     return (
         lookup_join(sales, timelines, "order_id")
@@ -102,13 +102,13 @@ def dashboard_kpi_cards(spark: SparkSession, feed_dir: str) -> DataFrame:
 def dashboard_sales_map(spark: SparkSession, feed_dir: str, states: Sequence[str] | None = None) -> DataFrame:
     """Revenue, city and coordinates for each state and zip prefix; without ``states``, for all of them."""
     feeds = Feeds(spark, feed_dir)
-    return sales_map(order_sales(feeds), build_dim_customers(feeds), build_dim_geolocation(feeds), states)
+    return sales_map(customer_sales(feeds), build_dim_customers(feeds), build_dim_geolocation(feeds), states)
 
 
 def dashboard_rfm_sheet(spark: SparkSession, feed_dir: str, segments: Sequence[str] = DEFAULT_SEGMENTS) -> DataFrame:
     """The customers of the chosen RFM segments, with their measures and scores."""
     feeds = Feeds(spark, feed_dir)
-    return rfm_sheet(build_customer_rfm(order_sales(feeds), build_dim_customers(feeds)), segments)
+    return rfm_sheet(build_customer_rfm(customer_sales(feeds), build_dim_customers(feeds)), segments)
 
 
 def dashboard_review_by_delivery(spark: SparkSession, feed_dir: str) -> DataFrame:

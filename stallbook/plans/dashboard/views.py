@@ -32,11 +32,12 @@ from stallbook.sources.warehouse import Warehouse
 # A bare column name means the first of these tables that has it.
 VIEW_TABLES = (FACT_ORDER_ITEMS, DIM_CUSTOMERS, DIM_ORDERS, DIM_GEOLOCATION, CUSTOMER_RFM)
 
+# They are joined in this order. The last two can repeat a row, which is then not shuffled by order again.
 RELATIONSHIPS = (
-    {FACT_ORDER_ITEMS: "customer_unique_id", CUSTOMER_RFM: "customer_unique_id"},
-    {FACT_ORDER_ITEMS: "customer_unique_id", DIM_CUSTOMERS: "customer_unique_id"},
     {FACT_ORDER_ITEMS: "order_id", DIM_ORDERS: "order_id"},
     {DIM_CUSTOMERS: "customer_zip_code_prefix", DIM_GEOLOCATION: "geolocation_zip_code_prefix"},
+    {FACT_ORDER_ITEMS: "customer_unique_id", CUSTOMER_RFM: "customer_unique_id"},
+    {FACT_ORDER_ITEMS: "customer_unique_id", DIM_CUSTOMERS: "customer_unique_id"},
 )
 
 CALCULATED_FIELDS = {

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.functions.delivery import delivery_delay, delivery_timeliness
+from stallbook.operators.joins import lookup_join
 from stallbook.operators.quantiles import box_plot
 from stallbook.sources.feeds import FeedFrames, Feeds, with_parsed_times
 
@@ -18,7 +20,9 @@ def reviews_with_delays(feeds: FeedFrames) -> DataFrame:
 
 
 def score_boxes(feeds: FeedFrames) -> DataFrame:
-    boxes = box_plot(reviews_with_delays(feeds), "delivery_timeliness", "review_score")
+    """The box plot of ``reviews_with_delays``. An order's lines are counted rather than paired with each review."""
+    lines = with_parsed_times(feeds["orders"]).groupBy("order_id", delivery_timeliness()).agg(F.count("*").alias("lines"))
+    boxes = box_plot(lookup_join(feeds["reviews"], lines, "order_id"), "delivery_timeliness", "review_score", "lines")
     return boxes.withColumnRenamed("value_count", "review_count")
 
 

@@ -16,7 +16,7 @@ from stallbook.functions.times import date_of, month_of
 from stallbook.operators.joins import restrict_to
 from stallbook.plans.customers.rfm import with_recency
 from stallbook.plans.load.refresh import ORDERS_LINE, last_line, refresh_table
-from stallbook.plans.star.sales import build_fact, order_sales
+from stallbook.plans.star.sales import build_fact, customer_sales
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import FeedFrames, Feeds, with_parsed_times
 from stallbook.sources.journal import after, journal_first_sightings
@@ -153,7 +153,7 @@ def _journal_new_lines(feeds: FeedFrames, warehouse: Warehouse) -> None:
         return
     keys = ["customer_unique_id", "order_id"]
     purchases = (
-        order_sales(feeds)
+        customer_sales(feeds)
         .groupBy(*keys)
         .agg(F.max(date_of("order_purchase_timestamp")).alias("last_purchase"), total("revenue").alias("monetary"))
     )

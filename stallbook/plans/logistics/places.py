@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.delivery import DELIVERED, PURCHASED
 from stallbook.functions.geo import great_circle_km, is_on_globe
+from stallbook.functions.money import ratio
 from stallbook.functions.times import days_between
 from stallbook.operators.geometric_median import geometric_medians
 from stallbook.operators.joins import lookup_join
@@ -44,16 +45,20 @@ def shipping_distance_bands(spark: SparkSession, feed_dir: str, band_km: int = 2
     feeds = Feeds(spark, feed_dir)
     band = F.coalesce((F.floor(F.col("distance_km") / band_km) * band_km).cast("int"), F.lit(NO_BAND))
     return (
-        with_distance(item_sales(feeds), feeds)
+        with_distance(item_sales(feeds, "customer_zip_code_prefix", PURCHASED, DELIVERED), feeds)
         .groupBy(band.alias("band_km"))
         .agg(
-            F.count("*").alias("item_rows"),
-            F.avg(F.col("freight_value").cast("double")).alias("mean_freight"),
-            F.avg(days_between(PURCHASED, DELIVERED)).alias("mean_delivery_days"),
+            F.sum("item_rows").alias("item_rows"),
+            _mean_per_sale(F.col("freight_value")).alias("mean_freight"),
+            _mean_per_sale(F.col("item_rows") * days_between(PURCHASED, DELIVERED)).alias("mean_delivery_days"),
         )
     )
 
 
+def _mean_per_sale(summed: Column) -> Column:
+    return ratio(F.sum(summed), F.sum(F.when(summed.isNotNull(), F.col("item_rows"))))
+
+
 def zip_median_points(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Place each zip prefix at the geometric median of its points, which one stray point can't drag away."""
     points = Feeds(spark, feed_dir)["geolocation"].where(_is_usable())

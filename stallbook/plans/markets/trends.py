@@ -7,27 +7,22 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import average_order_value, ratio, total
 from stallbook.functions.sketches import distinct_sketch
-from stallbook.functions.times import month_of
-from stallbook.plans.star.sales import order_sales, product_sales
+from stallbook.plans.star.sales import catalogued_items, counted_lines, order_sales, sales_of
 from stallbook.sources.feeds import Feeds
 
-CUBE_DIMENSIONS = ("product_category_name", "customer_state", "purchase_month")
-
-
-def _with_month(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("purchase_month", month_of("order_purchase_timestamp"))
+CATEGORY, STATE, MONTH = "product_category_name", "customer_state", "purchase_month"
+MARKET = (STATE, MONTH)
 
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Per state and month: revenue, orders, order value, and growth over the calendar month just before."""
     months = (
-        _with_month(sales)
-        .groupBy("customer_state", "purchase_month")
+        sales.groupBy(*MARKET)
         .agg(total("revenue").alias("revenue"), F.count_distinct("order_id").alias("total_orders"))
-        .where(F.isnotnull("purchase_month"))
+        .where(F.isnotnull(MONTH))
     )
-    calendar = Window.partitionBy("customer_state").orderBy("purchase_month")
-    follows_directly = F.lag("purchase_month").over(calendar) == F.add_months("purchase_month", -1)
+    calendar = Window.partitionBy(STATE).orderBy(MONTH)
+    follows_directly = F.lag(MONTH).over(calendar) == F.add_months(MONTH, -1)
     previous = F.when(follows_directly, F.lag("revenue").over(calendar))
     return months.select("*", average_order_value(), previous.alias("previous_revenue")).withColumn(
         "growth", ratio(F.col("revenue") - F.col("previous_revenue"), F.col("previous_revenue"))
@@ -36,40 +31,47 @@ def monthly_growth(sales: DataFrame) -> DataFrame:
 
 def state_monthly_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Revenue, orders and order value per state and month, with growth, to spot rising markets."""
-    return monthly_growth(order_sales(Feeds(spark, feed_dir)))
+    return monthly_growth(order_sales(Feeds(spark, feed_dir), STATE))
 
 
-def sales_cube(sales: DataFrame) -> DataFrame:
-    """Revenue and exact distinct orders for every subset of ``CUBE_DIMENSIONS``.
+def sales_cube(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Revenue and exact distinct orders for every subset of category, state and month, with its grouping id.
 
-    ``summed_over`` is the grouping id. ``cube`` with a distinct count would shuffle every sale eight
-    times; exploding the eight cells keeps the partitioning by order that the join left behind, so
-    orders are told apart where they are and only cell totals are shuffled.
+    ``cube`` with a distinct count would shuffle every sale eight times. Instead, of an order's few
+    ``counted_lines`` by state and month, one is marked to count it in each subtotal that they fall into.
+    The marks add up, so only cell totals are shuffled and rolled up.
     """
-    cells = [
-        F.struct(
-            F.lit(summed_over).alias("summed_over"),
-            *[
-                F.when(F.lit(not summed_over & bit), F.col(name)).alias(name)
-                for name, bit in zip(CUBE_DIMENSIONS, (4, 2, 1), strict=True)
-            ],
-        )
-        for summed_over in range(8)
-    ]
-    return (
-        _with_month(sales)
-        .groupBy("order_id", *CUBE_DIMENSIONS)
+    marks = {
+        f"orders_{level}": (F.row_number().over(Window.partitionBy("order_id", *kept).orderBy(*MARKET)) == 1)
+        for level, kept in ((3, []), (1, [STATE]), (2, [MONTH]))
+    }
+    all_categories = F.col("all_categories")
+    cells = (
+        sales_of(items, lines.withColumns(marks))
+        .withColumn("all_categories", F.explode(F.lit([False, True])))
+        .groupBy("order_id", "all_categories", F.when(~all_categories, F.col(CATEGORY)).alias(CATEGORY), *MARKET, *marks)
         .agg(F.sum("revenue").alias("revenue"))
-        .select("order_id", "revenue", F.inline(F.array(*cells)))
-        .groupBy("summed_over", *CUBE_DIMENSIONS)
-        .agg(total("revenue").alias("revenue"), F.count_distinct("order_id").alias("total_orders"))
-        .select("*", average_order_value())
+        .groupBy("all_categories", CATEGORY, *MARKET)
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.count("*").alias("orders_0"),
+            *[F.count_if(mark).alias(mark) for mark in marks],
+        )
+    )
+    level = F.grouping_id().cast("int")
+    subtotals = [["all_categories", CATEGORY, *kept] for kept in (MARKET, [STATE], [MONTH], [])]
+    cube = cells.groupingSets(subtotals, "all_categories", CATEGORY, *MARKET).agg(
+        (4 * all_categories.cast("int") + level).alias("summed_over"),
+        total("revenue").alias("revenue"),
+        F.get(F.array(*[F.sum(f"orders_{number}") for number in range(4)]), level).alias("total_orders"),
     )
+    return cube.select("summed_over", CATEGORY, *MARKET, "revenue", "total_orders", average_order_value())
 
 
 def revenue_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The headline figures for every combination of category, state and month, with all subtotals."""
-    return sales_cube(product_sales(Feeds(spark, feed_dir)))
+    feeds = Feeds(spark, feed_dir)
+    return sales_cube(catalogued_items(feeds), counted_lines(feeds, *MARKET))
 
 
 def estimated_reach(sales: DataFrame) -> DataFrame:
@@ -77,16 +79,12 @@ def estimated_reach(sales: DataFrame) -> DataFrame:
 
     Sales are sketched once, at the finest level; the subtotals merge those sketches.
     """
-    sketches = (
-        _with_month(sales)
-        .groupBy("customer_state", "purchase_month")
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            distinct_sketch("order_id").alias("orders"),
-            distinct_sketch("customer_unique_id").alias("customers"),
-        )
+    sketches = sales.groupBy(*MARKET).agg(
+        F.sum("revenue").alias("revenue"),
+        distinct_sketch("order_id").alias("orders"),
+        distinct_sketch("customer_unique_id").alias("customers"),
     )
-    levels = sketches.cube("customer_state", "purchase_month").agg(
+    levels = sketches.cube(*MARKET).agg(
         F.grouping_id().cast("int").alias("summed_over"),
         total("revenue").alias("revenue"),
         F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
@@ -97,4 +95,4 @@ def estimated_reach(sales: DataFrame) -> DataFrame:
 
 def approx_state_month_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated distinct orders and customers per state and month, with subtotals, for fast dashboard filters."""
-    return estimated_reach(order_sales(Feeds(spark, feed_dir)))
+    return estimated_reach(order_sales(Feeds(spark, feed_dir), STATE, "customer_unique_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +15,12 @@ from stallbook.plans.star.dimensions import customer_addresses
 from stallbook.plans.star.sales import item_sales
 from stallbook.sources.feeds import Feeds
 
-# Each link to check: the column that holds it, and the feed and column it should lead to.
-SALE_LINKS = {
-    "product": ("product_id", "products", "product_id"),
-    "seller": ("seller_id", "sellers", "seller_id"),
-    "customer": ("customer_unique_id", "customers", "customer_unique_id"),
+# For each relation, the feed and column that its links should lead to.
+LINK_TARGETS = {
+    "product": ("products", "product_id"),
+    "seller": ("sellers", "seller_id"),
+    "zip": ("geolocation", "geolocation_zip_code_prefix"),
 }
-ADDRESS_LINKS = {"zip": ("customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix")}
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
@@ -36,22 +37,23 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def stack_keys(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Several key columns, given by relation name, as ``relation`` and ``key_value`` from a single scan."""
-    keys = rows.select(*[F.col(column).cast("string").alias(relation) for relation, column in columns.items()])
-    return keys.unpivot([], list(columns), "relation", "key_value")
+def stack_keys(rows: DataFrame, columns: Mapping[str, str], weight: Column) -> DataFrame:
+    """Several key columns, given by relation name, as ``relation``, ``key_value`` and ``weight`` from one scan."""
+    keys = [F.col(column).cast("string").alias(relation) for relation, column in columns.items()]
+    return rows.select(*keys, weight.alias("weight")).unpivot("weight", list(columns), "relation", "key_value")
 
 
-def broken_links(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """The stacked keys of ``links`` that are null or absent from the stacked keys of ``targets``.
+def broken_links(links: DataFrame, targets: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The stacked keys of ``links`` that are null, or absent from their relation's target table and column.
 
     Both sides are counted in one aggregation instead of joined, so a key may be hot on either.
     """
-    sides = links.withColumn("is_link", F.lit(True)).unionByName(targets.withColumn("is_link", F.lit(False)))
-    problem = F.when(F.isnull("key_value"), "null reference").when(F.col("only_links"), "orphan")
+    known = [stack_keys(rows, {relation: column}, F.lit(0)) for relation, (rows, column) in targets.items()]
+    problem = F.when(F.isnull("key_value"), "null reference").when(~F.col("is_known"), "orphan")
     return (
-        sides.groupBy("relation", "key_value")
-        .agg(F.count_if("is_link").alias("row_count"), F.bool_and("is_link").alias("only_links"))
+        reduce(DataFrame.union, known, links)
+        .groupBy("relation", "key_value")
+        .agg(F.sum("weight").alias("row_count"), F.bool_or(F.col("weight") == 0).alias("is_known"))
         .select("relation", "key_value", problem.alias("problem"), "row_count")
         .where(F.isnotnull("problem") & (F.col("row_count") > 0))
     )
@@ -71,15 +73,15 @@ def primary_key_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Links that lead nowhere: from sales to products, sellers and customers, and from addresses to locations."""
     feeds = Feeds(spark, feed_dir)
-    links = [
-        stack_keys(rows, {relation: column for relation, (column, _, _) in declared.items()})
-        for rows, declared in ((item_sales(feeds), SALE_LINKS), (customer_addresses(feeds), ADDRESS_LINKS))
-    ]
-    targets = [
-        stack_keys(feeds[feed], {relation: column})
-        for relation, (_, feed, column) in (SALE_LINKS | ADDRESS_LINKS).items()
-    ]
-    return broken_links(reduce(DataFrame.union, links), reduce(DataFrame.union, targets))
+    # A sale takes its buyer from the customers feed, so that link can be missing but never unknown.
+    buyers = feeds["customers"].withColumn("buyer", F.when(F.isnotnull("customer_unique_id"), True))
+    sales = item_sales(ChainMap({"customers": buyers}, feeds), "buyer")
+    links = (
+        stack_keys(sales, {"product": "product_id", "seller": "seller_id", "customer": "buyer"}, F.col("item_rows"))
+        .where((F.col("relation") != "customer") | F.isnull("key_value"))
+        .union(stack_keys(customer_addresses(feeds), {"zip": "customer_zip_code_prefix"}, F.lit(1)))
+    )
+    return broken_links(links, {relation: (feeds[feed], column) for relation, (feed, column) in LINK_TARGETS.items()})
 
 
 def fact_join_audit(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from stallbook.functions.money import TOTAL, or_zero, total, total_or_zero
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.customers.rfm import CUSTOMER
 from stallbook.plans.star.dimensions import address_key, build_dim_orders, customer_addresses
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import customer_sales
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import cut_to_width
 
@@ -45,7 +45,7 @@ def payment_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
 def state_revenue_overcount(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Revenue per state counted once per address, as reports do, against once per customer at their main address."""
     feeds = Feeds(spark, feed_dir)
-    spending = order_sales(feeds).groupBy(CUSTOMER).agg(F.sum("revenue").alias("revenue"))
+    spending = customer_sales(feeds).groupBy(CUSTOMER).agg(F.sum("revenue").alias("revenue"))
     mains = feeds["customers"].groupBy(CUSTOMER).agg(F.min(address_key()).alias("main_address"))
     at_main_address = F.when(address_key() == F.col("main_address"), F.col("revenue"))
     return (

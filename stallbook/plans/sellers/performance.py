@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.delivery import is_delayed
+from stallbook.functions.delivery import PURCHASED, is_delayed
 from stallbook.functions.money import TOTAL, average_order_value, total, total_or_zero
 from stallbook.functions.times import date_of
 from stallbook.operators.joins import lookup_join
+from stallbook.plans.customers.rfm import CUSTOMER
 from stallbook.plans.star.dimensions import build_dim_orders
-from stallbook.plans.star.sales import item_sales, order_reviews
+from stallbook.plans.star.sales import counted_lines, item_sales, order_reviews, sales_of
 from stallbook.sources.feeds import FeedFrames, Feeds
 
 
-def seller_sales(feeds: FeedFrames) -> DataFrame:
-    """The sales whose seller is known."""
-    return item_sales(feeds).where(F.isnotnull("seller_id"))
+def seller_sales(feeds: FeedFrames, *line_columns: str) -> DataFrame:
+    """The ``item_sales`` whose seller is known."""
+    return item_sales(feeds, *line_columns).where(F.isnotnull("seller_id"))
 
 
-def scorecards(sales: DataFrame, orders: DataFrame, reviews: DataFrame, by: str = "seller_id") -> DataFrame:
-    """Per seller, or other column: items, orders, customers, revenue, late orders and the orders' mean review.
+def scorecards(items: DataFrame, feeds: FeedFrames, by: str) -> DataFrame:
+    """Per value of a column of ``items``: sales, orders, customers, revenue, late orders and the orders' mean review.
 
     One pass reduces the sales both to a row per seller and order and to a row per seller and customer;
     the distinct counts and per-order figures are then plain aggregates of those rows.
     """
-    timed = lookup_join(sales, orders.select("order_id", is_delayed().alias("delayed")), "order_id")
-    reviewed = lookup_join(timed, order_reviews(reviews), "order_id", "left")
-    reduced = reviewed.groupingSets(
-        [[by, "order_id"], [by, "customer_unique_id"]], by, "order_id", "customer_unique_id"
-    ).agg(
-        F.count("*").alias("items"),
+    delays = build_dim_orders(feeds).select("order_id", is_delayed().alias("delayed"))
+    outcomes = delays.join(order_reviews(feeds["reviews"]), "order_id", "left")
+    sales = sales_of(items, lookup_join(counted_lines(feeds, CUSTOMER), outcomes, "order_id"))
+    reduced = sales.groupingSets([[by, "order_id"], [by, CUSTOMER]], by, "order_id", CUSTOMER).agg(
+        F.sum("item_rows").alias("items"),
         F.sum("revenue").alias("revenue"),
         F.max("delayed").alias("delayed"),
         F.max("mean_score").alias("mean_score"),
@@ -42,7 +42,7 @@ def scorecards(sales: DataFrame, orders: DataFrame, reviews: DataFrame, by: str
     cards = reduced.groupBy(by).agg(
         F.sum(per_order("items")).alias("item_rows"),
         F.count("order_id").alias("total_orders"),
-        F.count("customer_unique_id").alias("customer_count"),
+        F.count(CUSTOMER).alias("customer_count"),
         total(per_order("revenue")).alias("revenue"),
         F.count_if(per_order("delayed")).alias("delayed_orders"),
         F.avg(per_order("mean_score")).alias("mean_review"),
@@ -54,7 +54,7 @@ def scorecards(sales: DataFrame, orders: DataFrame, reviews: DataFrame, by: str
 def seller_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every seller's headline figures, late deliveries and mean review score."""
     feeds = Feeds(spark, feed_dir)
-    return scorecards(seller_sales(feeds), build_dim_orders(feeds), feeds["reviews"])
+    return scorecards(feeds["order_items"].where(F.isnotnull("seller_id")), feeds, by="seller_id")
 
 
 def rolling_revenue(sales: DataFrame, days: int = 30) -> DataFrame:
@@ -102,4 +102,4 @@ def rolling_revenue(sales: DataFrame, days: int = 30) -> DataFrame:
 
 def seller_rolling_revenue(spark: SparkSession, feed_dir: str, days: int = 30) -> DataFrame:
     """Each seller's daily revenue, with the revenue and orders of the trailing days."""
-    return rolling_revenue(seller_sales(Feeds(spark, feed_dir)), days)
+    return rolling_revenue(seller_sales(Feeds(spark, feed_dir), PURCHASED), days)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.delivery import PURCHASED
 from stallbook.functions.money import TOTAL, ratio, total, total_or_zero
 from stallbook.operators.joins import lookup_join
 from stallbook.operators.ranking import ascending, descending, sort_key
@@ -23,7 +24,7 @@ def top_categories(sales: DataFrame, products: DataFrame, count: int = 3) -> Dat
     per_product = (
         sales.where(F.isnotnull("revenue"))
         .groupBy("seller_id", "product_id")
-        .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("item_rows"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("item_rows").alias("item_rows"))
     )
     per_category = (
         lookup_join(per_product, products.where(F.isnotnull("product_category_name")), "product_id")
@@ -65,7 +66,7 @@ def standing_by_state(sales: DataFrame) -> DataFrame:
 
 def seller_sales_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every seller's revenue in each customer state, their share of that market and their rank in it."""
-    return standing_by_state(seller_sales(Feeds(spark, feed_dir)))
+    return standing_by_state(seller_sales(Feeds(spark, feed_dir), "customer_state"))
 
 
 def revenue_concentration(sales: DataFrame) -> DataFrame:
@@ -95,4 +96,4 @@ def customer_scores_by_seller(sales: DataFrame) -> DataFrame:
 
 def seller_customer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Score each seller's own customers by recency, frequency and monetary value."""
-    return customer_scores_by_seller(item_sales(Feeds(spark, feed_dir)))
+    return customer_scores_by_seller(item_sales(Feeds(spark, feed_dir), rfm.CUSTOMER, PURCHASED))

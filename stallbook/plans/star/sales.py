@@ -2,19 +2,29 @@
 
 A sale is a match of an order line, a customer row and an item row. Nothing is deduplicated: a row
 that a feed repeats counts again, and a row without a match drops out.
+
+Only the fact table has a row for every sale. The other views count a feed's repeats before each join
+and multiply the counts, so an order that all three feeds repeat never forms all its combinations. One
+of their rows stands for ``item_rows`` sales, and its ``AMOUNTS`` are the sums over those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.delivery import PURCHASED
 from stallbook.functions.money import AMOUNT, item_revenue, or_zero, total_or_zero
+from stallbook.functions.times import month_of
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.star.dimensions import build_dim_products
 from stallbook.sources.feeds import FeedFrames, with_parsed_times
 from stallbook.sources.tables import FACT_ORDER_ITEMS, with_cut_text
 
+AMOUNTS = ("revenue", "price", "freight_value")
+
 # The fact columns that reports by order or buyer can do without.
 ITEM_DETAILS = ("order_item_id", "product_id", "seller_id")
 
@@ -24,38 +34,58 @@ def order_lines(feeds: FeedFrames) -> DataFrame:
     return with_parsed_times(feeds["orders"]).join(with_cut_text(feeds["customers"]), "customer_id")
 
 
+def sale_rows(feeds: FeedFrames) -> DataFrame:
+    """One row per sale."""
+    return order_lines(feeds).join(feeds["order_items"], "order_id")
+
+
 def with_revenue(items: DataFrame) -> DataFrame:
-    """Add ``revenue`` to item rows, such as the stored fact table, so that they can stand in for sales."""
-    return items.withColumn("revenue", item_revenue())
+    """Add ``revenue`` and ``item_rows`` to item rows, so that the stored fact table can stand in for any view."""
+    return items.withColumns({"revenue": item_revenue(), "item_rows": F.lit(1)})
 
 
-def item_sales(feeds: FeedFrames) -> DataFrame:
-    """One row per sale, for analyses by seller or product."""
-    return order_lines(feeds).join(with_revenue(feeds["order_items"]), "order_id")
+def order_sales(feeds: FeedFrames, *buyer_columns: str) -> DataFrame:
+    """The sales of each order line, told apart by the given columns of the customers feed."""
+    sums = [F.sum(name).alias(name) for name in ("item_rows", *AMOUNTS)]
+    baskets = with_revenue(feeds["order_items"]).groupBy("order_id").agg(*sums)
+    return _multiplied(lookup_join(_lines_with_buyers(feeds, buyer_columns), baskets, "order_id"))
 
 
-def product_sales(feeds: FeedFrames) -> DataFrame:
-    """``item_sales`` with the columns of the product dimension, which are null for an unknown product."""
-    items = lookup_join(with_revenue(feeds["order_items"]), build_dim_products(feeds), "product_id", "left")
-    return order_lines(feeds).join(items, "order_id")
+def customer_sales(feeds: FeedFrames) -> DataFrame:
+    """The sales of each order line and buyer."""
+    return order_sales(feeds, "customer_unique_id")
 
 
-def order_sales(feeds: FeedFrames) -> DataFrame:
-    """``item_sales`` with each order's items added up before the join, for analyses by order or buyer.
+def item_sales(feeds: FeedFrames, *line_columns: str) -> DataFrame:
+    """The sales of each item row, for analyses by seller or product, told apart as in ``counted_lines``."""
+    return sales_of(feeds["order_items"], counted_lines(feeds, *line_columns))
 
-    Sums of ``revenue``, ``price`` and ``freight_value`` come out the same; ``item_rows`` counts sales.
-    """
-    baskets = (
-        feeds["order_items"]
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("item_rows"),
-            F.sum(item_revenue()).alias("revenue"),
-            F.sum("price").alias("price"),
-            F.sum("freight_value").alias("freight_value"),
-        )
-    )
-    return lookup_join(order_lines(feeds), baskets, "order_id")
+
+def sales_of(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """The sales that item rows make with ``counted_lines``."""
+    return _multiplied(lookup_join(with_revenue(items), lines, "order_id"))
+
+
+def counted_lines(feeds: FeedFrames, *columns: str) -> DataFrame:
+    """How many ``copies`` of each order there are per value of some order or customer columns or ``purchase_month``."""
+    return _lines_with_buyers(feeds, columns).groupBy("order_id", *columns).agg(F.sum("copies").alias("copies"))
+
+
+def catalogued_items(feeds: FeedFrames) -> DataFrame:
+    """The item rows with the columns of the product dimension, which are null for an unknown product."""
+    return lookup_join(feeds["order_items"], build_dim_products(feeds), "product_id", "left")
+
+
+def _lines_with_buyers(feeds: FeedFrames, columns: Sequence[str]) -> DataFrame:
+    customers = with_cut_text(feeds["customers"])
+    wanted = [name for name in columns if name in customers.columns]
+    buyers = customers.groupBy("customer_id", *wanted).agg(F.count("*").alias("copies"))
+    lines = with_parsed_times(feeds["orders"]).withColumn("purchase_month", month_of(PURCHASED))
+    return lookup_join(lines, buyers, "customer_id")
+
+
+def _multiplied(matches: DataFrame) -> DataFrame:
+    return matches.withColumns({name: F.col(name) * F.col("copies") for name in ("item_rows", *AMOUNTS)}).drop("copies")
 
 
 def order_payments(payments: DataFrame) -> DataFrame:
@@ -115,4 +145,4 @@ def as_fact(sales: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFr
 
 def build_fact(feeds: FeedFrames) -> DataFrame:
     """Every sale with its buyer, its purchase time and its order's payment and review."""
-    return as_fact(item_sales(feeds), feeds["payments"], feeds["reviews"])
+    return as_fact(sale_rows(feeds), feeds["payments"], feeds["reviews"])
