@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stallbook.models import clusters, late_delivery, repeat_purchase, review_score
+from stallbook.models import clusters, evaluation, late_delivery, repeat_purchase, review_score
 from stallbook.plans.analysis import headline, report, sql_file
 from stallbook.plans.customers import cohorts, identity, rfm, segments
 from stallbook.plans.dashboard import extracts, sheets, views
@@ -15,7 +15,7 @@ from stallbook.plans.exploration import distributions, lateness, profiles, study
 from stallbook.plans.load import colocated, delivered_sales, incremental, order_changes, refresh, schema, staged, upkeep
 from stallbook.plans.logistics import backlog, places, times
 from stallbook.plans.markets import categories, payments, trends
-from stallbook.plans.quality import keys, plausibility, totals, values
+from stallbook.plans.quality import drift, keys, plausibility, totals, values
 from stallbook.plans.sellers import performance, rankings
 from stallbook.plans.star import summaries
 from stallbook.streaming import csv_ingest, daily_kpis, fact_load, order_status, weekly_reviews
@@ -35,6 +35,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         rfm.customer_rfm_refresh,
         colocated.fact_orders_colocated,
         staged.fact_staging_export,
+        staged.star_staging_export,
         staged.staged_table_load,
         order_changes.dim_orders_upsert,
         incremental.fact_incremental_load,
@@ -48,7 +49,10 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         views.query_view,
         rfm.refresh_stored_rfm,
         colocated.monthly_sales_by_status,
+        drift.fact_drift_audit,
+        staged.load_staging_files,
         upkeep.read_table,
+        upkeep.publish_views,
         upkeep.compact_table,
         upkeep.superseded_folders,
     ),
@@ -152,7 +156,9 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         clusters.rfm_clusters,
         late_delivery.late_delivery_model,
         review_score.review_score_model,
+        review_score.review_score_factors,
         repeat_purchase.repeat_purchase_model,
+        evaluation.model_quality,
     ),
 }
 

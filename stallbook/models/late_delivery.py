@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.delivery import DELIVERED, PROMISED, PURCHASED, SHIPPED, is_delayed
+from stallbook.functions.delivery import APPROVED, DELIVERED, PROMISED, PURCHASED, SHIPPED, is_delayed
 from stallbook.functions.times import date_of, days_between
-from stallbook.models.training import HOLDOUT_DAYS, as_examples, fit_probability, training_cutoff, with_track_record
+from stallbook.models.training import HOLDOUT_DAYS, Examples, fit_probability, training_cutoff, with_track_record
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.logistics.places import with_distance
 from stallbook.plans.star.dimensions import build_dim_orders
@@ -24,13 +24,42 @@ def predict_delays(feeds: FeedFrames, holdout_days: int = HOLDOUT_DAYS) -> DataF
     The model weighs the days promised against the distance to cover, how slowly the order's sellers have
     handed over earlier orders, and how long earlier parcels took to reach the customer's state.
     """
-    orders = materialize(build_dim_orders(feeds).drop("order_status", "order_approved_at"))
-    is_past = date_of(PURCHASED) <= F.lit(training_cutoff(orders, holdout_days))
-    destinations = feeds["customers"].groupBy("customer_id").agg(
-        F.min("customer_zip_code_prefix").alias("customer_zip_code_prefix"), F.min("customer_state").alias("state")
+    orders = _delivered_orders(feeds, holdout_days)
+    senders = feeds["order_items"].select("order_id", "seller_id").distinct()
+    parcels = with_distance(senders.join(orders, "order_id"), feeds)
+    parcels = materialize(parcels.select("order_id", "seller_id", "handling_days", "distance_km"))
+    # An order is as late as its slowest parcel.
+    slowest = (
+        with_track_record(parcels, "seller_id", "handling_days", "slow_seller")
+        .groupBy("order_id")
+        .agg(F.max("slow_seller").alias("slow_seller"), F.max("distance_km").alias("distance_km"))
+    )
+    per_order = with_track_record(orders, "state", "transit_days", "slow_state").join(slowest, "order_id", "left")
+    distance = F.when(F.col("distance_km") <= FARTHEST_KM, F.col("distance_km"))
+    features = {
+        "promised_days": F.col("promised_days"),
+        "distance_km": distance,
+        "unknown_distance": distance.isNull(),
+        "slow_seller": F.col("slow_seller"),
+        "slow_state": F.col("slow_state"),
+    }
+    label = F.when(F.col("is_past"), F.col("is_delayed"))
+    examples = Examples.of(per_order, ["order_id", "is_delayed"], label, features)
+    return examples.held_out.select("order_id", "is_delayed", fit_probability(examples).alias("delay_probability"))
+
+
+def _delivered_orders(feeds: FeedFrames, holdout_days: int) -> DataFrame:
+    """Each order whose outcome is known, with its destination. Only past orders show how long they took."""
+    destinations = (
+        feeds["customers"]
+        .groupBy("customer_id")
+        .agg(F.min("customer_zip_code_prefix"), F.min("customer_state"))
+        .toDF("customer_id", "customer_zip_code_prefix", "state")
     )
-    delivered = lookup_join(orders.dropna(subset=[PURCHASED, DELIVERED, PROMISED]), destinations, "customer_id", "left")
-    delivered = delivered.select(
+    orders = lookup_join(build_dim_orders(feeds), destinations, "customer_id", "left")
+    orders = materialize(orders.drop("customer_id", "order_status", APPROVED))
+    is_past = date_of(PURCHASED) <= F.lit(training_cutoff(orders, holdout_days))
+    return orders.dropna(subset=[PURCHASED, DELIVERED, PROMISED]).select(
         "order_id",
         "customer_zip_code_prefix",
         "state",
@@ -40,21 +69,6 @@ def predict_delays(feeds: FeedFrames, holdout_days: int = HOLDOUT_DAYS) -> DataF
         F.when(is_past, days_between(PURCHASED, SHIPPED)).alias("handling_days"),
         F.when(is_past, days_between(SHIPPED, DELIVERED)).alias("transit_days"),
     )
-    sellers = feeds["order_items"].select("order_id", "seller_id").distinct()
-    parcels = materialize(with_distance(lookup_join(delivered, sellers, "order_id", "left"), feeds))
-    records = {"slow_seller": ("seller_id", "handling_days"), "slow_state": ("state", "transit_days")}
-    # An order is as late as its slowest parcel.
-    per_order = (
-        with_track_record(parcels, records)
-        .groupBy("order_id", "is_past", "is_delayed", "promised_days")
-        .agg(*[F.max(name).alias(name) for name in ("slow_seller", "slow_state", "distance_km")])
-    )
-    distance = F.when(F.col("distance_km") <= FARTHEST_KM, F.col("distance_km"))
-    features = [F.col("promised_days"), distance, distance.isNull(), F.col("slow_seller"), F.col("slow_state")]
-    label = F.when(F.col("is_past"), F.col("is_delayed"))
-    examples = as_examples(per_order, ["order_id", "is_delayed"], label, features)
-    probability = fit_probability(examples)
-    return examples.where(F.isnull("label")).select("order_id", "is_delayed", probability.alias("delay_probability"))
 
 
 def late_delivery_model(spark: SparkSession, feed_dir: str, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.delivery import PURCHASED
 from stallbook.functions.times import date_of
-from stallbook.models.training import HOLDOUT_DAYS, as_examples, fit_probability, training_cutoff
+from stallbook.models.training import HOLDOUT_DAYS, Examples, fit_probability, training_cutoff
 from stallbook.plans.customers.rfm import CUSTOMER
 from stallbook.plans.star.sales import customer_sales
 from stallbook.scratch import materialize
@@ -39,17 +39,17 @@ def predict_returns(sales: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataF
         )
         .where(F.isnotnull("recency"))
     )
-    features = [
-        F.col("recency"),
-        F.log1p("recency"),
-        F.log1p(F.col("tenure") - F.col("recency")),
-        F.log("frequency"),
-        F.col("frequency") > 1,
-        F.log1p(F.greatest(F.col("monetary") / F.col("frequency"), F.lit(0))),
-    ]
+    features = {
+        "days_away": F.col("recency"),
+        "log_days_away": F.log1p("recency"),
+        "log_days_active": F.log1p(F.col("tenure") - F.col("recency")),
+        "log_orders": F.log("frequency"),
+        "has_returned_before": F.col("frequency") > 1,
+        "log_order_value": F.log1p(F.greatest(F.col("monetary") / F.col("frequency"), F.lit(0))),
+    }
     reported = [CUSTOMER, "recency", "frequency", "bought_again"]
-    examples = as_examples(customers, reported, F.when(F.col("for_training"), F.col("bought_again")), features)
-    return examples.where(F.isnull("label")).select(*reported, fit_probability(examples).alias("repeat_probability"))
+    examples = Examples.of(customers, reported, F.when(F.col("for_training"), F.col("bought_again")), features)
+    return examples.held_out.select(*reported, fit_probability(examples).alias("repeat_probability"))
 
 
 def repeat_purchase_model(spark: SparkSession, feed_dir: str, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:

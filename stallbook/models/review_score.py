@@ -7,55 +7,75 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.delivery import DELIVERED, PROMISED, PURCHASED, is_delayed
 from stallbook.functions.times import date_of, days_between
-from stallbook.models.training import HOLDOUT_DAYS, as_examples, fit_value, training_cutoff, with_track_record
-from stallbook.operators.joins import lookup_join
+from stallbook.models.training import HOLDOUT_DAYS, Examples, fit_value, training_cutoff, with_track_record
 from stallbook.plans.star.dimensions import build_dim_orders
 from stallbook.plans.star.sales import order_reviews
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import FeedFrames, Feeds
 
-WORST_SCORE, BEST_SCORE = 1.0, 5.0
+WORST_SCORE, MIDDLE_SCORE, BEST_SCORE = 1.0, 3.0, 5.0
 
 # The statuses of orders that have not reached the customer.
 OPEN_STATUSES = ("created", "processing", "shipped", "canceled", "unavailable")
 
 
-def predict_scores(feeds: FeedFrames, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """For each reviewed order of the last ``holdout_days``: its mean score, and the one the model expects."""
-    orders = materialize(build_dim_orders(feeds).select("order_id", "order_status", PURCHASED, DELIVERED, PROMISED))
-    is_past = date_of(PURCHASED) <= F.lit(training_cutoff(orders, holdout_days))
+def review_examples(feeds: FeedFrames, holdout_days: int = HOLDOUT_DAYS) -> Examples:
+    """Each reviewed order with its mean score and what may explain it; the last ``holdout_days`` are held out."""
     scores = order_reviews(feeds["reviews"]).select("order_id", F.col("mean_score").alias("actual_score"))
-    reviewed = (
-        orders.join(scores, "order_id")
-        .dropna(subset=[PURCHASED, "actual_score"])
-        .withColumn("past_score", F.when(is_past, F.col("actual_score")))
-    )
-    baskets = feeds["order_items"].groupBy("order_id", "seller_id").agg(F.count("*").alias("items"))
-    parcels = materialize(lookup_join(reviewed, baskets, "order_id", "left"))
-    per_order = (
-        with_track_record(parcels, {"seller_record": ("seller_id", "past_score")})
-        .groupBy(*reviewed.columns)
+    orders = build_dim_orders(feeds).select("order_id", "order_status", PURCHASED, DELIVERED, PROMISED)
+    orders = materialize(orders.join(scores, "order_id", "left"))
+    past_score = F.when(date_of(PURCHASED) <= F.lit(training_cutoff(orders, holdout_days)), F.col("actual_score"))
+    reviewed = orders.dropna(subset=[PURCHASED, "actual_score"]).withColumn("past_score", past_score)
+    parcels = feeds["order_items"].groupBy("order_id", "seller_id").agg(F.count("*").alias("items"))
+    parcels = materialize(parcels.join(reviewed.select("order_id", "past_score"), "order_id"))
+    baskets = (
+        with_track_record(parcels, "seller_id", "past_score", "seller_record")
+        .groupBy("order_id")
         .agg(
             F.sum("items").alias("items"),
             F.count("seller_id").alias("sellers"),
             F.avg("seller_record").alias("seller_record"),
         )
     )
-    features = [
-        is_delayed(),
-        F.log1p(F.greatest(days_between(PROMISED, DELIVERED), F.lit(0))),
-        F.log1p(F.greatest(days_between(PURCHASED, DELIVERED), F.lit(0))),
-        *[F.col("order_status") == status for status in OPEN_STATUSES],
-        F.log1p("items"),
-        F.col("sellers") > 1,
-        F.col("seller_record"),
-    ]
-    examples = as_examples(per_order, ["order_id", "actual_score"], F.col("past_score"), features)
-    score = fit_value(examples, default=(WORST_SCORE + BEST_SCORE) / 2)
+    features = {
+        "is_late": is_delayed(),
+        "log_days_late": F.log1p(F.greatest(days_between(PROMISED, DELIVERED), F.lit(0))),
+        "log_delivery_days": F.log1p(F.greatest(days_between(PURCHASED, DELIVERED), F.lit(0))),
+        **{f"is_{status}": F.col("order_status") == status for status in OPEN_STATUSES},
+        "log_items": F.log1p("items"),
+        "has_several_sellers": F.col("sellers") > 1,
+        "seller_record": F.col("seller_record"),
+    }
+    per_order = reviewed.join(baskets, "order_id", "left")
+    return Examples.of(per_order, ["order_id", "actual_score"], F.col("past_score"), features)
+
+
+def predict_scores(feeds: FeedFrames, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """For each reviewed order of the last ``holdout_days``: its mean score, and the one the model expects."""
+    examples = review_examples(feeds, holdout_days)
+    score = fit_value(examples, MIDDLE_SCORE).score()
     on_scale = F.least(F.greatest(score, F.lit(WORST_SCORE)), F.lit(BEST_SCORE))
-    return examples.where(F.isnull("label")).select("order_id", "actual_score", on_scale.alias("predicted_score"))
+    return examples.held_out.select("order_id", "actual_score", on_scale.alias("predicted_score"))
 
 
 def review_score_model(spark: SparkSession, feed_dir: str, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Learn how delivery, basket and seller drive review scores, and predict those of recent orders."""
     return predict_scores(Feeds(spark, feed_dir), holdout_days)
+
+
+def review_score_factors(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What moves review scores, learnt from all orders.
+
+    Per factor: the points that one unit of it adds, its mean, and the points that one standard deviation adds.
+    """
+    examples = review_examples(Feeds(spark, feed_dir), holdout_days=0)
+    factors = [
+        F.struct(
+            F.lit(name).alias("factor"),
+            F.lit(weight).alias("points_per_unit"),
+            F.avg(name).alias("mean_value"),
+            (weight * F.stddev_pop(name)).alias("points_per_deviation"),
+        )
+        for name, weight in fit_value(examples, MIDDLE_SCORE).weights.items()
+    ]
+    return examples.training.agg(F.array(*factors).alias("factors")).select(F.inline("factors"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from stallbook.functions.times import date_of
 from stallbook.operators.joins import lookup_join
 from stallbook.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Models learn from what was bought up to this many days before the latest purchase, and predict the rest.
 HOLDOUT_DAYS = 180
 
@@ -32,53 +36,75 @@ def training_cutoff(rows: DataFrame, holdout_days: int) -> date | None:
     return rows.agg(F.date_sub(F.max(date_of(PURCHASED)), holdout_days)).first()[0]
 
 
-def with_track_record(rows: DataFrame, records: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Add, for each named pair of key and outcome column, how far the key's other rows lie from the mean outcome.
+def with_track_record(rows: DataFrame, key: str, outcome: str, name: str) -> DataFrame:
+    """Add how far the ``outcome`` of the other rows with the same ``key`` lies from the mean of all rows.
 
-    An outcome must be null on rows to be predicted, so that nothing about them enters. A training row's
+    The outcome must be null on rows to be predicted, so that nothing about them enters. A training row's
     own outcome is left out of its feature, or the model would learn to read its label from there.
+    ``rows`` is read three times.
     """
-    means = rows.agg(*[F.avg(outcome) for _, outcome in records.values()]).first()
-    result = rows
-    for (name, (key, outcome)), mean in zip(records.items(), means, strict=True):
-        own = F.col(outcome) - F.lit(mean)
-        totals = rows.groupBy(key).agg(F.sum(own).alias("_sum"), F.count(own).alias("_count"))
-        others = (F.col("_sum") - or_zero(own)) / (F.col("_count") - own.isNotNull().cast("int") + PRIOR_ORDERS)
-        result = lookup_join(result, totals, key, "left").withColumn(name, or_zero(others)).drop("_sum", "_count")
-    return result
-
-
-def as_examples(rows: DataFrame, keep: list[str], label: Column, features: list[Column]) -> DataFrame:
-    """Store ``keep``, the ``label`` (null where it must not be learnt from) and the features, missing ones as 0."""
-    values = F.array(*[or_zero(feature.cast("double")) for feature in features])
-    return materialize(rows.select(*keep, label.cast("double").alias("label"), values.alias("features")))
-
-
-def fit_probability(examples: DataFrame) -> Column:
-    """Fit a logistic regression to the labelled examples; the result gives any example's probability."""
-    training, lowest, highest = _training_set(examples)
-    if lowest == highest:
-        return F.lit(0.5 if lowest is None else lowest)
-    model = LogisticRegression(regParam=RIDGE, tol=1e-8).fit(training)
-    return 1 / (1 + F.exp(-_linear_score(model.intercept, model.coefficients)))
-
-
-def fit_value(examples: DataFrame, default: float) -> Column:
-    """Fit a ridge regression to the labelled examples; the result gives any example's predicted label."""
-    training, lowest, highest = _training_set(examples)
-    if lowest == highest:
-        return F.lit(default if lowest is None else lowest)
-    model = LinearRegression(regParam=RIDGE, solver="normal").fit(training)
-    return _linear_score(model.intercept, model.coefficients)
-
-
-def _training_set(examples: DataFrame) -> tuple[DataFrame, float | None, float | None]:
-    """The labelled examples and the range of their labels; with one label or none there is nothing to fit."""
-    labelled = examples.where(F.isnotnull("label"))
-    lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
-    return labelled.select("label", array_to_vector(F.col("features")).alias("features")), lowest, highest
-
-
-def _linear_score(intercept: float, coefficients) -> Column:
-    terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(coefficients.toArray()))
-    return sum(terms, F.lit(intercept))
+    own = F.col(outcome) - F.lit(rows.agg(F.avg(outcome)).first()[0])
+    totals = rows.groupBy(key).agg(F.sum(own).alias("_sum"), F.count(own).alias("_count"))
+    others = (F.col("_sum") - or_zero(own)) / (F.col("_count") - own.isNotNull().cast("int") + PRIOR_ORDERS)
+    return lookup_join(rows, totals, key, "left").withColumn(name, or_zero(others)).drop("_sum", "_count")
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Stored rows with a column per feature, and a ``label`` that is null on the held-out rows."""
+
+    rows: DataFrame
+    features: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keep: Sequence[str], label: Column, features: Mapping[str, Column]) -> Examples:
+        """The ``keep`` columns of ``rows`` with their label and named features, missing ones as 0."""
+        values = [or_zero(feature.cast("double")).alias(name) for name, feature in features.items()]
+        return cls(materialize(rows.select(*keep, label.cast("double").alias("label"), *values)), list(features))
+
+    @property
+    def training(self) -> DataFrame:
+        return self.rows.where(F.isnotnull("label"))
+
+    @property
+    def held_out(self) -> DataFrame:
+        return self.rows.where(F.isnull("label"))
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """What a regression has learnt. Scoring with it is plain arithmetic, which stays in generated code."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def score(self) -> Column:
+        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+
+
+def fit_probability(examples: Examples) -> Column:
+    """Fit a logistic regression to the training rows; the result gives any example's probability."""
+    if (constant := _constant_label(examples, default=0.5)) is not None:
+        return F.lit(constant)
+    return 1 / (1 + F.exp(-_fit(LogisticRegression(regParam=RIDGE, tol=1e-8), examples).score()))
+
+
+def fit_value(examples: Examples, default: float) -> LinearModel:
+    """Fit a ridge regression to the training rows; without any, the model predicts ``default``."""
+    if (constant := _constant_label(examples, default)) is not None:
+        return LinearModel(constant, dict.fromkeys(examples.features, 0.0))
+    return _fit(LinearRegression(regParam=RIDGE, solver="normal"), examples)
+
+
+def _constant_label(examples: Examples, default: float) -> float | None:
+    """What to predict if there is nothing to fit, because the labels are all alike or absent."""
+    lowest, highest = examples.rows.agg(F.min("label"), F.max("label")).fillna(default).first()
+    return lowest if lowest == highest else None
+
+
+def _fit(estimator: LinearRegression | LogisticRegression, examples: Examples) -> LinearModel:
+    vectors = VectorAssembler(inputCols=list(examples.features), outputCol="features").transform(examples.training)
+    fitted = estimator.fit(vectors.select("label", "features"))
+    weights = dict(zip(examples.features, fitted.coefficients.toArray().tolist(), strict=True))
+    log.info("fitted intercept %s and weights %s", fitted.intercept, weights)
+    return LinearModel(fitted.intercept, weights)

@@ -44,7 +44,9 @@ def build_sheets(warehouse: Warehouse, states: Sequence[str] | None, segments: S
     """
     sales = with_revenue(warehouse.read_bucketed(FACT_ORDER_ITEMS))
     customers, geolocation, orders = map(warehouse.read, (DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS))
-    cards = materialize(sheets.kpi_cards(sales))
+    cards, scored = side_by_side(
+        warehouse.spark, [partial(materialize, sheets.kpi_cards(sales)), partial(build_customer_rfm, sales, customers)]
+    )
     marks = sheets.sales_map(sales, customers, geolocation, states)
 
     def card(title: str, figure: str, text: str) -> Sheet:
@@ -55,7 +57,7 @@ def build_sheets(warehouse: Warehouse, states: Sequence[str] | None, segments: S
         card("Total Orders KPI", "total_orders", "orders_text"),
         card("AOV KPI", "average_order_value", "average_order_value_text"),
         Sheet("Sales by State Map", EXECUTIVE, marks, "total_revenue"),
-        Sheet("RFM Analysis", CUSTOMERS, sheets.rfm_sheet(build_customer_rfm(sales, customers), segments), "monetary"),
+        Sheet("RFM Analysis", CUSTOMERS, sheets.rfm_sheet(scored, segments), "monetary"),
         Sheet("Review Score by Delivery", LOGISTICS, sheets.review_by_delivery(sales, orders), "review_score_sum"),
     ]
 
@@ -68,12 +70,13 @@ def refresh_extracts(
 ) -> DataFrame:
     """Replace each sheet's extract in a loaded warehouse, and report its rows and the total of its measure."""
     warehouse = Warehouse(spark, warehouse_dir)
-    writes = [partial(_store_extract, warehouse, sheet) for sheet in build_sheets(warehouse, states, segments)]
-    return reduce(DataFrame.union, side_by_side(spark, writes))
+    extracts = {sheet.extract: sheet for sheet in build_sheets(warehouse, states, segments)}
+    warehouse.replace_in_order({extract: sheet.rows for extract, sheet in extracts.items()})
+    return reduce(DataFrame.union, [_summary(sheet, warehouse.read(extract)) for extract, sheet in extracts.items()])
 
 
-def _store_extract(warehouse: Warehouse, sheet: Sheet) -> DataFrame:
-    return warehouse.replace(sheet.extract, sheet.rows).agg(
+def _summary(sheet: Sheet, stored: DataFrame) -> DataFrame:
+    return stored.agg(
         F.lit(sheet.title).alias("sheet"),
         F.lit(sheet.dashboard).alias("dashboard"),
         F.count("*").alias("mark_count"),

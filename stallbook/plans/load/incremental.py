@@ -16,7 +16,7 @@ from stallbook.functions.times import date_of, month_of
 from stallbook.operators.joins import restrict_to
 from stallbook.plans.customers.rfm import with_recency
 from stallbook.plans.load.refresh import ORDERS_LINE, last_line, refresh_table
-from stallbook.plans.star.sales import build_fact, customer_sales
+from stallbook.plans.star.sales import build_fact, customer_sales, feeds_for_lines
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import FeedFrames, Feeds, with_parsed_times
 from stallbook.sources.journal import after, journal_first_sightings
@@ -51,23 +51,6 @@ CUSTOMER_MEASURES = Table(
 )
 
 
-def feeds_for_lines(feeds: FeedFrames, lines: DataFrame) -> FeedFrames:
-    """The feeds as far as they concern the given order lines, which should be stored or materialized.
-
-    While the lines are few, the other feeds are filtered as they are scanned and never shuffled whole.
-    """
-    return _RestrictedFeeds(feeds, lines)
-
-
-class _RestrictedFeeds(dict):
-    def __init__(self, feeds: FeedFrames, lines: DataFrame):
-        super().__init__(orders=lines)
-        self._feeds = feeds
-
-    def __missing__(self, feed: str) -> DataFrame:
-        return restrict_to(self._feeds[feed], self["orders"], "customer_id" if feed == "customers" else "order_id")
-
-
 def closed_months(feeds: FeedFrames) -> FeedFrames:
     """The export as it stood before the first order line of its latest purchase month."""
     orders = feeds["orders"]
@@ -87,7 +70,8 @@ def add_new_sales(feeds: FeedFrames, warehouse: Warehouse) -> None:
     lines = materialize(after(feeds["orders"], "line_no", progress.get(ORDERS_LINE)))
     through = last_line(lines)
     if through is not None:
-        warehouse.append(FACT_ORDER_ITEMS, build_fact(feeds_for_lines(feeds, lines)), {ORDERS_LINE: through})
+        sales = build_fact(feeds_for_lines(feeds, lines, "payments", "reviews"))
+        warehouse.append(FACT_ORDER_ITEMS, sales, {ORDERS_LINE: through})
 
 
 def fact_incremental_load(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.plans.load.refresh import build_star
 from stallbook.plans.star.dimensions import customer_addresses
 from stallbook.plans.star.sales import build_fact
 from stallbook.scratch import scratch_folder
+from stallbook.session import side_by_side
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.staging import read_staged, staged_folder, staged_lines, write_staged
-from stallbook.sources.tables import DIM_CUSTOMERS, FACT_ORDER_ITEMS, Table
+from stallbook.sources.tables import DIM_CUSTOMERS, FACT_ORDER_ITEMS, STAR_TABLES, Table
 from stallbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,6 +42,25 @@ def fact_staging_export(spark: SparkSession, feed_dir: str, staging_dir: str | N
     return staged_lines(read_staged(spark, FACT_ORDER_ITEMS.as_text(), folder))
 
 
+def star_staging_export(spark: SparkSession, feed_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Export all six tables as staging files for another warehouse, and count the records to expect in each."""
+    staging_dir = staging_dir or scratch_folder(spark, "staging")
+
+    def export(table: Table, rows: DataFrame) -> DataFrame:
+        records = read_staged(spark, table, stage(rows, table, staging_dir))
+        place = F.lit(STAR_TABLES.index(table) + 1)
+        return records.agg(F.lit(table.name), place, F.count("*")).toDF("table_name", "load_order", "record_count")
+
+    star = build_star(Feeds(spark, feed_dir).verified())
+    return reduce(DataFrame.union, side_by_side(spark, [partial(export, *part) for part in star.items()]))
+
+
+def load_staging_files(spark: SparkSession, warehouse_dir: str, table: str, path: str) -> DataFrame:
+    """Replace an existing table by the staging files at ``path``, and return the stored rows."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return load_staged(warehouse, warehouse.declaration(table), path)
+
+
 def staged_table_load(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, staging_dir: str | None = None
 ) -> DataFrame:

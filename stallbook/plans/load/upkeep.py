@@ -14,6 +14,19 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame
     return warehouse.read(warehouse.declaration(table))
 
 
+def publish_views(spark: SparkSession, warehouse_dir: str, database: str) -> DataFrame:
+    """Create or update a view of every table in a database of Spark's catalog, for BI tools and other SQL clients.
+
+    A view shows its table as it is now, so run this after each load.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    views = [(name, f"{database}.{name}") for name in warehouse.table_names()]
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER({database})", database=database)
+    for name, view in views:
+        warehouse.create_view(warehouse.declaration(name), view)
+    return local_frame(spark, views, "table_name string, view_name string")
+
+
 def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     """Rewrite a table that many increments have scattered over small files, and return its rows."""
     warehouse = Warehouse(spark, warehouse_dir)

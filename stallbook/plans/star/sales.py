@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.delivery import PURCHASED
 from stallbook.functions.money import AMOUNT, item_revenue, or_zero, total_or_zero
 from stallbook.functions.times import month_of
-from stallbook.operators.joins import lookup_join
+from stallbook.operators.joins import lookup_join, restrict_to
 from stallbook.plans.star.dimensions import build_dim_products
 from stallbook.sources.feeds import FeedFrames, with_parsed_times
 from stallbook.sources.tables import FACT_ORDER_ITEMS, with_cut_text
@@ -29,6 +29,15 @@ AMOUNTS = ("revenue", "price", "freight_value")
 ITEM_DETAILS = ("order_item_id", "product_id", "seller_id")
 
 
+def feeds_for_lines(feeds: FeedFrames, lines: DataFrame, *more_feeds: str) -> FeedFrames:
+    """Some order lines, which should be materialized, with their customers, items and rows of ``more_feeds``.
+
+    While the lines are few, the other feeds are filtered as they are scanned and never shuffled whole.
+    """
+    by_order = {feed: restrict_to(feeds[feed], lines, "order_id") for feed in ("order_items", *more_feeds)}
+    return {"orders": lines, "customers": restrict_to(feeds["customers"], lines, "customer_id"), **by_order}
+
+
 def order_lines(feeds: FeedFrames) -> DataFrame:
     """Each order line, times parsed, with its buyer and the address that this order went to."""
     return with_parsed_times(feeds["orders"]).join(with_cut_text(feeds["customers"]), "customer_id")

@@ -1,4 +1,4 @@
-"""Bucketed Parquet folders, and the catalog entries through which Spark writes and reads buckets."""
+"""How a table's Parquet files are laid out, and the catalog entries through which Spark knows of it."""
 
 from __future__ import annotations
 
@@ -28,6 +28,8 @@ def write_rows(rows: DataFrame, table: Table, folder: str, buckets: int | None =
     """Write rows that have exactly the table's columns, with text cut, in ``buckets`` if the table has any."""
     table.check(dict(rows.dtypes))
     writer = table.project(rows).write.format("parquet").mode("append").option("path", folder)
+    if table.partition_by:
+        writer = writer.partitionBy(table.partition_by)
     if not (table.bucket_by and buckets):
         writer.save()
         return
@@ -38,18 +40,18 @@ def write_rows(rows: DataFrame, table: Table, folder: str, buckets: int | None =
 
 
 def external_table(spark: SparkSession, table: Table, buckets: int, versions: Versions, loads: Sequence[int]) -> str:
-    """Enter the ``loads`` in the catalog as partitions of an external table, and return SQL that selects them."""
-    layout = f"CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS" if table.bucket_by else ""
+    """Enter a table's folders in the catalog as an external table, and return SQL that selects the ``loads``."""
+    layout = f"PARTITIONED BY (load, {table.partition_by})" if table.partition_by else "PARTITIONED BY (load)"
+    if table.bucket_by:
+        layout += f" CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS"
     name = _catalog_name(table, versions.location, table.ddl, layout)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}, load string) USING parquet "
-        f"PARTITIONED BY (load) {layout} LOCATION {{folder}}",
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}, load string) USING parquet {layout} LOCATION {{folder}}",
         folder=versions.location,
     )
-    labels = [f"'{versions.label(load)}'" for load in loads]
-    if labels:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (load = {n})" for n in labels))
-    return f"SELECT * EXCEPT (load) FROM {name} WHERE load IN ({', '.join(labels) or 'NULL'})"
+    spark.catalog.recoverPartitions(name)
+    labels = ", ".join(f"'{versions.label(load)}'" for load in loads)
+    return f"SELECT * EXCEPT (load) FROM {name} WHERE load IN ({labels or 'NULL'})"
 
 
 def has_hot_bucket(spark: SparkSession, buckets: int, versions: Versions, loads: Sequence[int]) -> bool:

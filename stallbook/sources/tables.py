@@ -50,6 +50,7 @@ class Table:
     widths: Mapping[str, int] = field(default_factory=dict)
     primary_key: str | None = None
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
+    partition_by: str | None = None
     bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
 

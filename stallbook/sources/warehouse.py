@@ -192,7 +192,7 @@ class Warehouse:
             changed_keys = changes.select(F.col(key).alias("_changed"))
             unchanged = rows.join(changed_keys, F.col(key).eqNullSafe(F.col("_changed")), "left_anti")
             rows = unchanged.unionByName(last_per_key(changes, key, "load"))
-        return rows.drop("load")
+        return rows.select(*receipt.table.columns)
 
     def _scan(self, table: Table, loads: list[int]) -> DataFrame:
         columns, versions = f"{table.ddl}, load int", self._versions(table.name)

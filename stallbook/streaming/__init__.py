@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
 None of them uses a watermark: a row counts however late it is. Their results do not depend on the
-order of arrival, on batch sizes or on restarts.
+order of arrival, on batch sizes or on restarts. The tables that a stream joins are listed anew for
+every micro-batch, so a stream that runs for months sees the rows they have gained.
 """

@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.sources import deliveries
-from stallbook.sources.feeds import with_parsed_times
+from stallbook.sources.feeds import FEEDS, with_parsed_times
+from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.runner import Pace, read_stream, run
+from stallbook.streaming.runner import BATCH, Pace, holds_batch, read_stream, run
+
+# The routes besides those of the nine feeds: refused lines, and good lines of any other feed.
+QUARANTINE, OTHER_FEEDS = "quarantine", "other_feeds"
 
-ROUTED_COLUMNS = (
-    "line_id bigint, file_id bigint, column_names array<string>, fields array<string>, "
-    "raw_line string, reason string, outcome string, feed string"
+ROUTED_LINES = Table(
+    "routed_lines",
+    {
+        "line_id": "bigint",
+        "file_id": "bigint",
+        "feed": "string",
+        "column_names": "array<string>",
+        "fields": "array<string>",
+        "raw_line": "string",
+        "reason": "string",
+        "route": "string",
+    },
+    partition_by="route",
 )
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
 def route_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -23,35 +38,39 @@ def route_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     judged = deliveries.split_lines(lines, files, "left").withColumn(
         "reason", F.when(F.isnull("feed"), "unknown file").otherwise(first_error)
     )
-    is_good = F.isnull("reason")
+    is_good, feed = F.isnull("reason"), F.col("feed")
     return judged.select(
         "line_id",
         "file_id",
+        "feed",
         F.when(is_good, F.col("column_names")).alias("column_names"),
         F.when(is_good, F.col("fields")).alias("fields"),
         F.when(~is_good, F.col("raw_line")).alias("raw_line"),
         "reason",
-        F.when(is_good, ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
-        "feed",
+        F.when(~is_good, QUARANTINE).when(feed.isin(*FEEDS), feed).otherwise(OTHER_FEEDS).alias("route"),
     )
 
 
-def routed_lines(warehouse: Warehouse) -> DataFrame:
-    """Everything that the stream has committed, stored in one folder per outcome and feed."""
-    return warehouse.spark.read.schema(ROUTED_COLUMNS).parquet(_output_folder(warehouse))
+def add_lines(feed_dir: str, warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch to the folders of all routes, in one pass and one commit."""
+    if not holds_batch(warehouse, ROUTED_LINES, batch_id):
+        routed = route_lines(lines, deliveries.read_files(warehouse.spark, feed_dir))
+        warehouse.append(ROUTED_LINES, routed, {BATCH: batch_id})
 
 
 def accepted_records(warehouse: Warehouse, feed: str) -> DataFrame:
     """The accepted lines of one feed, in its declared columns and types."""
-    lines = routed_lines(warehouse).where((F.col("outcome") == ACCEPTED) & (F.col("feed") == feed))
+    lines = warehouse.read(ROUTED_LINES).where(F.col("route") == feed)
     columns = deliveries.delivered_columns(feed).items()
     return with_parsed_times(
         lines.select("line_id", *[deliveries.field_named(name).try_cast(kind).alias(name) for name, kind in columns])
     )
 
 
-def _output_folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.location}/routed_lines"
+def quarantined_lines(warehouse: Warehouse) -> DataFrame:
+    """The refused lines of all feeds, with their raw text and the reason."""
+    lines = warehouse.read(ROUTED_LINES).where(F.col("route") == QUARANTINE)
+    return lines.select("line_id", "file_id", "feed", "raw_line", "reason")
 
 
 def stream_csv_ingest(
@@ -60,14 +79,10 @@ def stream_csv_ingest(
     """Ingest CSV records as they arrive, good ones to their feed and bad ones to quarantine; count both per file."""
     warehouse = Warehouse(spark, warehouse_dir)
     lines = read_stream(spark, feed_dir, deliveries.FEED_LINES, pace)
-    routed = route_lines(lines, deliveries.read_files(spark, feed_dir))
-    sink = routed.writeStream.format("parquet").partitionBy("outcome", "feed").option("path", _output_folder(warehouse))
-    run(sink, warehouse, "csv_ingest", pace)
+    run(lines, partial(add_lines, feed_dir, warehouse), warehouse, "csv_ingest", pace)
+    is_refused = F.col("route") == QUARANTINE
     return (
-        routed_lines(warehouse)
+        warehouse.read_or_empty(ROUTED_LINES)
         .groupBy("file_id", "feed")
-        .agg(
-            F.count_if(F.col("outcome") == ACCEPTED).alias("accepted_lines"),
-            F.count_if(F.col("outcome") == QUARANTINED).alias("rejected_lines"),
-        )
+        .agg(F.count_if(~is_refused).alias("accepted_lines"), F.count_if(is_refused).alias("rejected_lines"))
     )

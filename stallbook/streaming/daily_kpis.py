@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import TOTAL, average_order_value, total
 from stallbook.functions.times import date_of
-from stallbook.plans.load.incremental import feeds_for_lines
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import feeds_for_lines, order_sales
 from stallbook.scratch import materialize
-from stallbook.sources.feeds import FEEDS, FeedFrames, Feeds
+from stallbook.sources.feeds import FEEDS, Feeds
 from stallbook.sources.journal import after, journal_first_sightings
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.runner import BATCH, Pace, batch_by_batch, holds_batch, read_stream, run
+from stallbook.streaming.runner import BATCH, Pace, holds_batch, read_stream, run
 
 # What each batch brought per day and order; it tells an order's later lines from its first.
 DAILY_ORDER_JOURNAL = Table(
@@ -31,9 +30,10 @@ DAILY_KPIS = Table(
 )
 
 
-def add_order_lines(feeds: FeedFrames, warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
+def add_order_lines(feed_dir: str, warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Add a micro-batch of order lines to the figures of the days they were bought on."""
     if not holds_batch(warehouse, DAILY_ORDER_JOURNAL, batch_id):
+        feeds = Feeds(warehouse.spark, feed_dir)
         # The first batch works off the backlog; later ones are small enough to narrow the other feeds by.
         feeds = feeds_for_lines(feeds, materialize(lines)) if batch_id else ChainMap({"orders": lines}, feeds)
         orders = (
@@ -59,8 +59,8 @@ def stream_daily_kpis(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a table of revenue, exact distinct orders and order value per purchase day current; return it."""
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     orders = read_stream(spark, feed_dir, FEEDS["orders"], pace)
     lines = orders.select("order_id", "customer_id", "order_purchase_timestamp")
-    run(batch_by_batch(lines, partial(add_order_lines, feeds, warehouse)), warehouse, "daily_kpis", pace)
+    run(lines, partial(add_order_lines, feed_dir, warehouse), warehouse, "daily_kpis", pace)
     return warehouse.read_or_empty(DAILY_KPIS)

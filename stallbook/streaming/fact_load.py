@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import restrict_to
 from stallbook.plans.star.sales import as_fact, order_lines
-from stallbook.sources.feeds import FEEDS, FeedFrames, Feeds
+from stallbook.sources.feeds import FEEDS, Feeds
 from stallbook.sources.tables import FACT_ORDER_ITEMS, TIME, Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.runner import BATCH, Pace, batch_by_batch, holds_batch, read_stream, run
+from stallbook.streaming.runner import BATCH, Pace, holds_batch, read_stream, run
 
 ARRIVED_ORDERS = Table(
     "arrived_orders",
@@ -27,10 +27,11 @@ ARRIVED_ORDERS = Table(
 ARRIVED_ITEMS = Table("arrived_items", {**FEEDS["order_items"].columns, BATCH: "int"})
 
 
-def add_arrivals(feeds: FeedFrames, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def add_arrivals(feed_dir: str, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Journal a micro-batch of order lines and items, and append the sales that it completes."""
     if holds_batch(warehouse, FACT_ORDER_ITEMS, batch_id):
         return
+    feeds = Feeds(warehouse.spark, feed_dir)
     arrivals = {
         ARRIVED_ORDERS: order_lines(ChainMap({"orders": batch.where("is_order")}, feeds)),
         ARRIVED_ITEMS: batch.where(~F.col("is_order")),
@@ -55,7 +56,7 @@ def stream_fact_load(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each sale to the fact table once its order line and its item have both arrived; return the table."""
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     if BATCH not in warehouse.progress(FACT_ORDER_ITEMS) and not warehouse.read_or_empty(FACT_ORDER_ITEMS).isEmpty():
         raise ValueError("the stored fact table was filled by a batch load; streaming into it would double its rows")
     orders = read_stream(spark, feed_dir, FEEDS["orders"], pace).select(
@@ -63,5 +64,5 @@ def stream_fact_load(
     )
     items = read_stream(spark, feed_dir, FEEDS["order_items"], pace).withColumn("is_order", F.lit(False))
     arrivals = orders.unionByName(items, allowMissingColumns=True)
-    run(batch_by_batch(arrivals, partial(add_arrivals, feeds, warehouse)), warehouse, "fact_load", pace)
+    run(arrivals, partial(add_arrivals, feed_dir, warehouse), warehouse, "fact_load", pace)
     return warehouse.read_or_empty(FACT_ORDER_ITEMS)

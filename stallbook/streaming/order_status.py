@@ -11,7 +11,7 @@ from stallbook.functions.delivery import delivery_timeline
 from stallbook.sources.feeds import FEEDS, with_parsed_times
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.runner import BATCH, Pace, batch_by_batch, discard, holds_batch, read_stream, run
+from stallbook.streaming.runner import BATCH, Pace, discard, holds_batch, read_stream, run
 
 ORDER_STATES = Table(
     "order_states",
@@ -54,5 +54,5 @@ def stream_order_status(
     """Keep a table of every order's latest status and delivery timeline current; return it."""
     warehouse = Warehouse(spark, warehouse_dir)
     states = latest_states(read_stream(spark, feed_dir, FEEDS["orders"], pace))
-    run(batch_by_batch(states, partial(upsert_states, warehouse)), warehouse, "order_status", pace)
+    run(states, partial(upsert_states, warehouse), warehouse, "order_status", pace)
     return warehouse.read_or_empty(ORDER_STATES)

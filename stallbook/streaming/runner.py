@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from stallbook.scratch import scratch_scope
 from stallbook.sources.feeds import MissingFeeds
@@ -43,20 +42,23 @@ def read_stream(spark: SparkSession, feed_dir: str, table: Table, pace: Pace) ->
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def batch_by_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands each micro-batch's new and changed rows to ``handle``, and then clears its scratch files."""
+def run(rows: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pace: Pace) -> None:
+    """Hand each micro-batch's new and changed rows to ``handle``, clearing its scratch files afterwards.
+
+    The checkpoint lies in the warehouse under the query's ``name``, so a later run carries on from there.
+    """
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(rows.sparkSession):
+        with scratch_scope(warehouse.spark):
             handle(batch, batch_id)
 
-    return rows.writeStream.outputMode("update").foreachBatch(handle_in_scope)
-
-
-def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
-    """Run a query to its end. The checkpoint lies in the warehouse, so a later run carries on from there."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}").trigger(**trigger).start()
+    query = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(handle_in_scope)
+        .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}")
+        .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:

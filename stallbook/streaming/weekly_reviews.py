@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from stallbook.functions.delivery import delivery_timeline
 from stallbook.functions.money import ratio
 from stallbook.functions.times import week_of
+from stallbook.operators.joins import restrict_to
 from stallbook.plans.star.dimensions import build_dim_orders
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import FEEDS, Feeds, with_parsed_times
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.runner import BATCH, Pace, batch_by_batch, discard, holds_batch, read_stream, run
+from stallbook.streaming.runner import BATCH, Pace, discard, holds_batch, read_stream, run
 
 WEEKLY_REVIEWS = Table(
     "weekly_reviews",
@@ -40,13 +41,15 @@ def first_arrivals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def add_reviews(timelines: DataFrame, warehouse: Warehouse, reviews: DataFrame, batch_id: int) -> None:
+def add_reviews(feed_dir: str, warehouse: Warehouse, reviews: DataFrame, batch_id: int) -> None:
     """Add a micro-batch of new reviews to the weekly counts and sums."""
     if holds_batch(warehouse, WEEKLY_REVIEWS, batch_id):
         discard(reviews)
         return
     # Storing the batch completes the stream's state whatever the join makes of it, and reveals its size.
     arrived = materialize(reviews.select("order_id", "week_start", "review_score"))
+    orders = restrict_to(Feeds(warehouse.spark, feed_dir)["orders"], arrived, "order_id")
+    timelines = build_dim_orders({"orders": orders}).select("order_id", delivery_timeline())
     additions = timelines.join(arrived, "order_id").select(
         "week_start", "delivery_timeline", F.lit(1).alias("review_count"), F.col("review_score").alias("score_sum")
     )
@@ -62,9 +65,8 @@ def stream_review_by_timeliness(
     spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep weekly review scores for delayed, punctual and undelivered orders current; a re-sent review counts once."""
-    feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
-    timelines = materialize(build_dim_orders(feeds).select("order_id", delivery_timeline()))
+    warehouse = Warehouse(spark, warehouse_dir)
     reviews = first_arrivals(read_stream(spark, feed_dir, FEEDS["reviews"], pace))
-    run(batch_by_batch(reviews, partial(add_reviews, timelines, warehouse)), warehouse, "weekly_reviews", pace)
+    run(reviews, partial(add_reviews, feed_dir, warehouse), warehouse, "weekly_reviews", pace)
     mean_score = ratio(F.col("score_sum"), F.col("review_count"))
     return warehouse.read_or_empty(WEEKLY_REVIEWS).withColumn("mean_score", mean_score).drop("score_sum")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +11,14 @@ from stallbook.plain_sql import plain_sql
 from stallbook.plans.deliveries.ingest import typed_records
 from stallbook.plans.load import incremental, order_changes, refresh
 from stallbook.plans.load.delivered_sales import delivered_sales_load
+from stallbook.plans.quality.drift import fact_drift_audit
 from stallbook.plans.star.sales import build_fact
 from stallbook.sources.deliveries import read_files, read_lines
 from stallbook.sources.feeds import FEEDS, Feeds
 from stallbook.sources.tables import DIM_ORDERS, FACT_ORDER_ITEMS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.faults import stop_at_write
-from tests.made_up import GrowingExport
+from tests.made_up import GrowingExport, sales
 
 
 def test_the_fact_table_grows_without_rewriting_or_doubling(spark, warehouse, tmp_path_factory):
@@ -37,6 +38,16 @@ def test_the_fact_table_grows_without_rewriting_or_doubling(spark, warehouse, tm
     assert_matches_sql(warehouse.read(FACT_ORDER_ITEMS), export.folder, plain_sql("fact_order_items"))
 
 
+def test_drift_shows_late_reviews_new_sales_and_lost_repeats(spark, warehouse, export):
+    may, june = ("ann", "o1", "2023-05-02 10:00:00", "5.00"), ("bob", "o2", "2023-06-02 10:00:00", "7.00")
+    refresh.fact_order_items(spark, export(**sales(may, june, june)), warehouse.location)
+    later = export(**sales(may, june, (None, "o3", None, "1.00")), raw_reviews=[{"order_id": "o1", "review_score": 4}])
+    assert_same_rows(
+        fact_drift_audit(spark, later, warehouse.location).collect(),
+        [(date(2023, 5, 1), 0, 1, 1, 0), (date(2023, 6, 1), 1, 0, 7, -49), (None, 0, 1, 0, 1)],
+    )
+
+
 def test_a_fact_table_of_unknown_extent_takes_no_increment(spark, warehouse, awkward_dir):
     warehouse.replace(FACT_ORDER_ITEMS, build_fact(Feeds(spark, awkward_dir)))
     with pytest.raises(ValueError, match="refresh it first"):

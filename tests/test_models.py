@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.functions.delivery import DELIVERED, PURCHASED, SHIPPED
-from stallbook.models import clusters, late_delivery, repeat_purchase, review_score
+from stallbook.models import clusters, evaluation, late_delivery, repeat_purchase, review_score
 from stallbook.plain_sql import plain_sql
-from stallbook.plans.star.sales import order_sales
+from stallbook.plans.star.sales import customer_sales
 from stallbook.sources.feeds import Feeds
 from tests.comparing import assert_same_rows, sql_rows
 from tests.made_up import sales
@@ -80,7 +80,7 @@ def test_review_scores_beat_the_mean_without_seeing_recent_reviews(spark, suppli
 
 
 def test_returning_customers_are_foreseen_without_later_sales(spark, data_dir):
-    all_sales = order_sales(Feeds(spark, data_dir("sf0.1")))
+    all_sales = customer_sales(Feeds(spark, data_dir("sf0.1")))
     rows = repeat_purchase.predict_returns(all_sales).collect()
     assert area_under_curve(rows) >= 0.60
 
@@ -90,6 +90,29 @@ def test_returning_customers_are_foreseen_without_later_sales(spark, data_dir):
     assert {row[0]: row[-1] for row in again.collect()} == pytest.approx({row[0]: row[-1] for row in rows})
 
 
+def test_the_factors_recover_a_known_penalty_for_lateness(spark, export):
+    times = {PURCHASED: "2023-01-01 00:00:00", DELIVERED: "2023-01-05 00:00:01"}
+    orders = [
+        {"order_id": f"o{n}", **times, "order_estimated_delivery_date": f"2023-01-0{5 + n % 2} 00:00:00"}
+        for n in range(40)
+    ]
+    reviews = [{"order_id": f"o{n}", "review_score": 2 + 3 * (n % 2)} for n in range(40)]
+    odd_reviews = [{"order_id": None, "review_score": 1}, {"order_id": "o1"}, {"order_id": "undated", "review_score": 1}]
+    folder = export(raw_orders=[*orders, *orders[:3], {"order_id": "undated"}], raw_reviews=reviews + odd_reviews)
+    effects = {row.factor: row.points_per_deviation for row in review_score.review_score_factors(spark, folder).collect()}
+    assert effects.pop("is_late") + effects.pop("log_days_late") == pytest.approx(-1.5, rel=0.01)
+    assert list(effects.values()) == pytest.approx([0] * len(effects), abs=1e-6)
+
+
+def test_the_quality_report_measures_what_the_models_return(spark, supplied_dir, empty_dir):
+    report = {row.model: row for row in evaluation.model_quality(spark, supplied_dir).collect()}
+    returns = repeat_purchase.repeat_purchase_model(spark, supplied_dir).collect()
+    assert report["repeat_purchase_model"].held_out_rows == len(returns)
+    assert report["repeat_purchase_model"].value == pytest.approx(area_under_curve(returns), abs=1e-3)
+    assert len(report) == 3 and all(row.value > row.guessing for row in report.values())
+    assert {row.value for row in evaluation.model_quality(spark, empty_dir).collect()} == {None}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_clusters_are_tight_stable_and_numbered_by_spending(spark, data_dir, scale):
     rows = clusters.rfm_clusters(spark, data_dir(scale)).collect()

@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from stallbook.plans.load.staged import load_staged, stage
+from stallbook.plain_sql import plain_sql
+from stallbook.plans.load.staged import load_staged, load_staging_files, stage, star_staging_export
 from stallbook.session import local_frame
 from stallbook.sources.staging import read_staged, staged_folder
-from stallbook.sources.tables import Table
-from tests.comparing import assert_same_rows
+from stallbook.sources.tables import STAR_TABLES, Table
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 SAMPLE = Table("sample", {"text": "string", "amount": "decimal(10,2)", "time": "timestamp_ntz"})
 
@@ -41,6 +42,15 @@ def test_a_repeated_export_takes_the_place_of_the_earlier_one(spark, tmp_path):
     assert_same_rows(staged.collect(), [("later", None, None)])
 
 
+def test_the_exported_star_schema_loads_into_another_warehouse(spark, warehouse, data_dir, tmp_path_factory):
+    source, staging_dir = data_dir("sf0.001"), str(tmp_path_factory.mktemp("staging"))
+    star_staging_export(spark, source, staging_dir)
+    for table in STAR_TABLES:
+        warehouse.create(table)
+        stored = load_staging_files(spark, warehouse.location, table.name, staged_folder(spark, table, staging_dir))
+        assert_matches_sql(stored, source, plain_sql(table.name))
+
+
 @pytest.mark.parametrize(
     ("record", "complaint"),
     [("a|1.00", "wrong number of fields"), ("a|1|NULL|x", "wrong number of fields"), ("a|1,5|NULL", "amount .* 1,5")],

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +17,7 @@ from stallbook.streaming import csv_ingest, daily_kpis, fact_load, order_status,
 from stallbook.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.faults import stop_at_write
-from tests.made_up import GrowingExport
+from tests.made_up import GrowingExport, write_table
 
 
 @pytest.mark.parametrize(
@@ -51,10 +54,35 @@ def test_lines_are_routed_once_to_their_feed_or_to_quarantine(spark, warehouse,
     accepted = f"FROM ({plain_sql('csv_orders_ingest')}) WHERE line_id NOT IN ({faulty})"
     assert_matches_sql(csv_ingest.accepted_records(warehouse, "orders"), export.folder, accepted)
     refused = f"FROM feed_lines WHERE line_id IN ({faulty}) OR file_id NOT IN (SELECT file_id FROM feed_files)"
-    quarantine = csv_ingest.routed_lines(warehouse).where("outcome = 'quarantined' AND reason IS NOT NULL")
+    quarantine = csv_ingest.quarantined_lines(warehouse).where("reason IS NOT NULL")
     assert_same_rows(quarantine.select("line_id", "file_id", "raw_line").collect(), sql_rows(export.folder, refused))
 
 
+def test_a_running_stream_knows_the_files_that_were_delivered_since_it_started(spark, warehouse, export):
+    folder = export()
+
+    def deliver(file_id: int, feed: str) -> None:
+        file = {"file_id": file_id, "feed": feed, "header_line": "price"}
+        for table, row in (("feed_files", file), ("feed_lines", {"file_id": file_id, "raw_line": "1.50"})):
+            write_table(Path(folder, "incoming"), table, [row])
+            Path(folder, "incoming").rename(Path(folder, f"{table}.parquet", f"{file_id}.parquet"))
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(csv_ingest.stream_csv_ingest, spark, folder, warehouse.location, Pace("0.2 seconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for file_id, feed in enumerate(["order_items", ""]):
+                    query.processAllAvailable()
+                    deliver(file_id, feed)
+                    while warehouse.read_or_empty(csv_ingest.ROUTED_LINES).count() <= file_id and query.isActive:
+                        time.sleep(0.1)
+            finally:
+                query.stop()
+    assert_same_rows(job.result().collect(), [(0, "order_items", 1, 0), (1, "", 1, 0)])
+
+
 def test_a_batch_loaded_fact_table_is_not_streamed_into(spark, warehouse, awkward_dir):
     fact_order_items(spark, awkward_dir, warehouse.location)
     with pytest.raises(ValueError, match="double its rows"):

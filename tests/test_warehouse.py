@@ -105,6 +105,31 @@ def test_a_hot_bucket_is_not_left_to_one_task(spark, warehouse, monkeypatch):
         assert ("Bucketed: true" in executed_plan(warehouse.read_bucketed(BUCKETED).groupBy("id").count())) == by_bucket
 
 
+def test_tables_after_a_failed_one_keep_their_rows(warehouse, notes, tmp_path):
+    first, second, third = (Table(name, NOTES.columns) for name in ("first", "second", "third"))
+    warehouse.replace_in_order(dict.fromkeys((first, second, third), notes((1, "old"))))
+    with pytest.raises(SchemaMismatch):
+        warehouse.replace_in_order({first: notes((1, "new")), second: notes().drop("id"), third: notes((1, "new"))})
+    assert [warehouse.read(table).first().note for table in (first, second, third)] == ["new", "old", "old"]
+    assert len(list(tmp_path.glob("*/load=*"))) == 4
+
+
+def test_views_show_the_tables_as_they_were_published(spark, warehouse, notes):
+    by_note = Table("by_note", NOTES.columns, partition_by="note")
+    warehouse.create(BUCKETED)
+    warehouse.replace(by_note, notes((1, "a"), (2, "b")))
+    warehouse.replace(NOTES, many_notes(spark, 20_000))
+    upkeep.publish_views(spark, warehouse.location, "shop")
+    warehouse.upsert(NOTES, notes((-1, "new")))
+    warehouse.append(BUCKETED, notes((3, "c")))
+    assert [spark.table(f"shop.{name}").count() for name in ("notes", "bucketed")] == [20_000, 0]
+
+    published = upkeep.publish_views(spark, warehouse.location, "shop").collect()
+    assert len(published) == 3
+    for name, view in published:
+        assert_same_rows(spark.table(view).collect(), upkeep.read_table(spark, warehouse.location, name).collect())
+
+
 def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse, notes):
     for number in range(3):
         warehouse.append(NOTES, notes((number, "a")))
