@@ -14,6 +14,8 @@ from stallbook.models.review_score import review_score_model
 from stallbook.models.training import HOLDOUT_DAYS
 from stallbook.session import local_frame, side_by_side
 
+QUALITY_COLUMNS = "model string, held_out_rows bigint, metric string, value double, guessing double"
+
 _AREA_UNDER_ROC = partial(BinaryClassificationEvaluator, rawPredictionCol="prediction")
 _EXPLAINED_VARIANCE = partial(RegressionEvaluator, metricName="r2")
 
@@ -37,4 +39,4 @@ def model_quality(spark: SparkSession, feed_dir: str, holdout_days: int = HOLDOU
         return model.__name__, row_count, evaluator.getMetricName(), value, guessing
 
     report = side_by_side(spark, [partial(evaluate, *evaluation) for evaluation in EVALUATIONS])
-    return local_frame(spark, report, "model string, held_out_rows bigint, metric string, value double, guessing double")
+    return local_frame(spark, report, QUALITY_COLUMNS)

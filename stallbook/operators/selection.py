@@ -45,7 +45,8 @@ def count_reached(key: Column, cuts: Sequence[Column], before: int = 0) -> Colum
     if not cuts:
         return F.lit(before)
     middle = len(cuts) // 2
-    lower, upper = count_reached(key, cuts[:middle], before), count_reached(key, cuts[middle + 1 :], before + middle + 1)
+    lower = count_reached(key, cuts[:middle], before)
+    upper = count_reached(key, cuts[middle + 1 :], before + middle + 1)
     return F.when(key < cuts[middle], lower).otherwise(upper)
 
 

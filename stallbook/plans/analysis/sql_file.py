@@ -19,6 +19,8 @@ from stallbook.sources.warehouse import Warehouse
 
 STARTER_FILE = "starter_analyses.sql"
 
+RESULT_COLUMNS = "statement_no int, status string, error string, row_order bigint, result_row string"
+
 # Spark's type for one date minus another. Warehouse SQL expects a number of days, so that is what is shown.
 _DATE_DIFFERENCE = DayTimeIntervalType(DayTimeIntervalType.DAY)
 
@@ -68,15 +70,14 @@ def run_sql_file(spark: SparkSession, warehouse_dir: str, sql_file: str | None =
     """
     starter = resources.files(__package__) / STARTER_FILE
     script = Files(spark).read_text(sql_file) if sql_file else starter.read_text(encoding="utf-8")
-    outcomes = list(enumerate(run_statements(Warehouse(spark, warehouse_dir), script), 1))
-    statuses = [(number, "failed" if outcome.error else "done", outcome.error) for number, outcome in outcomes]
-    results = reduce(
-        DataFrame.union,
-        [outcome.rows.select(F.lit(number), "*") for number, outcome in outcomes if outcome.error is None],
-        local_frame(spark, [], "statement_no int, row_order bigint, result_row string"),
-    )
-    statements = local_frame(spark, statuses, "statement_no int, status string, error string")
-    return statements.join(results, "statement_no", "left").orderBy("statement_no", "row_order")
+    results, without_rows = [], []
+    for number, outcome in enumerate(run_statements(Warehouse(spark, warehouse_dir), script), 1):
+        if outcome.error or outcome.rows.isEmpty():
+            without_rows.append((number, "failed" if outcome.error else "done", outcome.error, None, None))
+        else:
+            results.append(outcome.rows.select(F.lit(number), F.lit("done"), F.lit(None), "*"))
+    report = reduce(DataFrame.union, results, local_frame(spark, without_rows, RESULT_COLUMNS))
+    return report.orderBy("statement_no", "row_order")
 
 
 def analysis_file_run(spark: SparkSession, feed_dir: str, sql_file: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
--- Starter analyses in Spark SQL, which run-sql-file runs when it is given no file.
+-- Starter analyses in Spark SQL, which run_sql_file runs when it is given no file.
 -- Copy this file and add your own; every warehouse table is a view under its name.
 
 -- What does each order status account for?

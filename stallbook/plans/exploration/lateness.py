@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.functions.delivery import delivery_delay, delivery_timeliness
 from stallbook.operators.joins import lookup_join
@@ -21,8 +20,8 @@ def reviews_with_delays(feeds: FeedFrames) -> DataFrame:
 
 def score_boxes(feeds: FeedFrames) -> DataFrame:
     """The box plot of ``reviews_with_delays``. An order's lines are counted rather than paired with each review."""
-    lines = with_parsed_times(feeds["orders"]).groupBy("order_id", delivery_timeliness()).agg(F.count("*").alias("lines"))
-    boxes = box_plot(lookup_join(feeds["reviews"], lines, "order_id"), "delivery_timeliness", "review_score", "lines")
+    lines = with_parsed_times(feeds["orders"]).groupBy("order_id", delivery_timeliness()).count()
+    boxes = box_plot(lookup_join(feeds["reviews"], lines, "order_id"), "delivery_timeliness", "review_score", "count")
     return boxes.withColumnRenamed("value_count", "review_count")
 
 

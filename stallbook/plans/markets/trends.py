@@ -13,6 +13,9 @@ from stallbook.sources.feeds import Feeds
 CATEGORY, STATE, MONTH = "product_category_name", "customer_state", "purchase_month"
 MARKET = (STATE, MONTH)
 
+# The cube's order counts, in the order of their grouping ids, and the columns by which each tells orders apart.
+ORDER_COUNTS = {"market_orders": MARKET, "state_orders": (STATE,), "month_orders": (MONTH,), "all_orders": ()}
+
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Per state and month: revenue, orders, order value, and growth over the calendar month just before."""
@@ -37,35 +40,41 @@ def state_monthly_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
 def sales_cube(items: DataFrame, lines: DataFrame) -> DataFrame:
     """Revenue and exact distinct orders for every subset of category, state and month, with its grouping id.
 
-    ``cube`` with a distinct count would shuffle every sale eight times. Instead, of an order's few
-    ``counted_lines`` by state and month, one is marked to count it in each subtotal that they fall into.
-    The marks add up, so only cell totals are shuffled and rolled up.
+    ``cube`` with a distinct count would shuffle every sale eight times. Here orders are told apart once,
+    in a way that adds up across states and months, so only cell totals are shuffled and rolled up.
+    """
+    level = F.grouping_id().cast("int")
+    subtotals = [["all_categories", CATEGORY, *kept] for kept in ORDER_COUNTS.values()]
+    cube = (
+        _cube_cells(items, lines)
+        .groupingSets(subtotals, "all_categories", CATEGORY, *MARKET)
+        .agg(
+            (4 * F.col("all_categories").cast("int") + level).alias("summed_over"),
+            total("revenue").alias("revenue"),
+            F.get(F.array(*map(F.sum, ORDER_COUNTS)), level).alias("total_orders"),
+        )
+    )
+    return cube.select("summed_over", CATEGORY, *MARKET, "revenue", "total_orders", average_order_value())
+
+
+def _cube_cells(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Revenue and ``ORDER_COUNTS`` per state and month, for each category and for all categories together.
+
+    ``lines`` has a row per order, state and month. Of those that a subtotal merges, the first counts the order.
     """
-    marks = {
-        f"orders_{level}": (F.row_number().over(Window.partitionBy("order_id", *kept).orderBy(*MARKET)) == 1)
-        for level, kept in ((3, []), (1, [STATE]), (2, [MONTH]))
+    counts_order = {
+        name: F.row_number().over(Window.partitionBy("order_id", *kept).orderBy(*MARKET)) == 1
+        for name, kept in ORDER_COUNTS.items()
     }
-    all_categories = F.col("all_categories")
-    cells = (
-        sales_of(items, lines.withColumns(marks))
+    category = F.when(~F.col("all_categories"), F.col(CATEGORY)).alias(CATEGORY)
+    return (
+        sales_of(items, lines.withColumns(counts_order))
         .withColumn("all_categories", F.explode(F.lit([False, True])))
-        .groupBy("order_id", "all_categories", F.when(~all_categories, F.col(CATEGORY)).alias(CATEGORY), *MARKET, *marks)
+        .groupBy("order_id", "all_categories", category, *MARKET, *ORDER_COUNTS)
         .agg(F.sum("revenue").alias("revenue"))
         .groupBy("all_categories", CATEGORY, *MARKET)
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.count("*").alias("orders_0"),
-            *[F.count_if(mark).alias(mark) for mark in marks],
-        )
+        .agg(F.sum("revenue").alias("revenue"), *[F.count_if(name).alias(name) for name in ORDER_COUNTS])
     )
-    level = F.grouping_id().cast("int")
-    subtotals = [["all_categories", CATEGORY, *kept] for kept in (MARKET, [STATE], [MONTH], [])]
-    cube = cells.groupingSets(subtotals, "all_categories", CATEGORY, *MARKET).agg(
-        (4 * all_categories.cast("int") + level).alias("summed_over"),
-        total("revenue").alias("revenue"),
-        F.get(F.array(*[F.sum(f"orders_{number}") for number in range(4)]), level).alias("total_orders"),
-    )
-    return cube.select("summed_over", CATEGORY, *MARKET, "revenue", "total_orders", average_order_value())
 
 
 def revenue_cube(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -52,13 +52,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply those of ``PLAN_SETTINGS`` that the session leaves unset."""
-    for key, value in PLAN_SETTINGS.items():
+    """Apply those of ``PLAN_SETTINGS`` that the session leaves unset, and size a local session's shuffles."""
+    settings = dict(PLAN_SETTINGS)
+    if is_local(spark):
+        # Spark's default of 200 would also be the number of files of each bucketed table.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this one machine's process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def sibling_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, whose temporary views and later settings are its own."""
     sibling = spark.newSession()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.fields import clean_name, null_if_missing
+from stallbook.functions.fields import NULL_WORDS, clean_name
 from stallbook.sources.csv_files import read_csv
 from stallbook.sources.tables import SchemaMismatch, Table
 
@@ -40,10 +40,10 @@ def _match_columns(raw: DataFrame, required: list[str], path: str) -> dict[str,
 
 
 def _typed(field: Column, name: str, data_type: str) -> Column:
-    text = null_if_missing(field.cast("string"))
-    if data_type == "string":
-        return text.alias(name)
-    # Tools that hold a whole-number column with gaps as floats export it as "2.0".
-    digits = F.regexp_replace(text, r"\.0*\z", "") if data_type in _WHOLE_NUMBER_TYPES else text
+    text = field.cast("string")
+    readings = [field.try_cast(data_type)]
+    if data_type in _WHOLE_NUMBER_TYPES:
+        # Tools that hold a whole-number column with gaps as floats export it as "2.0".
+        readings.append(F.regexp_replace(text, r"\.0*\z", "").try_cast(data_type))
     complaint = F.raise_error(F.concat(F.lit(f"{name} is not a valid {data_type}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(digits.try_cast(data_type), complaint)).alias(name)
+    return F.when(~text.isin(*NULL_WORDS), F.coalesce(*readings, complaint)).alias(name)

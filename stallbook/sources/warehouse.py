@@ -137,11 +137,11 @@ class Warehouse:
                 written.result()
                 self._publish(loads[table], receipts[table], progress)
 
-    def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
+    def append(self, table: Table, rows: DataFrame, progress: Progress | None = None, rebalance: bool = True) -> None:
         """Add ``rows`` as new files; what is stored already is neither read nor rewritten."""
         before = self._receipt_or_new(table)
         with self._draft(table) as load:
-            self._write(before, load, rows, rebalance=True)
+            self._write(before, load, rows, rebalance)
             self._publish(load, replace(before, loads=[*before.loads, load]), progress)
 
     def upsert(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:

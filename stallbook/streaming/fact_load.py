@@ -1,8 +1,8 @@
 """Appending to the fact table as orders and their items arrive on separate streams.
 
 Either side may come first, by any length of time. A stream-stream join would have to keep both feeds
-whole in its state store, and could not split a hot order. So arrivals are journaled as tables, and
-each micro-batch joins what is new on one side with what is known on the other.
+whole in its state store, and could not split a hot order. So arrivals are journaled as a table, and
+each micro-batch looks up there the other side of the orders that it touches.
 """
 
 from __future__ import annotations
@@ -14,42 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import restrict_to
-from stallbook.plans.star.sales import as_fact, order_lines
+from stallbook.plans.star.sales import as_fact, feeds_for_lines, sale_rows
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import FEEDS, Feeds
-from stallbook.sources.tables import FACT_ORDER_ITEMS, TIME, Table
+from stallbook.sources.tables import FACT_ORDER_ITEMS, Table
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.runner import BATCH, Pace, holds_batch, read_stream, run
 
-ARRIVED_ORDERS = Table(
-    "arrived_orders",
-    {"order_id": "string", "customer_unique_id": "string", "order_purchase_timestamp": TIME, BATCH: "int"},
+# The two streamed feeds, as far as the fact table needs them.
+STREAMED = {
+    "orders": FEEDS["orders"].narrowed_to(["order_id", "customer_id", "order_purchase_timestamp"]),
+    "order_items": FEEDS["order_items"],
+}
+SALES_JOURNAL = Table(
+    "sales_journal",
+    {**STREAMED["orders"].columns, **STREAMED["order_items"].columns, BATCH: "int", "feed": "string"},
+    partition_by="feed",
 )
-ARRIVED_ITEMS = Table("arrived_items", {**FEEDS["order_items"].columns, BATCH: "int"})
 
 
 def add_arrivals(feed_dir: str, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Journal a micro-batch of order lines and items, and append the sales that it completes."""
+    """Journal a micro-batch of order lines and items, and append the sales whose later half it brings."""
     if holds_batch(warehouse, FACT_ORDER_ITEMS, batch_id):
         return
-    feeds = Feeds(warehouse.spark, feed_dir)
-    arrivals = {
-        ARRIVED_ORDERS: order_lines(ChainMap({"orders": batch.where("is_order")}, feeds)),
-        ARRIVED_ITEMS: batch.where(~F.col("is_order")),
+    if not holds_batch(warehouse, SALES_JOURNAL, batch_id):
+        warehouse.append(SALES_JOURNAL, batch.withColumn(BATCH, F.lit(batch_id)), {BATCH: batch_id})
+    journal = warehouse.read(SALES_JOURNAL)
+    arrived = {
+        feed: journal.where(F.col("feed") == feed).select(*table.columns, F.col(BATCH).alias(f"{feed}_batch"))
+        for feed, table in STREAMED.items()
     }
-    for journal, rows in arrivals.items():
-        if not holds_batch(warehouse, journal, batch_id):
-            warehouse.append(journal, journal.project(rows.withColumn(BATCH, F.lit(batch_id))), {BATCH: batch_id})
-
-    is_new = F.col(BATCH) == batch_id
-    new_orders, new_items = (warehouse.read_last_load(journal).where(is_new).drop(BATCH) for journal in arrivals)
-    sales = new_orders.join(warehouse.read(ARRIVED_ITEMS).drop(BATCH), "order_id")
-    payments, reviews = feeds["payments"], feeds["reviews"]
-    if batch_id > 0:
-        earlier_orders = warehouse.read(ARRIVED_ORDERS).where(~is_new).drop(BATCH)
-        sales = sales.unionByName(earlier_orders.join(new_items, "order_id"))
-        touched = new_orders.select("order_id").union(new_items.select("order_id"))
-        payments, reviews = (restrict_to(rows, touched, "order_id") for rows in (payments, reviews))
-    warehouse.append(FACT_ORDER_ITEMS, as_fact(sales, payments, reviews), {BATCH: batch_id})
+    feeds = ChainMap(arrived, Feeds(warehouse.spark, feed_dir))
+    # The first batch works off the backlog; later ones are small enough to narrow all feeds by.
+    is_small = batch_id > 0
+    if is_small:
+        touched = warehouse.read_last_load(SALES_JOURNAL).where(F.col(BATCH) == batch_id)
+        lines = materialize(restrict_to(feeds["orders"], touched, "order_id"))
+        feeds = feeds_for_lines(feeds, lines, "payments", "reviews")
+    sales = sale_rows(feeds).where(F.greatest("orders_batch", "order_items_batch") == batch_id)
+    rows = as_fact(sales, feeds["payments"], feeds["reviews"])
+    warehouse.append(FACT_ORDER_ITEMS, rows, {BATCH: batch_id}, rebalance=is_small)
 
 
 def stream_fact_load(
@@ -59,10 +63,9 @@ def stream_fact_load(
     warehouse = Warehouse(spark, warehouse_dir)
     if BATCH not in warehouse.progress(FACT_ORDER_ITEMS) and not warehouse.read_or_empty(FACT_ORDER_ITEMS).isEmpty():
         raise ValueError("the stored fact table was filled by a batch load; streaming into it would double its rows")
-    orders = read_stream(spark, feed_dir, FEEDS["orders"], pace).select(
-        "order_id", "customer_id", "order_purchase_timestamp", F.lit(True).alias("is_order")
+    orders, items = (
+        read_stream(spark, feed_dir, table, pace).withColumn("feed", F.lit(feed)) for feed, table in STREAMED.items()
     )
-    items = read_stream(spark, feed_dir, FEEDS["order_items"], pace).withColumn("is_order", F.lit(False))
     arrivals = orders.unionByName(items, allowMissingColumns=True)
     run(arrivals, partial(add_arrivals, feed_dir, warehouse), warehouse, "fact_load", pace)
     return warehouse.read_or_empty(FACT_ORDER_ITEMS)

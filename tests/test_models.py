@@ -97,9 +97,10 @@ def test_the_factors_recover_a_known_penalty_for_lateness(spark, export):
         for n in range(40)
     ]
     reviews = [{"order_id": f"o{n}", "review_score": 2 + 3 * (n % 2)} for n in range(40)]
-    odd_reviews = [{"order_id": None, "review_score": 1}, {"order_id": "o1"}, {"order_id": "undated", "review_score": 1}]
-    folder = export(raw_orders=[*orders, *orders[:3], {"order_id": "undated"}], raw_reviews=reviews + odd_reviews)
-    effects = {row.factor: row.points_per_deviation for row in review_score.review_score_factors(spark, folder).collect()}
+    reviews += [{"order_id": None, "review_score": 1}, {"order_id": "o1"}, {"order_id": "undated", "review_score": 1}]
+    folder = export(raw_orders=[*orders, *orders[:3], {"order_id": "undated"}], raw_reviews=reviews)
+    factors = review_score.review_score_factors(spark, folder).collect()
+    effects = {row.factor: row.points_per_deviation for row in factors}
     assert effects.pop("is_late") + effects.pop("log_days_late") == pytest.approx(-1.5, rel=0.01)
     assert list(effects.values()) == pytest.approx([0] * len(effects), abs=1e-6)
 
