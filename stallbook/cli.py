@@ -30,14 +30,11 @@ class _ErrorWatch(logging.Handler):
 
 
 def build_parser() -> argparse.ArgumentParser:
-    groups = [
-        f"{title}:\n" + textwrap.indent(textwrap.fill(", ".join(job.__name__ for job in jobs), 100), "  ")
-        for title, jobs in JOB_GROUPS.items()
-    ]
+    groups = ["\n".join([f"{title}:", *map(_listing, jobs)]) for title, jobs in JOB_GROUPS.items()]
     parser = argparse.ArgumentParser(
         prog="stallbook",
         description="Analytics for marketplace sellers on Spark. 'stallbook JOB --help' describes a job.",
-        epilog="\n".join(groups),
+        epilog="\n\n".join(groups),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -46,9 +43,15 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, job)
         command.add_argument("--output", help="write the whole result as Parquet to this new folder")
         command.add_argument("--rows", type=int, default=50, help="rows to print without --output (default: 50)")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
+def _listing(job: Job) -> str:
+    summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
+    return textwrap.fill(summary, 120, initial_indent=f"  {job.__name__:30}", subsequent_indent=" " * 32)
+
+
 def _add_parameters(command: argparse.ArgumentParser, function: Job | type[Pace]) -> None:
     hints = get_type_hints(function)
     for name, parameter in inspect.signature(function).parameters.items():
@@ -69,20 +72,19 @@ def _add_parameters(command: argparse.ArgumentParser, function: Job | type[Pace]
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the chosen job and deliver its result. The exit status is 1 if it, or any part of it, failed."""
-    arguments = dict(vars(options))
-    name, output, rows = (arguments.pop(key) for key in ("job", "output", "rows"))
+    arguments = {key: value for key, value in vars(options).items() if key not in ("job", "output", "rows", "conf")}
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("batch_files"))
     errors = _ErrorWatch(logging.ERROR)
     log.addHandler(errors)
     try:
-        result = JOBS[name](spark, **arguments)
-        if output:
-            result.write.parquet(output)
+        result = JOBS[options.job](spark, **arguments)
+        if options.output:
+            result.write.parquet(options.output)
         else:
-            result.show(rows, truncate=False)
+            result.show(options.rows, truncate=False)
     except Exception as error:
-        log.error("%s failed: %s", name, error_summary(error))
+        log.error("%s failed: %s", options.job, error_summary(error))
     finally:
         log.removeHandler(errors)
     return int(errors.seen)
@@ -92,4 +94,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    return run_job(build_session(), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    return run_job(build_session(settings=settings), options)

@@ -84,6 +84,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         study.exploration_report,
         profiles.orders_preview,
         profiles.orders_profile,
+        profiles.profile_feed,
         profiles.numeric_profile,
         profiles.approx_feed_cardinality,
         distributions.order_status_distribution,

@@ -1,4 +1,4 @@
-"""Keeping costly expressions from being evaluated twice."""
+"""Keeping the optimizer from merging a costly step into the next."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, but later filters test the computed columns instead of computing them again.
+    """The same rows, but later steps take them as they are computed here.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, once per
-    mention. For parsed text that multiplies the work. A filter can't be pushed below a generator.
+    mention, which for parsed text multiplies the work. It also drops a sort that another one follows.
+    It does neither across a generator.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ from stallbook.scratch import materialize
 from stallbook.session import error_summary, local_frame
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import DIM_CUSTOMERS, FACT_ORDER_ITEMS
-from stallbook.sources.warehouse import Warehouse
+from stallbook.sources.warehouse import TableReader, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +28,14 @@ REPORT_COLUMNS = (
 )
 
 
-def _stored_sales(warehouse: Warehouse) -> DataFrame:
-    return with_revenue(warehouse.read_bucketed(FACT_ORDER_ITEMS))
+def _stored_sales(read: TableReader) -> DataFrame:
+    return with_revenue(read(FACT_ORDER_ITEMS))
 
 
-ANALYSES: dict[str, Callable[[Warehouse], DataFrame]] = {
-    headline.KPIS: lambda store: headline.headline_figures(_stored_sales(store)),
-    headline.SALES_BY_STATE: lambda store: headline.sales_by_state(_stored_sales(store), store.read(DIM_CUSTOMERS)),
-    headline.TOP_RFM_CUSTOMERS: lambda store: headline.highest_rfm_scores(_stored_sales(store)),
+ANALYSES: dict[str, Callable[[TableReader], DataFrame]] = {
+    headline.KPIS: lambda read: headline.headline_figures(_stored_sales(read)),
+    headline.SALES_BY_STATE: lambda read: headline.sales_by_state(_stored_sales(read), read(DIM_CUSTOMERS)),
+    headline.TOP_RFM_CUSTOMERS: lambda read: headline.highest_rfm_scores(_stored_sales(read)),
 }
 
 
@@ -65,8 +65,9 @@ def run_report(spark: SparkSession, warehouse_dir: str, analyses: Sequence[str]
     """Run standard analyses on a loaded warehouse as one report. One that fails is logged and adds no rows."""
     if unknown := [name for name in analyses if name not in ANALYSES]:
         raise ValueError(f"unknown analyses {unknown}; choose from {list(ANALYSES)}")
-    warehouse = Warehouse(spark, warehouse_dir)
-    outcomes = run_each({name: partial(ANALYSES[name], warehouse) for name in analyses})
+    # Each table is opened once, so all analyses see the same rows even if a load commits meanwhile.
+    read = cache(Warehouse(spark, warehouse_dir).read_bucketed)
+    outcomes = run_each({name: partial(ANALYSES[name], read) for name in analyses})
     results = [outcome.rows for outcome in outcomes if outcome.error is None]
     combine = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(combine, results, local_frame(spark, [], REPORT_COLUMNS)).fillna({"row_no": 1})

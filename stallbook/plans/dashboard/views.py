@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from stallbook.plans.load.refresh import temporary_warehouse
 from stallbook.plans.star.sales import build_fact
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import CUSTOMER_RFM, DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS, FACT_ORDER_ITEMS, Table
-from stallbook.sources.warehouse import Warehouse
+from stallbook.sources.warehouse import TableReader, Warehouse
 
 # A bare column name means the first of these tables that has it.
 VIEW_TABLES = (FACT_ORDER_ITEMS, DIM_CUSTOMERS, DIM_ORDERS, DIM_GEOLOCATION, CUSTOMER_RFM)
@@ -71,16 +71,14 @@ Filters = Mapping[str, Sequence[object]]
 
 
 def compose_view(
-    tables: Mapping[Table, DataFrame],
-    dimensions: Sequence[str],
-    measures: Sequence[str],
-    filters: Filters | None = None,
+    read: TableReader, dimensions: Sequence[str], measures: Sequence[str], filters: Filters | None = None
 ) -> DataFrame:
     """One row per combination of ``dimensions`` that occurs, with the ``measures``.
 
     ``filters`` gives the values to keep per field, ``None`` among them for null. A filter on one table
     also drops the rows of other tables that aren't related to any row it keeps. Without a filter, a
-    row that is related to nothing still counts, under null dimension values.
+    row that is related to nothing still counts, under null dimension values. Only the tables that the
+    view needs are read, each once.
     """
     if not measures:
         raise ValueError("a view needs at least one measure")
@@ -89,7 +87,7 @@ def compose_view(
         table, value = _measure(measure)
         by_table[table].append(value.alias(_column_name(measure)))
 
-    related = _RelatedRows(tables, dimensions, filters or {})
+    related = _RelatedRows(cache(read), dimensions, filters or {})
     parts = [related.labelled(table).groupBy(*related.labels).agg(*values) for table, values in by_table.items()]
     # Each measure is filled in just one part, so this lines the parts up like a null-safe outer join.
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -100,31 +98,31 @@ def compose_view(
 class _RelatedRows:
     """Carries dimension values and filters along the relationships to the table that a measure is on."""
 
-    def __init__(self, tables: Mapping[Table, DataFrame], dimensions: Sequence[str], filters: Filters):
+    def __init__(self, read: TableReader, dimensions: Sequence[str], filters: Filters):
         self.labels = [f"_dimension{index}" for index in range(len(dimensions))]
-        self._rows = dict(tables)
-        self._labelled: set[Table] = set()
-        self._filtered: set[Table] = set()
+        self._read = read
+        self._values: dict[Table, list[Column]] = {}
+        self._conditions: dict[Table, list[Column]] = {}
         for label, name in zip(self.labels, dimensions, strict=True):
             table, value = _field(name)
-            self._rows[table] = self._rows[table].withColumn(label, value)
-            self._labelled.add(table)
+            self._values.setdefault(table, []).append(value.alias(label))
         for name, members in filters.items():
             table, value = _field(name)
             is_member = value.isin(list(members)) | (value.isNull() & (None in members))
-            self._rows[table] = self._rows[table].where(is_member)
-            self._filtered.add(table)
+            self._conditions.setdefault(table, []).append(is_member)
 
     def labelled(self, table: Table, came_from: Table | None = None) -> DataFrame:
         """The table's rows, once per combination of dimension values found on the far side of ``came_from``."""
-        rows = self._rows[table]
+        rows = self._read(table).select("*", *self._values.get(table, []))
+        rows = reduce(DataFrame.where, self._conditions.get(table, []), rows)
         for neighbour, keys in _neighbours(table, came_from):
             beyond = _reachable(neighbour, table)
-            if beyond & (self._labelled | self._filtered):
+            is_filtered = not beyond.isdisjoint(self._conditions)
+            if is_filtered or not beyond.isdisjoint(self._values):
                 far = self.labelled(neighbour, table)
                 labels = [label for label in self.labels if label in far.columns]
                 found = far.select(F.col(keys[neighbour]).alias(keys[table]), *labels).distinct()
-                rows = lookup_join(rows, found, keys[table], "inner" if beyond & self._filtered else "left")
+                rows = lookup_join(rows, found, keys[table], "inner" if is_filtered else "left")
         return rows
 
 
@@ -170,8 +168,7 @@ def query_view(
     filters: Filters | None = None,
 ) -> DataFrame:
     """Answer a user's view from a loaded warehouse, each measure at its own table's grain."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return compose_view({table: warehouse.read(table) for table in VIEW_TABLES}, dimensions, measures, filters)
+    return compose_view(Warehouse(spark, warehouse_dir).read, dimensions, measures, filters)
 
 
 def dashboard_custom_view(

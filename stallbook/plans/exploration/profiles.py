@@ -38,6 +38,11 @@ def orders_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     return feed_profile(Feeds(spark, feed_dir))
 
 
+def profile_feed(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:
+    """The same profile as that of the orders feed, for any of the nine."""
+    return feed_profile(Feeds(spark, feed_dir), feed)
+
+
 def numeric_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the feeds' numeric measures, over finite values."""
     feeds = Feeds(spark, feed_dir)

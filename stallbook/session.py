@@ -18,14 +18,10 @@ Result = TypeVar("Result")
 
 # Runtime settings the plans count on. A value the user has set is never overridden.
 PLAN_SETTINGS = {
-    # Split a hot join key even where the next step then needs a shuffle of its own.
+    # Split a hot join key early, and even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Copies of one key compress well, so a hot partition holds many more rows than its size suggests.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Ids are text and slow to sort, so join by hash where every partition of one side turns out this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Streams accept rows however late, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,8 +30,18 @@ PLAN_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Ids are text and slow to sort, so Spark may join by hash where every partition of one side turns out small.
+# A hash join can't spill, which is why these apply only if each task has the memory for one.
+HASH_JOIN_SETTINGS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+HASH_JOIN_TASK_MB = 1000
+
 # Settings that only take effect when the session starts.
 STARTUP_SETTINGS = {
+    # Spark finds a hot partition by its size. Copies of one row compress a hundredfold and would go unnoticed.
+    "spark.shuffle.compress": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,8 +58,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply those of ``PLAN_SETTINGS`` that the session leaves unset, and size a local session's shuffles."""
+    """Fill in the runtime settings that suit the session, wherever it leaves them unset."""
     settings = dict(PLAN_SETTINGS)
+    if _memory_per_task_mb(spark) >= HASH_JOIN_TASK_MB:
+        settings |= HASH_JOIN_SETTINGS
     if is_local(spark):
         # Spark's default of 200 would also be the number of files of each bucketed table.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -68,6 +76,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _memory_per_task_mb(spark: SparkSession) -> float:
+    conf = spark._jsc.getConf()
+    if is_local(spark):
+        return conf.getSizeAsMb("spark.driver.memory", "1g") / spark.sparkContext.defaultParallelism
+    return conf.getSizeAsMb("spark.executor.memory", "1g") / conf.getInt("spark.executor.cores", 1)
+
+
 def sibling_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, whose temporary views and later settings are its own."""
     sibling = spark.newSession()

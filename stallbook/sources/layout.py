@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.operators.fence import computed_once
 from stallbook.sources.tables import Table
 from stallbook.sources.versions import Versions
 
@@ -27,15 +28,16 @@ def by_bucket(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
 def write_rows(rows: DataFrame, table: Table, folder: str, buckets: int | None = None) -> None:
     """Write rows that have exactly the table's columns, with text cut, in ``buckets`` if the table has any."""
     table.check(dict(rows.dtypes))
-    writer = table.project(rows).write.format("parquet").mode("append").option("path", folder)
-    if table.partition_by:
-        writer = writer.partitionBy(table.partition_by)
+    rows = table.project(rows)
     if not (table.bucket_by and buckets):
-        writer.save()
+        rows.write.parquet(folder, mode="append", partitionBy=table.partition_by)
         return
+    # The writer's own sort hashes both ids in every comparison. Rows that come sorted need only one each.
+    in_order = computed_once(rows.sortWithinPartitions(*table.sort_by))
+    writer = in_order.write.bucketBy(buckets, table.bucket_by).sortBy(*table.sort_by)
     # The entry is external and not needed afterwards; dropping it leaves the files.
     name = _catalog_name(table, folder)
-    writer.bucketBy(buckets, table.bucket_by).sortBy(*table.sort_by).saveAsTable(name)
+    writer.saveAsTable(name, format="parquet", mode="append", partitionBy=table.partition_by, path=folder)
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
 

@@ -7,7 +7,7 @@ folders are left in place; ``superseded_folders`` lists the ones that a retentio
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -27,6 +27,7 @@ from stallbook.sources.versions import Versions
 FOLD_CHANGES_AT = 0.25
 
 Progress = Mapping[str, int | str | None]
+TableReader = Callable[[Table], DataFrame]
 
 
 class MissingTable(LookupError):
@@ -86,9 +87,10 @@ class Warehouse:
         the table is read in ordinary splits instead.
         """
         receipt, versions = self._required_receipt(table.name), self._versions(table.name)
-        if receipt.changes or layout.has_hot_bucket(self.spark, receipt.buckets, versions, receipt.loads):
-            return self._rows(receipt)
-        return self.spark.sql(self._in_catalog(receipt))
+        in_buckets = receipt.table.bucket_by and not receipt.changes
+        if in_buckets and not layout.has_hot_bucket(self.spark, receipt.buckets, versions, receipt.loads):
+            return self.spark.sql(self._in_catalog(receipt))
+        return self._rows(receipt)
 
     def create_view(self, table: Table, view: str) -> None:
         """Make ``view`` in Spark's catalog show the table as it is now. Pending upserts are folded in first."""

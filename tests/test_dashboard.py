@@ -6,7 +6,9 @@ import pytest
 
 from stallbook.plain_sql import plain_sql
 from stallbook.plans.dashboard import extracts, views
+from stallbook.plans.load.refresh import dim_customers
 from stallbook.plans.load.upkeep import read_table
+from stallbook.sources.warehouse import MissingTable
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 
 
@@ -79,6 +81,14 @@ def test_an_ambiguous_text_shows_as_a_star(view, expected):
     )
 
 
+def test_a_view_needs_only_the_tables_that_it_uses(spark, warehouse, awkward_dir, expected):
+    dim_customers(spark, awkward_dir, warehouse.location)
+    cities = views.query_view(spark, warehouse.location, ["customer_state"], ["count:customer_city"])
+    assert_same_rows(cities.collect(), expected("SELECT customer_state, count(customer_city) FROM people GROUP BY 1"))
+    with pytest.raises(MissingTable, match="customer_rfm"):
+        views.query_view(spark, warehouse.location, [], ["avg:recency"])
+
+
 @pytest.mark.parametrize("choices", [(["colour"], ["total_orders"]), ([], ["guess:price"]), (["seller_id"], [])])
 def test_a_view_that_makes_no_sense_is_refused(view, choices):
     with pytest.raises(ValueError):

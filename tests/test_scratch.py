@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from stallbook.scratch import materialize, scratch_scope, shared_folder
-from stallbook.session import PLAN_SETTINGS, prepare, sibling_session, side_by_side
+from stallbook.session import HASH_JOIN_SETTINGS, PLAN_SETTINGS, prepare, sibling_session, side_by_side
 from stallbook.sources.files import Files
 
 
@@ -34,6 +34,21 @@ def test_a_setting_of_the_user_is_not_overridden(spark):
     assert (prepare(session).conf.get(key), spark.conf.get(key)) == ("false", PLAN_SETTINGS[key])
 
 
+@pytest.mark.parametrize(("needed_mb", "is_allowed"), [(1, True), (10**6, False)])
+def test_hash_joins_are_allowed_only_with_the_memory_for_them(spark, monkeypatch, needed_mb, is_allowed):
+    monkeypatch.setattr("stallbook.session.HASH_JOIN_TASK_MB", needed_mb)
+    session = sibling_session(spark)
+    for key in HASH_JOIN_SETTINGS:
+        session.conf.unset(key)
+    assert (HASH_JOIN_SETTINGS.items() <= prepare(session).conf.getAll.items()) == is_allowed
+
+
+def test_a_scope_reaches_into_actions_side_by_side(spark):
+    with scratch_scope(spark):
+        (copy,) = side_by_side(spark, [lambda: materialize(spark.range(3)).inputFiles()[0]])
+    assert not Files(spark).exists(copy)
+
+
 def test_actions_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, [spark.range(count).count for count in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
