@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.plans.customers.rfm import CUSTOMER, MEASURES, known_customer_measures
+from stallbook.plans.customers.rfm import MEASURES, known_customer_measures
+from stallbook.plans.star.dimensions import CUSTOMER
 from stallbook.plans.star.sales import customer_sales
 from stallbook.scratch import materialize
 from stallbook.session import side_by_side

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.delivery import PURCHASED
 from stallbook.functions.times import date_of
 from stallbook.models.training import HOLDOUT_DAYS, Examples, fit_probability, training_cutoff
-from stallbook.plans.customers.rfm import CUSTOMER
+from stallbook.plans.star.dimensions import CUSTOMER
 from stallbook.plans.star.sales import customer_sales
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import average_order_value, total
 from stallbook.operators.joins import lookup_join
 from stallbook.operators.ranking import ascending, descending, sort_key, top_rows
-from stallbook.plans.customers.rfm import CUSTOMER, MEASURES, SCORES, rfm_scores
-from stallbook.plans.star.dimensions import build_dim_customers
+from stallbook.plans.customers.rfm import MEASURES, SCORES, rfm_scores
+from stallbook.plans.star.dimensions import CUSTOMER, build_dim_customers
 from stallbook.plans.star.sales import customer_sales, order_sales
 from stallbook.sources.feeds import Feeds
 

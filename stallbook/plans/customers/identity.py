@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import lookup_join
 from stallbook.operators.periods import validity_periods
-from stallbook.plans.customers.rfm import CUSTOMER
 from stallbook.plans.customers.segments import segment_customers
-from stallbook.plans.star.dimensions import address_columns, address_key
+from stallbook.plans.star.dimensions import CUSTOMER, address_columns, address_key
 from stallbook.plans.star.sales import customer_sales
 from stallbook.sources.feeds import Feeds, with_parsed_times
 

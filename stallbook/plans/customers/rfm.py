@@ -15,14 +15,13 @@ from stallbook.functions.money import total
 from stallbook.functions.times import date_of
 from stallbook.operators.ranking import ascending, descending, sort_key
 from stallbook.operators.tiles import with_tiles
-from stallbook.plans.star.dimensions import build_dim_customers
+from stallbook.plans.star.dimensions import CUSTOMER, build_dim_customers
 from stallbook.plans.star.sales import customer_sales, with_revenue
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import CUSTOMER_RFM, DIM_CUSTOMERS, FACT_ORDER_ITEMS
 from stallbook.sources.warehouse import Warehouse
 
-CUSTOMER = "customer_unique_id"
 MEASURES = ("recency", "frequency", "monetary")
 SCORES = ("recency_score", "frequency_score", "monetary_score")
 TILES = 5

@@ -13,7 +13,7 @@ from stallbook.operators.ranking import ascending, descending, sort_key, top_row
 from stallbook.operators.shares import with_share
 from stallbook.operators.tiles import with_tiles
 from stallbook.plans.customers import rfm
-from stallbook.plans.customers.rfm import CUSTOMER
+from stallbook.plans.star.dimensions import CUSTOMER
 from stallbook.plans.star.sales import customer_sales
 from stallbook.scratch import materialize
 from stallbook.session import side_by_side

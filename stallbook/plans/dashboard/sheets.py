@@ -11,8 +11,8 @@ from stallbook.functions import money
 from stallbook.functions.delivery import DELAYED, ON_TIME, delivery_timeline
 from stallbook.functions.geo import zip_text
 from stallbook.operators.joins import lookup_join
-from stallbook.plans.customers.rfm import CUSTOMER, MEASURES, SCORES, build_customer_rfm
-from stallbook.plans.star.dimensions import build_dim_customers, build_dim_geolocation, build_dim_orders
+from stallbook.plans.customers.rfm import MEASURES, SCORES, build_customer_rfm
+from stallbook.plans.star.dimensions import CUSTOMER, build_dim_customers, build_dim_geolocation, build_dim_orders
 from stallbook.plans.star.sales import customer_sales, order_sales, with_review
 from stallbook.sources.feeds import Feeds
 

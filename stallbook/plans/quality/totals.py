@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.delivery import delivery_timeline, delivery_timeliness
 from stallbook.functions.money import TOTAL, or_zero, total, total_or_zero
 from stallbook.operators.joins import lookup_join
-from stallbook.plans.customers.rfm import CUSTOMER
-from stallbook.plans.star.dimensions import address_key, build_dim_orders, customer_addresses
+from stallbook.plans.star.dimensions import CUSTOMER, address_key, build_dim_orders, customer_addresses
 from stallbook.plans.star.sales import customer_sales
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import cut_to_width

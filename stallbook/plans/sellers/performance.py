@@ -9,8 +9,7 @@ from stallbook.functions.delivery import PURCHASED, is_delayed
 from stallbook.functions.money import TOTAL, average_order_value, total, total_or_zero
 from stallbook.functions.times import date_of
 from stallbook.operators.joins import lookup_join
-from stallbook.plans.customers.rfm import CUSTOMER
-from stallbook.plans.star.dimensions import build_dim_orders
+from stallbook.plans.star.dimensions import CUSTOMER, build_dim_orders
 from stallbook.plans.star.sales import counted_lines, item_sales, order_reviews, sales_of
 from stallbook.sources.feeds import FeedFrames, Feeds
 

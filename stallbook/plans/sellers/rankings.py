@@ -13,7 +13,7 @@ from stallbook.operators.running_totals import with_running_totals
 from stallbook.operators.tiles import with_group_tiles
 from stallbook.plans.customers import rfm
 from stallbook.plans.sellers.performance import seller_sales
-from stallbook.plans.star.dimensions import build_dim_products
+from stallbook.plans.star.dimensions import CUSTOMER, build_dim_products
 from stallbook.plans.star.sales import item_sales
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import Feeds
@@ -89,11 +89,11 @@ def seller_revenue_concentration(spark: SparkSession, feed_dir: str) -> DataFram
 
 def customer_scores_by_seller(sales: DataFrame) -> DataFrame:
     """RFM measures and scores, 1 as best, among each seller's customers. Recency counts to the latest of all sales."""
-    pair = ["seller_id", rfm.CUSTOMER]
+    pair = ["seller_id", CUSTOMER]
     measures = rfm.rfm_measures(sales, pair).dropna(subset=pair)
     return rfm.with_segment(with_group_tiles(measures, rfm.best_first(), rfm.TILES, "seller_id"))
 
 
 def seller_customer_rfm(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Score each seller's own customers by recency, frequency and monetary value."""
-    return customer_scores_by_seller(item_sales(Feeds(spark, feed_dir), rfm.CUSTOMER, PURCHASED))
+    return customer_scores_by_seller(item_sales(Feeds(spark, feed_dir), CUSTOMER, PURCHASED))

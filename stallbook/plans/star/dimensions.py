@@ -11,12 +11,13 @@ from stallbook.operators.ranking import ascending, key_values, sort_key
 from stallbook.sources.feeds import PRODUCT_SIZES, FeedFrames, with_parsed_times
 from stallbook.sources.tables import DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS, DIM_PRODUCTS, DIM_SELLERS
 
+CUSTOMER = "customer_unique_id"
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
 
 def customer_addresses(feeds: FeedFrames) -> DataFrame:
     """Every distinct pairing of a person and an address, with the text still uncut."""
-    return feeds["customers"].select("customer_unique_id", *ADDRESS).distinct()
+    return feeds["customers"].select(CUSTOMER, *ADDRESS).distinct()
 
 
 def address_key() -> Column:

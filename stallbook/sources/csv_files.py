@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.fields import clean_name, clean_name_column, is_well_quoted, split_header
+from stallbook.functions.fields import clean_name, clean_name_column, is_well_quoted
 from stallbook.operators.running_totals import with_running_totals
 from stallbook.scratch import materialize
 from stallbook.sources.tables import SchemaMismatch
@@ -30,15 +30,19 @@ def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFram
     if not (numbered or has_line_breaks):
         return plain
 
-    lines = _numbered_lines(spark, path)
-    _check_headers(lines.where("is_header"), len(plain.columns), path)
-    records = lines.where(~F.col("is_header")).select("line_no", "value")
+    positions = [f"field{index}" for index in range(len(plain.columns))]
+    fields = F.when(_text() != "", F.from_csv(_text(), ", ".join(f"{name} string" for name in positions), _OPTIONS))
     if has_line_breaks:
-        records = _join_broken_records(records)
-    schema = ", ".join(f"field{index} string" for index in range(len(plain.columns)))
-    fields = records.where(_text() != "").select(F.from_csv(_text(), schema, _OPTIONS).alias("fields"), "line_no")
+        whole = _join_broken_records(_numbered_lines(spark, path, F.col("value")))
+        records = materialize(whole.withColumn("value", fields))
+    else:
+        records = _numbered_lines(spark, path, fields)
+    records = records.where(F.isnotnull("value")).select("value.*", "line_no", "is_header")
+    headers = records.where("is_header").select(*[clean_name_column(F.col(name)) for name in positions])
+    if headers.distinct().count() > 1:
+        raise SchemaMismatch(f"{path}: the files don't share one header")
     added = ["line_no"] if numbered else []
-    return materialize(fields.select("fields.*", *added)).toDF(*plain.columns, *added)
+    return records.where(~F.col("is_header")).select(*positions, *added).toDF(*plain.columns, *added)
 
 
 def _text() -> Column:
@@ -53,11 +57,12 @@ def _opens_or_closes_field() -> Column:
     return unpaired & (is_well_quoted(F.concat(_text(), quote)) | is_well_quoted(F.concat(quote, _text())))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str, value: Column) -> DataFrame:
+    """The ``value`` computed from each line, with its ``line_no`` and whether it is the header of its file."""
     # The ids rise by one within a split, but start wherever the scan put the split; storing them fixes them.
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    scanned = spark.read.text(path, lineSep="\n").select("value", split, F.monotonically_increasing_id().alias("id"))
-    lines = materialize(scanned)
+    scanned = spark.read.text(path, lineSep="\n")
+    lines = materialize(scanned.select(value.alias("value"), split, F.monotonically_increasing_id().alias("id")))
     splits = lines.groupBy("split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
     splits = materialize(with_running_totals(splits, F.col("split"), {"through": F.col("lines")}))
     place = F.col("id") - F.col("first_id") + 1
@@ -68,13 +73,6 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _check_headers(headers: DataFrame, field_count: int, path: str) -> None:
-    names = F.transform(split_header(_text()), clean_name_column)
-    found = [row.names for row in headers.select(names.alias("names")).distinct().take(2)]
-    if len(found) > 1 or any(len(names or ()) != field_count for names in found):
-        raise SchemaMismatch(f"{path}: the files don't share one readable header: {found}")
-
-
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     # Lines that open a field and lines that close one take turns, so each two of them span a record.
     borders = lines.where(_opens_or_closes_field()).select("line_no")
@@ -86,5 +84,10 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     pieces = spans.select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
     pieces = materialize(pieces)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    joined = lines.join(pieces, "line_no").groupBy("first_line").agg(F.array_join(in_order, "\n"))
-    return lines.join(pieces, "line_no", "left_anti").union(joined)
+    joined = (
+        lines.join(pieces, "line_no")
+        .groupBy("first_line")
+        .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("is_header").alias("is_header"))
+        .withColumnRenamed("first_line", "line_no")
+    )
+    return lines.join(pieces, "line_no", "left_anti").unionByName(joined)

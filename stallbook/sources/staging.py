@@ -45,9 +45,9 @@ def write_staged(rows: DataFrame, table: Table, staging_dir: str) -> None:
     table.check(dict(rows.dtypes))
     writer = staged_lines(rows.select(*table.columns)).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
     exports = _exports(rows.sparkSession, table, staging_dir)
-    with exports.draft() as number:
-        writer.mode("append").text(exports.folder(number))
-        exports.publish(number, {"columns": table.columns})
+    with exports.draft() as draft:
+        writer.mode("append").text(draft.folder)
+        exports.publish(draft, {"columns": table.columns})
 
 
 def staged_folder(spark: SparkSession, table: Table, staging_dir: str) -> str:

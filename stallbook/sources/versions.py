@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,18 @@ from stallbook.sources.files import Files
 _RECEIPT = "_receipt.json"
 
 
+class ConcurrentWrite(RuntimeError):
+    """A write that would undo another one, which finished while it was running."""
+
+
+class Draft(NamedTuple):
+    """A folder that is being written, and the number of the finished one that it is to follow."""
+
+    number: int
+    folder: str
+    follows: int | None
+
+
 class Versions:
     """The numbered folders below ``location``, which takes one writer at a time."""
 
@@ -47,15 +60,17 @@ class Versions:
         return None if newest is None else json.loads(self._files.read_text(self._receipt_path(newest)))
 
     @contextmanager
-    def draft(self) -> Iterator[int]:
-        """Make the next folder and give its number. Unless the block publishes it, the folder is taken away."""
+    def draft(self) -> Iterator[Draft]:
+        """Make the next folder for the block to fill. Unless the block publishes it, the folder is taken away."""
         number = next(self.numbers(), 0) + 1
         with self._files.new_folder(self.folder(number), keep_if=lambda: self._is_published(number)):
-            yield number
+            yield Draft(number, self.folder(number), follows=self.newest())
 
-    def publish(self, number: int, receipt: dict | None) -> None:
+    def publish(self, draft: Draft, receipt: dict | None) -> None:
         """Finish a draft, which readers follow from now on."""
-        self._files.write_text(self._receipt_path(number), json.dumps(receipt))
+        if self.newest() != draft.follows:
+            raise ConcurrentWrite(f"another job wrote {self.location} meanwhile; run this one again")
+        self._files.write_text(self._receipt_path(draft.number), json.dumps(receipt))
 
     def size(self, numbers: Iterable[int]) -> int:
         """Bytes stored in the given folders."""

@@ -21,7 +21,7 @@ from stallbook.session import attempt_side_by_side, local_frame, prepare, shuffl
 from stallbook.sources import layout
 from stallbook.sources.files import Files
 from stallbook.sources.tables import Table
-from stallbook.sources.versions import Versions
+from stallbook.sources.versions import Draft, Versions
 
 # Upserted rows are kept beside a table until they reach this share of its size, then folded into it.
 FOLD_CHANGES_AT = 0.25
@@ -102,14 +102,14 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Record an empty table, unless it exists."""
         if not self.exists(table):
-            with self._draft(table) as load:
-                self._publish(load, self._new_receipt(table))
+            with self._draft(table) as draft:
+                self._publish(draft, self._new_receipt(table))
 
     def drop(self, table: Table) -> None:
         """Withdraw a table if it exists. As with an external table, its files stay."""
         if self.exists(table):
-            with self._draft(table) as load:
-                self._versions(table.name).publish(load, None)
+            with self._draft(table) as draft:
+                self._versions(table.name).publish(draft, None)
 
     def replace(
         self, table: Table, rows: DataFrame, progress: Progress | None = None, rebalance: bool = False
@@ -119,10 +119,10 @@ class Warehouse:
         Rows for a bucketed table that don't come from a join or an aggregation on its bucket column
         need ``rebalance``; otherwise every task writes a file for every bucket.
         """
-        with self._draft(table) as load:
-            receipt = replace(self._new_receipt(table), loads=[load])
-            self._write(receipt, load, rows, rebalance)
-            self._publish(load, receipt, progress)
+        with self._draft(table) as draft:
+            receipt = replace(self._new_receipt(table), loads=[draft.number])
+            self._write(receipt, draft, rows, rebalance)
+            self._publish(draft, receipt, progress)
         return self._rows(receipt)
 
     def replace_in_order(self, tables: Mapping[Table, DataFrame], progress: Progress | None = None) -> None:
@@ -131,20 +131,20 @@ class Warehouse:
         The files are written side by side and only then published, one table right after the other, so
         readers don't spend the length of a load with some tables new and others old.
         """
-        with ExitStack() as drafts:
-            loads = {table: drafts.enter_context(self._draft(table)) for table in tables}
-            receipts = {table: replace(self._new_receipt(table), loads=[loads[table]]) for table in tables}
-            writes = [partial(self._write, receipts[table], loads[table], rows) for table, rows in tables.items()]
+        with ExitStack() as stack:
+            drafts = {table: stack.enter_context(self._draft(table)) for table in tables}
+            receipts = {table: replace(self._new_receipt(table), loads=[drafts[table].number]) for table in tables}
+            writes = [partial(self._write, receipts[table], drafts[table], rows) for table, rows in tables.items()]
             for table, written in zip(tables, attempt_side_by_side(self.spark, writes), strict=True):
                 written.result()
-                self._publish(loads[table], receipts[table], progress)
+                self._publish(drafts[table], receipts[table], progress)
 
     def append(self, table: Table, rows: DataFrame, progress: Progress | None = None, rebalance: bool = True) -> None:
         """Add ``rows`` as new files; what is stored already is neither read nor rewritten."""
         before = self._receipt_or_new(table)
-        with self._draft(table) as load:
-            self._write(before, load, rows, rebalance)
-            self._publish(load, replace(before, loads=[*before.loads, load]), progress)
+        with self._draft(table) as draft:
+            self._write(before, draft, rows, rebalance)
+            self._publish(draft, replace(before, loads=[*before.loads, draft.number]), progress)
 
     def upsert(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
         """Let ``rows``, one per primary key, replace the stored rows with their keys or join the table.
@@ -156,10 +156,10 @@ class Warehouse:
         if not before.loads:
             self.append(table, rows, progress)
             return
-        with versions.draft() as load:
-            layout.write_rows(rows, before.table, versions.folder(load))
-            self._publish(load, replace(before, changes=[*before.changes, load]), progress)
-        if versions.size([*before.changes, load]) > FOLD_CHANGES_AT * versions.size(before.loads):
+        with versions.draft() as draft:
+            layout.write_rows(rows, before.table, draft.folder)
+            self._publish(draft, replace(before, changes=[*before.changes, draft.number]), progress)
+        if versions.size([*before.changes, draft.number]) > FOLD_CHANGES_AT * versions.size(before.loads):
             self.compact(table)
 
     def compact(self, table: Table) -> None:
@@ -174,17 +174,17 @@ class Warehouse:
         in_use = {*receipt.loads, *receipt.changes} if receipt else set()
         return sorted(versions.folder(load) for load in versions.numbers() if load < newest and load not in in_use)
 
-    def _draft(self, table: Table) -> AbstractContextManager[int]:
+    def _draft(self, table: Table) -> AbstractContextManager[Draft]:
         return self._versions(table.name).draft()
 
-    def _write(self, receipt: Receipt, load: int, rows: DataFrame, rebalance: bool = False) -> None:
+    def _write(self, receipt: Receipt, draft: Draft, rows: DataFrame, rebalance: bool = False) -> None:
         table, buckets = receipt.table, receipt.buckets
         arranged = layout.by_bucket(rows, table, buckets) if rebalance else rows
-        layout.write_rows(arranged, table, self._versions(table.name).folder(load), buckets)
+        layout.write_rows(arranged, table, draft.folder, buckets)
 
-    def _publish(self, load: int, receipt: Receipt, progress: Progress | None = None) -> None:
+    def _publish(self, draft: Draft, receipt: Receipt, progress: Progress | None = None) -> None:
         advanced = replace(receipt, progress={**receipt.progress, **(progress or {})})
-        self._versions(receipt.table.name).publish(load, asdict(advanced))
+        self._versions(receipt.table.name).publish(draft, asdict(advanced))
 
     def _rows(self, receipt: Receipt) -> DataFrame:
         rows = self._scan(receipt.table, receipt.loads)

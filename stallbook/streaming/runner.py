@@ -67,7 +67,10 @@ def run(rows: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Wa
 
 def holds_batch(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
     """Whether a table has committed this batch already, as it may have when a batch is replayed after a stop."""
-    return warehouse.progress(table).get(BATCH, -1) >= batch_id
+    committed = warehouse.progress(table).get(BATCH, -1)
+    if committed > batch_id:
+        raise ValueError(f"{table.name} holds batch {committed}, the stream is at {batch_id}: its checkpoint is lost")
+    return committed == batch_id
 
 
 def discard(batch: DataFrame) -> None:

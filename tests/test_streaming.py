@@ -89,6 +89,12 @@ def test_a_batch_loaded_fact_table_is_not_streamed_into(spark, warehouse, awkwar
         fact_load.stream_fact_load(spark, awkward_dir, warehouse.location)
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_rather_than_skip_rows(spark, warehouse, awkward_dir):
+    warehouse.append(csv_ingest.ROUTED_LINES, warehouse.read_or_empty(csv_ingest.ROUTED_LINES), {"batch": 7})
+    with pytest.raises(Exception, match="checkpoint is lost"):
+        csv_ingest.stream_csv_ingest(spark, awkward_dir, warehouse.location)
+
+
 def test_a_missing_feed_is_named_rather_than_waited_for(spark, tmp_path):
     with pytest.raises(MissingFeeds, match="raw_orders"):
         order_status.stream_order_status(spark, str(tmp_path))

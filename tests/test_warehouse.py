@@ -13,6 +13,7 @@ from stallbook.plans.load import upkeep
 from stallbook.session import local_frame
 from stallbook.sources import layout
 from stallbook.sources.tables import SchemaMismatch, Table
+from stallbook.sources.versions import ConcurrentWrite, Versions
 from stallbook.sources.warehouse import MissingTable, Warehouse
 from tests.comparing import assert_same_rows, executed_plan
 
@@ -54,6 +55,15 @@ def test_files_of_a_killed_writer_are_never_read(warehouse, notes, tmp_path):
     assert_same_rows(warehouse.read(NOTES).collect(), [(1, "a"), (2, "b")])
 
 
+def test_a_write_does_not_undo_one_that_finished_meanwhile(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    with versions.draft() as quick, versions.draft() as slow:
+        versions.publish(quick, {"by": "quick"})
+        with pytest.raises(ConcurrentWrite):
+            versions.publish(slow, {"by": "slow"})
+    assert (versions.receipt(), list(versions.numbers())) == ({"by": "quick"}, [quick.number])
+
+
 @pytest.mark.parametrize("columns", ["id bigint", "id int, note string", "id bigint, note string, more int"])
 def test_rows_with_other_columns_are_refused(spark, warehouse, columns):
     with pytest.raises(SchemaMismatch):
