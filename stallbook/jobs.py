@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from stallbook.models import clusters, evaluation, late_delivery, repeat_purchase, review_score
 from stallbook.plans.analysis import headline, report, sql_file
-from stallbook.plans.customers import cohorts, identity, rfm, segments
+from stallbook.plans.customers import campaigns, cohorts, identity, rfm, segments
 from stallbook.plans.dashboard import extracts, sheets, views
 from stallbook.plans.deliveries import errors, ingest, inspection, resent
 from stallbook.plans.exploration import distributions, lateness, profiles, study
 from stallbook.plans.load import colocated, delivered_sales, incremental, order_changes, refresh, schema, staged, upkeep
-from stallbook.plans.logistics import backlog, places, times
+from stallbook.plans.logistics import backlog, places, promises, times
 from stallbook.plans.markets import categories, payments, trends
 from stallbook.plans.quality import drift, keys, plausibility, totals, values
 from stallbook.plans.sellers import performance, rankings
@@ -119,6 +119,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         segments.rfm_segment_summary,
         segments.rfm_score_ranges,
         segments.rfm_segment_migration,
+        campaigns.campaign_audience,
         rfm.approx_rfm_scores,
         cohorts.cohort_retention,
     ),
@@ -142,6 +143,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         times.approx_delivery_quartiles,
         times.delay_score_correlation,
         times.review_score_by_delay,
+        promises.late_delivery_causes,
+        promises.delivery_promise_advice,
         backlog.order_backlog,
         places.shipping_distance_bands,
         places.zip_median_points,

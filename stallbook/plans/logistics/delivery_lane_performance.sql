@@ -1,24 +1,10 @@
--- uses: dim_orders
-WITH trips AS (
-    SELECT DISTINCT
-        order_id,
-        left(seller_state, 2) AS seller_state,
-        left(customer_state, 2) AS customer_state,
-        epoch(order_delivered_carrier_date - order_purchase_timestamp) / 86400 AS handling_days,
-        epoch(order_delivered_customer_date - order_delivered_carrier_date) / 86400 AS transit_days,
-        order_delivered_customer_date > order_estimated_delivery_date AS delayed
-    FROM dim_orders
-    JOIN raw_customers USING (customer_id)
-    JOIN raw_order_items USING (order_id)
-    JOIN raw_sellers USING (seller_id)
-)
+-- uses: order_lanes
 SELECT
     seller_state,
     customer_state,
     count(*) AS order_count,
-    avg(handling_days) AS mean_handling_days,
-    avg(transit_days) AS mean_transit_days,
-    count(*) FILTER (delayed) / count(*) AS delayed_share
-FROM trips
-WHERE COLUMNS(*) IS NOT NULL
+    avg(epoch(shipped - purchased) / 86400) AS mean_handling_days,
+    avg(epoch(delivered - shipped) / 86400) AS mean_transit_days,
+    count(*) FILTER (delivered > promised) / count(*) AS delayed_share
+FROM order_lanes
 GROUP BY seller_state, customer_state

@@ -14,6 +14,8 @@ from stallbook.plans.star.sales import order_reviews
 from stallbook.sources.feeds import FeedFrames, Feeds
 from stallbook.sources.tables import cut_to_width
 
+LANE = ("seller_state", "customer_state")
+
 DURATION_QUANTILES = {"p25_seconds": 0.25, "p50_seconds": 0.5, "p75_seconds": 0.75, "p95_seconds": 0.95}
 
 # An estimated quantile is off by at most one in this many of the seller's orders.
@@ -23,35 +25,29 @@ QUANTILE_ACCURACY = 1000
 POOR_SCORE = 2
 
 
+def fully_timed_orders(feeds: FeedFrames) -> DataFrame:
+    """The orders whose purchase, handover, delivery and promise are all known."""
+    return build_dim_orders(feeds).dropna(subset=[PURCHASED, SHIPPED, DELIVERED, PROMISED])
+
+
 def order_lanes(feeds: FeedFrames) -> DataFrame:
     """Each fully timed order once per route, from a seller's state to a customer's, that it travels."""
-    orders = (
-        build_dim_orders(feeds)
-        .dropna(subset=[PURCHASED, SHIPPED, DELIVERED, PROMISED])
-        .select(
-            "order_id",
-            "customer_id",
-            days_between(PURCHASED, SHIPPED).alias("handling_days"),
-            days_between(SHIPPED, DELIVERED).alias("transit_days"),
-            is_delayed().alias("delayed"),
-        )
-    )
     customer_states = feeds["customers"].select("customer_id", cut_to_width("customer_state")).dropna().distinct()
     seller_states = feeds["sellers"].select("seller_id", cut_to_width("seller_state")).dropna().distinct()
     origins = lookup_join(feeds["order_items"], seller_states, "seller_id").select("order_id", "seller_state")
-    return lookup_join(orders, customer_states, "customer_id").join(origins.distinct(), "order_id")
+    return lookup_join(fully_timed_orders(feeds), customer_states, "customer_id").join(origins.distinct(), "order_id")
 
 
 def delivery_lane_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Handling time, transit time and lateness on each route from a seller's state to a customer's state."""
     return (
         order_lanes(Feeds(spark, feed_dir))
-        .groupBy("seller_state", "customer_state")
+        .groupBy(*LANE)
         .agg(
             F.count("*").alias("order_count"),
-            F.avg("handling_days").alias("mean_handling_days"),
-            F.avg("transit_days").alias("mean_transit_days"),
-            F.avg(F.col("delayed").cast("int")).alias("delayed_share"),
+            F.avg(days_between(PURCHASED, SHIPPED)).alias("mean_handling_days"),
+            F.avg(days_between(SHIPPED, DELIVERED)).alias("mean_transit_days"),
+            F.avg(is_delayed().cast("int")).alias("delayed_share"),
         )
     )
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans.sellers.performance import scorecards
-from stallbook.plans.star.sales import catalogued_items
+from stallbook.plans.star.sales import with_products
 from stallbook.sources.feeds import Feeds
 
 
 def category_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every category's headline figures, late deliveries and mean review: the yardstick for a seller's own."""
     feeds = Feeds(spark, feed_dir)
-    return scorecards(catalogued_items(feeds), feeds, by="product_category_name")
+    return scorecards(with_products(feeds["order_items"], feeds), feeds, by="product_category_name")

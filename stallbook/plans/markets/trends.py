@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import average_order_value, ratio, total
 from stallbook.functions.sketches import distinct_sketch
-from stallbook.plans.star.sales import catalogued_items, counted_lines, order_sales, sales_of
+from stallbook.plans.star.sales import counted_lines, order_sales, sales_of, with_products
 from stallbook.sources.feeds import Feeds
 
 CATEGORY, STATE, MONTH = "product_category_name", "customer_state", "purchase_month"
@@ -80,7 +80,7 @@ def _cube_cells(items: DataFrame, lines: DataFrame) -> DataFrame:
 def revenue_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The headline figures for every combination of category, state and month, with all subtotals."""
     feeds = Feeds(spark, feed_dir)
-    return sales_cube(catalogued_items(feeds), counted_lines(feeds, *MARKET))
+    return sales_cube(with_products(feeds["order_items"], feeds), counted_lines(feeds, *MARKET))
 
 
 def estimated_reach(sales: DataFrame) -> DataFrame:

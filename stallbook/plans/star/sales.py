@@ -80,9 +80,9 @@ def counted_lines(feeds: FeedFrames, *columns: str) -> DataFrame:
     return _lines_with_buyers(feeds, columns).groupBy("order_id", *columns).agg(F.sum("copies").alias("copies"))
 
 
-def catalogued_items(feeds: FeedFrames) -> DataFrame:
-    """The item rows with the columns of the product dimension, which are null for an unknown product."""
-    return lookup_join(feeds["order_items"], build_dim_products(feeds), "product_id", "left")
+def with_products(items: DataFrame, feeds: FeedFrames) -> DataFrame:
+    """Add the columns of the product dimension to items or their sales; they are null for an unknown product."""
+    return lookup_join(items, build_dim_products(feeds), "product_id", "left")
 
 
 def _lines_with_buyers(feeds: FeedFrames, columns: Sequence[str]) -> DataFrame:

@@ -39,6 +39,7 @@ def repeated_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
         ("top_category_revenue", "revenue", [2 * SALES]),
         ("customer_address_history", "customer_state", ["AA"]),
         ("cohort_retention", "revenue", [REVENUE]),
+        ("late_delivery_causes", "order_count", [1]),
         ("fact_join_audit", "fact_rows", [SALES]),
         ("foreign_key_audit", "row_count", [1, SALES]),
         ("payment_type_mix", "paid", [COPIES]),
