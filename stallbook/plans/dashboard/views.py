@@ -24,7 +24,7 @@ from stallbook.operators.joins import lookup_join
 from stallbook.plans.customers.rfm import refresh_stored_rfm
 from stallbook.plans.dashboard.sheets import only_value
 from stallbook.plans.load.refresh import temporary_warehouse
-from stallbook.plans.star.sales import build_fact
+from stallbook.plans.star.sales import ITEM_DETAILS, build_fact
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import CUSTOMER_RFM, DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS, FACT_ORDER_ITEMS, Table
 from stallbook.sources.warehouse import TableReader, Warehouse
@@ -67,6 +67,9 @@ AGGREGATIONS = {
 DEFAULT_DIMENSIONS = ("customer_state", "delivery_timeline")
 DEFAULT_MEASURES = (*NAMED_MEASURES, "avg:review_score", "avg:recency", "avg:geolocation_lat", "avg:geolocation_lng")
 
+# The fact columns that matter only to a view that names them.
+OPTIONAL_FACT_COLUMNS = (*ITEM_DETAILS, "payment_value", "payment_installments", "payment_type", "review_score")
+
 Filters = Mapping[str, Sequence[object]]
 
 
@@ -180,6 +183,9 @@ def dashboard_custom_view(
 ) -> DataFrame:
     """A user's view of an export: store the five tables in a temporary warehouse, and answer it there."""
     feeds = Feeds(spark, feed_dir)
-    warehouse = temporary_warehouse(feeds, build_fact(feeds), [DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS])
+    chosen = [*dimensions, *measures, *(filters or {})]
+    unused = [name for name in OPTIONAL_FACT_COLUMNS if not any(choice.endswith(name) for choice in chosen)]
+    fact = build_fact(feeds).drop(*unused)
+    warehouse = temporary_warehouse(feeds, fact, [DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS])
     refresh_stored_rfm(spark, warehouse.location)
     return query_view(spark, warehouse.location, dimensions, measures, filters)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,11 @@ from stallbook.plans.star.sales import as_fact
 from stallbook.scratch import materialize
 from stallbook.session import side_by_side
 from stallbook.sources.deliveries import delivered_columns, read_files, read_lines
-from stallbook.sources.tables import FACT_ORDER_ITEMS
+from stallbook.sources.tables import FACT_ORDER_ITEMS, Table
 from stallbook.sources.warehouse import Warehouse
 
 # Kept apart from the fact table, because the next full export brings the same sales again.
-DELIVERED_SALES = replace(
-    FACT_ORDER_ITEMS, name="delivered_sales", columns={"delivery_id": "bigint", **FACT_ORDER_ITEMS.columns}
-)
+DELIVERED_SALES = Table("delivered_sales", {"delivery_id": "bigint", **FACT_ORDER_ITEMS.columns})
 
 SALES_FEEDS = ("orders", "customers", "order_items", "payments", "reviews")
 
@@ -36,19 +33,21 @@ def load_new_deliveries(lines: DataFrame, files: DataFrame, warehouse: Warehouse
     due = materialize(complete.join(loaded, "delivery_id", "left_anti"))
     files = files.where(F.col("feed").isin(*SALES_FEEDS)).join(due, "delivery_id", "left_semi")
     files = materialize(files.join(find_resent_files(lines, files), "file_id", "left_anti"))
-    readers = [partial(_scoped_records, lines, files, feed) for feed in SALES_FEEDS]
+    by_feed = materialize(lines.join(files.select("file_id", "feed"), "file_id"), partition_by="feed")
+    readers = [partial(_scoped_records, by_feed, files, feed) for feed in SALES_FEEDS]
     orders, customers, items, payments, reviews = side_by_side(warehouse.spark, readers)
     sales = as_fact(orders.join(customers, "customer_id").join(items, "order_id"), payments, reviews)
     plain_ids = {"delivery_id": F.col("order_id.delivery_id"), "order_id": F.col("order_id.order_id")}
     warehouse.append(DELIVERED_SALES, sales.withColumns(plain_ids))
 
 
-def _scoped_records(lines: DataFrame, files: DataFrame, feed: str) -> DataFrame:
+def _scoped_records(lines_by_feed: DataFrame, files: DataFrame, feed: str) -> DataFrame:
     """A feed's good records, each id that feeds are joined on paired with the delivery it came in."""
     columns = delivered_columns(feed)
     links = [name for name in ("order_id", "customer_id") if name in columns]
     scoped = {name: F.when(F.isnotnull(name), F.struct("delivery_id", name)) for name in links}
-    return materialize(typed_records(lines, files, feed).where(F.isnull("reason")).withColumns(scoped).select(*columns))
+    records = typed_records(lines_by_feed.where(F.col("feed") == feed).drop("feed"), files, feed)
+    return materialize(records.where(F.isnull("reason")).withColumns(scoped).select(*columns))
 
 
 def delivered_sales_load(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -52,15 +52,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     For results that several passes read. Unlike a cache the copy survives the loss of an executor,
     and it tells the optimizer its true size, so a small result is broadcast and a large one is not.
+    With ``partition_by``, a pass that wants one value of that column reads only those rows.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

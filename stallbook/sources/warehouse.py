@@ -139,11 +139,11 @@ class Warehouse:
                 written.result()
                 self._publish(drafts[table], receipts[table], progress)
 
-    def append(self, table: Table, rows: DataFrame, progress: Progress | None = None, rebalance: bool = True) -> None:
-        """Add ``rows`` as new files; what is stored already is neither read nor rewritten."""
+    def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add ``rows`` as new files, one per bucket if there are buckets. What is stored is left as it is."""
         before = self._receipt_or_new(table)
         with self._draft(table) as draft:
-            self._write(before, draft, rows, rebalance)
+            self._write(before, draft, rows, rebalance=True)
             self._publish(draft, replace(before, loads=[*before.loads, draft.number]), progress)
 
     def upsert(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:

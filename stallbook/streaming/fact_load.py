@@ -8,6 +8,7 @@ each micro-batch looks up there the other side of the orders that it touches.
 from __future__ import annotations
 
 from collections import ChainMap
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ SALES_JOURNAL = Table(
     partition_by="feed",
 )
 
+# With buckets, every micro-batch would write a tiny file into each of them.
+STREAMED_FACT = replace(FACT_ORDER_ITEMS, bucket_by=None, sort_by=())
+
 
 def add_arrivals(feed_dir: str, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Journal a micro-batch of order lines and items, and append the sales whose later half it brings."""
@@ -46,14 +50,12 @@ def add_arrivals(feed_dir: str, warehouse: Warehouse, batch: DataFrame, batch_id
     }
     feeds = ChainMap(arrived, Feeds(warehouse.spark, feed_dir))
     # The first batch works off the backlog; later ones are small enough to narrow all feeds by.
-    is_small = batch_id > 0
-    if is_small:
+    if batch_id > 0:
         touched = warehouse.read_last_load(SALES_JOURNAL).where(F.col(BATCH) == batch_id)
         lines = materialize(restrict_to(feeds["orders"], touched, "order_id"))
         feeds = feeds_for_lines(feeds, lines, "payments", "reviews")
     sales = sale_rows(feeds).where(F.greatest("orders_batch", "order_items_batch") == batch_id)
-    rows = as_fact(sales, feeds["payments"], feeds["reviews"])
-    warehouse.append(FACT_ORDER_ITEMS, rows, {BATCH: batch_id}, rebalance=is_small)
+    warehouse.append(STREAMED_FACT, as_fact(sales, feeds["payments"], feeds["reviews"]), {BATCH: batch_id})
 
 
 def stream_fact_load(

@@ -89,6 +89,14 @@ def test_a_view_needs_only_the_tables_that_it_uses(spark, warehouse, awkward_dir
         views.query_view(spark, warehouse.location, [], ["avg:recency"])
 
 
+def test_a_view_of_an_export_stores_the_columns_that_it_names(spark, awkward_dir, expected):
+    choices = ["payment_type"], ["max:fact_order_items.order_item_id"], {"seller_id": ["s1"]}
+    assert_same_rows(
+        views.dashboard_custom_view(spark, awkward_dir, *choices).collect(),
+        expected("SELECT payment_type, max(order_item_id) FROM fact WHERE seller_id = 's1' GROUP BY 1"),
+    )
+
+
 @pytest.mark.parametrize("choices", [(["colour"], ["total_orders"]), ([], ["guess:price"]), (["seller_id"], [])])
 def test_a_view_that_makes_no_sense_is_refused(view, choices):
     with pytest.raises(ValueError):
