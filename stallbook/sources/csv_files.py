@@ -17,6 +17,9 @@ from stallbook.sources.tables import SchemaMismatch
 
 _OPTIONS = {"escape": '"', "mode": "FAILFAST"}
 
+# A quote that stays open for this many lines fails the read, rather than make one record of the rest of a file.
+MAX_RECORD_LINES = 1_000_000
+
 
 def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """A file, or a folder of files that share a header, as one text column per header field.
@@ -31,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFram
         return plain
 
     positions = [f"field{index}" for index in range(len(plain.columns))]
-    fields = F.when(_text() != "", F.from_csv(_text(), ", ".join(f"{name} string" for name in positions), _OPTIONS))
+    fields = F.when(_has_text(), F.from_csv(_text(), ", ".join(f"{name} string" for name in positions), _OPTIONS))
     if has_line_breaks:
         whole = _join_broken_records(_numbered_lines(spark, path, F.col("value")))
         records = materialize(whole.withColumn("value", fields))
@@ -50,6 +53,10 @@ def _text() -> Column:
     return F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
 
 
+def _has_text() -> Column:
+    return F.trim(_text()) != ""
+
+
 def _opens_or_closes_field() -> Column:
     """Whether a line begins a quoted field that it doesn't end, or the reverse. A stray quote does neither."""
     quote = F.lit('"')
@@ -61,15 +68,22 @@ def _numbered_lines(spark: SparkSession, path: str, value: Column) -> DataFrame:
     """The ``value`` computed from each line, with its ``line_no`` and whether it is the header of its file."""
     # The ids rise by one within a split, but start wherever the scan put the split; storing them fixes them.
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    scanned = spark.read.text(path, lineSep="\n")
-    lines = materialize(scanned.select(value.alias("value"), split, F.monotonically_increasing_id().alias("id")))
-    splits = lines.groupBy("split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            value.alias("value"), _has_text().alias("has_text"), split, F.monotonically_increasing_id().alias("id")
+        )
+    )
+    may_be_header = F.col("has_text") & (F.col("split.file_block_start") == 0)
+    splits = lines.groupBy("split").agg(
+        F.min("id").alias("first_id"),
+        F.min(F.when(may_be_header, F.col("id"))).alias("header_id"),
+        F.count("*").alias("lines"),
+    )
     splits = materialize(with_running_totals(splits, F.col("split"), {"through": F.col("lines")}))
-    place = F.col("id") - F.col("first_id") + 1
     return lines.join(splits, "split").select(
         "value",
-        (F.col("through") - F.col("lines") + place).alias("line_no"),
-        ((F.col("split.file_block_start") == 0) & (place == 1)).alias("is_header"),
+        (F.col("through") - F.col("lines") + F.col("id") - F.col("first_id") + 1).alias("line_no"),
+        F.col("id").eqNullSafe(F.col("header_id")).alias("is_header"),
     )
 
 
@@ -81,8 +95,10 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
         .groupBy(F.ceil(F.col("place") / 2))
         .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
     )
-    pieces = spans.select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
-    pieces = materialize(pieces)
+    unclosed = F.raise_error(F.concat(F.lit("unclosed quote on line "), "first_line"))
+    last_line = F.when(F.col("last_line") - F.col("first_line") < MAX_RECORD_LINES, F.col("last_line"))
+    line_numbers = F.sequence("first_line", F.coalesce(last_line, unclosed))
+    pieces = materialize(spans.select("first_line", F.explode(line_numbers).alias("line_no")))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     joined = (
         lines.join(pieces, "line_no")

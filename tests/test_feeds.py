@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -55,6 +56,25 @@ def test_stray_quotes_and_blank_lines_join_no_records(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), numbered=True).collect(), expected)
 
 
+@pytest.mark.parametrize("name", ["one line", "two\nlines"])
+def test_the_header_may_follow_blank_lines(spark, tmp_path, name):
+    (tmp_path / "a.csv").write_text(f'\n \nname,note\n"{name}",x\n')
+    assert_same_rows(read_csv(spark, str(tmp_path), numbered=True).collect(), [(name, "x", 4)])
+
+
+def test_an_unclosed_quote_does_not_swallow_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stallbook.sources.csv_files.MAX_RECORD_LINES", 10)
+    (tmp_path / "a.csv").write_text('name,note\n"open,x\n' + "a,b\n" * 20 + '"open,y\n')
+    with pytest.raises(Exception, match="unclosed quote on line 2"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_compressed_file_is_numbered_like_a_plain_one(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'name,note\n"two\nlines",x\nlast,y\n'))
+    expected = [("two\nlines", "x", 2), ("last", "y", 4)]
+    assert_same_rows(read_csv(spark, str(tmp_path), numbered=True).collect(), expected)
+
+
 def test_a_file_keeps_its_own_line_numbers(spark, tmp_path):
     header = ["Line No", "product_category_name", "product_category_name_english"]
     write_csv(tmp_path / "names.csv", header, [["70", "a", "b"]])
