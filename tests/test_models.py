@@ -114,10 +114,11 @@ def test_the_quality_report_measures_what_the_models_return(spark, supplied_dir,
     assert {row.value for row in evaluation.model_quality(spark, empty_dir).collect()} == {None}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_clusters_are_tight_stable_and_numbered_by_spending(spark, data_dir, scale):
-    rows = clusters.rfm_clusters(spark, data_dir(scale)).collect()
-    complete = [row for row in sql_rows(data_dir(scale), plain_sql("rfm_measures")) if None not in row]
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.1", "awkward"])
+def test_clusters_are_tight_stable_and_numbered_by_spending(spark, data_dir, awkward_dir, tables):
+    folder = awkward_dir if tables == "awkward" else data_dir(tables)
+    rows = clusters.rfm_clusters(spark, folder).collect()
+    complete = [row for row in sql_rows(folder, plain_sql("rfm_measures")) if None not in row]
     assert_same_rows([row[:-1] for row in rows], complete)
 
     recency, frequency, monetary, cluster = np.array([row[1:] for row in rows], dtype=float).T
