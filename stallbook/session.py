@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from itertools import takewhile
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -65,6 +66,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # Spark's default of 200 would also be the number of files of each bucketed table.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Python workers don't inherit this process's module path. On a cluster the package comes by --py-files.
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
