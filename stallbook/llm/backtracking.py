@@ -18,7 +18,7 @@ CACHED_PAIRS = 1 << 18
 
 
 class BacktrackingEncoder:
-    """Splits text as if the best-scored pair of neighbours, the leftmost among equals, were merged until none is left."""
+    """Splits text as if the best-scored neighbours, the leftmost among equals, were merged until none are left."""
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores

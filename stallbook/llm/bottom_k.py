@@ -41,7 +41,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100 or self.shingle_words < 1 or self.least_matches < 1:
-            raise ValueError("percent must lie between 1 and 100, shingles need a word, and the sketch must be large enough")
+            raise ValueError("percent must be 1 to 100, a shingle needs a word, and the sketch must be large enough")
 
     @cached_property
     def least_matches(self) -> int:

@@ -34,8 +34,8 @@ def text_or_empty() -> Column:
 
 
 def document_key() -> Column:
-    """Identifies and orders documents, also where ids are null or repeat: by id, nulls last, then by a hash of the text."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    """Identifies and orders documents, even where ids are null or repeat: by id, nulls last, then by text hash."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
 def packed(docs: DataFrame, **working: Column) -> DataFrame:

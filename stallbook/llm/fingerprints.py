@@ -71,8 +71,9 @@ def fingerprints(
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of equal signatures among those that either fingerprint has: 1 for equal texts, near 0 for unrelated ones."""
-    agreement = F.zip_with(F.split(first, ":"), F.split(second, ":"), lambda a, b: F.when((a != "") | (b != ""), a == b))
+    """The share of equal signatures among those that either has: 1 for equal texts, near 0 for unrelated ones."""
+    signatures = F.split(first, ":"), F.split(second, ":")
+    agreement = F.zip_with(*signatures, lambda one, other: F.when((one != "") | (other != ""), one == other))
     equal = F.size(F.filter(agreement, lambda agrees: agrees))
     return F.try_divide(equal, F.size(F.array_compact(agreement)))
 

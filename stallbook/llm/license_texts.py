@@ -112,9 +112,13 @@ def _licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
             names = list(map(" ".join, product((name, short), ("version", "v", ""), numbers)))
             wordings = headers.get(license_id, [])
             if name.startswith("GNU"):
-                wordings = [_GNU_HEADER.format(work=work, name=name, version=version) for work in ("program", "library")]
+                works = ("program", "library")
+                wordings = [_GNU_HEADER.format(work=work, name=name, version=numbers[0]) for work in works]
                 wordings += [f"SPDX-License-Identifier: {license_id}-{reach}" for reach in ("only", "or-later")]
             yield license_id, usage, names, wordings
-    for (code, elements, usage), (version, reach) in product(_CREATIVE_COMMONS, (("3.0", "Unported"), ("4.0", "International"))):
-        name = f"Creative Commons {elements} {version}"
-        yield f"CC-{code}-{version}", usage, [f"CC {code} {version}", f"{name} License", f"{name} {reach} License"], []
+
+    for code, elements, usage in _CREATIVE_COMMONS:
+        for version, reach in (("3.0", "Unported"), ("4.0", "International")):
+            name = f"Creative Commons {elements} {version}"
+            names = [f"CC {code} {version}", f"{name} License", f"{name} {reach} License"]
+            yield f"CC-{code}-{version}", usage, names, []

@@ -45,7 +45,9 @@ SPELLINGS = {
 
 # What may stand before the first word of a line, such as comment marks.
 _LEAD = r"^[^\p{L}\p{N}\n]*"
-_COPYRIGHT = r"(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{]y)|(?:\(c\)|©) *(?:copyright|\d{4})).*?(?=all rights reserved|$)"
+_COPYRIGHT = (
+    r"(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{]y)|(?:\(c\)|©) *(?:copyright|\d{4})).*?(?=all rights reserved|$)"
+)
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
 _RESERVATION = "allrightsreserved"
 
@@ -91,7 +93,8 @@ def canonical_lines(text: Column) -> Column:
 def _digest(canonical: Column) -> Column:
     """Line breaks don't count, nor does "All rights reserved" unless it is all there is."""
     joined = F.replace(canonical, F.lit("\n"))
-    return F.when(joined == _RESERVATION, F.sha2(F.lit(_RESERVATION), 256)).otherwise(F.sha2(F.replace(joined, F.lit(_RESERVATION)), 256))
+    unreserved = F.replace(joined, F.lit(_RESERVATION))
+    return F.sha2(F.when(joined == _RESERVATION, _RESERVATION).otherwise(unreserved), 256)
 
 
 def _digests(catalogue: DataFrame) -> DataFrame:
@@ -113,4 +116,5 @@ def _units(docs: DataFrame) -> DataFrame:
     units = scopes.select("document", "scope", F.posexplode("units").alias("index", "unit"))
     scope, unit = F.col("scope"), F.col("unit")
     units = units.where((scope == "text") | F.when(scope == "line", unit != "").otherwise(unit.contains("\n")))
-    return computed_once(units.select("document", "scope", (F.col("index") + 1).alias("number"), _digest(unit).alias("digest")))
+    number = (F.col("index") + 1).alias("number")
+    return computed_once(units.select("document", "scope", number, _digest(unit).alias("digest")))

@@ -12,7 +12,8 @@ variant also share each wider one around it, so narrowing only the shared varian
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import combinations_with_replacement, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: i
     rows = computed_once(rows.withColumn("lines", F.when(F.isnotnull("lost"), F.split("row.text", "\n"))))
     kept = F.array_except(F.transform("lines", lambda _, line_no: line_no), "lost")
     rest = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
-    rows = computed_once(rows.select("row", rest.alias("rest"))).where(F.isnull("rest") | (_trimmed(F.col("rest")) != ""))
+    rows = computed_once(rows.select("row", rest.alias("rest")))
+    rows = rows.where(F.isnull("rest") | (_trimmed(F.col("rest")) != ""))
     changes = {"text": F.coalesce("rest", "row.text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length("rest").cast(docs.schema["n_chars"].dataType), "row.n_chars")
@@ -42,7 +44,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: i
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: int = 20) -> DataFrame:
-    """Each line that repeats an earlier one: its ``document`` key, ``line_no`` from 0, the ``earlier`` place, and ``edits``.
+    """Each line that repeats an earlier one: ``document`` key, ``line_no`` from 0, ``earlier`` place, and ``edits``.
 
     Lines end at line feeds and are compared without the white space around them; blank ones never count. A line
     repeats another if they are equal, or if both have ``min_fuzzy_length`` characters and at most ``max_edits``
@@ -53,13 +55,14 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: int =
         raise ValueError("max_edits must be 0 at least, and less than min_fuzzy_length")
     lines = _lines(docs)
     is_fuzzy = F.col("length") >= min_fuzzy_length
-    wide_keys = F.when(is_fuzzy, F.array(*[_key(**variant) for variant in _widest_variants(max_edits)]))
+    wide_keys = F.when(is_fuzzy, F.array(*[variant.key() for variant in _widest_variants(max_edits)]))
     places = store(lines.select("place", F.unhex(F.md5("line")).alias("digest"), wide_keys.alias("keys")))
     earliest = [F.min("place").alias("place"), F.first("keys").alias("keys"), F.count("*").alias("copies")]
     distinct = store(places.groupBy("digest").agg(*earliest).withColumn("line_id", F.monotonically_increasing_id()))
 
     copied = distinct.where("copies > 1").select("digest", F.col("place").alias("earlier"))
-    repeats = places.join(copied, "digest").where("earlier < place").select("place", "earlier", F.lit(0).alias("edits")).distinct()
+    repeats = places.join(copied, "digest").where("earlier < place")
+    repeats = repeats.select("place", "earlier", F.lit(0).alias("edits")).distinct()
     if max_edits:
         suspects = _shared(distinct.select("line_id", F.explode("keys").alias("key")))
         suspects = store(distinct.join(suspects, "line_id", "left_semi").select("line_id", "place"))
@@ -84,10 +87,7 @@ def _trimmed(line: Column) -> Column:
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """Among distinct ``lines``, those within the edit bound of an earlier one, with the earliest such."""
-    widest = [
-        F.struct(F.array(*variant["gaps"]).alias("gaps"), F.array(*variant["empty"]).alias("empty"), variant["width"].alias("width"))
-        for variant in _widest_variants(max_edits)
-    ]
+    widest = [variant.as_struct() for variant in _widest_variants(max_edits)]
     variants = _with_keys(lines.select("*", F.inline(F.array(*widest))), max_edits)
     for width in (F.ceil(F.sqrt("width")).cast("int"), F.lit(1)):
         variants = _with_keys(_narrowed(_shared(variants).join(lines, "line_id"), width, max_edits), max_edits)
@@ -96,38 +96,50 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     earliest = placed.groupBy("key").agg(F.min("place").alias("earlier"))
     candidates = lookup_join(placed, earliest, "key").where("earlier < place").select("place", "earlier").distinct()
     others = lines.select(F.col("place").alias("earlier"), F.col("line").alias("other"))
-    measured = candidates.join(lines, "place").join(others, "earlier").withColumn("edits", F.levenshtein("line", "other", max_edits))
+    compared = candidates.join(lines, "place").join(others, "earlier")
+    measured = compared.withColumn("edits", F.levenshtein("line", "other", max_edits))
     verified = measured.where("edits >= 0").groupBy("place").agg(F.min(F.struct("earlier", "edits")).alias("match"))
     return verified.select("place", "match.*")
 
 
-def _widest_variants(max_edits: int) -> list[dict]:
-    """The variants whose gaps each take one of ``max_edits + 1`` equal stretches, which leaves one whole at least.
+class _Variant(NamedTuple):
+    """Where the ``gaps`` of a variant of ``line`` begin, their common ``width``, and which of them are ``empty``.
 
-    A variant is given by where its ``gaps`` begin, their common ``width``, and which of them are ``empty``: 1 for a gap
-    in which the line has no character to delete, 0 otherwise. Positions count every gap as filled.
+    That is 1 for a gap in which the line has no character to delete, else 0. Positions count every gap as filled.
     """
-    variants = []
-    for empty, stretches in product(product((0, 1), repeat=max_edits), product(range(max_edits + 1), repeat=max_edits)):
-        if list(stretches) == sorted(stretches):
-            width = F.ceil((F.col("length") + sum(empty)) / (max_edits + 1)).cast("int")
-            variants.append({"gaps": [width * stretch for stretch in stretches], "empty": list(map(F.lit, empty)), "width": width})
-    return variants
 
+    gaps: list[Column]
+    empty: list[Column]
+    width: Column
+
+    def key(self) -> Column:
+        """The hash of the gaps and of what they leave of the line."""
+        left_over, resume, shift = [], F.lit(0), F.lit(0)
+        for gap, is_empty in zip(self.gaps, self.empty):
+            left_over.append(F.substring("line", resume - shift + 1, gap - resume))
+            resume, shift = gap + self.width, shift + is_empty
+        left_over.append(F.substr(F.col("line"), F.greatest(resume - shift, F.lit(0)) + 1))
+        return F.xxhash64(F.col("length") + shift, *self.gaps, *left_over)
+
+    def as_struct(self) -> Column:
+        values = (F.array(*self.gaps), F.array(*self.empty), self.width)
+        return F.struct(*[value.alias(name) for name, value in zip(self._fields, values)])
 
-def _key(gaps: list[Column], empty: list[Column], width: Column) -> Column:
-    """The hash of a variant's gaps and of what they leave of ``line``."""
-    left_over, resume, shift = [], F.lit(0), F.lit(0)
-    for gap, is_empty in zip(gaps, empty):
-        left_over.append(F.substring("line", resume - shift + 1, gap - resume))
-        resume, shift = gap + width, shift + is_empty
-    left_over.append(F.substr(F.col("line"), F.greatest(resume - shift, F.lit(0)) + 1))
-    return F.xxhash64(F.col("length") + shift, *gaps, *left_over)
+
+def _widest_variants(max_edits: int) -> list[_Variant]:
+    """The variants whose gaps each take one of ``max_edits + 1`` equal stretches, which leaves one whole at least."""
+    variants = []
+    for empty in product((0, 1), repeat=max_edits):
+        width = F.ceil((F.col("length") + sum(empty)) / (max_edits + 1)).cast("int")
+        for stretches in combinations_with_replacement(range(max_edits + 1), max_edits):
+            variants.append(_Variant([width * stretch for stretch in stretches], list(map(F.lit, empty)), width))
+    return variants
 
 
 def _with_keys(variants: DataFrame, max_edits: int) -> DataFrame:
     gaps, empty = ([F.col(name)[edit] for edit in range(max_edits)] for name in ("gaps", "empty"))
-    return store(variants.select("line_id", "gaps", "empty", "width", _key(gaps, empty, F.col("width")).alias("key")))
+    key = _Variant(gaps, empty, F.col("width")).key()
+    return store(variants.select("line_id", *_Variant._fields, key.alias("key")))
 
 
 def _narrowed(variants: DataFrame, width: Column, max_edits: int) -> DataFrame:

@@ -53,7 +53,7 @@ class Mix:
     seed: int
 
     def with_copies(self, sized: DataFrame) -> DataFrame:
-        """Add ``source_size``, ``target``, ``rate`` and ``copies`` to rows that have ``doc_id``, ``source`` and ``size``.
+        """Add ``source_size``, ``target``, ``rate`` and ``copies`` to rows like those of ``size_table``.
 
         A row without words, or of a source that the plan lacks, gets no copy. The draw depends only on id, size and
         seed: reruns agree, and rows that are equal in those, null ids included, get the same number of copies.
@@ -129,7 +129,8 @@ def _solve_dual(lengths: DataFrame, targets: DataFrame, max_copies: int, length_
     target, tilt, gradient, curvature = map(F.col, ("target", "tilt", "gradient", "curvature"))
     # A source that gives nothing, or all it may, has no finite tilt and needs no search.
     extreme = F.when(target <= 0, float("-inf")).when(target >= max_copies * F.col("source_size"), float("inf"))
-    state = store(targets.withColumns({"tilt": F.coalesce(extreme, F.lit(0.0)), "step": F.lit(0.0), "solved": extreme.isNotNull()}))
+    start = {"tilt": F.coalesce(extreme, F.lit(0.0)), "step": F.lit(0.0), "solved": extreme.isNotNull()}
+    state = store(targets.withColumns(start))
     for _ in range(MAX_NEWTON_STEPS):
         unsolved = state.where(~F.col("solved"))
         if unsolved.isEmpty():

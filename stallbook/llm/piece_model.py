@@ -102,7 +102,10 @@ class PieceModel:
     def _with_bytes(self, segment: str) -> Iterator[int]:
         for is_known, characters in groupby(segment, self._characters.__contains__):
             run = "".join(characters)
-            yield from map(self._ids.get, self._encoder.split(run)) if is_known else map(self._byte_ids.get, run.encode())
+            if is_known:
+                yield from map(self._ids.get, self._encoder.split(run))
+            else:
+                yield from map(self._byte_ids.get, run.encode())
 
     @cached_property
     def _encoder(self) -> BacktrackingEncoder:
@@ -132,7 +135,8 @@ class PieceModel:
                 return bytes([_byte(piece)])
             return self._model.trainer_spec.unk_surface.encode() if piece.type == _Kind.UNKNOWN else b""
 
-        return pa.array([surface(piece, prefix) for prefix in ("", " ") for piece in self._model.pieces], pa.large_binary())
+        surfaces = [surface(piece, prefix) for prefix in ("", " ") for piece in self._model.pieces]
+        return pa.array(surfaces, pa.large_binary())
 
     def _require_support(self) -> None:
         trainer, normalizer = self._model.trainer_spec, self._model.normalizer_spec

@@ -69,17 +69,18 @@ def fit_norms(counts: DataFrame, support: float = 0.55, min_group_size: int = 30
     points = counts.where(~F.col("base_failed")).select(_origin().alias("origin"), _point().alias("point"))
     points = store(points.distinct())
     # Each point belongs to three groups, numbered from the narrowest.
-    names = [F.to_json(F.array(*fields).cast("array<string>")) for fields in (["origin.lang", "origin.source"], ["origin.lang"], [])]
-    groups = F.posexplode(F.array(*names)).alias("width", "group")
+    identities = (F.array("origin.lang", "origin.source"), F.array("origin.lang"), F.array().cast("array<string>"))
+    groups = F.posexplode(F.array(*map(F.to_json, identities))).alias("width", "group")
     memberships = store(points.groupBy("origin").count().select("origin", "count", groups))
     large = memberships.groupBy("group").agg(F.sum("count").alias("size")).where(F.col("size") >= min_group_size)
-    chosen = store(lookup_join(memberships, large, "group").groupBy("origin").agg(F.min_by("group", "width").alias("group")))
+    narrowest = F.min_by("group", "width").alias("group")
+    chosen = store(lookup_join(memberships, large, "group").groupBy("origin").agg(narrowest))
     members = points.select("point", groups).join(chosen, "group", "left_semi")
     return store(lookup_join(chosen, fit_mcd(members, _RESOLUTIONS, support), "group"))
 
 
 def with_verdict(counts: DataFrame, norms: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """Add the Mahalanobis ``distance`` from the row's norm, and ``kept``: not ``base_failed``, and not beyond ``max_distance``.
+    """Add the Mahalanobis ``distance`` from the row's norm, and ``kept``: neither ``base_failed`` nor too far.
 
     The distance is null for a row that is ``base_failed`` or has no norm; the fixed rules alone then decide.
     Ids play no part, so null ids and repeated rows are judged like any others.

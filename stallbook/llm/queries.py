@@ -1,4 +1,4 @@
-"""Each operator as a job on a corpus folder, with the settings that the pipeline uses and a row of figures per result."""
+"""Each operator as a job on a corpus folder, with the settings that the pipeline uses."""
 
 from __future__ import annotations
 
@@ -55,7 +55,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(secrets, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     def those(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
@@ -93,7 +94,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
     scored = with_toxicity(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +111,12 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its verdict, and its distance from the norm of its language and source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality_report(read_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", F.round("distance", 4).alias("distance"))
+    report = quality_report(read_table(spark, data_dir))
+    return report.select("doc_id", *counts, "base_failed", "kept", F.round("distance", 4).alias("distance"))
 
 
 def standard_mix(sizes: DataFrame) -> Mix:
-    """The sources, by code point and null last, take ``SOURCE_WEIGHTS`` in turn and share ``MIX_SCALE`` times all words."""
+    """Sources, by code point and null last, take ``SOURCE_WEIGHTS`` in turn and share ``MIX_SCALE`` of all words."""
     order = F.struct(F.isnull("source"), "source")
     ranked = with_running_totals(sizes.select("source").distinct(), order, {"place": F.lit(1)})
     weight = F.lit(SOURCE_WEIGHTS)[((F.col("place") - 1) % len(SOURCE_WEIGHTS)).cast("int")]
@@ -121,7 +124,7 @@ def standard_mix(sizes: DataFrame) -> Mix:
 
 
 def with_token_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode, and add ``n_tokens`` and the SHA-256 of the ids, as little-endian 32-bit integers, and of ``decoded``."""
+    """Encode and decode; add ``n_tokens`` and the SHA-256 of the ids (little-endian, 32 bits) and of ``decoded``."""
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": in_batches(docs.sparkSession, _id_digests, F.col("token_ids"), "string"),

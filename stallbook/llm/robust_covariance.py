@@ -45,16 +45,18 @@ def fit_mcd(points: DataFrame, resolutions: Sequence[float], support: float) ->
 
     # The ridge bounds the determinant from below and every unsettled step lowers it, so this ends.
     while not (moving := estimates.where(~F.col("settled"))).isEmpty():
-        improved = _rings(points.join(moving, "group"), size).groupBy("group", "start").applyInArrow(concentrate, _ESTIMATE)
+        rings = _rings(points.join(moving, "group"), size)
+        improved = rings.groupBy("group", "start").applyInArrow(concentrate, _ESTIMATE)
         estimates = store(estimates.where("settled").unionByName(improved))
     best = F.min_by(F.struct("centre", "whitening"), F.struct(F.round("log_det", 6), "start")).alias("best")
     return estimates.groupBy("group").agg(best).select("group", "best.*")
 
 
 def distance(size: int) -> Column:
-    """The Mahalanobis distance of ``point`` from ``centre``; ``whitening`` holds the inverse Cholesky factor by rows."""
+    """The Mahalanobis distance of ``point`` from ``centre``; ``whitening`` is the inverse Cholesky factor."""
+    offsets = [f"(point[{axis}] - centre[{axis}])" for axis in range(size)]
     axes = [
-        " + ".join(f"whitening[{row * size + column}] * (point[{column}] - centre[{column}])" for column in range(row + 1))
+        " + ".join(f"whitening[{row * size + column}] * {offsets[column]}" for column in range(row + 1))
         for row in range(size)
     ]
     return F.sqrt(F.expr(" + ".join(f"({axis}) * ({axis})" for axis in axes)))
@@ -62,7 +64,8 @@ def distance(size: int) -> Column:
 
 def _starts(points: DataFrame, resolutions: Sequence[float]) -> DataFrame:
     """Medians are taken on a grid, so that a group's distinct values stay few."""
-    medians = [F.median(F.round(F.col("point")[axis] / (step / 8))) * (step / 8) for axis, step in enumerate(resolutions)]
+    steps = [resolution / 8 for resolution in resolutions]
+    medians = [F.median(F.rint(F.col("point")[axis] / step)) * step for axis, step in enumerate(steps)]
     return points.groupBy("group").agg(F.array(*medians).alias("centre")).select(
         "group",
         F.explode(F.lit(["medians", "classical"])).alias("start"),

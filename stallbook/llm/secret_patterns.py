@@ -31,7 +31,7 @@ _LEAST_BITS_PER_CHARACTER = 2.5
 
 CANDIDATES = "array<struct<start: long, end: long, kind: string, digest: binary, looks_live: boolean>>"
 _CANDIDATE = pa.struct(
-    [("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("digest", pa.binary()), ("looks_live", pa.bool_())]
+    {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "digest": pa.binary(), "looks_live": pa.bool_()}
 )
 
 
@@ -68,4 +68,5 @@ def _looks_generated(word: str) -> bool:
 
 def _looks_live(secret: str) -> bool:
     shares = [count / len(secret) for count in Counter(secret).values()]
-    return -sum(share * math.log2(share) for share in shares) >= _LEAST_BITS_PER_CHARACTER and not _PLACEHOLDER.search(secret)
+    entropy = -sum(share * math.log2(share) for share in shares)
+    return entropy >= _LEAST_BITS_PER_CHARACTER and not _PLACEHOLDER.search(secret)

@@ -53,7 +53,7 @@ def scan_secrets(
 
 
 def _ownership(found: DataFrame) -> DataFrame:
-    """Exact distinct counts, one level at a time, so that a string in a third of all rows is never gathered in one task."""
+    """Exact distinct counts, one level at a time, so that even the commonest string is never gathered in one task."""
     repositories = found.select("digest", "owner", "repository").distinct()
     owners = repositories.groupBy("digest", "owner").count()
     return owners.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))

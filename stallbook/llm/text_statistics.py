@@ -41,7 +41,8 @@ def text_statistics(texts: pa.Array) -> pa.Array:
         return byte_counts[:, list(characters.encode())].sum(axis=1)
 
     word_chars = pc.utf8_length(texts).to_numpy() - count(WHITE_SPACE)
-    columns = [words.per_text(), word_chars, *map(count, _CLASSES.values()), *_line_counts(texts), _repeated_words(words)]
+    classes = map(count, _CLASSES.values())
+    columns = [words.per_text(), word_chars, *classes, *_line_counts(texts), _repeated_words(words)]
     return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], names=NAMES)
 
 

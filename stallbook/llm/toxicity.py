@@ -58,7 +58,8 @@ def fit_toxicity(
     """
     use_small_batches(docs.sparkSession)
     sample = _label_sample(docs, labels, max_examples)
-    examples = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text")).join(F.broadcast(sample), "doc_id")
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+    examples = texts.join(F.broadcast(sample), "doc_id")
     sizes = examples.select("doc_id", F.xxhash64("text"), F.octet_length("text").alias("size")).distinct()
     size = sizes.agg(F.sum(F.greatest("size", F.lit(_LEAST_BYTES)))).first()[0] or 1
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(size / SHARD_BYTES)))
@@ -86,7 +87,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _label_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` ids with their labels, which is what allows them to be broadcast."""
-    known = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg((F.max(F.col("toxic").cast("double")) > 0).alias("toxic"))
+    is_toxic = F.max(F.col("toxic").cast("double")) > 0
+    known = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(is_toxic.alias("toxic"))
     usable = store(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     share = max_examples / max(usable.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 40)) / (1 << 40)
@@ -107,7 +109,8 @@ def _fit_shard(rows: pa.Table, learner: Ftrl) -> pa.Table:
         examples += np.split(numbers, np.flatnonzero(np.diff(text_no)) + 1)
     weights = learner.fit(examples, rows["toxic"].to_numpy().astype(float), len(features))
     kept = (weights != 0) | (features == INTERCEPT)
-    return pa.table({"feature": features.values[kept], "weight": weights[kept], "examples": np.full(kept.sum(), len(examples))})
+    columns = [features.values[kept], weights[kept], np.full(kept.sum(), len(examples))]
+    return pa.table(columns, names=["feature", "weight", "examples"])
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +118,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.from_lists(pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+"))
     grams = [words.grams(places) for places in GRAMS]
     hashes = np.concatenate([np.full(len(texts), INTERCEPT), *[hashes.view(np.int64) for hashes, _ in grams]])
-    return hashes, np.concatenate([np.arange(len(texts)), *[words.text_no[starts] for _, starts in grams]], dtype=np.int32)
+    text_no = np.concatenate([np.arange(len(texts)), *[words.text_no[starts] for _, starts in grams]], dtype=np.int32)
+    return hashes, text_no
 
 
 def _once_per_text(text_no: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -83,12 +83,13 @@ def read_training_shards(spark: SparkSession, shard_dir: str) -> DataFrame:
 
     rows = spark.range(layout.n_shards).mapInArrow(read, "slot long, token_ids binary")
     rows = rows.withColumn("sequence_no", FeistelPermutation(layout.n_sequences, layout.key).backward(F.col("slot")))
+    remaining = layout.n_tokens - F.col("sequence_no") * layout.sequence_length
     return rows.select(
         "slot",
         F.expr(f"slot div {layout.sequences_per_shard}").alias("shard"),
         (F.col("slot") % layout.sequences_per_shard * layout.stride).alias("byte_offset"),
         "sequence_no",
-        F.least(layout.n_tokens - F.col("sequence_no") * layout.sequence_length, F.lit(layout.sequence_length)).alias("n_tokens"),
+        F.least(remaining, F.lit(layout.sequence_length)).alias("n_tokens"),
         "token_ids",
     )
 
@@ -105,34 +106,38 @@ def _token_stream(docs: DataFrame, serialized: bytes, token_type: str) -> tuple[
             ids = CompiledPieceModel.load(model.value).encode(batch["text"])
             tokens, offsets = ids.values.to_numpy().astype(token_type), ids.offsets.to_numpy().astype(np.int64)
             part = np.full(len(batch), TaskContext.get().partitionId())
-            columns = [batch["doc_id"], part, before + offsets[:-1], np.diff(offsets), as_binaries(tokens, offsets * tokens.itemsize).cast(pa.binary())]
+            packed = as_binaries(tokens, offsets * tokens.itemsize).cast(pa.binary())
+            columns = [batch["doc_id"], part, before + offsets[:-1], np.diff(offsets), packed]
             yield pa.record_batch(columns, names=["doc_id", "part", "place", "n_tokens", "token_ids"])
             before += len(tokens)
 
     # Rows with the same key have the same tokens, so the input partition may split them up without changing the stream.
-    texts = docs.select(document_key().alias("document"), F.spark_partition_id().alias("read_in"), text_or_empty().alias("text"))
+    texts = docs.select(document_key().alias("document"), F.spark_partition_id().alias("read_in"), "text")
     ordered = texts.repartitionByRange("document", "read_in").sortWithinPartitions("document")
-    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, part long, place long, n_tokens long, token_ids binary"
-    encoded = store(ordered.select("document.doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(encode, columns))
+    ordered = ordered.select("document.doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+    columns = f"doc_id {dict(ordered.dtypes)['doc_id']}, part long, place long, n_tokens long, token_ids binary"
+    encoded = store(ordered.mapInArrow(encode, columns))
 
     # One row for each shuffle partition, however large the corpus.
     sizes = sorted(encoded.groupBy("part").sum("n_tokens").collect())
     starts = [0, *accumulate(size for _, size in sizes)]
     parts = local_frame(spark, [(part, start) for (part, _), start in zip(sizes, starts)], "part long, start long")
-    return encoded.join(F.broadcast(parts), "part").withColumn("first_token", F.col("start") + F.col("place")), starts[-1]
+    stream = encoded.join(F.broadcast(parts), "part").withColumn("first_token", F.col("start") + F.col("place"))
+    return stream, starts[-1]
 
 
 def _pieces(stream: DataFrame, layout: Layout) -> DataFrame:
-    """The documents, and the padding after them, cut at the ends of sequences: each ``piece``, its ``slot`` and its ``place``."""
+    """The documents and the padding, cut at the ends of sequences: each ``piece``, its ``slot`` and ``place``."""
     length, width = layout.sequence_length, layout.token_bytes
     stream = stream.select("first_token", "n_tokens", "token_ids")
     if missing := -layout.n_tokens % length:
         padding = [(layout.n_tokens, missing, np.full(missing, layout.pad_id, layout.token_type).tobytes())]
-        stream = stream.union(local_frame(stream.sparkSession, padding, "first_token long, n_tokens long, token_ids binary"))
+        stream = stream.union(local_frame(stream.sparkSession, padding, stream.schema.toDDL()))
     touched = F.expr(f"sequence(first_token div {length}, (first_token + n_tokens - 1) div {length})")
     begin = F.greatest(F.col("sequence_no") * length, F.col("first_token"))
     end = (F.col("sequence_no") + 1) * length
-    piece = F.substring("token_ids", ((begin - F.col("first_token")) * width + 1).cast("int"), ((end - begin) * width).cast("int"))
+    skipped, wanted = (begin - F.col("first_token")) * width, (end - begin) * width
+    piece = F.substring("token_ids", skipped.cast("int") + 1, wanted.cast("int"))
     slot = FeistelPermutation(layout.n_sequences, layout.key).forward(F.col("sequence_no"))
     cut = stream.withColumn("sequence_no", F.explode(touched))
     return computed_once(cut.select(slot.alias("slot"), begin.alias("place"), piece.alias("piece")))
@@ -155,7 +160,8 @@ def _write_shards(pieces: DataFrame, shard_dir: str, layout: Layout, shards: ran
     tasks = min(len(shards), shuffle_partitions(pieces.sparkSession))
     index = f"(slot div {layout.sequences_per_shard} - {shards.start})"
     own = pieces.where(f"{index} BETWEEN 0 AND {len(shards) - 1}")
-    ranged = own.repartitionById(tasks, F.expr(f"int({index} * {tasks} div {len(shards)})")).sortWithinPartitions("slot", "place")
-    written = ranged.select("slot", "piece").mapInArrow(write, "shard long").count()
+    ranged = own.repartitionById(tasks, F.expr(f"int({index} * {tasks} div {len(shards)})"))
+    in_order = ranged.sortWithinPartitions("slot", "place").select("slot", "piece")
+    written = in_order.mapInArrow(write, "shard long").count()
     if written != len(shards):
         raise RuntimeError(f"{written} shards were written instead of {len(shards)}")
