@@ -40,16 +40,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed when the block ends."""
+    folder = _new_name(shared_folder(spark), purpose)
+    with Files(spark).new_folder(folder):
+        yield folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what the block puts into scratch folders when it ends, as a job that runs for months must."""
-    folder = _new_name(shared_folder(spark), "scope")
-    token = _scope_folder.set(folder)
-    try:
-        with Files(spark).new_folder(folder):
+    with passing_folder(spark, "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
             yield
-    finally:
-        _scope_folder.reset(token)
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
