@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallbook.scratch import scratch_folder
+from stallbook.scratch import passing_folder, scratch_folder
 from stallbook.session import prepare
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,8 +86,18 @@ def of_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array], returns:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, where they outlive any executor, and free the shuffles behind them."""
+    return _store_in(scratch_folder(rows.sparkSession, "corpus"), rows)
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store``, for a bulky result that only the block reads. It is removed when the block ends."""
+    with passing_folder(rows.sparkSession, "corpus") as folder:
+        yield _store_in(folder, rows)
+
+
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
     spark = prepare(rows.sparkSession)
-    folder = scratch_folder(spark, "corpus")
     with shuffles_freed(spark):
         rows.write.parquet(folder, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,13 +1,15 @@
 """Near-duplicate groups by bottom-k MinHash.
 
 Documents with equal shingle sets become one node. Nodes are entered in an inverted list for the rarer values of their
-sketch, and two can be linked only if they share a list. Lists are never expanded into pairs. Nodes are dealt into blocks
-of bounded size, and a task that holds one or two blocks counts the overlaps, filters them by the union-sketch estimate,
-verifies them on the whole sets, and returns at most one edge per node. That is done twice:
+sketch, and two can be linked only if they share a list. Lists are never expanded into pairs. Nodes are dealt into
+blocks of bounded size, and a task that holds one or two blocks counts the overlaps, filters them by the union-sketch
+estimate, verifies them on the whole sets, and returns at most one edge per node. That is done twice:
 
 1. Each block is taken by itself. This joins up a group of near copies, even a third of the corpus, in linear work.
 2. Lists that still span several components are settled exactly, by taking together all blocks that meet in them.
    Nodes with too few shingles in other components to have a link there are left out first.
+
+Shared values and candidate nodes grow with the corpus, so their joins are held to a shuffle at every size.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.bottom_k import SKETCHES, Similarity
-from stallbook.llm.corpus import document_key, of_texts, packed_once, store, unpacked
+from stallbook.llm.corpus import document_key, of_texts, packed_once, store, stored_meanwhile, unpacked
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import lookup_join
 
@@ -27,12 +29,14 @@ BLOCK_SHINGLES = 1_000_000
 _BLOCK_NODES = 500
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept``.
 
-    ``kept`` marks the first document of each group in the order of ``document_key``, so a null id is kept only where the
-    group has no other. A null or wordless text has no shingles and is a group of its own. Rows that agree in id and text
-    are one document and get the same result.
+    ``kept`` marks the first document of each group in the order of ``document_key``, so a null id is kept only where
+    the group has no other. A null or wordless text has no shingles and is a group of its own. Rows that agree in id
+    and text are one document and get the same result.
     """
     rows = _with_first_of_group(docs, similarity, block_shingles)
     kept = F.col("document") == F.col("first")
@@ -47,26 +51,33 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _with_first_of_group(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     texts = docs.select(document_key().alias("document"), "text")
-    sketched = store(texts.select("document", of_texts(texts, similarity.sketch_column, SKETCHES).alias("set")).select("document", "set.*"))
-    alike = [F.min("document").alias("document"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")]
-    nodes = store(sketched.where("n_shingles > 0").groupBy("digest").agg(*alike).withColumn("node", F.monotonically_increasing_id()))
+    rows, nodes, entries = _index(texts, similarity)
+    entries = _open_lists(entries.withColumn("component", F.col("node")))
+    sets = _shingle_sets(texts, nodes.join(entries.select("node").distinct(), "node"), similarity)
 
-    entries = _open_lists(_inverted_lists(nodes, similarity).withColumn("component", F.col("node")))
-    listed = store(nodes.join(entries.select("node").distinct(), "node").select("node", "document"))
-    listed = texts.join(listed, "document").dropDuplicates(["document"])
-    sets = store(listed.select("node", of_texts(listed, similarity.set_column, "array<long>").alias("shingles")))
+    edges = _edges(_own_blocks(entries, block_shingles), sets, similarity)
+    components = store(connected_components(edges, "node", "component"))
 
-    components = store(connected_components(_edges(_own_blocks(entries, block_shingles), sets, similarity), "node", "component"))
     entries = _open_lists(store(_with_components(entries.drop("component"), components)))
     entries = _open_lists(_within_reach(entries, sets, similarity))
     edges = _edges(_meeting_blocks(entries, block_shingles), sets, similarity)
-    labelled = store(_with_components(nodes.drop("sketch"), connected_components(components.union(edges), "node", "component")))
+    nodes = store(_with_components(nodes, connected_components(components.union(edges), "node", "component")))
 
-    firsts = lookup_join(labelled, labelled.groupBy("component").agg(F.min("document").alias("first")), "component")
-    rows = sketched.join(firsts.select("digest", "first"), "digest", "left")
+    firsts = lookup_join(nodes, nodes.groupBy("component").agg(F.min("document").alias("first")), "component")
+    rows = rows.join(firsts.select("digest", "first"), "digest", "left")
     return rows.select("document", "n_shingles", F.coalesce("first", "document").alias("first"))
 
 
+def _index(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``digest`` of each row's set, a ``node`` for each distinct set, and the entries of the inverted lists."""
+    sketches = texts.select("document", of_texts(texts, similarity.sketch_column, SKETCHES).alias("set"))
+    with stored_meanwhile(sketches.select("document", "set.*")) as rows:
+        alike = [F.first(name).alias(name) for name in ("n_shingles", "sketch")]
+        distinct = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("document").alias("document"), *alike)
+        with stored_meanwhile(distinct.withColumn("node", F.monotonically_increasing_id())) as nodes:
+            return store(rows.drop("sketch")), store(nodes.drop("sketch")), _inverted_lists(nodes, similarity)
+
+
 def _inverted_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``value``, ``node`` and ``n_shingles`` for the sketch values through which a node must be findable.
 
@@ -75,7 +86,7 @@ def _inverted_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     of documents that consist mostly of it.
     """
     entries = nodes.select("node", F.explode("sketch").alias("value"))
-    frequent = store(entries.groupBy("value").count().where("count > 1"))
+    frequent = store(entries.groupBy("value").count().where("count > 1")).hint("merge")
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "value"))
     ranked = entries.join(frequent, "value").withColumn("rank", rank).join(nodes.select("node", "n_shingles"), "node")
     size = similarity.sketch_size
@@ -83,12 +94,22 @@ def _inverted_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return store(ranked.where(is_needed).select("value", "node", "n_shingles"))
 
 
+def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The whole set of each of these nodes. Those of all documents would be larger than the corpus."""
+    own = texts.join(store(nodes.select("node", "document")).hint("merge"), "document").dropDuplicates(["document"])
+    return store(own.select("node", of_texts(own, similarity.set_column, "array<long>").alias("shingles")))
+
+
+def _spans_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("spans")
+
+
 def _open_lists(entries: DataFrame) -> DataFrame:
     """The entries of lists that span several components, with the list's ``length`` and its ``smallest`` set."""
     entries = entries.select("value", "node", "n_shingles", "component")
-    is_open = F.min("component") < F.max("component")
-    lists = entries.groupBy("value").agg(is_open.alias("is_open"), F.count("*").alias("length"), F.min("n_shingles").alias("smallest"))
-    return store(lookup_join(entries, lists.where("is_open").drop("is_open"), "value"))
+    figures = F.count("*").alias("length"), F.min("n_shingles").alias("smallest")
+    lists = entries.groupBy("value").agg(_spans_components(), *figures)
+    return store(lookup_join(entries, lists.where("spans").drop("spans"), "value"))
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -96,13 +117,14 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _within_reach(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the entries that could not be linked even if one set had all of their shingles that other components have.
+    """Leave out the entries that would have no link even if all their shingles in other components were in one set.
 
     This is what keeps a million pages with one template, each too different in the rest, from being compared.
     """
-    shingles = entries.select("node", "component").distinct().join(sets, "node").select("node", "component", F.explode("shingles").alias("shingle"))
-    crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses")).where("crosses")
-    reach = lookup_join(shingles, crossing, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("reach"))
+    members = entries.select("node", "component").distinct().join(sets, "node")
+    shingles = members.select("node", "component", F.explode("shingles").alias("shingle"))
+    spanning = shingles.groupBy("shingle").agg(_spans_components()).where("spans")
+    reach = lookup_join(shingles, spanning, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("reach"))
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("reach"), F.lit(0))
     return store(entries.join(reach, "node").where(100 * F.col("reach") >= similarity.percent * least_union))
 
@@ -110,14 +132,14 @@ def _within_reach(entries: DataFrame, sets: DataFrame, similarity: Similarity) -
 def _homes(entries: DataFrame, block_shingles: int) -> DataFrame:
     """Each node's longest list as its ``home``, where it meets most others, and the share of a block that it fills."""
     home = F.max(F.struct("length", "value"))["value"].alias("home")
-    load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_NODES)).alias("load")
-    return store(entries.groupBy("node", "component", load).agg(home))
+    load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_NODES)).cast("decimal(18,6)")
+    return store(entries.groupBy("node", "component", load.alias("load")).agg(home))
 
 
 def _with_block_count(homes: DataFrame, group: Column) -> DataFrame:
     """Add the ``group`` and the number of ``blocks`` that it fills."""
     homes = homes.withColumn("group", group)
-    return lookup_join(homes, homes.groupBy("group").agg(F.ceil(F.sum(F.col("load").cast("decimal(18,6)"))).cast("long").alias("blocks")), "group")
+    return lookup_join(homes, homes.groupBy("group").agg(F.ceil(F.sum("load")).cast("long").alias("blocks")), "group")
 
 
 def _block(deal: int) -> Column:
@@ -125,7 +147,7 @@ def _block(deal: int) -> Column:
 
 
 def _own_blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
-    """A ``task`` per block. A home of several blocks is dealt out twice, so that the two deals tie each other's blocks together."""
+    """A ``task`` per block. A home of several blocks is dealt out twice, so that the two deals tie them together."""
     homes = _with_block_count(_homes(entries, block_shingles), F.col("home"))
     tasks = F.when(F.col("blocks") > 1, F.array(_block(0), _block(1))).otherwise(F.array(_block(0)))
     return homes.select(F.explode(tasks).alias("task"), "node", "component")
@@ -146,7 +168,7 @@ def _meeting_blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _edges(tasks: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """An edge from each component that a task finds linked, as ``node``, to the smallest ``component`` it leads to there."""
+    """An edge from each component that a task finds linked, as ``node``, to the smallest ``component`` it reaches."""
 
     def connect(rows: pa.Table) -> pa.Table:
         shingles = rows["shingles"].combine_chunks()
