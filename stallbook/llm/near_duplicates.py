@@ -153,18 +153,30 @@ def _own_blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
     return homes.select(F.explode(tasks).alias("task"), "node", "component")
 
 
+def _blocks_by_component(entries: DataFrame, block_shingles: int) -> DataFrame:
+    """Each node's ``block`` and its ``size``. A component that fills several is the ``sole`` one in its blocks."""
+    homes = _with_block_count(_homes(entries, block_shingles), F.xxhash64("home", "component"))
+    homes = store(homes.withColumn("sole", F.when(F.col("blocks") > 1, F.col("component"))).drop("group", "blocks"))
+    blocks = _with_block_count(homes, F.xxhash64("home", "sole")).withColumn("block", _block(0))
+    size = F.count("*").over(Window.partitionBy("block"))
+    return store(blocks.select("node", "component", "block", "sole", size.alias("size")))
+
+
 def _meeting_blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
-    """A ``task`` for every two blocks that meet in a list, with those of their nodes that do.
+    """A ``task`` for every two blocks that meet in a list, unless both hold one and the same component alone.
 
-    A component that fills blocks by itself gets blocks of its own, and these need not meet each other.
+    The nodes in that list go to the task. Where they are most of their block, the block goes as one ``party``, so
+    that a long list has a row per block rather than per node.
     """
-    homes = _with_block_count(_homes(entries, block_shingles), F.xxhash64("home", "component"))
-    homes = homes.withColumn("sole_component", F.when(F.col("blocks") > 1, F.col("component"))).drop("group", "blocks")
-    blocks = _with_block_count(store(homes), F.xxhash64("home", "sole_component")).select("node", "sole_component", _block(0).alias("block"))
-    entries = store(entries.join(blocks, "node"))
-    present = entries.select("value", F.col("block").alias("other"), F.col("sole_component").alias("other_component")).distinct()
-    meetings = lookup_join(entries, present, "value").where(F.coalesce(F.col("sole_component") != F.col("other_component"), F.lit(True)))
-    return meetings.select(F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("task"), "node", "component").distinct()
+    blocks = _blocks_by_component(entries, block_shingles)
+    is_most = 2 * F.count("*").over(Window.partitionBy("value", "block")) >= F.col("size")
+    party = F.when(is_most, F.col("block")).otherwise(F.col("node")).alias("party")
+    parties = store(entries.join(blocks, "node").select("value", "block", "sole", party).distinct())
+    others = parties.selectExpr("value", "block AS other", "sole AS other_sole").distinct()
+    meetings = lookup_join(parties, others, "value").where("sole IS NULL OR NOT sole <=> other_sole")
+    task = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("task")
+    members = blocks.select(F.explode(F.array("block", "node")).alias("party"), "node", "component")
+    return lookup_join(meetings.select(task, "party").distinct(), members, "party").drop("party").distinct()
 
 
 def _edges(tasks: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
