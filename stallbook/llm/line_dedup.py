@@ -18,7 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import WHITE_SPACE, document_key, packed_once, store, text_or_empty, unpacked
+from stallbook.llm.corpus import (
+    WHITE_SPACE,
+    document_key,
+    packed_once,
+    store,
+    stored_meanwhile,
+    text_or_empty,
+    unpacked,
+)
 from stallbook.operators.fence import computed_once
 from stallbook.operators.joins import lookup_join
 
@@ -53,26 +61,33 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_length: int =
     """
     if not 0 <= max_edits < min_fuzzy_length:
         raise ValueError("max_edits must be 0 at least, and less than min_fuzzy_length")
-    lines = _lines(docs)
-    is_fuzzy = F.col("length") >= min_fuzzy_length
-    wide_keys = F.when(is_fuzzy, F.array(*[variant.key() for variant in _widest_variants(max_edits)]))
-    places = store(lines.select("place", F.unhex(F.md5("line")).alias("digest"), wide_keys.alias("keys")))
-    earliest = [F.min("place").alias("place"), F.first("keys").alias("keys"), F.count("*").alias("copies")]
-    distinct = store(places.groupBy("digest").agg(*earliest).withColumn("line_id", F.monotonically_increasing_id()))
-
-    copied = distinct.where("copies > 1").select("digest", F.col("place").alias("earlier"))
-    repeats = places.join(copied, "digest").where("earlier < place")
-    repeats = repeats.select("place", "earlier", F.lit(0).alias("edits")).distinct()
+    texts = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
+    repeats, suspects = _copies_and_suspects(_lines(texts), max_edits, min_fuzzy_length)
     if max_edits:
-        suspects = _shared(distinct.select("line_id", F.explode("keys").alias("key")))
-        suspects = store(distinct.join(suspects, "line_id", "left_semi").select("line_id", "place"))
-        repeats = repeats.unionByName(_near_repeats(store(lines.join(suspects, "place").distinct()), max_edits))
+        # The suspects grow with the corpus, so they are never broadcast.
+        holders = texts.join(suspects.select("place.document").hint("merge"), "document", "left_semi")
+        with stored_meanwhile(_lines(holders).join(suspects, "place").distinct()) as lines:
+            repeats = repeats.unionByName(store(_near_repeats(lines, max_edits)))
     return repeats.select("place.document", "place.line_no", "earlier", "edits")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    texts = docs.select(document_key().alias("document"), F.split(text_or_empty(), "\n").alias("lines"))
-    lines = texts.select("document", F.posexplode_outer("lines").alias("line_no", "line"))
+def _copies_and_suspects(lines: DataFrame, max_edits: int, min_fuzzy_length: int) -> tuple[DataFrame, DataFrame]:
+    """The exact repeats, and the ``place`` and a ``line_id`` of each other line that shares a widest variant."""
+    is_fuzzy = F.col("length") >= min_fuzzy_length
+    wide_keys = F.when(is_fuzzy, F.array(*[variant.key() for variant in _widest_variants(max_edits)])).alias("keys")
+    with stored_meanwhile(lines.select("place", F.unhex(F.md5("line")).alias("digest"), wide_keys)) as places:
+        earliest = [F.min("place").alias("place"), F.first("keys").alias("keys"), F.count("*").alias("copies")]
+        grouped = places.groupBy("digest").agg(*earliest).withColumn("line_id", F.monotonically_increasing_id())
+        with stored_meanwhile(grouped) as distinct:
+            copied = distinct.where("copies > 1").select("digest", F.col("place").alias("earlier"))
+            copies = places.join(copied, "digest").where("earlier < place").selectExpr("place", "earlier", "0 AS edits")
+            sharing = _shared(distinct.select("line_id", F.explode("keys").alias("key")))
+            suspects = distinct.join(sharing, "line_id", "left_semi").select("line_id", "place")
+            return store(copies.distinct()), store(suspects)
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select(F.struct("document", "line_no").alias("place"), _trimmed(F.col("line")).alias("line"))
     return computed_once(lines).where(F.col("line") != "").withColumn("length", F.length("line"))
 
