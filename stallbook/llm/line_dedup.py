@@ -13,14 +13,17 @@ variant also share each wider one around it, so narrowing only the shared varian
 from __future__ import annotations
 
 from itertools import combinations_with_replacement, product
+from os.path import commonprefix
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import (
     WHITE_SPACE,
     document_key,
+    in_batches,
     packed_once,
     store,
     stored_meanwhile,
@@ -112,9 +115,24 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     candidates = lookup_join(placed, earliest, "key").where("earlier < place").select("place", "earlier").distinct()
     others = lines.select(F.col("place").alias("earlier"), F.col("line").alias("other"))
     compared = candidates.join(lines, "place").join(others, "earlier")
-    measured = compared.withColumn("edits", F.levenshtein("line", "other", max_edits))
-    verified = measured.where("edits >= 0").groupBy("place").agg(F.min(F.struct("earlier", "edits")).alias("match"))
-    return verified.select("place", "match.*")
+
+    def distances(pairs: pa.StructArray) -> pa.Array:
+        return pa.array([edit_distance(*pair.values(), max_edits) for pair in pairs.to_pylist()], pa.int32())
+
+    pair = F.struct(F.make_valid_utf8("line").alias("line"), F.make_valid_utf8("other").alias("other"))
+    measured = compared.withColumn("edits", in_batches(lines.sparkSession, distances, pair, "int"))
+    match = F.min(F.struct("earlier", "edits")).alias("match")
+    return measured.where(F.col("edits") <= max_edits).groupBy("place").agg(match).select("place", "match.*")
+
+
+def edit_distance(first: str, second: str, most: int) -> int:
+    """The Levenshtein distance, or ``most + 1`` if it is larger. Unlike Spark's it takes linear time on long lines."""
+    if first == second:
+        return 0
+    if not most or abs(len(first) - len(second)) > most:
+        return most + 1
+    same = len(commonprefix([first, second]))
+    return 1 + min(edit_distance(first[same + a :], second[same + b :], most - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
 class _Variant(NamedTuple):
