@@ -63,7 +63,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def ranked(secret: Column, kind: Column) -> Column:
         rank = F.array_position(F.lit([*BASE_KINDS, "live"]), kind)
-        return F.struct(secret["start"].alias("start"), rank.alias("rank"), secret["end"].alias("end"), kind.alias("kind"))
+        fields = {"start": secret["start"], "rank": rank, "end": secret["end"], "kind": kind}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     base = those("kind", *BASE_KINDS)
     live = F.array_distinct(F.transform(those("verdict", "live"), lambda secret: ranked(secret, F.lit("live"))))

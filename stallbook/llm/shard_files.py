@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from pathlib import Path
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 from pyarrow import fs
@@ -56,8 +56,10 @@ class ShardFolder:
     """A folder of shards. It is complete once it has a manifest."""
 
     def __init__(self, location: str):
-        address = location.replace("s3a://", "s3://", 1) if urlsplit(location).scheme else Path(location).absolute()
-        self._system, self._path = fs.FileSystem.from_uri(address)
+        # Locations are spelled as for Spark, which escapes no characters.
+        address = quote(location.replace("s3a://", "s3://", 1), safe=":/@")
+        is_plain_path = not urlsplit(location).scheme
+        self._system, self._path = fs.FileSystem.from_uri(Path(location).absolute() if is_plain_path else address)
 
     def layout(self) -> Layout:
         with self._system.open_input_stream(f"{self._path}/{MANIFEST}") as stream:
