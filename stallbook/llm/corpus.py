@@ -23,6 +23,9 @@ WHITE_SPACE = " \t\n\v\f\r"
 # A batch of text takes some twenty times its size in arrays of words and hashes.
 BATCH_BYTES = "4m"
 
+# With a few hundred bytes to the row, some tens of megabytes.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``<name>.parquet`` of a corpus folder."""
@@ -59,6 +62,15 @@ def packed_once(docs: DataFrame) -> DataFrame:
     return rows.withColumn("repeat", repeat).where("repeat = 1").select("row", "document")
 
 
+def lookup_side(table: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A stored table, marked for a join with rows in which one key may be hot.
+
+    It is counted, and broadcast if that shows it to be small. Otherwise the join is held to a shuffle, in which
+    adaptive execution splits hot keys; left to itself it might first shuffle and then not split them.
+    """
+    return F.broadcast(table) if table.count() <= (max_rows or MAX_BROADCAST_ROWS) else table.hint("merge")
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have Spark hand text to Python a few megabytes at a time, unless the user has chosen a size."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"

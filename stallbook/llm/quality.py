@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import of_texts, packed, store, unpacked
+from stallbook.llm.corpus import lookup_side, of_texts, packed, store, unpacked
 from stallbook.llm.robust_covariance import distance, fit_mcd
 from stallbook.llm.text_statistics import NAMES, STATISTICS, text_statistics
 from stallbook.operators.fence import computed_once
@@ -75,7 +75,7 @@ def fit_norms(counts: DataFrame, support: float = 0.55, min_group_size: int = 30
     large = memberships.groupBy("group").agg(F.sum("count").alias("size")).where(F.col("size") >= min_group_size)
     narrowest = F.min_by("group", "width").alias("group")
     chosen = store(lookup_join(memberships, large, "group").groupBy("origin").agg(narrowest))
-    members = points.select("point", groups).join(chosen, "group", "left_semi")
+    members = points.select("point", groups).join(lookup_side(chosen), "group", "left_semi")
     return store(lookup_join(chosen, fit_mcd(members, _RESOLUTIONS, support), "group"))
 
 
@@ -86,7 +86,8 @@ def with_verdict(counts: DataFrame, norms: DataFrame, max_distance: float = MAX_
     Ids play no part, so null ids and repeated rows are judged like any others.
     """
     rows = packed(counts, origin=_origin(), point=F.when(~F.col("base_failed"), _point()))
-    rows = computed_once(rows).join(norms, "origin", "left").withColumn("distance", distance(len(_RESOLUTIONS)))
+    rows = computed_once(rows).join(lookup_side(norms), "origin", "left")
+    rows = rows.withColumn("distance", distance(len(_RESOLUTIONS)))
     kept = ~F.col("row.base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     return unpacked(rows, distance=F.col("distance"), kept=kept)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import store
+from stallbook.llm.corpus import lookup_side, store
 
 # A ring spans this much of ln(1 + squared distance).
 RING_WIDTH = 0.01
@@ -45,7 +45,7 @@ def fit_mcd(points: DataFrame, resolutions: Sequence[float], support: float) ->
 
     # The ridge bounds the determinant from below and every unsettled step lowers it, so this ends.
     while not (moving := estimates.where(~F.col("settled"))).isEmpty():
-        rings = _rings(points.join(moving, "group"), size)
+        rings = _rings(points.join(lookup_side(moving), "group"), size)
         improved = rings.groupBy("group", "start").applyInArrow(concentrate, _ESTIMATE)
         estimates = store(estimates.where("settled").unionByName(improved))
     best = F.min_by(F.struct("centre", "whitening"), F.struct(F.round("log_det", 6), "start")).alias("best")
