@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import store, text_or_empty
+from stallbook.llm.corpus import lookup_side, store, text_or_empty
 
 # The share of the lexicon behind each signature: all of it first, then half as much with every third one.
 SHARES = tuple(2 ** (-step / 3) for step in range(24))
@@ -52,8 +52,7 @@ def fingerprints(
     copies; that includes null and empty texts. Rows that agree in text and ``carry``, nulls included, give one row.
     """
     hashes = lexicon.select(F.xxhash64("term").alias("hash"), F.lit(True).alias("in_lexicon"))
-    if lexicon.count() <= MAX_BROADCAST_TERMS:
-        hashes = F.broadcast(hashes)
+    hashes = lookup_side(hashes, MAX_BROADCAST_TERMS)
     texts = docs.select(F.struct(*carry).alias("carried"), F.xxhash64(text_or_empty()).alias("text_hash"), "text")
     terms = texts.select("carried", "text_hash", F.posexplode(_distinct_terms()).alias("place", "term"))
     # A text's first term goes along in any case, so that a text without lexicon terms still gets its row.

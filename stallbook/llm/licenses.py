@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import document_key, store, text_or_empty
+from stallbook.llm.corpus import document_key, lookup_side, store, text_or_empty
 from stallbook.llm.license_texts import USAGES, known_texts
 from stallbook.operators.fence import computed_once
 from stallbook.session import local_frame
@@ -51,8 +51,6 @@ _COPYRIGHT = (
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
 _RESERVATION = "allrightsreserved"
 
-MAX_BROADCAST_DIGESTS = 200_000
-
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: ``license``, ``usage`` and ``text``. Add rows to it for licences of your own."""
@@ -100,8 +98,8 @@ def _digest(canonical: Column) -> Column:
 def _digests(catalogue: DataFrame) -> DataFrame:
     canonical = computed_once(catalogue.select("license", "usage", canonical_lines(F.col("text")).alias("canonical")))
     worded = canonical.where(F.col("canonical").rlike("[^\n]"))
-    digests = store(worded.select(_digest(F.col("canonical")).alias("digest"), "license", "usage").distinct())
-    return F.broadcast(digests) if digests.count() <= MAX_BROADCAST_DIGESTS else digests
+    digests = worded.select(_digest(F.col("canonical")).alias("digest"), "license", "usage")
+    return lookup_side(store(digests.distinct()))
 
 
 def _units(docs: DataFrame) -> DataFrame:

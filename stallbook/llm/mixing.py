@@ -9,7 +9,7 @@ Rates are then rounded by Pareto order sampling (Rosén, 1997): a document gets
 the fraction of its rate, and each source's copies add up to its target.
 
 Sources are rows of a DataFrame throughout, so there may be millions. Texts are never shuffled by this module unless
-the table of sources is too large for Spark to broadcast.
+the table of sources is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import WORD, packed, store, text_or_empty, unpacked
+from stallbook.llm.corpus import WORD, lookup_side, packed, store, text_or_empty, unpacked
 from stallbook.operators.running_totals import with_running_totals
 from stallbook.session import local_frame
 
@@ -29,7 +29,7 @@ TOLERANCE = 1e-4
 MAX_NEWTON_STEPS = 100
 # The line search tries these multiples of a Newton step, all in one pass.
 _STEP_LENGTHS = [2 ** (power / 2) for power in range(-16, 13)]
-# Documents are rounded up in this many classes of priority, which bounds the rows that one source puts into a task.
+# Documents are rounded up in this many classes of priority, which bounds the rows to be sorted for one source.
 _PRIORITIES = 1 << 16
 
 
@@ -58,7 +58,7 @@ class Mix:
         A row without words, or of a source that the plan lacks, gets no copy. The draw depends only on id, size and
         seed: reruns agree, and rows that are equal in those, null ids included, get the same number of copies.
         """
-        rows = _with_draws(sized, self.seed).join(self.sources, "origin", "left")
+        rows = _with_draws(sized, self.seed).join(lookup_side(self.sources), "origin", "left")
         rows = rows.withColumn("rate", _rate(F.col("tilt"), self.max_copies, self.length_power))
         rounded_up = F.coalesce(_priority() <= F.col("last_priority"), F.lit(False))
         results = {name: F.col(name) for name in ("source_size", "target", "rate")}
@@ -97,7 +97,7 @@ def plan_mix(
     lengths = store(rows.groupBy("origin", "size").agg(F.sum("size").alias("words")))
     targets = _targets(lengths, weights, scale, max_copies)
     tilts = _solve_dual(lengths, targets, max_copies, length_power)
-    rated = rows.join(tilts, "origin").withColumn("rate", _rate(F.col("tilt"), max_copies, length_power))
+    rated = rows.join(lookup_side(tilts), "origin").withColumn("rate", _rate(F.col("tilt"), max_copies, length_power))
     return Mix(store(tilts.join(_last_priorities(rated), "origin", "left")), max_copies, length_power, seed)
 
 
@@ -136,7 +136,7 @@ def _solve_dual(lengths: DataFrame, targets: DataFrame, max_copies: int, length_
         if unsolved.isEmpty():
             return state.drop("step", "solved")
         trials = F.array_distinct(F.transform(F.lit(_STEP_LENGTHS), lambda length: tilt + length * F.col("step")))
-        tried = lengths.join(unsolved, "origin").withColumn("tilt", F.explode(trials))
+        tried = lengths.join(lookup_side(unsolved), "origin").withColumn("tilt", F.explode(trials))
         rate = _rate(tilt, max_copies, length_power)
         slope = F.when((rate < max_copies) | (tilt == 0), rate * F.pow("size", length_power)).otherwise(0.0)
         derivatives = tried.groupBy("origin", "source_size", "target", "tilt").agg(
@@ -168,7 +168,7 @@ def _last_priorities(rated: DataFrame) -> DataFrame:
     classes = rated.groupBy("origin", "target", _priority().alias("priority")).agg(
         F.sum("size").alias("words"), F.sum(F.floor("rate") * F.col("size")).alias("certain")
     )
-    source = Window.partitionBy("origin")
-    extra = F.sum(F.when(F.isnotnull("priority"), F.col("words"))).over(source.orderBy("priority"))
-    halfway = classes.withColumn("halfway", F.sum("certain").over(source) + extra - F.col("words") / 2)
-    return halfway.where("halfway <= target").groupBy("origin").agg(F.max("priority").alias("last_priority"))
+    amounts = {"extra": F.when(F.isnotnull("priority"), F.col("words")), "whole": F.col("certain")}
+    ranked = with_running_totals(classes, F.col("priority"), amounts, ["origin"])
+    nearer = ranked.where("whole_total + extra - words / 2 <= target")
+    return nearer.groupBy("origin").agg(F.max("priority").alias("last_priority"))

@@ -64,7 +64,7 @@ def test_likeness_ignores_order_case_and_rare_terms_and_falls_with_real_changes(
 
 def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, cluster_like, lexicon, monkeypatch):
     expected = fingerprints(corpus(spark, TEXTS), lexicon).collect()
-    monkeypatch.setattr("stallbook.llm.fingerprints.MAX_BROADCAST_TERMS", 0)
+    monkeypatch.setattr("stallbook.llm.fingerprints.MAX_BROADCAST_TERMS", 1)
     docs = corpus(cluster_like, TEXTS)
     shuffled = fingerprints(docs, build_lexicon(docs, max_idf=5))
     assert "Broadcast" not in executed_plan(shuffled)

@@ -68,12 +68,13 @@ def test_rates_are_exponential_tilts_that_meet_the_targets(sized, scale, max_cop
         assert min(tilts) == pytest.approx(max(tilts))
 
 
-def test_rounding_follows_the_rates_and_not_the_partitioning(sized):
+def test_rounding_follows_the_rates_and_not_the_partitioning(sized, monkeypatch):
     weights = {"hot": 2.0, "a": 1.0}
     rows = plan_mix(sized, weights, 0.4).with_copies(sized).collect()
     for low, high in ((0.1, 0.5), (0.5, 0.8), (0.8, 1)):
         band = [row for row in rows if low <= row.rate < high]
         assert sum(row.copies - row.rate for row in band) / len(band) == pytest.approx(0, abs=0.06)
+    monkeypatch.setattr("stallbook.llm.corpus.MAX_BROADCAST_ROWS", 1)
     shuffled = sized.repartition(5, "size")
     again = plan_mix(shuffled, weights, 0.4).with_copies(shuffled).select("doc_id", "copies")
     assert_same_rows(again.collect(), [(row.doc_id, row.copies) for row in rows])
