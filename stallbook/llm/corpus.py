@@ -86,7 +86,10 @@ def in_batches(spark: SparkSession, function: Callable[[pa.Array], pa.Array], va
     use_small_batches(spark)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return function(batch)
+        result = function(batch)
+        # Idle workers are kept for later tasks, and would hold on to all that Arrow's pool has ever taken.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm import tokens
-from stallbook.llm.corpus import in_batches, read_table
+from stallbook.llm.corpus import read_table
 from stallbook.llm.licenses import scan_licenses
 from stallbook.llm.line_dedup import drop_repeated_lines
 from stallbook.llm.mixing import Mix, plan_mix, size_table
@@ -18,6 +13,7 @@ from stallbook.llm.near_duplicates import near_duplicate_groups
 from stallbook.llm.quality import quality_report
 from stallbook.llm.secret_patterns import BASE_KINDS
 from stallbook.llm.secret_scan import scan_secrets
+from stallbook.llm.tokens import round_trip
 from stallbook.llm.toxicity import fit_toxicity, with_toxicity
 from stallbook.llm.training_order import read_training_shards, write_training_shards
 from stallbook.operators.running_totals import with_running_totals
@@ -128,12 +124,7 @@ def with_token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode; add ``n_tokens`` and the SHA-256 of the ids (little-endian, 32 bits) and of ``decoded``."""
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": in_batches(docs.sparkSession, _id_digests, F.col("token_ids"), "string"),
+        "ids_sha256": F.sha2("id_bytes", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return tokens.decode(tokens.encode(docs)).withColumns(digests)
-
-
-def _id_digests(id_lists: pa.ListArray) -> pa.Array:
-    lists = np.split(id_lists.values.to_numpy().astype("<u4"), id_lists.offsets.to_numpy())[1:-1]
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in lists], pa.string())
+    return round_trip(docs).withColumns(digests).drop("id_bytes")

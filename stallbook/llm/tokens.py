@@ -9,11 +9,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import in_batches, of_texts
+from stallbook.llm.corpus import in_batches, of_texts, packed, unpacked
 from stallbook.llm.piece_model import PieceModel
+from stallbook.llm.words import as_binaries
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -44,3 +46,22 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     model = spark.sparkContext.broadcast(read_model(model_path))
     texts = in_batches(spark, lambda ids: PieceModel.load(model.value).decode(ids), F.col("token_ids"), "string")
     return encoded.withColumn("decoded", texts)
+
+
+def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two.
+
+    Also adds ``id_bytes``, the ids as little-endian 32-bit integers.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
+    columns = {"token_ids": "array<int>", "id_bytes": "binary", "decoded": "string"}
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        pieces = PieceModel.load(model.value)
+        ids = pieces.encode(texts)
+        id_bytes = as_binaries(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy()).cast(pa.binary())
+        return pa.StructArray.from_arrays([ids, id_bytes, pieces.decode(ids)], names=list(columns))
+
+    fields = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
+    rows = packed(docs, results=of_texts(docs, both_ways, f"struct<{fields}>"))
+    return unpacked(rows, **{name: F.col("results")[name] for name in columns})
