@@ -22,10 +22,6 @@ FEATURES = ("recency_feature", "frequency_feature", "monetary_feature")
 # K-means finds a local optimum, so it is started from each of these seeds and the best result kept.
 SEEDS = (1, 2, 3, 4)
 
-# The edge of a grid cell in standard deviations, and the fewest cells that can stand in for the customers.
-CELL_SIZE = 0.04
-MIN_CELLS = 2000
-
 Centres = list[list[float]]
 
 
@@ -56,10 +52,8 @@ def _with_features(customers: DataFrame) -> DataFrame:
 
 
 def _learn_centres(customers: DataFrame, clusters: int) -> Centres:
-    """K-means takes dozens of passes. One pass sums all customers up on a fine grid, and the rest read only that."""
-    points = _weighted_means(customers, [F.floor(F.col(name) / CELL_SIZE) for name in FEATURES])
-    if points.count() < MIN_CELLS:
-        points = _weighted_means(customers, [F.col(name) for name in FEATURES])
+    """K-means over all customers. Those with equal features are one point, weighted by their number."""
+    points = materialize(customers.groupBy(F.array(*FEATURES).alias("point")).agg(F.count("*").alias("weight")))
     few = points.take(clusters + 1)
     if len(few) <= clusters:
         return sorted(row.point for row in few)
@@ -70,11 +64,6 @@ def _learn_centres(customers: DataFrame, clusters: int) -> Centres:
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _weighted_means(customers: DataFrame, cell: list[Column]) -> DataFrame:
-    means = customers.groupBy(*cell).agg(F.array(*map(F.avg, FEATURES)).alias("point"), F.count("*").alias("weight"))
-    return materialize(means.select("point", "weight"))
-
-
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The index of the centre that is nearest to a customer's features."""
     candidates = [

@@ -14,9 +14,6 @@ from stallbook.plans.star.dimensions import build_dim_orders
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import FeedFrames, Feeds
 
-# Longer distances come from misplaced zip points rather than from real routes.
-FARTHEST_KM = 4000
-
 
 def predict_delays(feeds: FeedFrames, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """For each delivered order of the last ``holdout_days``: whether it was late, and how likely that seemed.
@@ -35,10 +32,11 @@ def predict_delays(feeds: FeedFrames, holdout_days: int = HOLDOUT_DAYS) -> DataF
         .agg(F.max("slow_seller").alias("slow_seller"), F.max("distance_km").alias("distance_km"))
     )
     per_order = with_track_record(orders, "state", "transit_days", "slow_state").join(slowest, "order_id", "left")
-    distance = F.when(F.col("distance_km") <= FARTHEST_KM, F.col("distance_km"))
+    # On a logarithmic scale a misplaced zip point can't outweigh all real routes.
+    distance = F.log1p("distance_km")
     features = {
         "promised_days": F.col("promised_days"),
-        "distance_km": distance,
+        "log_distance": distance,
         "unknown_distance": distance.isNull(),
         "slow_seller": F.col("slow_seller"),
         "slow_state": F.col("slow_state"),

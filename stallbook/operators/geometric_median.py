@@ -4,7 +4,8 @@ No task sees a group's points. They are aggregated into the cells of a log-polar
 centre, which leaves at most a few thousand weighted centroids per group, and Weiszfeld's iteration
 runs on those. Replacing points by centroids can only lower a sum of distances, so a lower bound for
 the centroids holds for the points too. A last scan measures the true sum against that bound; the rare
-group that misses the tolerance is done again on a finer grid around its first answer.
+group that misses the tolerance is done again on a finer grid around its first answer. An answer
+that remains unproven is never returned.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def geometric_medians(points: DataFrame, group: str, x: str, y: str) -> DataFram
         if centres.isEmpty():
             break
     else:
-        settled.append(centres)
+        unproven = [row["group"] for row in centres.orderBy("group").take(10)]
+        raise ArithmeticError(f"no median could be proven accurate for {group} {unproven}")
     medians = reduce(DataFrame.union, settled).select("group", "point_count", "at_x", "at_y", "mean_distance")
     return medians.toDF(group, "point_count", x, y, "mean_distance")
 

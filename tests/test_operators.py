@@ -124,3 +124,10 @@ def test_geometric_medians_of_hard_point_sets(spark):
         assert count == len(groups[name])
         assert mean_distance == pytest.approx(np.linalg.norm(groups[name] - (x, y), axis=1).mean(), abs=1e-9)
         assert mean_distance <= 1.01 * least_mean_distance(groups[name]) + 1e-6
+
+
+def test_a_median_that_cannot_be_proven_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr("stallbook.operators.geometric_median.CELL_SIZES", (100,))
+    points = local_frame(spark, [("town", n % 7, n % 11) for n in range(77)], "name string, x double, y double")
+    with pytest.raises(ArithmeticError, match="town"):
+        geometric_medians(points, "name", "x", "y")
