@@ -7,4 +7,5 @@ SELECT
     avg(epoch(delivered - shipped) / 86400) AS mean_transit_days,
     count(*) FILTER (delivered > promised) / count(*) AS delayed_share
 FROM order_lanes
+WHERE shipped IS NOT NULL
 GROUP BY seller_state, customer_state

@@ -13,7 +13,8 @@ SELECT
     count(*) AS order_count,
     count(*) FILTER (is_late) AS late_orders,
     count(*) FILTER (is_late AND NOT is_late_anyway) AS late_by_handling,
-    count(*) FILTER (is_late AND is_late_anyway) AS late_in_transit
+    count(*) FILTER (is_late AND is_late_anyway) AS late_in_transit,
+    count(*) FILTER (is_late AND is_late_anyway IS NULL) AS late_for_unknown_cause
 FROM outcomes
-WHERE COLUMNS(*) IS NOT NULL
+WHERE seller_id IS NOT NULL AND is_late IS NOT NULL
 GROUP BY seller_id

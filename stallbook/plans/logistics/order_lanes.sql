@@ -1,4 +1,4 @@
--- Each fully timed order once per route that it travels.
+-- Each order with a purchase, a delivery and a promise, once per route that it travels.
 -- uses: dim_orders
 SELECT *
 FROM (
@@ -15,4 +15,4 @@ FROM (
     JOIN raw_order_items USING (order_id)
     JOIN raw_sellers USING (seller_id)
 )
-WHERE COLUMNS(*) IS NOT NULL
+WHERE COLUMNS(* EXCLUDE (shipped)) IS NOT NULL

@@ -9,7 +9,7 @@ from stallbook.functions.delivery import DELIVERED, PROMISED, PURCHASED, SHIPPED
 from stallbook.functions.money import ratio
 from stallbook.functions.times import SECONDS_PER_DAY, date_of, days_between, seconds_between
 from stallbook.operators.joins import lookup_join
-from stallbook.plans.logistics.times import LANE, fully_timed_orders, order_lanes
+from stallbook.plans.logistics.times import LANE, order_lanes, orders_with_times
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import TIME
 
@@ -45,18 +45,21 @@ def promise_advice(trips: DataFrame, on_time_percent: int = 95) -> DataFrame:
 
 def delivery_promise_advice(spark: SparkSession, feed_dir: str, on_time_percent: int = 95) -> DataFrame:
     """How many days to promise on each route so that few deliveries are late, next to what is promised now."""
-    return promise_advice(order_lanes(Feeds(spark, feed_dir)), on_time_percent)
+    return promise_advice(order_lanes(Feeds(spark, feed_dir), [PURCHASED, DELIVERED, PROMISED]), on_time_percent)
 
 
 def late_delivery_causes(spark: SparkSession, feed_dir: str, handling_days: int = 3) -> DataFrame:
     """Split each seller's late orders into those that a quicker handover would have saved, and the carrier's.
 
     A late order is put down to handling if it would have been on time had it left within ``handling_days``.
+    Without a valid time of purchase or handover its cause is unknown.
     """
     feeds = Feeds(spark, feed_dir)
     overrun = seconds_between(PURCHASED, SHIPPED) - handling_days * SECONDS_PER_DAY
-    orders = fully_timed_orders(feeds).select(
-        "order_id", F.when(is_delayed(), seconds_between(PROMISED, DELIVERED) <= overrun).alias("by_handling")
+    orders = orders_with_times(feeds, [DELIVERED, PROMISED]).select(
+        "order_id",
+        is_delayed().alias("is_late"),
+        F.when(is_delayed(), seconds_between(PROMISED, DELIVERED) <= overrun).alias("by_handling"),
     )
     senders = feeds["order_items"].select("order_id", "seller_id").dropna().distinct()
     return (
@@ -64,8 +67,9 @@ def late_delivery_causes(spark: SparkSession, feed_dir: str, handling_days: int
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("order_count"),
-            F.count("by_handling").alias("late_orders"),
+            F.count_if("is_late").alias("late_orders"),
             F.count_if("by_handling").alias("late_by_handling"),
             F.count_if(~F.col("by_handling")).alias("late_in_transit"),
+            F.count_if(F.col("is_late") & F.isnull("by_handling")).alias("late_for_unknown_cause"),
         )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,18 @@ QUANTILE_ACCURACY = 1000
 POOR_SCORE = 2
 
 
-def fully_timed_orders(feeds: FeedFrames) -> DataFrame:
-    """The orders whose purchase, handover, delivery and promise are all known."""
-    return build_dim_orders(feeds).dropna(subset=[PURCHASED, SHIPPED, DELIVERED, PROMISED])
+def orders_with_times(feeds: FeedFrames, times: Sequence[str]) -> DataFrame:
+    """The orders for which all of these times are known."""
+    return build_dim_orders(feeds).dropna(subset=list(times))
 
 
-def order_lanes(feeds: FeedFrames) -> DataFrame:
-    """Each fully timed order once per route, from a seller's state to a customer's, that it travels."""
+def order_lanes(feeds: FeedFrames, times: Sequence[str] = (PURCHASED, SHIPPED, DELIVERED, PROMISED)) -> DataFrame:
+    """Each order with these times, once per route, from a seller's state to a customer's, that it travels."""
     customer_states = feeds["customers"].select("customer_id", cut_to_width("customer_state")).dropna().distinct()
     seller_states = feeds["sellers"].select("seller_id", cut_to_width("seller_state")).dropna().distinct()
     origins = lookup_join(feeds["order_items"], seller_states, "seller_id").select("order_id", "seller_state")
-    return lookup_join(fully_timed_orders(feeds), customer_states, "customer_id").join(origins.distinct(), "order_id")
+    destinations = lookup_join(orders_with_times(feeds, times), customer_states, "customer_id")
+    return destinations.join(origins.distinct(), "order_id")
 
 
 def delivery_lane_performance(spark: SparkSession, feed_dir: str) -> DataFrame:

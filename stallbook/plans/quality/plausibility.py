@@ -44,16 +44,20 @@ def order_sequence_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def unlikely_prices(items: DataFrame, factor: int = 10) -> DataFrame:
-    """Each price of a product that isn't positive, or is more than ``factor`` times off the product's median."""
-    price, median = F.col("price"), F.col("median").cast("decimal(11,3)")
+    """Each price that isn't positive, or is more than ``factor`` times off its product's median.
+
+    Items without a product have no median, so only their sign is tested.
+    """
+    product_id = F.col("product.product_id")
+    price, median = F.col("price"), F.when(product_id.isNotNull(), F.col("median").cast("decimal(11,3)"))
     problem = (
         F.when(price <= 0, "not positive")
         .when((median > 0) & (price > factor * median), "too high")
         .when(factor * price < median, "too low")
     )
     return (
-        counts_with_quartiles(items, "product_id", "price")
-        .select("product_id", price, median, problem, "count")
+        counts_with_quartiles(items.withColumn("product", F.struct("product_id")), "product", "price")
+        .select(product_id, price, median, problem, "count")
         .toDF("product_id", "price", "median_price", "problem", "item_rows")
         .where(F.isnotnull("problem"))
     )

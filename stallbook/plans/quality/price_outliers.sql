@@ -9,11 +9,12 @@ SELECT * FROM (
             WHEN 10 * price < median_price THEN 'too low'
         END AS problem,
         count(*) AS item_rows
-    FROM (
-        SELECT *, CAST(median(CAST(price AS DOUBLE)) OVER (PARTITION BY product_id) AS DECIMAL(11, 3)) AS median_price
+    FROM raw_order_items
+    LEFT JOIN (
+        SELECT product_id, CAST(median(CAST(price AS DOUBLE)) AS DECIMAL(11, 3)) AS median_price
         FROM raw_order_items
-        WHERE product_id IS NOT NULL
-    )
+        GROUP BY product_id
+    ) USING (product_id)
     GROUP BY ALL
 )
 WHERE problem IS NOT NULL

@@ -83,6 +83,17 @@ def sales(*purchases: tuple[str | None, str, str | None, str | None]) -> dict[st
     }
 
 
+def delivered(*files: tuple) -> dict[str, list[dict]]:
+    """The two tables behind files given as (delivery, feed, header, *records), which were received in this order."""
+    tables: dict[str, list[dict]] = {"feed_files": [], "feed_lines": []}
+    for file_id, (delivery_id, feed, header, *records) in enumerate(files):
+        file = {"file_id": file_id, "delivery_id": delivery_id, "feed": feed, "header_line": header}
+        tables["feed_files"].append({**file, "received_at": datetime(2024, 3, 1, 0, file_id)})
+        for record in records:
+            tables["feed_lines"].append({"line_id": len(tables["feed_lines"]), "file_id": file_id, "raw_line": record})
+    return tables
+
+
 # Times that tie, fall into the hour that daylight saving skips, and sit on the edges of days and months.
 _GOOD_TIMES = [
     f"{day} {clock}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -9,8 +10,9 @@ import pytest
 from stallbook.jobs import JOBS
 from stallbook.plain_sql import plain_sql
 from stallbook.plans.load.upkeep import read_table
+from stallbook.sources.feeds import ORDER_TIMES
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
-from tests.made_up import sales
+from tests.made_up import delivered, sales
 
 DAY = "2023-01-01 10:00:00"
 
@@ -92,3 +94,111 @@ def test_the_study_stores_its_findings_in_full(spark, warehouse, awkward_dir):
     JOBS["exploration_report"](spark, awkward_dir, warehouse.location)
     for table, job in (("study_orders_preview", "orders_preview"), ("study_score_boxes", "review_box_by_timeliness")):
         assert_matches_sql(read_table(spark, warehouse.location, table), awkward_dir, plain_sql(job))
+
+
+def timed_order(order_id: str, *days: int | None, **more: str) -> dict:
+    """An order that was bought, approved, handed over, delivered and promised on these days of January."""
+    times = {name: day and f"2023-01-{day:02} 00:00:00" for name, day in zip(ORDER_TIMES, days, strict=True)}
+    return {"order_id": order_id, "customer_id": "c", **times, **more}
+
+
+def test_late_orders_without_a_handover_have_an_unknown_cause_and_still_count_for_promises(answer, export):
+    orders = [
+        timed_order("punctual", 1, 1, 2, 5, 10),
+        timed_order("slow seller", 1, 1, 8, 12, 10),
+        timed_order("slow carrier", 1, 1, 2, 15, 10),
+        timed_order("no handover", 1, 1, None, 21, 10),
+        timed_order("no purchase", None, 1, 2, 11, 10),
+        timed_order("under way", 1, 1, 2, None, 10),
+    ]
+    folder = export(
+        raw_orders=orders,
+        raw_order_items=[{"order_id": order["order_id"], "seller_id": "s"} for order in orders * 2],
+        raw_customers=[{"customer_id": "c", "customer_state": "BB"}],
+        raw_sellers=[{"seller_id": "s", "seller_state": "AA"}],
+    )
+    assert answer("late_delivery_causes", folder, "*") == [("s", 5, 4, 1, 1, 2)]
+    assert answer("delivery_promise_advice", folder, "*") == [("AA", "BB", 4, 0.25, 9.0, 20)]
+
+
+def test_a_step_is_out_of_sequence_against_the_latest_earlier_one(answer, export):
+    folder = export(raw_orders=[timed_order("fine", 1, 1, None, 2, 1), timed_order("muddled", 5, 9, 6, 7, 1)])
+    found = answer("order_sequence_audit", folder, "order_id", "step", "seconds_too_early")
+    assert_same_rows(found, [("muddled", ORDER_TIMES[2], 3 * 86400), ("muddled", ORDER_TIMES[3], 2 * 86400)])
+
+
+def test_an_order_is_overdue_from_the_day_after_its_promise_until_it_arrives(answer, export):
+    orders = [
+        timed_order("late", 1, 1, 1, 6, 3),
+        timed_order("waiting", 1, 1, 1, None, 8, order_status=" Shipped"),
+        timed_order("cancelled", 1, 1, 1, None, 2, order_status="canceled"),
+    ]
+    expected = [(1, 2, 0, 2, 0), (4, 0, 0, 2, 1), (6, 0, 1, 1, 0), (9, 0, 0, 1, 1)]
+    found = answer("order_backlog", export(raw_orders=orders), "*")
+    assert_same_rows(found, [(date(2023, 1, day), *counts) for day, *counts in expected])
+
+
+def test_reviews_are_averaged_per_order_and_then_per_band_of_delay(answer, export):
+    arrivals = {"a": 9, "b": 10, "c": 12, "d": None, "e": 20}
+    scores = [("a", 5), ("b", 1), ("b", 2), ("c", 4), ("d", 1)]
+    folder = export(
+        raw_orders=[timed_order(order, 1, 1, 1, day, 10) for order, day in arrivals.items()],
+        raw_reviews=[{"order_id": order, "review_score": score} for order, score in scores],
+    )
+    expected = [(-3, 1, 5.0, 0.0), (0, 2, 2.75, 0.5), (None, 1, 1.0, 1.0)]
+    assert_same_rows(answer("review_score_by_delay", folder, "*"), expected)
+
+
+def test_prices_are_judged_by_their_products_median_or_else_by_their_sign(answer, export):
+    prices = [("p", "10.00")] * 4 + [("p", "0.99"), ("p", "1.00"), ("p", "100.00"), ("p", "100.01"), ("p", "100.01")]
+    prices += [(None, "-5.00"), (None, "1.00"), (None, "900.00")]
+    folder = export(raw_order_items=[{"order_id": "o", "product_id": name, "price": price} for name, price in prices])
+    assert_same_rows(
+        answer("price_outliers", folder, "problem", "product_id", "median_price", "item_rows"),
+        [("not positive", None, None, 1), ("too high", "p", 10, 2), ("too low", "p", 10, 1)],
+    )
+
+
+def test_a_city_is_spelled_the_commonest_way_of_its_own_state(answer, export):
+    places = [("AA", "Belém")] * 2 + [("AA", "BELEM "), ("AA", "Belam"), ("BB", "belem")]
+    customers = [{"customer_id": "c", "customer_state": state, "customer_city": city} for state, city in places]
+    assert answer("city_spelling_variants", export(raw_customers=customers), "*") == [("AA", "BELEM ", 1, "Belém")]
+
+
+def test_a_file_is_resent_only_if_its_delivery_has_the_same_records_already(answer, export):
+    files = [(1, "Id", "a", "b"), (1, "ID", "b", "a"), (1, "id", "a", "a"), (2, "id", "a", "b"), (1, "no", "a", "b")]
+    folder = export(**delivered(*[(delivery, "sellers", *lines) for delivery, *lines in files]))
+    assert answer("csv_resent_files", folder, "*") == [(1, 1, "sellers", 0, 2)]
+
+
+def test_merged_accounts_are_one_buyer_whose_shared_order_counts_once(answer, export):
+    tables = sales(("ann", "o1", DAY, "10.00"), ("bea", "o2", DAY, "5.00"), ("cal", "o3", DAY, "1.00"))
+    tables["raw_customers"].append({"customer_id": "o1", "customer_unique_id": "bea"})
+    found = answer("buyer_rfm", export(**tables), "group_id", "frequency", "monetary")
+    assert_same_rows(found, [("ann", 2, 15), ("cal", 1, 1)])
+
+
+def test_score_ranges_and_the_audience_of_five_customers(answer, export):
+    purchases = [(f"u{n}", f"o{n}{k}", f"2023-01-0{n} 10:00:00", "10.00") for n in range(1, 6) for k in range(n)]
+    tables = sales(*purchases)
+    for item, product in zip(reversed(tables["raw_order_items"]), ["toy", "book", "toy"], strict=False):
+        item["product_id"] = product
+    catalogue = [{"product_id": product, "product_category_name": f"{product}s"} for product in ("toy", "book")]
+    folder = export(**tables, raw_products=catalogue)
+    assert answer("campaign_audience", folder, "*") == [("u5", "Champions", 0, 5, 50, "toys", 20)]
+    values = [(n, {"recency": 5 - n, "frequency": n, "monetary": 10 * n}) for n in range(1, 6)]
+    expected = [(measure, score, 1, value, value) for score, own in values for measure, value in own.items()]
+    assert_same_rows(answer("rfm_score_ranges", folder, "*"), expected)
+
+
+def test_a_category_counts_an_orders_delay_and_review_once_however_many_items_it_has(answer, export):
+    items = [("late", "p"), ("late", "p"), ("punctual", "p"), ("punctual", "unlisted")]
+    folder = export(
+        raw_orders=[timed_order("late", 1, 1, 1, 12, 10), timed_order("punctual", 1, 1, 1, 5, 10)],
+        raw_customers=[{"customer_id": "c", "customer_unique_id": "ann"}],
+        raw_order_items=[{"order_id": o, "product_id": p, "price": 4, "freight_value": 1} for o, p in items],
+        raw_products=[{"product_id": "p", "product_category_name": "toys"}],
+        raw_reviews=[{"order_id": "late", "review_score": 1}, {"order_id": "punctual", "review_score": 4}],
+    )
+    expected = [("toys", 3, 2, 1, 15, 7.5, 1, 2.5), (None, 1, 1, 1, 5, 5.0, 0, 4.0)]
+    assert_same_rows(answer("category_scorecard", folder, "*"), expected)
