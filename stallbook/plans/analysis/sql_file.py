@@ -19,7 +19,7 @@ from stallbook.sources.warehouse import Warehouse
 
 STARTER_FILE = "starter_analyses.sql"
 
-RESULT_COLUMNS = "statement_no int, status string, error string, row_order bigint, result_row string"
+RESULT_COLUMNS = "statement_no int, statement string, status string, error string, row_order bigint, result_row string"
 
 # Spark's type for one date minus another. Warehouse SQL expects a number of days, so that is what is shown.
 _DATE_DIFFERENCE = DayTimeIntervalType(DayTimeIntervalType.DAY)
@@ -65,17 +65,18 @@ def _result_rows(session: SparkSession, statement: str) -> DataFrame:
 def run_sql_file(spark: SparkSession, warehouse_dir: str, sql_file: str | None = None) -> DataFrame:
     """Run a file of semicolon-separated statements on a loaded warehouse, going on past failures.
 
-    Each result row comes back as JSON; a statement that fails or returns nothing has one row without
-    it. Without a file, the starter analyses are run.
+    Each result row comes back as JSON, next to its statement; a statement that fails or returns nothing
+    has one row without it. Without a file, the starter analyses are run.
     """
     starter = resources.files(__package__) / STARTER_FILE
     script = Files(spark).read_text(sql_file) if sql_file else starter.read_text(encoding="utf-8")
     results, without_rows = [], []
-    for number, outcome in enumerate(run_statements(Warehouse(spark, warehouse_dir), script), 1):
+    outcomes = run_statements(Warehouse(spark, warehouse_dir), script)
+    for number, (text, outcome) in enumerate(zip(split_statements(script), outcomes, strict=True), 1):
         if outcome.error or outcome.rows.isEmpty():
-            without_rows.append((number, "failed" if outcome.error else "done", outcome.error, None, None))
+            without_rows.append((number, text, "failed" if outcome.error else "done", outcome.error, None, None))
         else:
-            results.append(outcome.rows.select(F.lit(number), F.lit("done"), F.lit(None), "*"))
+            results.append(outcome.rows.select(F.lit(number), F.lit(text), F.lit("done"), F.lit(None), "*"))
     report = reduce(DataFrame.union, results, local_frame(spark, without_rows, RESULT_COLUMNS))
     return report.orderBy("statement_no", "row_order")
 

@@ -1,5 +1,8 @@
 -- Starter analyses in Spark SQL, which run_sql_file runs when it is given no file.
 -- Copy this file and add your own; every warehouse table is a view under its name.
+-- Two things differ from most warehouses' SQL, and the last statement shows both:
+--   One date minus another is an interval. Write datediff(later, earlier) for a number of days.
+--   Nulls sort as the smallest value, not the largest. Write NULLS FIRST or NULLS LAST where it matters.
 
 -- What does each order status account for?
 WITH baskets AS (
@@ -32,3 +35,12 @@ GROUP BY customer_state;
 SELECT seller_state, count(*) AS addresses, count_if(geolocation_lat IS NULL) AS without_point
 FROM dim_sellers LEFT JOIN dim_geolocation ON seller_zip_code_prefix = geolocation_zip_code_prefix
 GROUP BY seller_state;
+
+-- Who has not bought for the longest, those without a known purchase date first?
+SELECT
+    customer_unique_id,
+    datediff((SELECT max(order_purchase_timestamp) FROM fact_order_items), max(order_purchase_timestamp)) AS idle_days
+FROM fact_order_items
+GROUP BY customer_unique_id
+ORDER BY idle_days DESC NULLS FIRST, customer_unique_id
+LIMIT 10;

@@ -55,7 +55,8 @@ def test_statements_run_in_order_and_past_failures(spark, loaded_warehouse, awkw
 
 def test_the_starter_analyses_run_on_a_fresh_load(spark, data_dir):
     rows = sql_file.analysis_file_run(spark, data_dir("sf0.001")).collect()
-    assert {(row.statement_no, row.status) for row in rows if row.result_row} == {(n, "done") for n in (1, 2, 3, 4)}
+    assert {(row.statement_no, row.status) for row in rows if row.result_row} == {(n, "done") for n in range(1, 6)}
+    assert all(("datediff((" in row.statement) == (row.statement_no == 5) for row in rows)
     by_status = [json.loads(row.result_row) for row in rows if row.statement_no == 1]
     ((_, revenue, orders, _),) = sql_rows(data_dir("sf0.001"), plain_sql("kpi_summary"))
     assert sum(status["orders"] for status in by_status) == orders
