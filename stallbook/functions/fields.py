@@ -16,29 +16,43 @@ INTEGER_PATTERN = r"\A-?[0-9]++\z"
 NUMBER_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 # The types that a bulk load is strict about, and how their values must be written.
-STRICT_TYPES = {"smallint": INTEGER_PATTERN, "int": INTEGER_PATTERN, AMOUNT: NUMBER_PATTERN}
+STRICT_TYPES = {"smallint": INTEGER_PATTERN, "int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, AMOUNT: NUMBER_PATTERN}
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
+def _field_pattern(delimiter: str, stray_quotes: bool) -> str:
+    """Possessive quantifiers keep matching linear and off the stack, however long a field is."""
+    bare = rf'(?!")[^{delimiter}]*+' if stray_quotes else rf'[^"{delimiter}]*+'
+    return rf'"[^"]*+(?:""[^"]*+)*+"|{bare}'
 
-def is_well_quoted(line: Column) -> Column:
-    """Whether each field of a record is either free of double quotes or enclosed in them, inner ones doubled."""
-    return line.rlike(_RECORD)
 
+def is_well_quoted(line: Column, delimiter: str = ",", stray_quotes: bool = False) -> Column:
+    """Whether each field of a record is either free of double quotes or enclosed in them, inner ones doubled.
+
+    With ``stray_quotes``, a field that doesn't begin with a quote may hold any.
+    """
+    field = _field_pattern(delimiter, stray_quotes)
+    return line.rlike(rf"\A(?:{field})(?:[{delimiter}](?:{field}))*+\z")
 
-def split_record(line: Column) -> Column:
-    """The unquoted fields of a comma-separated record; null if the record is null or badly quoted.
+
+def split_record(line: Column, delimiter: str = ",", stray_quotes: bool = False) -> Column:
+    """The unquoted fields of a record; null if the record is null or badly quoted.
 
     ``from_csv`` is no help here: it repairs bad quoting silently and needs the field count up front.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        is_well_quoted(line), F.transform(quoted_fields, _unquote)
+    ended_field = F.lit(f"({_field_pattern(delimiter, stray_quotes)})[{delimiter}]")
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), ended_field, 1)
+    return F.when(~line.contains('"'), F.split(line, f"\\{delimiter}")).when(
+        is_well_quoted(line, delimiter, stray_quotes), F.transform(quoted_fields, _unquote)
     )
 
 
+def enclose(text: Column, delimiter: str) -> Column:
+    """Text as a field: in double quotes, inner ones doubled, if it holds the delimiter, a quote or a line break."""
+    special = text.contains(delimiter) | text.contains('"') | text.contains("\n") | text.contains("\r")
+    enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(special, enclosed).otherwise(text)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -65,7 +79,14 @@ def null_if_missing(field: Column) -> Column:
 def number_problem(field: Column, data_type: Column) -> Column:
     """Why ``field`` can't be loaded as one of the ``STRICT_TYPES``; null if it can, or is missing."""
     problem = F.when(null_if_missing(field).isNull(), F.lit(None))
-    for name, pattern in STRICT_TYPES.items():
-        reason = F.when(~field.rlike(pattern), "invalid number").when(field.try_cast(name).isNull(), "overflow")
-        problem = problem.when(data_type == name, reason)
+    for name in STRICT_TYPES:
+        problem = problem.when(data_type == name, value_problem(field, name))
     return problem
+
+
+def value_problem(field: Column, data_type: str) -> Column:
+    """Why a field that isn't missing can't be loaded as ``data_type``; null if it can."""
+    is_unreadable = field.try_cast(data_type).isNull()
+    if data_type in STRICT_TYPES:
+        return F.when(~field.rlike(STRICT_TYPES[data_type]), "invalid number").when(is_unreadable, "overflow")
+    return F.when(is_unreadable, "invalid number" if data_type.startswith(("double", "decimal")) else "invalid value")

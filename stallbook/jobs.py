@@ -12,10 +12,21 @@ from stallbook.plans.customers import campaigns, cohorts, identity, rfm, segment
 from stallbook.plans.dashboard import extracts, sheets, views
 from stallbook.plans.deliveries import errors, ingest, inspection, resent
 from stallbook.plans.exploration import distributions, lateness, profiles, study
-from stallbook.plans.load import colocated, delivered_sales, incremental, order_changes, refresh, schema, staged, upkeep
+from stallbook.plans.load import (
+    colocated,
+    delivered_dimensions,
+    delivered_sales,
+    diagnosis,
+    incremental,
+    order_changes,
+    refresh,
+    schema,
+    staged,
+    upkeep,
+)
 from stallbook.plans.logistics import backlog, places, promises, times
 from stallbook.plans.markets import categories, payments, trends
-from stallbook.plans.quality import drift, keys, plausibility, totals, values
+from stallbook.plans.quality import drift, keys, load_diff, plausibility, totals, values
 from stallbook.plans.sellers import performance, rankings
 from stallbook.plans.star import summaries
 from stallbook.streaming import csv_ingest, daily_kpis, fact_load, order_status, weekly_reviews
@@ -41,20 +52,28 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         incremental.fact_incremental_load,
         incremental.rfm_incremental_refresh,
         delivered_sales.delivered_sales_load,
+        delivered_dimensions.delivered_dimensions_load,
     ),
     "Working on a loaded warehouse": (
         report.run_report,
         sql_file.run_sql_file,
         extracts.refresh_extracts,
+        sheets.read_sheet,
         views.query_view,
         rfm.refresh_stored_rfm,
         colocated.monthly_sales_by_status,
         drift.fact_drift_audit,
+        load_diff.compare_warehouses,
+        staged.export_table,
         staged.load_staging_files,
+        diagnosis.failed_load_errors,
+        diagnosis.latest_stored_error,
+        delivered_dimensions.quarantined_dimension_lines,
         upkeep.read_table,
         upkeep.publish_views,
         upkeep.compact_table,
         upkeep.superseded_folders,
+        upkeep.reclaim_space,
     ),
     "CSV deliveries": (
         inspection.csv_delivery_check,

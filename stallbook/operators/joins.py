@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.session import shuffle_partitions
+
+# A key is salted once it has this many rows, as far as a sample tells. No table this small has a key worth it.
+HOT_KEY_ROWS = 50_000
+SMALL_TABLE_BYTES = 8 * 2**20
+_SAMPLED_SHARE = 0.002
+_MOST_HOT_KEYS = 100
+
+# Up to this many keys are looked up through a filter on the scan, and more by a join.
+FEW_KEYS = 256
+
 
 def lookup_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate that has one row, or a few, per ``key``.
@@ -18,6 +31,52 @@ def lookup_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
 
 
+def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
+    """The commonest values of a text column, if they are hot, each with the number of parts to split it into.
+
+    Adaptive execution finds a hot partition by its bytes, and copies of one row compress a hundredfold. This goes
+    by rows. The sample decides only how a join is spread over tasks, never what it returns.
+    """
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < SMALL_TABLE_BYTES:
+        return {}
+    counts = rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    parts = F.floor(F.col("count") / (_SAMPLED_SHARE * HOT_KEY_ROWS))
+    hot = counts.where(parts > 0).orderBy(F.desc("count"), key).limit(_MOST_HOT_KEYS).select(key, parts).collect()
+    # Parts fall on partitions at random, so it takes several for each to fill them evenly.
+    return {value: 4 * min(parts, shuffle_partitions(rows.sparkSession)) for value, parts in hot}
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, hot: Mapping[str, int], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join with each of the ``hot_keys`` of ``rows`` split by ``row_id``, and its ``other`` rows sent to every part.
+
+    All other keys stay as they are, and so end up in the partitions where a plain join would put them.
+    """
+    parts = F.create_map(*[F.lit(entry) for pair in hot.items() for entry in pair])[F.col(key)]
+
+    def salted(part: Column) -> Column:
+        return F.coalesce(F.concat(F.col(key), F.lit("\0"), part.cast("string")), key)
+
+    left = rows.withColumn("_salted", salted(F.pmod(F.xxhash64(row_id), parts)))
+    right = other.withColumn("_part", F.explode_outer(F.sequence(F.lit(0), parts - 1)))
+    right = right.withColumn("_salted", salted(F.col("_part"))).drop(key, "_part")
+    return left.join(right, "_salted", how).drop("_salted")
+
+
+def with_few_keys_pushed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """If ``wanted`` has few keys, filter ``rows`` by them in a form that Parquet can test against its page index."""
+    keys = [row[key] for row in wanted.select(key).distinct().take(FEW_KEYS + 1)]
+    return rows.where(_is_any(F.col(key), keys)) if len(keys) <= FEW_KEYS else rows
+
+
+def _is_any(key: Column, values: Sequence[object]) -> Column:
+    """For a long ``IN`` list Parquet would test only the range from its least value to its greatest."""
+    if len(values) > 1:
+        return _is_any(key, values[::2]) | _is_any(key, values[1::2])
+    return key.eqNullSafe(values[0]) if values else F.lit(False)
+
+
 def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` whose keys, nulls included, occur in ``wanted``. A small ``wanted`` spares the shuffle."""
     wanted_keys = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import average_order_value, total
 from stallbook.operators.joins import lookup_join
 from stallbook.operators.ranking import ascending, descending, sort_key, top_rows
-from stallbook.plans.customers.rfm import MEASURES, SCORES, rfm_scores
+from stallbook.plans.customers.rfm import MEASURES, SCORES, rfm_measures, rfm_scores
 from stallbook.plans.star.dimensions import CUSTOMER, build_dim_customers
-from stallbook.plans.star.sales import customer_sales, order_sales
+from stallbook.plans.star.sales import customer_sales, order_totals
 from stallbook.sources.feeds import Feeds
 
 # The titles under which the analyses appear in reports.
@@ -40,12 +40,12 @@ def sales_by_state(sales: DataFrame, customers: DataFrame, count: int = 10) -> D
     return _titled(SALES_BY_STATE, top_rows(states, count, key))
 
 
-def highest_rfm_scores(sales: DataFrame, count: int = 10) -> DataFrame:
+def highest_rfm_scores(measures: DataFrame, count: int = 10) -> DataFrame:
     """The customers with the highest monetary, frequency and recency score numbers.
 
     As 1 is the best score, these are the weakest customers; ``rfm_best_customers`` lists the strongest.
     """
-    scored = rfm_scores(sales).select(CUSTOMER, *MEASURES, *SCORES)
+    scored = rfm_scores(measures).select(CUSTOMER, *MEASURES, *SCORES)
     key = sort_key(*map(descending, reversed(SCORES)), ascending(CUSTOMER))
     return _titled(TOP_RFM_CUSTOMERS, top_rows(scored, count, key))
 
@@ -56,7 +56,7 @@ def _titled(title: str, rows: DataFrame) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The headline figures: total revenue, number of orders and average order value."""
-    return headline_figures(order_sales(Feeds(spark, feed_dir)))
+    return headline_figures(order_totals(Feeds(spark, feed_dir)))
 
 
 def top_states_by_revenue(spark: SparkSession, feed_dir: str, count: int = 10) -> DataFrame:
@@ -67,4 +67,4 @@ def top_states_by_revenue(spark: SparkSession, feed_dir: str, count: int = 10) -
 
 def rfm_top_customers(spark: SparkSession, feed_dir: str, count: int = 10) -> DataFrame:
     """The customers with the highest RFM score numbers, where 1 is best."""
-    return highest_rfm_scores(customer_sales(Feeds(spark, feed_dir)), count)
+    return highest_rfm_scores(rfm_measures(customer_sales(Feeds(spark, feed_dir))), count)

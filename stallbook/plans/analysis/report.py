@@ -5,19 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.functions.money import TOTAL
 from stallbook.plans.analysis import headline
+from stallbook.plans.customers.rfm import purchase_totals, with_recency
 from stallbook.plans.load.refresh import temporary_warehouse
 from stallbook.plans.star.sales import ITEM_DETAILS, sale_rows, with_revenue
 from stallbook.scratch import materialize
 from stallbook.session import error_summary, local_frame
 from stallbook.sources.feeds import Feeds
 from stallbook.sources.tables import DIM_CUSTOMERS, FACT_ORDER_ITEMS
-from stallbook.sources.warehouse import TableReader, Warehouse
+from stallbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +30,25 @@ REPORT_COLUMNS = (
 )
 
 
-def _stored_sales(read: TableReader) -> DataFrame:
-    return with_revenue(read(FACT_ORDER_ITEMS))
+class StoredSales:
+    """One state of a warehouse: each table is opened once, and what several analyses need is computed once."""
 
+    def __init__(self, warehouse: Warehouse):
+        self.read = cache(warehouse.read_bucketed)
 
-ANALYSES: dict[str, Callable[[TableReader], DataFrame]] = {
-    headline.KPIS: lambda read: headline.headline_figures(_stored_sales(read)),
-    headline.SALES_BY_STATE: lambda read: headline.sales_by_state(_stored_sales(read), read(DIM_CUSTOMERS)),
-    headline.TOP_RFM_CUSTOMERS: lambda read: headline.highest_rfm_scores(_stored_sales(read)),
+    @property
+    def items(self) -> DataFrame:
+        return with_revenue(self.read(FACT_ORDER_ITEMS))
+
+    @cached_property
+    def per_customer(self) -> DataFrame:
+        return materialize(purchase_totals(self.items)).withColumn("revenue", F.col("monetary"))
+
+
+ANALYSES: dict[str, Callable[[StoredSales], DataFrame]] = {
+    headline.KPIS: lambda sales: headline.headline_figures(sales.items),
+    headline.SALES_BY_STATE: lambda sales: headline.sales_by_state(sales.per_customer, sales.read(DIM_CUSTOMERS)),
+    headline.TOP_RFM_CUSTOMERS: lambda sales: headline.highest_rfm_scores(with_recency(sales.per_customer)),
 }
 
 
@@ -65,9 +78,8 @@ def run_report(spark: SparkSession, warehouse_dir: str, analyses: Sequence[str]
     """Run standard analyses on a loaded warehouse as one report. One that fails is logged and adds no rows."""
     if unknown := [name for name in analyses if name not in ANALYSES]:
         raise ValueError(f"unknown analyses {unknown}; choose from {list(ANALYSES)}")
-    # Each table is opened once, so all analyses see the same rows even if a load commits meanwhile.
-    read = cache(Warehouse(spark, warehouse_dir).read_bucketed)
-    outcomes = run_each({name: partial(ANALYSES[name], read) for name in analyses})
+    sales = StoredSales(Warehouse(spark, warehouse_dir))
+    outcomes = run_each({name: partial(ANALYSES[name], sales) for name in analyses})
     results = [outcome.rows for outcome in outcomes if outcome.error is None]
     combine = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(combine, results, local_frame(spark, [], REPORT_COLUMNS)).fillna({"row_no": 1})

@@ -69,14 +69,14 @@ def with_segment(scored: DataFrame) -> DataFrame:
     return scored.withColumn("rfm_segment", F.concat(*[F.col(score).cast("string") for score in SCORES]))
 
 
-def rfm_scores(sales: DataFrame) -> DataFrame:
-    """Every customer's measures, scores with 1 as best, and segment."""
-    return with_segment(with_tiles(rfm_measures(sales), best_first(), TILES))
+def rfm_scores(measures: DataFrame) -> DataFrame:
+    """Add the scores, with 1 as best, and the segment to ``rfm_measures``."""
+    return with_segment(with_tiles(measures, best_first(), TILES))
 
 
 def build_customer_rfm(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of the RFM table: a customer's scores once for each of their rows in the customer dimension."""
-    return CUSTOMER_RFM.project(rfm_scores(sales).join(customers, CUSTOMER))
+    return CUSTOMER_RFM.project(rfm_scores(rfm_measures(sales)).join(customers, CUSTOMER))
 
 
 def refresh_stored_rfm(spark: SparkSession, warehouse_dir: str) -> DataFrame:

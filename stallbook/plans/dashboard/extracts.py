@@ -48,6 +48,7 @@ def build_sheets(warehouse: Warehouse, states: Sequence[str] | None, segments: S
         warehouse.spark, [partial(materialize, sheets.kpi_cards(sales)), partial(build_customer_rfm, sales, customers)]
     )
     marks = sheets.sales_map(sales, customers, geolocation, states)
+    reviews = sheets.review_by_delivery(sheets.with_timeline(sales, orders))
 
     def card(title: str, figure: str, text: str) -> Sheet:
         return Sheet(title, EXECUTIVE, cards.select(figure, text), figure)
@@ -58,7 +59,7 @@ def build_sheets(warehouse: Warehouse, states: Sequence[str] | None, segments: S
         card("AOV KPI", "average_order_value", "average_order_value_text"),
         Sheet("Sales by State Map", EXECUTIVE, marks, "total_revenue"),
         Sheet("RFM Analysis", CUSTOMERS, sheets.rfm_sheet(scored, segments), "monetary"),
-        Sheet("Review Score by Delivery", LOGISTICS, sheets.review_by_delivery(sales, orders), "review_score_sum"),
+        Sheet("Review Score by Delivery", LOGISTICS, reviews, "review_score_sum"),
     ]
 
 

@@ -12,9 +12,11 @@ from stallbook.functions.delivery import DELAYED, ON_TIME, delivery_timeline
 from stallbook.functions.geo import zip_text
 from stallbook.operators.joins import lookup_join
 from stallbook.plans.customers.rfm import MEASURES, SCORES, build_customer_rfm
-from stallbook.plans.star.dimensions import CUSTOMER, build_dim_customers, build_dim_geolocation, build_dim_orders
-from stallbook.plans.star.sales import customer_sales, order_sales, with_review
+from stallbook.plans.star.dimensions import CUSTOMER, build_dim_customers, build_dim_geolocation
+from stallbook.plans.star.sales import customer_sales, order_reviews, order_totals, stored_review_score, with_revenue
 from stallbook.sources.feeds import Feeds
+from stallbook.sources.tables import CUSTOMER_RFM, DIM_CUSTOMERS, DIM_GEOLOCATION, DIM_ORDERS, FACT_ORDER_ITEMS
+from stallbook.sources.warehouse import Warehouse
 
 # The segments that the RFM sheet opens with.
 DEFAULT_SEGMENTS = ("114", "555")
@@ -81,11 +83,15 @@ def rfm_sheet(customer_rfm: DataFrame, segments: Sequence[str] = DEFAULT_SEGMENT
     return chosen.groupBy(CUSTOMER, "rfm_segment").agg(*[F.sum(name).alias(name) for name in MEASURES + SCORES])
 
 
-def review_by_delivery(sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items and summed review scores for punctual and delayed orders."""
-    timelines = orders.select("order_id", delivery_timeline()).where(F.col("delivery_timeline").isin(ON_TIME, DELAYED))
+def with_timeline(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each sale's ``delivery_timeline`` from the order dimension."""
+    return lookup_join(sales, orders.select("order_id", delivery_timeline()), "order_id")
+
+
+def review_by_delivery(sales: DataFrame) -> DataFrame:
+    """Items and summed review scores for punctual and delayed orders, from sales that have their timeline."""
     return (
-        lookup_join(sales, timelines, "order_id")
+        sales.where(F.col("delivery_timeline").isin(ON_TIME, DELAYED))
         .groupBy("delivery_timeline")
         .agg(
             F.sum("item_rows").alias("item_rows"),
@@ -94,9 +100,36 @@ def review_by_delivery(sales: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def read_sheet(
+    spark: SparkSession,
+    warehouse_dir: str,
+    sheet: str,
+    states: Sequence[str] | None = None,
+    segments: Sequence[str] = DEFAULT_SEGMENTS,
+) -> DataFrame:
+    """One sheet from the stored tables: ``kpi_cards``, ``sales_map``, ``rfm`` or ``review_by_delivery``.
+
+    A sheet opens only the tables that it shows, so choosing other ``segments`` reads the RFM table and no more.
+    """
+    read = Warehouse(spark, warehouse_dir).read
+
+    def sales() -> DataFrame:
+        return with_revenue(read(FACT_ORDER_ITEMS))
+
+    sheets = {
+        "kpi_cards": lambda: kpi_cards(sales()),
+        "sales_map": lambda: sales_map(sales(), read(DIM_CUSTOMERS), read(DIM_GEOLOCATION), states),
+        "rfm": lambda: rfm_sheet(read(CUSTOMER_RFM), segments),
+        "review_by_delivery": lambda: review_by_delivery(with_timeline(sales(), read(DIM_ORDERS))),
+    }
+    if sheet not in sheets:
+        raise ValueError(f"unknown sheet {sheet!r}; choose from {list(sheets)}")
+    return sheets[sheet]()
+
+
 def dashboard_kpi_cards(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Compute and format the three headline cards."""
-    return kpi_cards(order_sales(Feeds(spark, feed_dir)))
+    return kpi_cards(order_totals(Feeds(spark, feed_dir)))
 
 
 def dashboard_sales_map(spark: SparkSession, feed_dir: str, states: Sequence[str] | None = None) -> DataFrame:
@@ -114,4 +147,6 @@ def dashboard_rfm_sheet(spark: SparkSession, feed_dir: str, segments: Sequence[s
 def dashboard_review_by_delivery(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Summed review scores for delayed and for punctual deliveries."""
     feeds = Feeds(spark, feed_dir)
-    return review_by_delivery(with_review(order_sales(feeds), feeds["reviews"]), build_dim_orders(feeds))
+    orders = order_totals(feeds, delivery_timeline=delivery_timeline())
+    reviewed = orders.join(order_reviews(feeds["reviews"]), "order_id", "left")
+    return review_by_delivery(reviewed.withColumn("review_score", stored_review_score()))

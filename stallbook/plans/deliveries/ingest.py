@@ -10,6 +10,7 @@ from stallbook.operators.fence import computed_once
 from stallbook.scratch import materialize
 from stallbook.sources import deliveries
 from stallbook.sources.feeds import with_parsed_times
+from stallbook.sources.records import MALFORMED
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ def typed_records(lines: DataFrame, files: DataFrame, feed: str) -> DataFrame:
     columns = deliveries.delivered_columns(feed)
     split = deliveries.split_lines(lines, files.where(F.col("feed") == feed))
     texts = split.withColumns({name: deliveries.field_named(name) for name in columns})
-    reasons = [F.when(~deliveries.is_well_formed(), deliveries.MALFORMED)]
+    reasons = [F.when(~deliveries.is_well_formed(), MALFORMED)]
     reasons += [_refusal(name, data_type) for name, data_type in columns.items() if data_type != "string"]
     records = texts.withColumn("reason", F.coalesce(*reasons)).select(
         "line_id",

@@ -20,6 +20,12 @@ def missing_feeds() -> Column:
     return F.concat_ws(",", *lacking).alias("missing_feeds")
 
 
+def in_complete_deliveries(files: DataFrame) -> DataFrame:
+    """The files of the deliveries that hold all nine feeds."""
+    complete = files.groupBy("delivery_id").agg(missing_feeds()).where(F.col("missing_feeds") == "")
+    return files.join(complete, "delivery_id", "left_semi")
+
+
 def csv_delivery_check(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per delivery: its files and lines, and which of the nine feeds it lacks."""
     line_counts = read_lines(spark, feed_dir).groupBy("file_id").count()

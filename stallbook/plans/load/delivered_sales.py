@@ -8,37 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.plans.deliveries.ingest import typed_records
-from stallbook.plans.deliveries.inspection import missing_feeds
+from stallbook.plans.deliveries.inspection import in_complete_deliveries
 from stallbook.plans.deliveries.resent import find_resent_files
-from stallbook.plans.star.sales import as_fact
+from stallbook.plans.star.sales import as_fact, order_terms
 from stallbook.scratch import materialize
 from stallbook.session import side_by_side
 from stallbook.sources.deliveries import delivered_columns, read_files, read_lines
+from stallbook.sources.file_log import file_log, lines_of, record_loaded, unloaded_files
 from stallbook.sources.tables import FACT_ORDER_ITEMS, Table
 from stallbook.sources.warehouse import Warehouse
 
 # Kept apart from the fact table, because the next full export brings the same sales again.
-DELIVERED_SALES = Table("delivered_sales", {"delivery_id": "bigint", **FACT_ORDER_ITEMS.columns})
+DELIVERED_SALES = Table(
+    "delivered_sales", {"delivery_id": "bigint", **FACT_ORDER_ITEMS.columns}, primary_key="delivery_id"
+)
+SALES_FILES = file_log("delivered_sales_files")
 
 SALES_FEEDS = ("orders", "customers", "order_items", "payments", "reviews")
 
 
 def load_new_deliveries(lines: DataFrame, files: DataFrame, warehouse: Warehouse) -> None:
-    """Append the sales of every delivery that has all nine feeds and none of whose sales are stored yet.
+    """Store the sales of every delivery that has all nine feeds and a file that isn't loaded yet.
 
-    A delivery's rows are matched only with each other. Re-sent files and unreadable lines are left out.
+    A delivery's rows are matched only with each other, so one that gets a late file is done again as a
+    whole. Re-sent files and unreadable lines are left out.
     """
-    complete = files.groupBy("delivery_id").agg(missing_feeds()).where(F.col("missing_feeds") == "")
-    loaded = warehouse.read_or_empty(DELIVERED_SALES).select("delivery_id").distinct()
-    due = materialize(complete.join(loaded, "delivery_id", "left_anti"))
-    files = files.where(F.col("feed").isin(*SALES_FEEDS)).join(due, "delivery_id", "left_semi")
+    files = in_complete_deliveries(files).where(F.col("feed").isin(*SALES_FEEDS))
+    new = unloaded_files(warehouse, SALES_FILES, lines, files)
+    if new.isEmpty():
+        return
+    files = materialize(files.join(new, "delivery_id", "left_semi"))
+    lines = lines_of(lines, files)
     files = materialize(files.join(find_resent_files(lines, files), "file_id", "left_anti"))
     by_feed = materialize(lines.join(files.select("file_id", "feed"), "file_id"), partition_by="feed")
     readers = [partial(_scoped_records, by_feed, files, feed) for feed in SALES_FEEDS]
     orders, customers, items, payments, reviews = side_by_side(warehouse.spark, readers)
-    sales = as_fact(orders.join(customers, "customer_id").join(items, "order_id"), payments, reviews)
+    sales = as_fact(orders.join(customers, "customer_id").join(items, "order_id"), order_terms(payments, reviews))
     plain_ids = {"delivery_id": F.col("order_id.delivery_id"), "order_id": F.col("order_id.order_id")}
-    warehouse.append(DELIVERED_SALES, sales.withColumns(plain_ids))
+    warehouse.upsert(DELIVERED_SALES, sales.withColumns(plain_ids))
+    record_loaded(warehouse, SALES_FILES, new)
 
 
 def _scoped_records(lines_by_feed: DataFrame, files: DataFrame, feed: str) -> DataFrame:
@@ -54,4 +62,4 @@ def delivered_sales_load(spark: SparkSession, feed_dir: str, warehouse_dir: str
     """Turn each complete delivery into fact rows exactly once, and return all that are stored."""
     warehouse = Warehouse(spark, warehouse_dir)
     load_new_deliveries(read_lines(spark, feed_dir), read_files(spark, feed_dir), warehouse)
-    return warehouse.read(DELIVERED_SALES)
+    return warehouse.read_or_empty(DELIVERED_SALES)

@@ -1,7 +1,8 @@
 """Keeping the fact table and the customer measures current from new lines of the orders feed.
 
 Each table records the last ``line_no`` it covers in the same commit as its rows, so a run that is
-repeated, or restarted after a failure, adds nothing twice.
+repeated, or restarted after a failure, adds nothing twice. A full refresh may number the lines anew, so the
+customer measures start over after it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import TOTAL, item_revenue, total
 from stallbook.functions.times import date_of, month_of
-from stallbook.operators.joins import restrict_to
 from stallbook.plans.customers.rfm import with_recency
 from stallbook.plans.load.refresh import ORDERS_LINE, last_line, refresh_table
 from stallbook.plans.star.sales import build_fact, customer_sales, feeds_for_lines
@@ -34,6 +34,8 @@ CUSTOMER_ORDER_JOURNAL = Table(
         "is_new": "boolean",
         ORDERS_LINE: "bigint",
     },
+    lookup_by="order_id",
+    belongs_to=FACT_ORDER_ITEMS.name,
 )
 
 # The date of the last purchase is stored instead of recency, which would change for everyone every day.
@@ -48,6 +50,8 @@ CUSTOMER_MEASURES = Table(
         "last_merged": "bigint",
     },
     primary_key="customer_unique_id",
+    lookup_by="customer_unique_id",
+    belongs_to=FACT_ORDER_ITEMS.name,
 )
 
 
@@ -82,18 +86,15 @@ def fact_incremental_load(spark: SparkSession, feed_dir: str, warehouse_dir: str
     feeds, warehouse = Feeds(spark, feed_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.exists(FACT_ORDER_ITEMS):
         refresh_table(closed_months(feeds), warehouse, FACT_ORDER_ITEMS)
-    month = month_of("order_purchase_timestamp").alias("purchase_month")
-    before = warehouse.read(FACT_ORDER_ITEMS).select(month, F.lit(True).alias("is_before"))
+    is_before = F.col("load") <= warehouse.last_load(FACT_ORDER_ITEMS)
     add_new_sales(feeds, warehouse)
-    amount = item_revenue().alias("amount")
-    now = warehouse.read(FACT_ORDER_ITEMS).select(month, F.lit(False).alias("is_before"), amount)
     return (
-        now.unionByName(before, allowMissingColumns=True)
-        .groupBy("purchase_month")
+        warehouse.read_by_load(FACT_ORDER_ITEMS)
+        .groupBy(month_of("order_purchase_timestamp").alias("purchase_month"))
         .agg(
-            F.count_if("is_before").alias("rows_before"),
-            F.count_if(~F.col("is_before")).alias("rows_after"),
-            total("amount").alias("revenue"),
+            F.count_if(is_before).alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            total(item_revenue()).alias("revenue"),
         )
     )
 
@@ -113,7 +114,7 @@ def merge_new_purchases(feeds: FeedFrames, warehouse: Warehouse) -> None:
         F.col(ORDERS_LINE).alias("first_merged"),
         F.col(ORDERS_LINE).alias("last_merged"),
     )
-    stored = restrict_to(warehouse.read_or_empty(CUSTOMER_MEASURES), additions, "customer_unique_id")
+    stored = warehouse.lookup(CUSTOMER_MEASURES, additions)
     changed = (
         stored.unionByName(additions)
         .groupBy("customer_unique_id")

@@ -12,6 +12,7 @@ from stallbook.plans.load.refresh import refresh_table
 from stallbook.scratch import materialize
 from stallbook.sources.deliveries import read_files, read_lines
 from stallbook.sources.feeds import Feeds
+from stallbook.sources.file_log import file_log, lines_of, record_loaded, unloaded_files
 from stallbook.sources.journal import after
 from stallbook.sources.tables import DIM_ORDERS, TIME, Table
 from stallbook.sources.warehouse import Warehouse
@@ -19,12 +20,17 @@ from stallbook.sources.warehouse import Warehouse
 MERGE_NO = "merge_no"
 
 # Every change that was applied, with where it came from. It is what lets an older delivery that is
-# merged later lose against a newer one that was merged before.
+# merged later lose against a newer one that was merged before. A new export ends it.
 ORDER_CHANGE_JOURNAL = Table(
     "order_change_journal",
     {**DIM_ORDERS.columns, "received_at": TIME, "line_id": "bigint", "change_type": "string", MERGE_NO: "int"},
+    lookup_by="order_id",
+    belongs_to=DIM_ORDERS.name,
 )
 
+# This outlasts a refresh, so that deliveries which were merged before it don't overwrite the newer export.
+MERGED_ORDER_FILES = file_log("merged_order_files")
+
 
 def merge_order_changes(changes: DataFrame, warehouse: Warehouse) -> None:
     """Let each order's newest change, by ``received_at`` and then ``line_id``, replace or add its row.
@@ -44,7 +50,7 @@ def _journal_newer_changes(changes: DataFrame, warehouse: Warehouse) -> None:
     identified = changes.where(F.isnotnull("order_id")).select(*DIM_ORDERS.columns, "received_at", "line_id")
     newest = materialize(last_per_key(identified, "order_id", arrival))
     earlier = (
-        restrict_to(warehouse.read_or_empty(ORDER_CHANGE_JOURNAL), newest, "order_id")
+        warehouse.lookup(ORDER_CHANGE_JOURNAL, newest)
         .groupBy("order_id")
         .agg(F.max(arrival).alias("earlier_arrival"), F.min_by("change_type", MERGE_NO).alias("earlier_type"))
     )
@@ -63,12 +69,16 @@ def _journal_newer_changes(changes: DataFrame, warehouse: Warehouse) -> None:
 def dim_orders_upsert(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge delivered order files into the stored order dimension, and return it with each order's change type.
 
-    A warehouse without the dimension first gets it from the full export.
+    A warehouse without the dimension first gets it from the full export. Each file is merged once, and
+    change types count from the last full load.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.exists(DIM_ORDERS):
         refresh_table(Feeds(spark, feed_dir), warehouse, DIM_ORDERS)
-    records = typed_records(read_lines(spark, feed_dir), read_files(spark, feed_dir), "orders")
-    merge_order_changes(records.where(F.isnull("reason")), warehouse)
-    change_types = warehouse.read(ORDER_CHANGE_JOURNAL).select("order_id", "change_type").distinct()
+    lines, files = read_lines(spark, feed_dir), read_files(spark, feed_dir)
+    new = unloaded_files(warehouse, MERGED_ORDER_FILES, lines, files.where(F.col("feed") == "orders"))
+    if not new.isEmpty():
+        merge_order_changes(typed_records(lines_of(lines, new), new, "orders").where(F.isnull("reason")), warehouse)
+        record_loaded(warehouse, MERGED_ORDER_FILES, new)
+    change_types = warehouse.read_or_empty(ORDER_CHANGE_JOURNAL).select("order_id", "change_type").distinct()
     return warehouse.read(DIM_ORDERS).join(change_types, "order_id", "left").fillna({"change_type": "kept"})

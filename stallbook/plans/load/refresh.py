@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.plans.customers.rfm import refresh_stored_rfm
+from stallbook.plans.load.diagnosis import errors_stored
 from stallbook.plans.star import dimensions
 from stallbook.plans.star.sales import build_fact
 from stallbook.session import error_summary, local_frame, side_by_side
@@ -104,24 +105,27 @@ def etl_full_refresh(
 ) -> DataFrame:
     """Read the nine feeds, replace the six warehouse tables in order, and report how each one fared.
 
-    Nothing is written if a feed is missing. Pass the ``run_id`` of a failed run to resume it.
+    No table is touched if a feed is missing or has a bad record; such records are stored for
+    ``failed_load_errors``. Pass the ``run_id`` of a failed run to resume it.
     """
-    feeds = Feeds(spark, feed_dir, file_names).verified()
-    outcomes = refresh_warehouse(feeds, Warehouse(spark, warehouse_dir), run_id)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with errors_stored(warehouse):
+        outcomes = refresh_warehouse(Feeds(spark, feed_dir, file_names).verified(), warehouse, run_id)
     report = [(load.table_name, place, load.status, load.row_count) for place, load in enumerate(outcomes, 1)]
     return local_frame(spark, report, "table_name string, load_order int, status string, row_count bigint")
 
 
 def refresh_table(feeds: FeedFrames, warehouse: Warehouse, table: Table) -> DataFrame:
     """Replace one table of the star schema and return its stored rows."""
-    progress = {ORDERS_LINE: last_line(feeds["orders"])} if table is tables.FACT_ORDER_ITEMS else None
-    return warehouse.replace(table, BUILDERS[table](feeds), progress)
+    with errors_stored(warehouse):
+        progress = {ORDERS_LINE: last_line(feeds["orders"])} if table is tables.FACT_ORDER_ITEMS else None
+        return warehouse.replace(table, BUILDERS[table](feeds), progress)
 
 
 def temporary_warehouse(feeds: FeedFrames, sales: DataFrame, needed: Sequence[Table]) -> Warehouse:
     """A warehouse for a single report: the dimensions it needs, and whichever fact columns ``sales`` has."""
     warehouse = Warehouse(sales.sparkSession)
-    fact = tables.FACT_ORDER_ITEMS.narrowed_to(sales.columns)
+    fact = replace(tables.FACT_ORDER_ITEMS.narrowed_to(sales.columns), sort_by=())
     warehouse.replace_in_order({fact: fact.project(sales), **{table: BUILDERS[table](feeds) for table in needed}})
     return warehouse
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.plans.load.delivered_dimensions import DIMENSION_FILES, DIMENSION_LINES
+from stallbook.plans.load.diagnosis import errors_stored
+from stallbook.plans.load.order_changes import MERGED_ORDER_FILES
 from stallbook.plans.load.refresh import refresh_warehouse
 from stallbook.sources.feeds import FeedFrames, Feeds
 from stallbook.sources.tables import CUSTOMER_RFM, STAR_TABLES
@@ -19,9 +22,12 @@ class LoadFailed(RuntimeError):
 
 
 def recreate_tables(warehouse: Warehouse) -> None:
-    """Drop the star schema and the RFM table that depends on it, dependents first, and create them empty."""
+    """Drop the star schema and the RFM table that depends on it, dependents first, and create them empty.
+
+    The record of the deliveries that were merged into them goes too, so the warehouse is as good as new.
+    """
     declared = (*STAR_TABLES, CUSTOMER_RFM)
-    for table in reversed(declared):
+    for table in (MERGED_ORDER_FILES, DIMENSION_FILES, DIMENSION_LINES, *reversed(declared)):
         warehouse.drop(table)
     for table in declared:
         warehouse.create(table)
@@ -60,5 +66,6 @@ def _table_catalogue(warehouse: Warehouse, name: str) -> DataFrame:
 def warehouse_recreate(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Drop and recreate the warehouse with its declared columns, widths and keys, load it, and list its columns."""
     warehouse = Warehouse(spark, warehouse_dir)
-    load_from_scratch(Feeds(spark, feed_dir).verified(), warehouse)
+    with errors_stored(warehouse):
+        load_from_scratch(Feeds(spark, feed_dir).verified(), warehouse)
     return catalogue(warehouse, [table.name for table in STAR_TABLES])

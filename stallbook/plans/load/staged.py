@@ -8,13 +8,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.plans.load.diagnosis import errors_stored
 from stallbook.plans.load.refresh import build_star
 from stallbook.plans.star.dimensions import customer_addresses
 from stallbook.plans.star.sales import build_fact
 from stallbook.scratch import scratch_folder
 from stallbook.session import side_by_side
 from stallbook.sources.feeds import Feeds
-from stallbook.sources.staging import read_staged, staged_folder, staged_lines, write_staged
+from stallbook.sources.records import read_records
+from stallbook.sources.staging import DELIMITER, check_staged, read_staged, staged_folder, write_staged
 from stallbook.sources.tables import DIM_CUSTOMERS, FACT_ORDER_ITEMS, STAR_TABLES, Table
 from stallbook.sources.warehouse import Warehouse
 
@@ -32,14 +34,34 @@ def stage(rows: DataFrame, table: Table, staging_dir: str | None) -> str:
 
 
 def load_staged(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
-    """Replace a table by the staging files at ``path``, cutting over-wide text. One bad record fails the load."""
-    return warehouse.replace(table, read_staged(warehouse.spark, table, path), rebalance=True)
+    """Replace a table by the staging files at ``path``, cutting over-wide text.
+
+    One bad record fails the load, and the table keeps its rows. Only then are the files read a second
+    time, to store all their errors and raise ``BadRecords``.
+    """
+    with errors_stored(warehouse):
+        rows = read_staged(warehouse.spark, table, path)
+        try:
+            return warehouse.replace(table, rows, rebalance=True)
+        except Exception:
+            check_staged(warehouse.spark, table, path)
+            raise
 
 
 def fact_staging_export(spark: SparkSession, feed_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Export the fact table as pipe-delimited staging files, and return the records that the files hold."""
-    folder = stage(build_fact(Feeds(spark, feed_dir)), FACT_ORDER_ITEMS, staging_dir)
-    return staged_lines(read_staged(spark, FACT_ORDER_ITEMS.as_text(), folder))
+    return _staged_records(spark, stage(build_fact(Feeds(spark, feed_dir)), FACT_ORDER_ITEMS, staging_dir))
+
+
+def export_table(spark: SparkSession, warehouse_dir: str, table: str, staging_dir: str) -> DataFrame:
+    """Export a stored table as pipe-delimited staging files, and return the records that the files hold."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    declared = warehouse.declaration(table)
+    return _staged_records(spark, stage(warehouse.read(declared), declared, staging_dir))
+
+
+def _staged_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_records(spark, folder, DELIMITER).select(F.col("raw_line").alias("staged_line"))
 
 
 def star_staging_export(spark: SparkSession, feed_dir: str, staging_dir: str | None = None) -> DataFrame:

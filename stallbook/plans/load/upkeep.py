@@ -35,7 +35,15 @@ def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFr
 
 
 def superseded_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The folders of earlier loads, which may be expired once the queries that were reading them have ended."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    folders = [(name, folder) for name in warehouse.table_names() for folder in warehouse.superseded_folders(name)]
-    return local_frame(spark, folders, "table_name string, folder string")
+    """The folders of replaced, failed and dropped loads, which may be expired once their readers have ended."""
+    return local_frame(spark, Warehouse(spark, warehouse_dir).superseded_folders(), "table_name string, folder string")
+
+
+def reclaim_space(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Give back the storage of the loads that this application has replaced or dropped, and report each folder.
+
+    Stallbook removes only what it wrote in the same run. The superseded folders of other runs are listed with
+    ``is_freed`` false, for a retention policy to expire. Current tables are never touched, wherever the job stops.
+    """
+    leftovers = Warehouse(spark, warehouse_dir).reclaim()
+    return local_frame(spark, leftovers, "table_name string, folder string, bytes bigint, is_freed boolean")

@@ -10,7 +10,7 @@ of their rows stands for ``item_rows`` sales, and its ``AMOUNTS`` are the sums o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.delivery import PURCHASED
 from stallbook.functions.money import AMOUNT, item_revenue, or_zero, total_or_zero
 from stallbook.functions.times import month_of
-from stallbook.operators.joins import lookup_join, restrict_to
+from stallbook.operators.joins import hot_keys, lookup_join, restrict_to, salted_join
 from stallbook.plans.star.dimensions import build_dim_products
 from stallbook.sources.feeds import FeedFrames, with_parsed_times
 from stallbook.sources.tables import FACT_ORDER_ITEMS, with_cut_text
@@ -40,12 +40,25 @@ def feeds_for_lines(feeds: FeedFrames, lines: DataFrame, *more_feeds: str) -> Fe
 
 def order_lines(feeds: FeedFrames) -> DataFrame:
     """Each order line, times parsed, with its buyer and the address that this order went to."""
-    return with_parsed_times(feeds["orders"]).join(with_cut_text(feeds["customers"]), "customer_id")
+    return _join_lines(feeds, with_parsed_times(feeds["orders"]), with_cut_text(feeds["customers"]), "customer_id")
 
 
 def sale_rows(feeds: FeedFrames) -> DataFrame:
     """One row per sale."""
-    return order_lines(feeds).join(feeds["order_items"], "order_id")
+    return _join_lines(feeds, order_lines(feeds), feeds["order_items"], "order_id")
+
+
+def _join_lines(
+    feeds: FeedFrames,
+    lines: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    join: Callable[..., DataFrame] = DataFrame.join,
+) -> DataFrame:
+    """Join rows that stem from the orders feed, salting the keys that a great many of its lines share."""
+    hot = hot_keys(feeds["orders"], key) if "line_no" in lines.columns else {}
+    return salted_join(lines, other, key, hot, "line_no", how) if hot else join(lines, other, key, how)
 
 
 def with_revenue(items: DataFrame) -> DataFrame:
@@ -55,9 +68,24 @@ def with_revenue(items: DataFrame) -> DataFrame:
 
 def order_sales(feeds: FeedFrames, *buyer_columns: str) -> DataFrame:
     """The sales of each order line, told apart by the given columns of the customers feed."""
+    lines = _lines_with_buyers(feeds, buyer_columns)
+    return _multiplied(_join_lines(feeds, lines, order_baskets(feeds), "order_id", join=lookup_join))
+
+
+def order_totals(feeds: FeedFrames, **of_first_line: Column) -> DataFrame:
+    """The sales of each order in one row, with any values of its first line.
+
+    Both sides are reduced to a row per order, so no key is hot and the join needs no shuffle of its own.
+    """
+    firsts = [F.min_by(value, "line_no").alias(name) for name, value in of_first_line.items()]
+    orders = _lines_with_buyers(feeds, (), "left").groupBy("order_id").agg(F.sum("copies").alias("copies"), *firsts)
+    return _multiplied(orders.where(F.isnotnull("copies")).join(order_baskets(feeds), "order_id"))
+
+
+def order_baskets(feeds: FeedFrames) -> DataFrame:
+    """The number of item rows of each order, and the sums of their ``AMOUNTS``."""
     sums = [F.sum(name).alias(name) for name in ("item_rows", *AMOUNTS)]
-    baskets = with_revenue(feeds["order_items"]).groupBy("order_id").agg(*sums)
-    return _multiplied(lookup_join(_lines_with_buyers(feeds, buyer_columns), baskets, "order_id"))
+    return with_revenue(feeds["order_items"]).groupBy("order_id").agg(*sums)
 
 
 def customer_sales(feeds: FeedFrames) -> DataFrame:
@@ -85,12 +113,12 @@ def with_products(items: DataFrame, feeds: FeedFrames) -> DataFrame:
     return lookup_join(items, build_dim_products(feeds), "product_id", "left")
 
 
-def _lines_with_buyers(feeds: FeedFrames, columns: Sequence[str]) -> DataFrame:
+def _lines_with_buyers(feeds: FeedFrames, columns: Sequence[str], how: str = "inner") -> DataFrame:
     customers = with_cut_text(feeds["customers"])
     wanted = [name for name in columns if name in customers.columns]
     buyers = customers.groupBy("customer_id", *wanted).agg(F.count("*").alias("copies"))
     lines = with_parsed_times(feeds["orders"]).withColumn("purchase_month", month_of(PURCHASED))
-    return lookup_join(lines, buyers, "customer_id")
+    return _join_lines(feeds, lines, buyers, "customer_id", how, lookup_join)
 
 
 def _multiplied(matches: DataFrame) -> DataFrame:
@@ -128,30 +156,41 @@ def order_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _stored_review_score() -> Column:
+def stored_review_score() -> Column:
+    """For rows joined with ``order_reviews``: the score as the fact table has it."""
     return or_zero("stored_score").try_cast("smallint")
 
 
 def with_review(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     """Repeat each order's stored review score on its sales."""
     reviewed = lookup_join(sales, order_reviews(reviews), "order_id", "left")
-    return reviewed.withColumn("review_score", _stored_review_score())
+    return reviewed.withColumn("review_score", stored_review_score())
+
+
+def order_terms(payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What the fact table takes from each order's payments and reviews."""
+    terms = order_payments(payments).join(order_reviews(reviews), "order_id", "full")
+    return terms.select("order_id", "payment_value", "payment_installments", "payment_type", "stored_score")
 
 
-def as_fact(sales: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Item-level sales as rows of the fact table.
+def as_fact(sales: DataFrame, terms: DataFrame) -> DataFrame:
+    """Item-level sales and their ``order_terms`` as rows of the fact table.
 
     An order's payment and review repeat on each of its items, so a sum over the table counts them that often.
     """
-    per_order = order_payments(payments).join(order_reviews(reviews), "order_id", "full")
-    order_values = {
-        "payment_value": or_zero("payment_value").try_cast(AMOUNT),
-        "payment_installments": or_zero("payment_installments").cast("smallint"),
-        "review_score": _stored_review_score(),
-    }
-    return FACT_ORDER_ITEMS.project(lookup_join(sales, per_order, "order_id", "left").withColumns(order_values))
+    return _fact_columns(lookup_join(sales, terms, "order_id", "left"))
 
 
 def build_fact(feeds: FeedFrames) -> DataFrame:
     """Every sale with its buyer, its purchase time and its order's payment and review."""
-    return as_fact(sale_rows(feeds), feeds["payments"], feeds["reviews"])
+    terms = order_terms(feeds["payments"], feeds["reviews"])
+    return _fact_columns(_join_lines(feeds, sale_rows(feeds), terms, "order_id", "left", lookup_join))
+
+
+def _fact_columns(sales: DataFrame) -> DataFrame:
+    order_values = {
+        "payment_value": or_zero("payment_value").try_cast(AMOUNT),
+        "payment_installments": or_zero("payment_installments").cast("smallint"),
+        "review_score": stored_review_score(),
+    }
+    return FACT_ORDER_ITEMS.project(sales.withColumns(order_values))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from contextvars import copy_context
 from itertools import takewhile
 from pathlib import Path
@@ -41,8 +43,6 @@ HASH_JOIN_TASK_MB = 1000
 
 # Settings that only take effect when the session starts.
 STARTUP_SETTINGS = {
-    # Spark finds a hot partition by its size. Copies of one row compress a hundredfold and would go unnoticed.
-    "spark.shuffle.compress": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -103,13 +103,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions together, so that executors don't idle through each one's last tasks."""
-    return [attempt.result() for attempt in attempt_side_by_side(spark, actions)]
+    with started_side_by_side(spark, actions) as attempts:
+        return [attempt.result() for attempt in attempts]
 
 
-def attempt_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Future[Result]]:
-    """Like ``side_by_side``, but once all have ended, each action's result or error is left to the caller."""
+@contextmanager
+def started_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> Iterator[list[Future]]:
+    """Start the actions together, for the block to wait on. Those that still run when it ends are cancelled."""
+    tag = f"stallbook-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Result]) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        return [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        in_session = inheritable_thread_target(spark)
+        attempts = [pool.submit(copy_context().run, in_session(tagged), action) for action in actions]
+        try:
+            yield attempts
+        finally:
+            # An action may be between two of its jobs, so one cancellation is not enough.
+            while running := [attempt for attempt in attempts if not (attempt.cancel() or attempt.done())]:
+                spark.sparkContext.cancelJobsWithTag(tag)
+                wait(running, timeout=0.1)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

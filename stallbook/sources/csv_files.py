@@ -1,8 +1,7 @@
-"""Reading CSV files with headers in parallel, however large a single file is.
+"""Reading the records of CSV files that share a header.
 
-Spark reads a file whose quoted fields may hold line breaks in one task, and doesn't number records.
-Where either matters, the files are read as lines in ordinary splits instead: the lines are numbered
-from the size of each split, and only those of broken records are shuffled to be joined up again.
+A file in which every line is a whole record is read in ordinary splits, however large it is. Any other file goes to
+Spark's CSV reader, which finds its records in one task.
 """
 
 from __future__ import annotations
@@ -10,100 +9,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.fields import clean_name, clean_name_column, is_well_quoted
+from stallbook.functions.fields import BYTE_ORDER_MARK, clean_name_column, is_well_quoted, split_record
+from stallbook.operators.fence import computed_once
 from stallbook.operators.running_totals import with_running_totals
 from stallbook.scratch import materialize
+from stallbook.sources.records import read_records
 from stallbook.sources.tables import SchemaMismatch
 
-_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
 
-# A quote that stays open for this many lines fails the read, rather than make one record of the rest of a file.
-MAX_RECORD_LINES = 1_000_000
+def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> tuple[list[str], DataFrame]:
+    """The clean names in the header of a file or folder, and each record's ``file_path``, ``raw_line`` and ``fields``.
 
-
-def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """A file, or a folder of files that share a header, as one text column per header field.
-
-    With ``numbered``, files that have no ``line_no`` column get one: the line on which each record
-    begins, counted through all files in the order of their names.
+    ``fields`` is null for a record that is badly quoted. A quote within a field that doesn't begin with one, such as
+    an inch mark, is plain text. With ``numbered``, ``record_no`` counts through all files in the order of their
+    names, headers included. Blank lines are no records.
     """
-    plain = spark.read.options(header=True, enforceSchema=False, **_OPTIONS).csv(path)
-    numbered = numbered and "line_no" not in map(clean_name, plain.columns)
-    has_line_breaks = not spark.read.text(path).where(_opens_or_closes_field()).isEmpty()
-    if not (numbered or has_line_breaks):
-        return plain
-
-    positions = [f"field{index}" for index in range(len(plain.columns))]
-    fields = F.when(_has_text(), F.from_csv(_text(), ", ".join(f"{name} string" for name in positions), _OPTIONS))
-    if has_line_breaks:
-        whole = _join_broken_records(_numbered_lines(spark, path, F.col("value")))
-        records = materialize(whole.withColumn("value", fields))
-    else:
-        records = _numbered_lines(spark, path, fields)
-    records = records.where(F.isnotnull("value")).select("value.*", "line_no", "is_header")
-    headers = records.where("is_header").select(*[clean_name_column(F.col(name)) for name in positions])
-    if headers.distinct().count() > 1:
-        raise SchemaMismatch(f"{path}: the files don't share one header")
-    added = ["line_no"] if numbered else []
-    return records.where(~F.col("is_header")).select(*positions, *added).toDF(*plain.columns, *added)
-
-
-def _text() -> Column:
-    """A line or record without the carriage return of a Windows line end."""
-    return F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
-
-
-def _has_text() -> Column:
-    return F.trim(_text()) != ""
-
-
-def _opens_or_closes_field() -> Column:
-    """Whether a line begins a quoted field that it doesn't end, or the reverse. A stray quote does neither."""
-    quote = F.lit('"')
-    unpaired = (F.octet_length("value") - F.octet_length(F.replace("value", quote))) % 2 == 1
-    return unpaired & (is_well_quoted(F.concat(_text(), quote)) | is_well_quoted(F.concat(quote, _text())))
-
-
-def _numbered_lines(spark: SparkSession, path: str, value: Column) -> DataFrame:
-    """The ``value`` computed from each line, with its ``line_no`` and whether it is the header of its file."""
     # The ids rise by one within a split, but start wherever the scan put the split; storing them fixes them.
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            value.alias("value"), _has_text().alias("has_text"), split, F.monotonically_increasing_id().alias("id")
+    records = materialize(_records(spark, path).withColumn("id", F.monotonically_increasing_id()))
+    is_first = F.col("split.file_block_start") == 0
+    splits = materialize(
+        records.groupBy("split").agg(
+            F.min("id").alias("first_id"),
+            F.when(is_first, F.min_by("raw_line", "id")).alias("header"),
+            F.count("*").alias("records"),
         )
     )
-    may_be_header = F.col("has_text") & (F.col("split.file_block_start") == 0)
-    splits = lines.groupBy("split").agg(
-        F.min("id").alias("first_id"),
-        F.min(F.when(may_be_header, F.col("id"))).alias("header_id"),
-        F.count("*").alias("lines"),
-    )
-    splits = materialize(with_running_totals(splits, F.col("split"), {"through": F.col("lines")}))
-    return lines.join(splits, "split").select(
-        "value",
-        (F.col("through") - F.col("lines") + F.col("id") - F.col("first_id") + 1).alias("line_no"),
-        F.col("id").eqNullSafe(F.col("header_id")).alias("is_header"),
-    )
-
-
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    # Lines that open a field and lines that close one take turns, so each two of them span a record.
-    borders = lines.where(_opens_or_closes_field()).select("line_no")
-    spans = (
-        with_running_totals(borders, F.col("line_no"), {"place": F.lit(1)})
-        .groupBy(F.ceil(F.col("place") / 2))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-    )
-    unclosed = F.raise_error(F.concat(F.lit("unclosed quote on line "), "first_line"))
-    last_line = F.when(F.col("last_line") - F.col("first_line") < MAX_RECORD_LINES, F.col("last_line"))
-    line_numbers = F.sequence("first_line", F.coalesce(last_line, unclosed))
-    pieces = materialize(spans.select("first_line", F.explode(line_numbers).alias("line_no")))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    joined = (
-        lines.join(pieces, "line_no")
-        .groupBy("first_line")
-        .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("is_header").alias("is_header"))
-        .withColumnRenamed("first_line", "line_no")
-    )
-    return lines.join(pieces, "line_no", "left_anti").unionByName(joined)
+    headers = splits.where(is_first).select(F.transform(_fields(F.col("header")), clean_name_column)).distinct().take(2)
+    if len(headers) != 1 or headers[0][0] is None:
+        raise SchemaMismatch(f"{path}: the files don't share one readable header")
+
+    columns = ["split.file_path", "raw_line", _fields(F.col("raw_line")).alias("fields")]
+    if numbered:
+        splits = materialize(with_running_totals(splits, F.col("split"), {"through": F.col("records")}))
+        columns.append((F.col("through") - F.col("records") + F.col("id") - F.col("first_id") + 1).alias("record_no"))
+    data = records.join(splits, "split").where(~is_first | (F.col("id") != F.col("first_id")))
+    return headers[0][0], computed_once(data.select(*columns))
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path, lineSep="\n")
+    lines = lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("raw_line"))
+    is_partial = F.col("raw_line").contains('"') & ~is_well_quoted(_bare(), stray_quotes=True)
+    # No more names than the listing of the folder, which the driver holds anyway.
+    if unsplittable := [row.file_path for row in lines.where(is_partial).select("file_path").distinct().collect()]:
+        is_unsplittable = F.col("file_path").isin(unsplittable)
+        whole = read_records(spark, path, ",").where(is_unsplittable).withColumn("file_block_start", F.lit(0))
+        lines = lines.where(~is_unsplittable).unionByName(whole)
+    records = lines.select(F.struct("file_path", "file_block_start").alias("split"), _bare().alias("raw_line"))
+    return records.where(F.trim("raw_line") != "")
+
+
+def _bare() -> Column:
+    """A record without a byte-order mark before it or the carriage return of a Windows line end after it."""
+    line = F.col("raw_line")
+    is_marked = line.startswith(BYTE_ORDER_MARK) | line.endswith("\r")
+    return F.when(is_marked, F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}|\r\z", "")).otherwise(line)
+
+
+def _fields(record: Column) -> Column:
+    return split_record(record, stray_quotes=True)

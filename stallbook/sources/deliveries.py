@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stallbook.functions.fields import clean_name_column, null_if_missing, number_problem, split_header, split_record
 from stallbook.functions.money import AMOUNT
 from stallbook.session import prepare
+from stallbook.sources.exports import read_parquet_export
 from stallbook.sources.feeds import FEEDS
+from stallbook.sources.records import load_error, record_errors
 from stallbook.sources.tables import TIME, Table
 
 FEED_FILES = Table(
@@ -22,8 +24,6 @@ SMALLINT_COLUMNS = ("order_item_id", "payment_installments", "review_score")
 AMOUNT_COLUMNS = ("price", "freight_value", "payment_value")
 INT_COLUMN_SUFFIX = "_zip_code_prefix"
 
-MALFORMED = "malformed line"
-
 
 def read_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _read(spark, feed_dir, FEED_FILES)
@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, feed_dir: str, table: Table) -> DataFrame:
-    return prepare(spark).read.schema(table.ddl).parquet(f"{feed_dir.rstrip('/')}/{table.name}.parquet")
+    return read_parquet_export(prepare(spark), f"{feed_dir.rstrip('/')}/{table.name}.parquet", table)
 
 
 def delivered_columns(feed: str) -> dict[str, str]:
@@ -86,20 +86,8 @@ def field_named(name: str) -> Column:
 def line_errors() -> Column:
     """For split lines: an array of everything that a bulk load would reject the line for."""
 
-    def error(position: Column, reason: Column, value: Column, name: Column, data_type: Column) -> Column:
-        return F.struct(
-            position.alias("field_position"),
-            reason.alias("err_reason"),
-            value.alias("raw_field_value"),
-            name.alias("colname"),
-            data_type.alias("col_type"),
-        )
-
     def checked(column: Column) -> Column:
-        value = F.get("fields", column["index"])
-        return error(column["index"] + 1, number_problem(value, column["type"]), value, column["name"], column["type"])
+        value, name, data_type = F.get("fields", column["index"]), column["name"], column["type"]
+        return load_error(column["index"] + 1, number_problem(value, data_type), value, name, data_type)
 
-    nothing = F.lit(None).cast("string")
-    bad_fields = F.filter(F.transform("checks", checked), lambda found: found["err_reason"].isNotNull())
-    whole_line = error(F.lit(0), F.lit(MALFORMED), nothing, nothing, nothing)
-    return F.when(is_well_formed(), bad_fields).otherwise(F.array(whole_line))
+    return record_errors(is_well_formed(), F.transform("checks", checked))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.fields import NULL_WORDS, clean_name
+from stallbook.functions.fields import INTEGER_PATTERN, NUMBER_PATTERN, clean_name, null_if_missing
 from stallbook.sources.csv_files import read_csv
+from stallbook.sources.records import field_errors, require_no_errors
 from stallbook.sources.tables import SchemaMismatch, Table
 
 _WHOLE_NUMBER_TYPES = ("smallint", "int", "bigint")
@@ -14,36 +17,50 @@ _WHOLE_NUMBER_TYPES = ("smallint", "int", "bigint")
 
 def read_parquet_export(spark: SparkSession, path: str, feed: Table) -> DataFrame:
     """A Parquet feed with its columns matched by normalised name and cast to the declared types."""
-    raw = spark.read.parquet(path)
-    found = _match_columns(raw, list(feed.columns), path)
-    return raw.select(*[found[name].cast(data_type).alias(name) for name, data_type in feed.columns.items()])
+    return conform(spark.read.parquet(path), feed, path)
+
+
+def conform(raw: DataFrame, feed: Table, path: str) -> DataFrame:
+    """The declared columns of a table or stream that was read from ``path``; a missing one is a ``SchemaMismatch``."""
+    if raw.dtypes == list(feed.columns.items()):
+        return raw
+    places = _places([clean_name(name) for name in raw.columns], feed.columns, path)
+    by_place = raw.toDF(*[f"c{place}" for place in range(len(raw.columns))])
+    return by_place.select(*[F.col(f"c{places[name]}").cast(kind).alias(name) for name, kind in feed.columns.items()])
 
 
 def read_csv_export(spark: SparkSession, path: str, feed: Table) -> DataFrame:
     """A CSV feed, one file or a folder of files that share a header, in the declared types.
 
-    Columns are matched by normalised name and unknown ones ignored. Null words become null; a number
-    that can't be read fails the job rather than vanish. If the feed declares ``line_no`` and the files
-    don't have it, records are numbered in the order of the files' names and of their lines.
+    Columns are matched by normalised name and unknown ones ignored. Null words become null. A record that is badly
+    quoted, has another number of fields than the header or holds an unreadable number raises ``BadRecords``. If the
+    feed declares ``line_no`` and the files don't have it, records are numbered in the order of the files' names.
     """
-    raw = read_csv(spark, path, numbered="line_no" in feed.columns)
-    found = _match_columns(raw, list(feed.columns), path)
-    return raw.select(*[_typed(found[name], name, data_type) for name, data_type in feed.columns.items()])
+    names, records = read_csv(spark, path, numbered="line_no" in feed.columns)
+    declared = {name: kind for name, kind in feed.columns.items() if name != "line_no" or name in names}
+    columns = [(place, name, declared[name]) for name, place in _places(names, declared, path).items()]
+    require_no_errors(records, field_errors(len(names), columns, _problem), feed.name)
+    values = {name: _typed(F.get("fields", place), kind) for place, name, kind in columns}
+    return records.select(*[values.get(name, F.col("record_no")).alias(name) for name in feed.columns])
 
 
-def _match_columns(raw: DataFrame, required: list[str], path: str) -> dict[str, Column]:
-    """The columns of ``raw`` by normalised name; of equal names the first counts."""
-    found = {clean_name(name): F.col("`" + name.replace("`", "``") + "`") for name in reversed(raw.columns)}
-    if missing := [name for name in required if name not in found]:
+def _places(names: Sequence[str], required: Iterable[str], path: str) -> dict[str, int]:
+    """Where each required column is; of equal names the first counts."""
+    if missing := [name for name in required if name not in names]:
         raise SchemaMismatch(f"{path}: missing columns {missing}")
-    return found
+    return {name: names.index(name) for name in required}
+
+
+def _typed(field: Column, data_type: str) -> Column:
+    return _without_zero_fraction(null_if_missing(field), data_type).try_cast(data_type)
+
+
+def _problem(field: Column, data_type: str) -> Column:
+    pattern = INTEGER_PATTERN if data_type in _WHOLE_NUMBER_TYPES else NUMBER_PATTERN
+    reason = F.when(_without_zero_fraction(field, data_type).rlike(pattern), "overflow").otherwise("invalid number")
+    return F.when(null_if_missing(field).isNotNull() & _typed(field, data_type).isNull(), reason)
 
 
-def _typed(field: Column, name: str, data_type: str) -> Column:
-    text = field.cast("string")
-    readings = [field.try_cast(data_type)]
-    if data_type in _WHOLE_NUMBER_TYPES:
-        # Tools that hold a whole-number column with gaps as floats export it as "2.0".
-        readings.append(F.regexp_replace(text, r"\.0*\z", "").try_cast(data_type))
-    complaint = F.raise_error(F.concat(F.lit(f"{name} is not a valid {data_type}: "), text))
-    return F.when(~text.isin(*NULL_WORDS), F.coalesce(*readings, complaint)).alias(name)
+def _without_zero_fraction(field: Column, data_type: str) -> Column:
+    """Tools that hold a whole-number column with gaps as floats export it as "2.0"."""
+    return F.regexp_replace(field, r"\.0*\z", "") if data_type in _WHOLE_NUMBER_TYPES else field

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -87,6 +88,8 @@ _FEED_COLUMNS = {
 }
 FEEDS = {feed: Table(f"raw_{feed}", columns) for feed, columns in _FEED_COLUMNS.items()}
 
+FILE_NAMES = "feeds.json"
+
 # What the transformations take: a ``Feeds``, or any mapping from feed names to DataFrames.
 FeedFrames = Mapping[str, DataFrame]
 
@@ -102,26 +105,25 @@ class MissingFeeds(FileNotFoundError):
 class Feeds(Mapping[str, DataFrame]):
     """One export. ``feeds["orders"]`` is ``raw_orders.parquet`` or ``raw_orders.csv``, a file or a folder.
 
-    ``file_names`` gives other names to feeds, as in ``{"orders": "all_orders.csv"}``. A feed's files
-    are listed once, so every plan built from one ``Feeds`` sees the same rows.
+    ``file_names`` gives other names to feeds, as in ``{"orders": "all_orders.csv"}``; a file ``feeds.json``
+    in the folder does the same for every job. Columns are matched by their normalised names. A feed's
+    files are listed once, so every plan built from one ``Feeds`` sees the same rows.
     """
 
     def __init__(self, spark: SparkSession, location: str, file_names: Mapping[str, str] | None = None):
         self.spark = prepare(spark)
         self.location = location.rstrip("/")
-        self._file_names = file_names or {}
         self._files = Files(spark)
+        listing = f"{self.location}/{FILE_NAMES}"
+        listed = json.loads(self._files.read_text(listing)) if self._files.exists(listing) else {}
+        self._file_names = {**listed, **(file_names or {})}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, feed: str) -> DataFrame:
         if feed not in self._opened:
-            path = self._find(feed)
-            if path is None:
-                raise MissingFeeds(self.location, [feed])
-            if path.endswith(".parquet"):
-                self._opened[feed] = self.spark.read.schema(FEEDS[feed].ddl).parquet(path)
-            else:
-                self._open_by_names(feed, path)
+            path = self._required_path(feed)
+            read = read_parquet_export if path.endswith(".parquet") else read_csv_export
+            self._opened[feed] = read(self.spark, path, FEEDS[feed])
         return self._opened[feed]
 
     def __iter__(self) -> Iterator[str]:
@@ -131,20 +133,23 @@ class Feeds(Mapping[str, DataFrame]):
         return len(FEEDS)
 
     def verified(self) -> Feeds:
-        """Make sure that all nine feeds are there with all their columns, before anything is loaded.
+        """Open all nine feeds, so that a missing column or a bad CSV record shows before anything is loaded.
 
-        Raises ``MissingFeeds`` naming every absent feed. Parquet feeds, which are otherwise taken to
-        have the declared column names, are matched by their normalised names as CSV feeds always are.
+        Raises ``MissingFeeds`` naming every absent feed.
         """
-        paths = {feed: self._find(feed) for feed in FEEDS}
-        if missing := [feed for feed, path in paths.items() if path is None]:
+        if missing := [feed for feed in FEEDS if self._find(feed) is None]:
             raise MissingFeeds(self.location, missing)
-        side_by_side(self.spark, [partial(self._open_by_names, feed, path) for feed, path in paths.items()])
+        side_by_side(self.spark, [partial(self.__getitem__, feed) for feed in FEEDS])
         return self
 
-    def _open_by_names(self, feed: str, path: str) -> None:
-        read = read_parquet_export if path.endswith(".parquet") else read_csv_export
-        self._opened[feed] = read(self.spark, path, FEEDS[feed])
+    def version(self, *feeds: str) -> str:
+        """Text that changes when the files of these feeds do."""
+        return "; ".join(self._files.stamp(self._required_path(feed)) for feed in feeds)
+
+    def _required_path(self, feed: str) -> str:
+        if path := self._find(feed):
+            return path
+        raise MissingFeeds(self.location, [feed])
 
     def _find(self, feed: str) -> str | None:
         table = FEEDS[feed].name

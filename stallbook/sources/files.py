@@ -7,6 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made and kept. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
+# How the names of the files begin that Spark and the library put into such a folder.
+_WRITTEN_FILES = ("part-", "_SUCCESS", "_receipt.json")
+
 
 class Files:
     """Paths are resolved by Hadoop, exactly as Spark's readers and writers resolve them."""
@@ -29,6 +35,11 @@ class Files:
         system, path = self._resolve(location)
         return system.getContentSummary(path).getLength()
 
+    def stamp(self, location: str) -> str:
+        """The size and time of last change of a file or folder."""
+        system, path = self._resolve(location)
+        return f"{self.size(location)} bytes at {system.getFileStatus(path).getModificationTime()}"
+
     def matching(self, pattern: str) -> Iterator[str]:
         """Paths that match a glob pattern, in descending order of name."""
         system, path = self._resolve(pattern)
@@ -67,9 +78,32 @@ class Files:
         try:
             yield
         finally:
-            if not keep_if():
+            if keep_if():
+                _own_folders.add(self.absolute(location))
+            else:
                 system.delete(path, True)
 
+    def remove_own_output(self, location: str) -> bool:
+        """Remove what was written into a folder that ``new_folder`` made in this run; return whether it is one.
+
+        Files that someone else has put there stay, and the folder with them.
+        """
+        if self.absolute(location) not in _own_folders:
+            return False
+        self._remove_written(*self._resolve(location))
+        _own_folders.discard(self.absolute(location))
+        return True
+
+    def _remove_written(self, system, folder) -> None:
+        for entry in system.listStatus(folder):
+            path = entry.getPath()
+            if entry.isDirectory() and "=" in path.getName():
+                self._remove_written(system, path)
+            elif entry.isFile() and path.getName().startswith(_WRITTEN_FILES):
+                system.delete(path, False)
+        if len(system.listStatus(folder)) == 0:
+            system.delete(folder, False)
+
     def _resolve(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._conf), path

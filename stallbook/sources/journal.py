@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import restrict_to
 from stallbook.scratch import materialize
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
@@ -28,11 +27,12 @@ def journal_first_sightings(
 ) -> None:
     """Append ``rows``, one per key, setting ``is_new`` on those whose key the journal has never held.
 
-    Counting ``is_new`` is an exact distinct count that can be kept up step by step.
+    Counting ``is_new`` is an exact distinct count that can be kept up step by step. The journal's
+    ``lookup_by`` must be one of the keys.
     """
     if warehouse.exists(journal):
         rows = materialize(rows)
-        seen = restrict_to(warehouse.read(journal).where("is_new"), rows, *keys).select(F.struct(*keys).alias("_seen"))
+        seen = warehouse.lookup(journal, rows).where("is_new").select(F.struct(*keys).alias("_seen"))
         matched = rows.join(seen, F.struct(*keys) == F.col("_seen"), "left")
         marked = matched.withColumn("is_new", F.isnull("_seen")).drop("_seen")
     else:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from stallbook.sources.versions import Versions
 HOT_BUCKET_FACTOR = 2
 HOT_BUCKET_BYTES = 256 * 2**20
 
+# Parquet finds a key to within a page, so this is how many rows a lookup reads per key.
+LOOKUP_PAGE_ROWS = 1000
+
 
 def by_bucket(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
     """Bring each bucket's rows together. Unlike a repartition, a rebalance still splits a hot bucket."""
@@ -29,22 +34,50 @@ def write_rows(rows: DataFrame, table: Table, folder: str, buckets: int | None =
     """Write rows that have exactly the table's columns, with text cut, in ``buckets`` if the table has any."""
     table.check(dict(rows.dtypes))
     rows = table.project(rows)
-    if not (table.bucket_by and buckets):
-        rows.write.parquet(folder, mode="append", partitionBy=table.partition_by)
-        return
-    # The writer's own sort hashes both ids in every comparison. Rows that come sorted need only one each.
-    in_order = computed_once(rows.sortWithinPartitions(*table.sort_by))
-    writer = in_order.write.bucketBy(buckets, table.bucket_by).sortBy(*table.sort_by)
-    # The entry is external and not needed afterwards; dropping it leaves the files.
-    name = _catalog_name(table, folder)
-    writer.saveAsTable(name, format="parquet", mode="append", partitionBy=table.partition_by, path=folder)
-    rows.sparkSession.sql(f"DROP TABLE {name}")
-
-
-def external_table(spark: SparkSession, table: Table, buckets: int, versions: Versions, loads: Sequence[int]) -> str:
+    if table.lookup_by:
+        order = [*filter(None, [table.partition_by]), table.lookup_by]
+        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS).parquet(folder, "append", table.partition_by)
+    elif table.bucket_by and buckets:
+        _write_buckets(rows, table, folder, buckets)
+    else:
+        rows.write.parquet(folder, "append", table.partition_by)
+
+
+def _write_buckets(rows: DataFrame, table: Table, folder: str, buckets: int) -> None:
+    writer = rows.write
+    if table.sort_by:
+        # The writer's own sort hashes both ids in every comparison. Rows that come sorted need only one each.
+        writer = computed_once(rows.sortWithinPartitions(*table.sort_by)).write.sortBy(*table.sort_by)
+    writer = writer.bucketBy(buckets, table.bucket_by)
+    with _passing_entry(rows.sparkSession, table) as name:
+        writer.saveAsTable(name, "parquet", "append", table.partition_by, path=folder)
+
+
+def read_buckets(spark: SparkSession, table: Table, folder: str, buckets: int) -> DataFrame:
+    """The rows in a folder of buckets, in a way that tells Spark of them."""
+    with _passing_entry(spark, table) as name:
+        layout = f"CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet {layout} LOCATION {{folder}}", folder=folder)
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_entry(spark: SparkSession, table: Table) -> Iterator[str]:
+    """A name for an external table, without which Spark handles no buckets. Dropping it leaves the files."""
+    name = _catalog_name(table, uuid.uuid4().hex)
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def external_table(
+    spark: SparkSession, table: Table, buckets: int | None, versions: Versions, loads: Sequence[int]
+) -> str:
     """Enter a table's folders in the catalog as an external table, and return SQL that selects the ``loads``."""
     layout = f"PARTITIONED BY (load, {table.partition_by})" if table.partition_by else "PARTITIONED BY (load)"
-    if table.bucket_by:
+    if table.bucket_by and buckets:
         layout += f" CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS"
     name = _catalog_name(table, versions.location, table.ddl, layout)
     spark.sql(

@@ -6,41 +6,44 @@ it holds a pipe, a quote or a line break.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.fields import enclose, split_record, value_problem
+from stallbook.operators.fence import computed_once
+from stallbook.sources.records import complaint, field_errors, read_records, require_no_errors
 from stallbook.sources.tables import Table
 from stallbook.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 DELIMITER = "|"
 NULL_WORD = "NULL"
 
 # A file with quoted line breaks can't be split on reading, so files are kept small enough for one task.
 RECORDS_PER_FILE = 1_000_000
 
-_BROKEN_RECORD = "_broken_record"
-
 
 def staged_lines(rows: DataFrame) -> DataFrame:
     """Each row as one staging record, in the column ``staged_line``.
 
     Spark's CSV writer is not used because it insists on quoting empty text.
     """
-    fields = [_quoted(F.col(name)) if kind == "string" else F.col(name).cast("string") for name, kind in rows.dtypes]
+    fields = [
+        enclose(F.col(name), DELIMITER) if kind == "string" else F.col(name).cast("string")
+        for name, kind in rows.dtypes
+    ]
     line = F.concat_ws(DELIMITER, *[F.coalesce(field, F.lit(NULL_WORD)) for field in fields])
     return rows.select(line.alias("staged_line"))
 
 
-def _quoted(text: Column) -> Column:
-    special = text.contains(DELIMITER) | text.contains('"') | text.contains("\n") | text.contains("\r")
-    enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(special, enclosed).otherwise(text)
-
-
 def write_staged(rows: DataFrame, table: Table, staging_dir: str) -> None:
     """Write ``rows``, uncut, below the table's folder in ``staging_dir``.
 
-    Once they are complete the files take the place of the earlier export; see ``staged_folder``.
+    Once they are complete the files take the place of the earlier export, which is removed if this application wrote
+    it. Exports of other runs are never removed; they are named in a warning, and ``staged_folder`` passes them by.
     """
     table.check(dict(rows.dtypes))
     writer = staged_lines(rows.select(*table.columns)).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
@@ -48,6 +51,9 @@ def write_staged(rows: DataFrame, table: Table, staging_dir: str) -> None:
     with exports.draft() as draft:
         writer.mode("append").text(draft.folder)
         exports.publish(draft, {"columns": table.columns})
+    for number in exports.numbers():
+        if number < draft.number and not exports.free(number):
+            log.warning("%s is superseded but was written by another run, and stays", exports.folder(number))
 
 
 def staged_folder(spark: SparkSession, table: Table, staging_dir: str) -> str:
@@ -62,35 +68,33 @@ def staged_folder(spark: SparkSession, table: Table, staging_dir: str) -> str:
 def read_staged(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """The records of a staging file, or a folder of them, in the table's declared types.
 
-    A record with the wrong number of fields or an unreadable value fails the job, with a message that
-    names the file and the record or value.
+    The first bad record fails the job that reads them, and names its file; ``check_staged`` finds them all.
     """
-    text_columns = ", ".join(f"`{name}` string" for name in [*table.columns, _BROKEN_RECORD])
-    records = spark.read.csv(
-        path,
-        schema=text_columns,
-        sep=DELIMITER,
-        escape='"',
-        multiLine=True,
-        lineSep="\n",
-        columnNameOfCorruptRecord=_BROKEN_RECORD,
-    )
-    return records.select(*[_loaded(name, data_type) for name, data_type in table.columns.items()])
-
-
-def _loaded(name: str, data_type: str) -> Column:
-    # The CSV reader gives null for an empty field, which in this format is empty text.
-    text = F.coalesce(name, F.lit(""))
-    value = F.coalesce(text.try_cast(data_type), _refusal(f"{name} is not a valid {data_type}", text))
-    return (
-        F.when(F.isnotnull(_BROKEN_RECORD), _refusal("wrong number of fields", F.col(_BROKEN_RECORD)))
-        .when(text != NULL_WORD, value)
-        .alias(name)
-    )
-
-
-def _refusal(reason: str, text: Column) -> Column:
-    return F.raise_error(F.concat_ws(": ", F.lit("cannot load"), "_metadata.file_path", F.lit(reason), text))
+    records = computed_once(_split_records(spark, path).withColumn("error", F.get(_errors(table), 0)))
+    checked = F.when(F.isnull("error"), F.col("fields")).otherwise(F.raise_error(complaint(F.col("error"))))
+    values = [
+        F.nullif(F.get("fields", index), F.lit(NULL_WORD)).cast(data_type).alias(name)
+        for index, (name, data_type) in enumerate(table.columns.items())
+    ]
+    return computed_once(records.select(checked.alias("fields"))).select(*values)
+
+
+def check_staged(spark: SparkSession, table: Table, path: str) -> None:
+    """Raise ``BadRecords`` for all records that are badly quoted, too long or short, or hold an unreadable value."""
+    require_no_errors(_split_records(spark, path), _errors(table), table.name)
+
+
+def _split_records(spark: SparkSession, path: str) -> DataFrame:
+    records = read_records(spark, path, DELIMITER)
+    return computed_once(records.withColumn("fields", split_record(F.col("raw_line"), DELIMITER)))
+
+
+def _errors(table: Table) -> Column:
+    def problem(field: Column, data_type: str) -> Column:
+        return F.when(field != NULL_WORD, value_problem(field, data_type))
+
+    columns = [(index, name, data_type) for index, (name, data_type) in enumerate(table.columns.items())]
+    return field_errors(len(columns), columns, problem)
 
 
 def _exports(spark: SparkSession, table: Table, staging_dir: str) -> Versions:

@@ -43,7 +43,11 @@ def with_cut_text(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """The columns, keys and layout of a table. Keys are declared, not enforced; the audits check them."""
+    """The columns, keys and layout of a table. Keys are declared, not enforced; the audits check them.
+
+    A table with ``lookup_by`` is kept in order of that column, for ``Warehouse.lookup``. A table that
+    ``belongs_to`` another describes one load of it, and is gone as soon as that one is replaced or dropped.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -53,6 +57,8 @@ class Table:
     partition_by: str | None = None
     bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    lookup_by: str | None = None
+    belongs_to: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
@@ -67,10 +73,6 @@ class Table:
         """The same table with only some of its columns."""
         return replace(self, columns={name: self.columns[name] for name in self.columns if name in names})
 
-    def as_text(self) -> Table:
-        """The same table with every column as text."""
-        return replace(self, columns=dict.fromkeys(self.columns, "string"))
-
     def project(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in declared order, with over-wide text cut."""
         cut = {name: width for name, width in self.widths.items() if name not in ID_WIDTHS}

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from stallbook.sources.files import Files
 
 _RECEIPT = "_receipt.json"
+_DIGITS = 9
 
 
 class ConcurrentWrite(RuntimeError):
@@ -41,14 +42,15 @@ class Versions:
     @staticmethod
     def label(number: int) -> str:
         """The number as folder names spell it, padded so that they sort in its order."""
-        return f"{number:09d}"
+        return f"{number:0{_DIGITS}d}"
 
     def folder(self, number: int) -> str:
         return f"{self.location}/load={self.label(number)}"
 
     def numbers(self) -> Iterator[int]:
         """The number of every folder, finished or not, from the highest down."""
-        return (int(path.rpartition("=")[2]) for path in self._files.matching(f"{self.location}/load=*"))
+        folders = self._files.matching(f"{self.location}/load={'[0-9]' * _DIGITS}")
+        return (int(folder.rpartition("=")[2]) for folder in folders)
 
     def newest(self) -> int | None:
         """The number of the last finished write, if there is one."""
@@ -72,6 +74,10 @@ class Versions:
             raise ConcurrentWrite(f"another job wrote {self.location} meanwhile; run this one again")
         self._files.write_text(self._receipt_path(draft.number), json.dumps(receipt))
 
+    def free(self, number: int) -> bool:
+        """Remove a superseded folder if it was written in this run, and say whether it was."""
+        return self._files.remove_own_output(self.folder(number))
+
     def size(self, numbers: Iterable[int]) -> int:
         """Bytes stored in the given folders."""
         return sum(self._files.size(self.folder(number)) for number in numbers)

@@ -2,7 +2,7 @@
 
 A table is a set of ``Versions`` whose receipt names the folders that hold its rows. The receipt also
 carries the progress of the job that wrote it, so rows and progress are committed together. Earlier
-folders are left in place; ``superseded_folders`` lists the ones that a retention policy can expire.
+folders stay for running readers until ``reclaim`` is called.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.operators.dedup import last_per_key
+from stallbook.operators.joins import lookup_join, restrict_to, with_few_keys_pushed
 from stallbook.scratch import scratch_folder
-from stallbook.session import attempt_side_by_side, local_frame, prepare, shuffle_partitions
+from stallbook.session import local_frame, prepare, shuffle_partitions, started_side_by_side
 from stallbook.sources import layout
 from stallbook.sources.files import Files
 from stallbook.sources.tables import Table
@@ -36,13 +37,28 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Receipt:
-    """A table after a write: its declaration, the loads holding its rows and its upserts, and job progress."""
+    """A table after a write: its declaration, the loads holding its rows and its upserts, and job progress.
+
+    ``buckets`` is None once rows were added outside them. ``origin`` is the number of the write that last
+    replaced or created the table, and ``base_origin`` that of the table which it belongs to.
+    """
 
     table: Table
-    buckets: int
+    buckets: int | None
     loads: list[int] = field(default_factory=list)
     changes: list[int] = field(default_factory=list)
     progress: Progress = field(default_factory=dict)
+    origin: int | None = None
+    base_origin: int | None = None
+
+
+class Leftover(NamedTuple):
+    """A folder that no new reader will open."""
+
+    table_name: str
+    folder: str
+    bytes: int
+    is_freed: bool
 
 
 class Warehouse:
@@ -60,8 +76,7 @@ class Warehouse:
         return self._required_receipt(name).table
 
     def table_names(self) -> list[str]:
-        names = [path.rpartition("/")[2] for path in Files(self.spark).matching(f"{self.location}/[a-z]*")]
-        return sorted(name for name in names if self._receipt(name))
+        return [name for name in self._folder_names() if self._receipt(name)]
 
     def progress(self, table: Table) -> Progress:
         """What jobs committed together with the table's rows, such as how far a feed is loaded."""
@@ -77,26 +92,42 @@ class Warehouse:
 
     def read_last_load(self, table: Table) -> DataFrame:
         """Only the files of the latest append, or of the compaction that has taken them in since."""
-        receipt = self._required_receipt(table.name)
+        receipt = self._receipt_or_new(table)
         return self._scan(receipt.table, receipt.loads[-1:]).drop("load")
 
+    def read_by_load(self, table: Table) -> DataFrame:
+        """A table without upserts, each row with the number of the ``load`` that stored it."""
+        receipt = self._required_receipt(table.name)
+        return self._scan(receipt.table, receipt.loads)
+
+    def last_load(self, table: Table) -> int:
+        """A number that all loads so far have at most, and all later ones exceed."""
+        return self._versions(table.name).newest() or 0
+
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``lookup_by`` occurs in the materialized ``wanted``. Few keys cost only a few pages."""
+        key = table.lookup_by
+        return restrict_to(with_few_keys_pushed(self.read_or_empty(table), wanted, key), wanted, key)
+
     def read_bucketed(self, table: Table) -> DataFrame:
         """Like ``read``, but joins and aggregations on the bucket column need no shuffle.
 
         That takes one task per bucket. If a hot key has made one bucket far larger than the others,
-        the table is read in ordinary splits instead.
+        or rows were added since the last compaction, the table is read in ordinary splits instead.
         """
         receipt, versions = self._required_receipt(table.name), self._versions(table.name)
-        in_buckets = receipt.table.bucket_by and not receipt.changes
-        if in_buckets and not layout.has_hot_bucket(self.spark, receipt.buckets, versions, receipt.loads):
-            return self.spark.sql(self._in_catalog(receipt))
+        stored, buckets = receipt.table, receipt.buckets
+        in_buckets = stored.bucket_by and buckets and len(receipt.loads) == 1 and not stored.partition_by
+        if in_buckets and not layout.has_hot_bucket(self.spark, buckets, versions, receipt.loads):
+            return layout.read_buckets(self.spark, stored, versions.folder(receipt.loads[0]), buckets)
         return self._rows(receipt)
 
     def create_view(self, table: Table, view: str) -> None:
         """Make ``view`` in Spark's catalog show the table as it is now. Pending upserts are folded in first."""
         if self._required_receipt(table.name).changes:
             self.compact(table)
-        query = self._in_catalog(self._required_receipt(table.name))
+        receipt, versions = self._required_receipt(table.name), self._versions(table.name)
+        query = layout.external_table(self.spark, receipt.table, receipt.buckets, versions, receipt.loads)
         self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({{view}}) AS {query}", view=view)
 
     def create(self, table: Table) -> None:
@@ -119,35 +150,35 @@ class Warehouse:
         Rows for a bucketed table that don't come from a join or an aggregation on its bucket column
         need ``rebalance``; otherwise every task writes a file for every bucket.
         """
-        with self._draft(table) as draft:
-            receipt = replace(self._new_receipt(table), loads=[draft.number])
-            self._write(receipt, draft, rows, rebalance)
-            self._publish(draft, receipt, progress)
-        return self._rows(receipt)
+        return self._rewrite(self._new_receipt(table), rows, progress, rebalance)
 
     def replace_in_order(self, tables: Mapping[Table, DataFrame], progress: Progress | None = None) -> None:
         """Replace several tables, in order, up to the first that can't be written; its error is raised.
 
-        The files are written side by side and only then published, one table right after the other, so
-        readers don't spend the length of a load with some tables new and others old.
+        The files are written side by side, and a table is committed as soon as it and those before it are
+        written. A failure cancels the later writes.
         """
         with ExitStack() as stack:
             drafts = {table: stack.enter_context(self._draft(table)) for table in tables}
             receipts = {table: replace(self._new_receipt(table), loads=[drafts[table].number]) for table in tables}
             writes = [partial(self._write, receipts[table], drafts[table], rows) for table, rows in tables.items()]
-            for table, written in zip(tables, attempt_side_by_side(self.spark, writes), strict=True):
-                written.result()
-                self._publish(drafts[table], receipts[table], progress)
+            with started_side_by_side(self.spark, writes) as attempts:
+                for table, attempt in zip(tables, attempts, strict=True):
+                    attempt.result()
+                    self._publish(drafts[table], receipts[table], progress)
 
     def append(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add ``rows`` as new files, one per bucket if there are buckets. What is stored is left as it is."""
+        """Add ``rows`` as new files and leave what is stored as it is.
+
+        They stay out of the table's buckets until ``compact``, or a small increment would write a file into each.
+        """
         before = self._receipt_or_new(table)
         with self._draft(table) as draft:
-            self._write(before, draft, rows, rebalance=True)
-            self._publish(draft, replace(before, loads=[*before.loads, draft.number]), progress)
+            layout.write_rows(rows, before.table, draft.folder)
+            self._publish(draft, replace(before, buckets=None, loads=[*before.loads, draft.number]), progress)
 
     def upsert(self, table: Table, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Let ``rows``, one per primary key, replace the stored rows with their keys or join the table.
+        """Let the ``rows`` of each primary key replace all stored rows with that key, or join the table.
 
         Ids are random, so even a small batch touches every file. Rather than rewrite the table each
         time, changes are stored beside it and win on reading, until there are enough to fold them in.
@@ -158,21 +189,47 @@ class Warehouse:
             return
         with versions.draft() as draft:
             layout.write_rows(rows, before.table, draft.folder)
-            self._publish(draft, replace(before, changes=[*before.changes, draft.number]), progress)
+            self._publish(draft, replace(before, buckets=None, changes=[*before.changes, draft.number]), progress)
         if versions.size([*before.changes, draft.number]) > FOLD_CHANGES_AT * versions.size(before.loads):
             self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends or upserts have scattered. Rows and progress stay the same."""
         receipt = self._required_receipt(table.name)
-        self.replace(receipt.table, self._rows(receipt), receipt.progress, rebalance=True)
-
-    def superseded_folders(self, name: str) -> list[str]:
-        """Folders of a table that no new reader will open."""
-        versions = self._versions(name)
-        newest, receipt = versions.newest() or 0, self._receipt(name)
-        in_use = {*receipt.loads, *receipt.changes} if receipt else set()
-        return sorted(versions.folder(load) for load in versions.numbers() if load < newest and load not in in_use)
+        gathered = replace(receipt, buckets=shuffle_partitions(self.spark), changes=[])
+        self._rewrite(gathered, self._rows(receipt), None, rebalance=True)
+
+    def superseded_folders(self) -> list[tuple[str, str]]:
+        """Table name and folder of each replaced, failed or dropped load. No new reader will open them."""
+        return [(name, self._versions(name).folder(load)) for name, load in self._superseded_loads()]
+
+    def reclaim(self) -> list[Leftover]:
+        """Free the superseded folders that were written in this run, and list them along with all others."""
+        leftovers = []
+        for name, load in self._superseded_loads():
+            versions = self._versions(name)
+            leftovers.append(Leftover(name, versions.folder(load), versions.size([load]), versions.free(load)))
+        return leftovers
+
+    def _superseded_loads(self) -> list[tuple[str, int]]:
+        """An unfinished folder beyond a table's newest receipt may be a running write, and is not among them."""
+        found = []
+        for name in self._folder_names():
+            versions = self._versions(name)
+            newest, receipt = versions.newest() or 0, self._receipt(name)
+            in_use = {*receipt.loads, *receipt.changes} if receipt else set()
+            found += [(name, load) for load in sorted(versions.numbers()) if load < newest and load not in in_use]
+        return found
+
+    def _folder_names(self) -> list[str]:
+        return sorted(path.rpartition("/")[2] for path in Files(self.spark).matching(f"{self.location}/[a-z]*"))
+
+    def _rewrite(self, receipt: Receipt, rows: DataFrame, progress: Progress | None, rebalance: bool) -> DataFrame:
+        with self._draft(receipt.table) as draft:
+            receipt = replace(receipt, loads=[draft.number])
+            self._write(receipt, draft, rows, rebalance)
+            self._publish(draft, receipt, progress)
+        return self._rows(receipt)
 
     def _draft(self, table: Table) -> AbstractContextManager[Draft]:
         return self._versions(table.name).draft()
@@ -183,17 +240,19 @@ class Warehouse:
         layout.write_rows(arranged, table, draft.folder, buckets)
 
     def _publish(self, draft: Draft, receipt: Receipt, progress: Progress | None = None) -> None:
-        advanced = replace(receipt, progress={**receipt.progress, **(progress or {})})
+        progress = {**receipt.progress, **(progress or {})}
+        advanced = replace(receipt, progress=progress, origin=receipt.origin or draft.number)
         self._versions(receipt.table.name).publish(draft, asdict(advanced))
 
     def _rows(self, receipt: Receipt) -> DataFrame:
         rows = self._scan(receipt.table, receipt.loads)
         if receipt.changes:
-            key = receipt.table.primary_key
-            changes = self._scan(receipt.table, receipt.changes)
-            changed_keys = changes.select(F.col(key).alias("_changed"))
-            unchanged = rows.join(changed_keys, F.col(key).eqNullSafe(F.col("_changed")), "left_anti")
-            rows = unchanged.unionByName(last_per_key(changes, key, "load"))
+            # In a struct, null is a key like any other.
+            key = F.struct(receipt.table.primary_key)
+            changes = self._scan(receipt.table, receipt.changes).withColumn("_key", key)
+            latest = changes.groupBy("_key").agg(F.max("load").alias("_latest"))
+            unchanged = rows.withColumn("_key", key).join(latest, "_key", "left_anti")
+            rows = unchanged.unionByName(lookup_join(changes, latest, "_key").where("load = _latest").drop("_latest"))
         return rows.select(*receipt.table.columns)
 
     def _scan(self, table: Table, loads: list[int]) -> DataFrame:
@@ -203,16 +262,17 @@ class Warehouse:
         reader = self.spark.read.schema(columns).option("basePath", versions.location)
         return reader.parquet(*map(versions.folder, loads))
 
-    def _in_catalog(self, receipt: Receipt) -> str:
-        versions = self._versions(receipt.table.name)
-        return layout.external_table(self.spark, receipt.table, receipt.buckets, versions, receipt.loads)
-
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.location}/{name}")
 
     def _receipt(self, name: str) -> Receipt | None:
         stored = self._versions(name).receipt()
-        return Receipt(**{**stored, "table": Table(**stored["table"])}) if stored else None
+        receipt = Receipt(**{**stored, "table": Table(**stored["table"])}) if stored else None
+        return receipt if receipt and receipt.base_origin == self._base_origin(receipt.table) else None
+
+    def _base_origin(self, table: Table) -> int | None:
+        base = self._receipt(table.belongs_to) if table.belongs_to else None
+        return base.origin if base else None
 
     def _required_receipt(self, name: str) -> Receipt:
         receipt = self._receipt(name)
@@ -226,4 +286,4 @@ class Warehouse:
     def _new_receipt(self, table: Table) -> Receipt:
         # One bucket per shuffle partition: rows that leave a join or an aggregation on the bucket
         # column are then already where they belong, and are written without another shuffle.
-        return Receipt(table, shuffle_partitions(self.spark))
+        return Receipt(table, shuffle_partitions(self.spark), base_origin=self._base_origin(table))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,20 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import TOTAL, average_order_value, total
 from stallbook.functions.times import date_of
-from stallbook.plans.star.sales import feeds_for_lines, order_sales
+from stallbook.operators.joins import lookup_join
 from stallbook.scratch import materialize
-from stallbook.sources.feeds import FEEDS, Feeds
+from stallbook.sources.feeds import FEEDS, Feeds, with_parsed_times
 from stallbook.sources.journal import after, journal_first_sightings
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
+from stallbook.streaming.lookups import BASKETS, BUYERS
 from stallbook.streaming.runner import BATCH, Pace, holds_batch, read_stream, run
 
 # What each batch brought per day and order; it tells an order's later lines from its first.
 DAILY_ORDER_JOURNAL = Table(
     "daily_order_journal",
     {"purchase_date": "date", "order_id": "string", "revenue": TOTAL, "is_new": "boolean", BATCH: "bigint"},
+    lookup_by="order_id",
 )
 DAILY_KPIS = Table(
     "daily_kpis",
@@ -30,18 +31,25 @@ DAILY_KPIS = Table(
 )
 
 
+def _daily_orders(lines: DataFrame, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """The revenue that some order lines bring per day and order. Repeats are counted before they are joined."""
+    dated = with_parsed_times(lines).withColumn("purchase_date", date_of("order_purchase_timestamp"))
+    counted = dated.groupBy("purchase_date", "order_id", "customer_id").agg(F.count("*").alias("lines"))
+    counted = materialize(counted.where(F.isnotnull("purchase_date")))
+    buyers = BUYERS.rows_for(counted, feeds, warehouse).groupBy("customer_id").agg(F.sum("count").alias("buyers"))
+    return (
+        lookup_join(counted, buyers, "customer_id")
+        .groupBy("purchase_date", "order_id")
+        .agg(F.sum(F.col("lines") * F.col("buyers")).alias("copies"))
+        .join(BASKETS.rows_for(counted, feeds, warehouse), "order_id")
+        .select("purchase_date", "order_id", (F.col("revenue") * F.col("copies")).cast(TOTAL).alias("revenue"))
+    )
+
+
 def add_order_lines(feed_dir: str, warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Add a micro-batch of order lines to the figures of the days they were bought on."""
     if not holds_batch(warehouse, DAILY_ORDER_JOURNAL, batch_id):
-        feeds = Feeds(warehouse.spark, feed_dir)
-        # The first batch works off the backlog; later ones are small enough to narrow the other feeds by.
-        feeds = feeds_for_lines(feeds, materialize(lines)) if batch_id else ChainMap({"orders": lines}, feeds)
-        orders = (
-            order_sales(feeds)
-            .where(F.isnotnull("order_purchase_timestamp"))
-            .groupBy(date_of("order_purchase_timestamp").alias("purchase_date"), "order_id")
-            .agg(total("revenue").alias("revenue"))
-        )
+        orders = _daily_orders(lines, Feeds(warehouse.spark, feed_dir), warehouse)
         journal_first_sightings(warehouse, DAILY_ORDER_JOURNAL, orders, ["purchase_date", "order_id"], BATCH, batch_id)
     if holds_batch(warehouse, DAILY_KPIS, batch_id):
         return

@@ -7,35 +7,31 @@ each micro-batch looks up there the other side of the orders that it touches.
 
 from __future__ import annotations
 
-from collections import ChainMap
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import restrict_to
-from stallbook.plans.star.sales import as_fact, feeds_for_lines, sale_rows
+from stallbook.plans.star.sales import as_fact, sale_rows
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import FEEDS, Feeds
 from stallbook.sources.tables import FACT_ORDER_ITEMS, Table
 from stallbook.sources.warehouse import Warehouse
+from stallbook.streaming.lookups import BUYERS, TERMS
 from stallbook.streaming.runner import BATCH, Pace, holds_batch, read_stream, run
 
 # The two streamed feeds, as far as the fact table needs them.
 STREAMED = {
-    "orders": FEEDS["orders"].narrowed_to(["order_id", "customer_id", "order_purchase_timestamp"]),
+    "orders": FEEDS["orders"].narrowed_to(["line_no", "order_id", "customer_id", "order_purchase_timestamp"]),
     "order_items": FEEDS["order_items"],
 }
 SALES_JOURNAL = Table(
     "sales_journal",
     {**STREAMED["orders"].columns, **STREAMED["order_items"].columns, BATCH: "int", "feed": "string"},
     partition_by="feed",
+    lookup_by="order_id",
 )
 
-# With buckets, every micro-batch would write a tiny file into each of them.
-STREAMED_FACT = replace(FACT_ORDER_ITEMS, bucket_by=None, sort_by=())
-
 
 def add_arrivals(feed_dir: str, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Journal a micro-batch of order lines and items, and append the sales whose later half it brings."""
@@ -44,18 +40,20 @@ def add_arrivals(feed_dir: str, warehouse: Warehouse, batch: DataFrame, batch_id
     if not holds_batch(warehouse, SALES_JOURNAL, batch_id):
         warehouse.append(SALES_JOURNAL, batch.withColumn(BATCH, F.lit(batch_id)), {BATCH: batch_id})
     journal = warehouse.read(SALES_JOURNAL)
+    # The first batch is the whole journal.
+    if batch_id > 0:
+        touched = warehouse.read_last_load(SALES_JOURNAL).where(F.col(BATCH) == batch_id)
+        journal = materialize(warehouse.lookup(SALES_JOURNAL, touched))
     arrived = {
         feed: journal.where(F.col("feed") == feed).select(*table.columns, F.col(BATCH).alias(f"{feed}_batch"))
         for feed, table in STREAMED.items()
     }
-    feeds = ChainMap(arrived, Feeds(warehouse.spark, feed_dir))
-    # The first batch works off the backlog; later ones are small enough to narrow all feeds by.
-    if batch_id > 0:
-        touched = warehouse.read_last_load(SALES_JOURNAL).where(F.col(BATCH) == batch_id)
-        lines = materialize(restrict_to(feeds["orders"], touched, "order_id"))
-        feeds = feeds_for_lines(feeds, lines, "payments", "reviews")
-    sales = sale_rows(feeds).where(F.greatest("orders_batch", "order_items_batch") == batch_id)
-    warehouse.append(STREAMED_FACT, as_fact(sales, feeds["payments"], feeds["reviews"]), {BATCH: batch_id})
+    feeds = Feeds(warehouse.spark, feed_dir)
+    buyers, terms = (lookup.rows_for(arrived["orders"], feeds, warehouse) for lookup in (BUYERS, TERMS))
+    customers = buyers.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    sales = sale_rows({**arrived, "customers": customers})
+    new_sales = sales.where(F.greatest("orders_batch", "order_items_batch") == batch_id)
+    warehouse.append(FACT_ORDER_ITEMS, as_fact(new_sales, terms), {BATCH: batch_id})
 
 
 def stream_fact_load(

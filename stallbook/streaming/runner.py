@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.scratch import scratch_scope
+from stallbook.sources.exports import conform
 from stallbook.sources.feeds import MissingFeeds
 from stallbook.sources.files import Files
 from stallbook.sources.tables import Table
@@ -22,8 +23,8 @@ class Pace:
     """How a stream takes its input.
 
     Without an ``interval`` such as ``"1 minute"`` it works off what has arrived and stops. A micro-batch
-    takes all new files, or with ``batch_files`` at most that many. Each micro-batch scans the tables that
-    it joins, so a backlog is cheapest in one.
+    takes all new files, or with ``batch_files`` at most that many. A large micro-batch scans the tables that
+    it looks up, so a backlog is cheapest in one.
     """
 
     interval: str | None = None
@@ -35,11 +36,13 @@ def read_stream(spark: SparkSession, feed_dir: str, table: Table, pace: Pace) ->
     folder, name = feed_dir.rstrip("/"), f"{table.name}.parquet"
     if not Files(spark).exists(f"{folder}/{name}"):
         raise MissingFeeds(folder, [table.name])
-    reader = spark.readStream.schema(table.ddl)
+    # Files that are there already show how the columns are spelled; without any, the declaration must do.
+    has_files = Files(spark).size(f"{folder}/{name}") > 0
+    reader = spark.readStream.schema(spark.read.parquet(f"{folder}/{name}").schema if has_files else table.ddl)
     if pace.batch_files:
         reader = reader.option("maxFilesPerTrigger", pace.batch_files)
     # A file stream takes a folder or a pattern but no plain file. The braces make a pattern of either.
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return conform(reader.parquet(f"{folder}/{{{name}}}"), table, f"{folder}/{name}")
 
 
 def run(rows: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pace: Pace) -> None:

@@ -7,15 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.delivery import delivery_timeline
 from stallbook.functions.money import ratio
 from stallbook.functions.times import week_of
-from stallbook.operators.joins import restrict_to
-from stallbook.plans.star.dimensions import build_dim_orders
 from stallbook.scratch import materialize
 from stallbook.sources.feeds import FEEDS, Feeds, with_parsed_times
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
+from stallbook.streaming.lookups import TIMELINES
 from stallbook.streaming.runner import BATCH, Pace, discard, holds_batch, read_stream, run
 
 WEEKLY_REVIEWS = Table(
@@ -48,8 +46,7 @@ def add_reviews(feed_dir: str, warehouse: Warehouse, reviews: DataFrame, batch_i
         return
     # Storing the batch completes the stream's state whatever the join makes of it, and reveals its size.
     arrived = materialize(reviews.select("order_id", "week_start", "review_score"))
-    orders = restrict_to(Feeds(warehouse.spark, feed_dir)["orders"], arrived, "order_id")
-    timelines = build_dim_orders({"orders": orders}).select("order_id", delivery_timeline())
+    timelines = TIMELINES.rows_for(arrived, Feeds(warehouse.spark, feed_dir), warehouse)
     additions = timelines.join(arrived, "order_id").select(
         "week_start", "delivery_timeline", F.lit(1).alias("review_count"), F.col("review_score").alias("score_sum")
     )

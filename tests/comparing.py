@@ -23,10 +23,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with every input table of the folder as a view."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -16,7 +16,7 @@ from stallbook.sources.warehouse import Warehouse
 from tests.made_up import awkward_tables, write_export
 
 # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stallbook.plain_sql import plain_sql
-from stallbook.plans.dashboard import extracts, views
+from stallbook.plans.dashboard import extracts, sheets, views
 from stallbook.plans.load.refresh import dim_customers
 from stallbook.plans.load.upkeep import read_table
 from stallbook.sources.warehouse import MissingTable
@@ -101,3 +101,16 @@ def test_a_view_of_an_export_stores_the_columns_that_it_names(spark, awkward_dir
 def test_a_view_that_makes_no_sense_is_refused(view, choices):
     with pytest.raises(ValueError):
         view(*choices)
+
+
+@pytest.mark.parametrize("sheet", ["kpi_cards", "sales_map", "review_by_delivery"])
+def test_a_sheet_from_the_warehouse_equals_that_from_the_feeds(spark, loaded_warehouse, awkward_dir, sheet):
+    stored = sheets.read_sheet(spark, loaded_warehouse.location, sheet)
+    assert_matches_sql(stored, awkward_dir, plain_sql(f"dashboard_{sheet}"))
+
+
+def test_other_segments_are_read_from_the_rfm_table_alone(spark, loaded_warehouse, expected):
+    sheet = sheets.read_sheet(spark, loaded_warehouse.location, "rfm", segments=["111", "222"])
+    assert {path.split("/")[-3] for path in sheet.inputFiles()} == {"customer_rfm"}
+    chosen = expected("SELECT DISTINCT customer_unique_id FROM rfm WHERE rfm_segment IN ('111', '222')")
+    assert_same_rows(sheet.select("customer_unique_id").collect(), chosen)

@@ -12,12 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stallbook.sources.csv_files import read_csv
+from stallbook.plans.load.refresh import dim_sellers
+from stallbook.sources.exports import read_csv_export
 from stallbook.sources.feeds import Feeds, MissingFeeds
-from stallbook.sources.tables import SchemaMismatch
+from stallbook.sources.records import BadRecords
+from stallbook.sources.tables import SchemaMismatch, Table
 from tests.comparing import assert_same_rows
 
 
+def read_notes(spark, folder: Path, numbered: bool = True):
+    columns = {"name": "string", "note": "string"} | ({"line_no": "bigint"} if numbered else {})
+    return read_csv_export(spark, str(folder), Table("notes", columns))
+
+
 def write_csv(path: Path, header: list[str], records: list[list[str]], line_end: str = "\n") -> None:
     path.parent.mkdir(exist_ok=True)
     with path.open("w", encoding="utf-8-sig", newline="") as file:
@@ -40,39 +47,58 @@ def test_large_files_are_split_and_keep_their_records_in_order(cluster_like, tmp
     cluster_like.conf.set("spark.sql.shuffle.partitions", "4")
     draw = random.Random(1)
     records = [[str(number), "".join(draw.choices(marks, k=draw.randint(1, 30)))] for number in range(600)]
-    write_csv(tmp_path / "1.csv", ["number", "text"], records[:250], line_end)
-    write_csv(tmp_path / "2.csv", ["number", "text"], records[250:], line_end)
-    numbered = read_csv(cluster_like, str(tmp_path), numbered=True).orderBy("line_no").collect()
-    assert [[row.number, row.text] for row in numbered] == records
+    write_csv(tmp_path / "1.csv", ["name", "note"], records[:250], line_end)
+    write_csv(tmp_path / "2.csv", ["name", "note"], records[250:], line_end)
+    numbered = read_notes(cluster_like, tmp_path).orderBy("line_no").collect()
+    assert [[row.name, row.note] for row in numbered] == records
     assert len({row.line_no for row in numbered}) == len(records)
-    unnumbered = read_csv(cluster_like, str(tmp_path))
-    assert unnumbered.rdd.getNumPartitions() > 2
+    unnumbered = read_notes(cluster_like, tmp_path, numbered=False)
+    assert unnumbered.rdd.getNumPartitions() > 2 or len(unnumbered.inputFiles()) > 2
     assert_same_rows(unnumbered.collect(), records)
 
 
+def test_records_survive_the_edges_of_the_readers_buffer(spark, tmp_path):
+    draw = random.Random(2)
+    records = [[str(number), "".join(draw.choices('ab,"\né', k=draw.randint(1, 900)))] for number in range(6000)]
+    write_csv(tmp_path / "a.csv", ["name", "note"], records)
+    assert_same_rows(read_notes(spark, tmp_path, numbered=False).collect(), records)
+
+
 def test_stray_quotes_and_blank_lines_join_no_records(spark, tmp_path):
     (tmp_path / "a.csv").write_text('name,note\n5" disk,x\n\n"two\n\nlines",y\n8" disk,z')
-    expected = [('5" disk', "x", 2), ("two\n\nlines", "y", 4), ('8" disk', "z", 7)]
-    assert_same_rows(read_csv(spark, str(tmp_path), numbered=True).collect(), expected)
+    (tmp_path / "b c.csv").write_text('name,note\n1,disk 5"\n\n2,disk 8"\n')
+    expected = [('5" disk', "x", 2), ("two\n\nlines", "y", 3), ('8" disk', "z", 4)]
+    assert_same_rows(read_notes(spark, tmp_path).collect(), [*expected, ("1", 'disk 5"', 6), ("2", 'disk 8"', 7)])
 
 
 @pytest.mark.parametrize("name", ["one line", "two\nlines"])
 def test_the_header_may_follow_blank_lines(spark, tmp_path, name):
-    (tmp_path / "a.csv").write_text(f'\n \nname,note\n"{name}",x\n')
-    assert_same_rows(read_csv(spark, str(tmp_path), numbered=True).collect(), [(name, "x", 4)])
+    (tmp_path / "a b.csv").write_bytes(f'\n \n\r\nname,note\n"{name}",x\n\r\n'.encode())
+    assert_same_rows(read_notes(spark, tmp_path).collect(), [(name, "x", 2)])
 
 
-def test_an_unclosed_quote_does_not_swallow_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("stallbook.sources.csv_files.MAX_RECORD_LINES", 10)
-    (tmp_path / "a.csv").write_text('name,note\n"open,x\n' + "a,b\n" * 20 + '"open,y\n')
-    with pytest.raises(Exception, match="unclosed quote on line 2"):
-        read_csv(spark, str(tmp_path))
+@pytest.mark.parametrize(
+    "text",
+    [
+        'x,"open\n' + "a,b\n" * 998 + 'y,"open\nlast,z\n',
+        'x,"open\n' + "a,b\n" * 20,
+        'x,"open\na,b\nc,"closed"\n',
+        'a,b\nx,"open',
+        'a,b\n"open,x\n',
+        'x,"closed" too early\n',
+    ],
+    ids=["two", "one", "before a good one", "at the very end", "in the first field", "text after it"],
+)
+def test_a_bad_quote_fails_the_read_and_names_its_file(spark, tmp_path, text):
+    (tmp_path / "good.csv").write_text("name,note\na,b\n")
+    (tmp_path / "spoilt.csv").write_text(f"name,note\n{text}")
+    with pytest.raises(BadRecords, match="spoilt.csv: malformed line"):
+        read_notes(spark, tmp_path, numbered=False)
 
 
 def test_a_compressed_file_is_numbered_like_a_plain_one(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'name,note\n"two\nlines",x\nlast,y\n'))
-    expected = [("two\nlines", "x", 2), ("last", "y", 4)]
-    assert_same_rows(read_csv(spark, str(tmp_path), numbered=True).collect(), expected)
+    assert_same_rows(read_notes(spark, tmp_path).collect(), [("two\nlines", "x", 2), ("last", "y", 3)])
 
 
 def test_a_file_keeps_its_own_line_numbers(spark, tmp_path):
@@ -85,19 +111,24 @@ def test_a_file_keeps_its_own_line_numbers(spark, tmp_path):
 @pytest.mark.parametrize("numbered", [False, True])
 @pytest.mark.parametrize(
     ("texts", "complaint"),
-    [(["a,b\n1,2\n", "b,a\n2,1\n"], "header"), (["a,b\n1,2,3\n"], "MALFORMED"), (["a,b\n1\n"], "MALFORMED")],
+    [
+        (["name,note\n1,2\n", "note,name\n2,1\n"], "header"),
+        (["name,note\n1,2,3\n"], "malformed line"),
+        (["name,note\n1\n"], "malformed line"),
+        (['name,note\n"a\nb",c\n"1,2"\n'], "malformed line"),
+    ],
 )
 def test_files_that_dont_fit_their_header_fail(spark, tmp_path, texts, complaint, numbered):
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_text(text)
-    with pytest.raises(Exception, match=complaint):
-        read_csv(spark, str(tmp_path), numbered).collect()
+    with pytest.raises(ValueError, match=complaint):
+        read_notes(spark, tmp_path, numbered)
 
 
 def test_an_unreadable_number_fails_instead_of_vanishing(spark, tmp_path):
     header = ["order_id", "payment_type", "payment_installments", "payment_value"]
     write_csv(tmp_path / "raw_payments.csv", header, [["o1", "wallet", "1", "1,5"]])
-    with pytest.raises(Exception, match="payment_value is not a valid decimal"):
+    with pytest.raises(BadRecords, match="invalid number in payment_value: 1,5"):
         Feeds(spark, str(tmp_path))["payments"].collect()
 
 
@@ -113,9 +144,13 @@ def test_every_missing_feed_is_named(spark, empty_dir):
     assert raised.value.feeds == ["orders", "sellers"]
 
 
-def test_verified_parquet_feeds_are_matched_by_clean_names(spark, export):
+def test_every_job_matches_parquet_columns_by_clean_names_and_finds_listed_files(spark, warehouse, export):
     folder = export()
     untidy = {"SELLER STATE": ["AA"], " Seller Id": ["s"], "seller_city": ["x"], "Seller Zip Code Prefix": ["01234"]}
+    pq.write_table(pa.table(untidy).drop_columns("seller_city"), Path(folder, "shops.parquet"))
+    Path(folder, "feeds.json").write_text('{"sellers": "shops.parquet"}')
+    with pytest.raises(SchemaMismatch, match="seller_city"):
+        dim_sellers(spark, folder, warehouse.location)
+    assert warehouse.table_names() == []
     pq.write_table(pa.table(untidy), Path(folder, "shops.parquet"))
-    feeds = Feeds(spark, folder, {"sellers": "shops.parquet"}).verified()
-    assert_same_rows(feeds["sellers"].collect(), [("s", 1234, "x", "AA")])
+    assert_same_rows(dim_sellers(spark, folder, warehouse.location).collect(), [("s", 1234, "x", "AA")])

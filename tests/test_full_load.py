@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.plain_sql import plain_sql
-from stallbook.plans.load import refresh, schema
+from stallbook.plans.deliveries.errors import load_errors
+from stallbook.plans.load import diagnosis, refresh, schema
+from stallbook.plans.quality.load_diff import compare_warehouses
 from stallbook.sources.feeds import FEEDS, Feeds, MissingFeeds
+from stallbook.sources.records import BadRecords
 from stallbook.sources.tables import CUSTOMER_RFM, FACT_ORDER_ITEMS, STAR_TABLES
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, sql_rows
 
@@ -46,6 +49,36 @@ def test_nothing_is_written_if_a_feed_is_missing(spark, awkward_dir, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_bad_csv_record_fails_the_refresh_and_can_be_looked_up(spark, warehouse, export, awkward_dir):
+    folder = export(raw_sellers=[{"seller_id": "kept"}])
+    refresh.dim_sellers(spark, folder, warehouse.location)
+    load_errors(spark, awkward_dir, warehouse.location)
+    assert diagnosis.latest_stored_error(spark, warehouse.location).first().line_id is not None
+
+    # Made up for the test: a zip prefix that is no number, and a quote that never closes.
+    records = ["seller_id,seller_zip_code_prefix,seller_city,seller_state", "a,12x,b,c", 'd,1,e,"f', "g,2,h,i"]
+    Path(folder, "shops.csv").write_text("\n".join(records))
+    with pytest.raises(BadRecords, match="2 errors in all for raw_sellers"):
+        refresh.etl_full_refresh(spark, folder, warehouse.location, file_names={"sellers": "shops.csv"})
+    assert [row.seller_id for row in warehouse.read(warehouse.declaration("dim_sellers")).collect()] == ["kept"]
+    assert_same_rows(
+        diagnosis.failed_load_errors(spark, warehouse.location).select("raw_line", "err_reason", "colname").collect(),
+        [(records[1], "invalid number", "seller_zip_code_prefix"), ("\n".join(records[2:]), "malformed line", None)],
+    )
+    assert diagnosis.latest_stored_error(spark, warehouse.location).first().file_path.endswith("shops.csv")
+
+
+def test_two_loads_are_compared_row_by_row_with_their_repeats(spark, export, tmp_path):
+    before = [("same", None), ("moved", "AA"), ("gone", "AA"), ("twice", "AA1"), ("twice", "AA2")]
+    after = [("same", None), ("moved", "aa"), (None, "AA"), ("twice", "AA1")]
+    for name, sellers in (("old", before), ("new", after)):
+        rows = [{"seller_id": seller, "seller_state": state} for seller, state in sellers]
+        refresh.dim_sellers(spark, export(raw_sellers=rows), str(tmp_path / name))
+    changes = compare_warehouses(spark, str(tmp_path / "old"), str(tmp_path / "new"), ["dim_sellers"])
+    expected = [("moved", "updated", 1, 1, 1, 1), ("gone", "deleted", 1, 0, 1, 0), (None, "inserted", 0, 1, 0, 1)]
+    assert_same_rows(changes.drop("table_name").collect(), [*expected, ("twice", "updated", 2, 1, 1, 0)])
+
+
 def test_a_failed_table_stops_the_load_and_a_restart_finishes_it(spark, warehouse, awkward_dir, tmp_path):
     star = refresh.build_star(Feeds(spark, awkward_dir))
     broken_fact = star[FACT_ORDER_ITEMS].withColumn("seller_id", F.coalesce("seller_id", F.raise_error("no seller")))

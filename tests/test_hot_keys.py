@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.jobs import JOBS
-from stallbook.sources.feeds import ORDER_TIMES
-from tests.made_up import write_export
+from stallbook.operators import joins
+from stallbook.plans.star.sales import build_fact, order_sales
+from stallbook.sources.feeds import ORDER_TIMES, Feeds
+from tests.made_up import sales, write_export
 
 COPIES = 20_000
 SALES = COPIES**3
@@ -55,3 +58,15 @@ def repeated_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 )
 def test_repeats_are_multiplied_rather_than_paired(spark, repeated_dir, job, column, expected):
     assert sorted(row[column] for row in JOBS[job](spark, repeated_dir).collect()) == expected
+
+
+@pytest.mark.parametrize("build", [build_fact, order_sales])
+def test_copies_of_one_order_line_are_spread_by_their_number_not_their_bytes(cluster_like, export, monkeypatch, build):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1500)
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    tables = sales(*[("ann", f"o{number}", None, "1.00") for number in range(2000)])
+    tables["raw_orders"] += tables["raw_orders"][:1] * 30_000
+    tasks = build(Feeds(cluster_like, export(**tables))).groupBy(F.spark_partition_id()).agg(F.sum("price")).collect()
+    assert sum(price for _, price in tasks) == 32_000
+    assert max(price for _, price in tasks) < 5000

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stallbook.plain_sql import plain_sql
 from stallbook.plans.deliveries.ingest import typed_records
-from stallbook.plans.load import incremental, order_changes, refresh
-from stallbook.plans.load.delivered_sales import delivered_sales_load
+from stallbook.plans.load import delivered_dimensions, incremental, order_changes, refresh, schema
+from stallbook.plans.load.delivered_sales import SALES_FILES, delivered_sales_load
 from stallbook.plans.quality.drift import fact_drift_audit
 from stallbook.plans.star.sales import build_fact
 from stallbook.sources.deliveries import read_files, read_lines
@@ -18,7 +18,7 @@ from stallbook.sources.feeds import FEEDS, Feeds
 from stallbook.sources.tables import DIM_ORDERS, FACT_ORDER_ITEMS
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.faults import stop_at_write
-from tests.made_up import GrowingExport, sales
+from tests.made_up import GrowingExport, delivered, sales
 
 
 def test_the_fact_table_grows_without_rewriting_or_doubling(spark, warehouse, tmp_path_factory):
@@ -96,20 +96,63 @@ def test_a_change_replaces_the_whole_row(spark, export):
     ]
 
 
-def test_a_delivery_is_loaded_once_it_is_complete_and_only_once(spark, warehouse, export):
+def test_a_newer_export_is_not_overwritten_by_changes_merged_before_it(spark, warehouse, export):
+    sent = delivered((1, "orders", "order_id,order_status", "o1,shipped", "o2,created"))
+    newer = [{"order_id": order, "order_status": "delivered"} for order in ("o1", "o2")]
+
+    def upsert(**tables) -> list[tuple]:
+        merged = order_changes.dim_orders_upsert(spark, export(**tables), warehouse.location)
+        return merged.orderBy("order_id").select("order_status", "change_type").collect()
+
+    assert upsert(raw_orders=[{"order_id": "o1"}], **sent) == [("shipped", "updated"), ("created", "inserted")]
+    refresh.dim_orders(spark, export(raw_orders=newer), warehouse.location)
+    assert upsert() == upsert(**sent) == [("delivered", "kept")] * 2
+    late = delivered((1, "sellers", "unused"), (2, "orders", "order_id,order_status", "o2,returned"))
+    assert upsert(**late) == [("delivered", "kept"), ("returned", "updated")]
+    schema.recreate_tables(warehouse)
+    assert upsert(**sent) == [("shipped", "inserted"), ("created", "inserted")]
+
+
+def test_customer_measures_start_over_after_a_refresh(spark, warehouse, export):
+    day = "2023-05-02 10:00:00"
+    incremental.rfm_incremental_refresh(spark, export(**sales(("ann", "o1", day, "5.00"))), warehouse.location)
+    renumbered = export(**sales(("bob", "o2", day, "7.00"), ("ann", "o1", day, "6.00")))
+    refresh.fact_order_items(spark, renumbered, warehouse.location)
+    measures = incremental.rfm_incremental_refresh(spark, renumbered, warehouse.location)
+    assert_same_rows(measures.select("frequency", "monetary").collect(), [(1, 6), (1, 7)])
+
+
+def test_a_delivery_is_loaded_when_complete_only_once_and_again_for_a_late_file(spark, warehouse, export):
     texts = {
         "orders": ["order_id,customer_id", "o1,c1"],
         "customers": ["customer_id,customer_unique_id", "c1,ann"],
         "order_items": ["order_id,price", "o1,5.00", "o1,five"],
     }
     sent = [(1, feed) for feed in [*FEEDS, "order_items"]] + [(2, feed) for feed in FEEDS]
-    files, lines = [], []
-    for file_id, (delivery_id, feed) in enumerate(sent):
-        header, *records = texts.get(feed, ["unused"])
-        files.append({"file_id": file_id, "delivery_id": delivery_id, "feed": feed, "header_line": header})
-        lines += [{"line_id": 9 * file_id + n, "file_id": file_id, "raw_line": text} for n, text in enumerate(records)]
-
-    for arrived, loaded in ((files[:-1], [1]), (files, [1, 2]), (files, [1, 2])):
-        stored = delivered_sales_load(spark, export(feed_files=arrived, feed_lines=lines), warehouse.location)
+    files = [(delivery_id, feed, *texts.get(feed, ["unused"])) for delivery_id, feed in sent]
+    with_late_file = [*files, (1, "order_items", "order_id,price", "o1,6.00")]
+    steps = [(files[:-1], [(1, 5)]), *[(files, [(1, 5), (2, 5)])] * 2, (with_late_file, [(1, 5), (1, 6), (2, 5)])]
+    with stop_at_write(SALES_FILES, committed=False):
+        delivered_sales_load(spark, export(**delivered(*files[:-1])), warehouse.location)
+    for arrived, loaded in steps:
+        stored = delivered_sales_load(spark, export(**delivered(*arrived)), warehouse.location)
         rows = stored.select("delivery_id", "order_id", "customer_unique_id", "price").collect()
-        assert sorted(rows) == [(delivery_id, "o1", "ann", 5) for delivery_id in loaded]
+        assert sorted(rows) == [(delivery_id, "o1", "ann", price) for delivery_id, price in loaded]
+
+
+def test_dimensions_end_the_same_however_the_files_are_spread_over_runs(spark, warehouse, export):
+    def load(files: list[tuple]) -> list[tuple]:
+        folder = export(raw_products=[{"product_id": "p1", "product_category_name": "jogos"}], **delivered(*files))
+        gains = delivered_dimensions.delivered_dimensions_load(spark, folder, warehouse.location)
+        return sorted(gains.select("member_id", "category").collect())
+
+    products, translations = "product_id,product_category_name", "product_category_name,product_category_name_english"
+    files = [(1, "products", products, "p2,first"), (2, "products", products, "p1,other", "p2,second", "p3")]
+    files += [(2, feed, "unused") for feed in FEEDS]
+    assert load(files) == [("p2", "second")]
+    files += [(1, "category_translation", translations, "jogos,games"), *[(1, feed, "unused") for feed in FEEDS]]
+    with stop_at_write(delivered_dimensions.DIMENSION_LINES, committed=True):
+        load(files)
+    assert load(files) == load(files) == [("p1", "games"), ("p2", "first")]
+    quarantine = delivered_dimensions.quarantined_dimension_lines(spark, warehouse.location)
+    assert quarantine.select("feed", "raw_line", "reason").collect() == [("products", "p3", "malformed line")]

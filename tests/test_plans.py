@@ -42,3 +42,9 @@ def test_the_fact_table_and_the_order_dimension_join_without_a_shuffle(cluster_l
     plan = executed_plan(JOBS["fact_orders_colocated"](cluster_like, data_dir("sf0.001")))
     assert "SortMergeJoin" in plan
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["purchase_month"]
+
+
+@pytest.mark.parametrize(("name", "most"), [("kpi_summary", 6), ("dashboard_review_by_delivery", 7)])
+def test_sides_that_have_a_row_per_order_are_not_shuffled_again(cluster_like, data_dir, name, most):
+    plan = executed_plan(JOBS[name](cluster_like, data_dir("sf0.001")))
+    assert 0 < plan.count("Exchange ") <= most

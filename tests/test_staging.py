@@ -9,8 +9,10 @@ from pathlib import Path
 import pytest
 
 from stallbook.plain_sql import plain_sql
-from stallbook.plans.load.staged import load_staged, load_staging_files, stage, star_staging_export
+from stallbook.plans.load.diagnosis import failed_load_errors
+from stallbook.plans.load.staged import export_table, load_staged, load_staging_files, stage, star_staging_export
 from stallbook.session import local_frame
+from stallbook.sources.records import BadRecords
 from stallbook.sources.staging import read_staged, staged_folder
 from stallbook.sources.tables import STAR_TABLES, Table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -36,10 +38,28 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
 def test_a_repeated_export_takes_the_place_of_the_earlier_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         staged_folder(spark, SAMPLE, str(tmp_path))
-    for text in ("earlier", "later"):
-        stage(local_frame(spark, [(text, None, None)], SAMPLE.ddl), SAMPLE, str(tmp_path))
+    earlier = Path(stage(local_frame(spark, [("earlier", None, None)], SAMPLE.ddl), SAMPLE, str(tmp_path)))
+    callers_own = [tmp_path / "notes.txt", earlier.parent / "part-mine", earlier / "notes.txt"]
+    for path in callers_own:
+        path.write_text("")
+    stage(local_frame(spark, [("later", None, None)], SAMPLE.ddl), SAMPLE, str(tmp_path))
+    assert "".join(path.read_text() for path in tmp_path.rglob("part-*")) == "later|NULL|NULL\n"
+    assert all(path.exists() for path in callers_own)
+
+
+def test_the_export_of_another_run_is_superseded_but_not_removed(spark, tmp_path, caplog):
+    other_run = tmp_path / "sample" / "load=000000001" / "part-0.txt"
+    other_run.parent.mkdir(parents=True)
+    other_run.write_text("earlier|NULL|NULL\n")
+    stage(local_frame(spark, [("later", None, None)], SAMPLE.ddl), SAMPLE, str(tmp_path))
     staged = read_staged(spark, SAMPLE, staged_folder(spark, SAMPLE, str(tmp_path)))
     assert_same_rows(staged.collect(), [("later", None, None)])
+    assert other_run.exists() and "load=000000001 is superseded" in caplog.text
+
+
+def test_a_stored_table_is_exported_as_its_feeds_would_be(spark, loaded_warehouse, awkward_dir, tmp_path):
+    records = export_table(spark, loaded_warehouse.location, "fact_order_items", str(tmp_path))
+    assert_matches_sql(records, awkward_dir, plain_sql("fact_staging_export"))
 
 
 def test_the_exported_star_schema_loads_into_another_warehouse(spark, warehouse, data_dir, tmp_path_factory):
@@ -51,13 +71,25 @@ def test_the_exported_star_schema_loads_into_another_warehouse(spark, warehouse,
         assert_matches_sql(stored, source, plain_sql(table.name))
 
 
-@pytest.mark.parametrize(
-    ("record", "complaint"),
-    [("a|1.00", "wrong number of fields"), ("a|1|NULL|x", "wrong number of fields"), ("a|1,5|NULL", "amount .* 1,5")],
-)
-def test_a_bad_record_fails_the_load_and_is_reported(spark, warehouse, tmp_path, record, complaint):
+def test_bad_records_fail_the_load_and_are_all_stored(spark, warehouse, tmp_path):
     warehouse.replace(SAMPLE, local_frame(spark, [("kept", None, None)], SAMPLE.ddl))
-    (tmp_path / "sent.txt").write_text(f"good|1.00|NULL\n{record}\n")
-    with pytest.raises(Exception, match=f"sent.txt: {complaint}"):
-        load_staged(warehouse, SAMPLE, str(tmp_path / "sent.txt"))
+    malformed = ["a|1.00", "a|1.00", "a|1|NULL|x", "lone", '"a"b|1|NULL']
+    sent = ['"good|\nstill"|1.00|NULL', *malformed, '"a\nb"|1,5|soon', "a|100000000|NULL"]
+    (tmp_path / "first.txt").write_text("from|an|earlier|load\n")
+    (tmp_path / "sent.txt").write_text("\n".join(sent))
+    for name in ("first.txt", "sent.txt"):
+        with pytest.raises(BadRecords, match=f"cannot load .*{name}: "):
+            load_staged(warehouse, SAMPLE, str(tmp_path / name))
     assert_same_rows(warehouse.read(SAMPLE).collect(), [("kept", None, None)])
+
+    errors = failed_load_errors(spark, warehouse.location)
+    assert_same_rows(
+        errors.select("raw_line", "field_position", "err_reason", "raw_field_value", "colname", "col_type").collect(),
+        [
+            *[(record, 0, "malformed line", None, None, None) for record in malformed],
+            (sent[-2], 2, "invalid number", "1,5", "amount", "decimal(10,2)"),
+            (sent[-2], 3, "invalid value", "soon", "time", "timestamp_ntz"),
+            (sent[-1], 2, "overflow", "100000000", "amount", "decimal(10,2)"),
+        ],
+    )
+    assert {(row.table_name, Path(row.file_path).name) for row in errors.collect()} == {("sample", "sent.txt")}

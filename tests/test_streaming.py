@@ -11,13 +11,14 @@ import pytest
 
 from stallbook.plain_sql import plain_sql
 from stallbook.plans.load.refresh import fact_order_items
-from stallbook.sources.feeds import MissingFeeds
+from stallbook.sources.feeds import Feeds, MissingFeeds
 from stallbook.sources.tables import FACT_ORDER_ITEMS
 from stallbook.streaming import csv_ingest, daily_kpis, fact_load, order_status, weekly_reviews
+from stallbook.streaming.lookups import BASKETS
 from stallbook.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.faults import stop_at_write
-from tests.made_up import GrowingExport, write_table
+from tests.made_up import GrowingExport, sales, write_table
 
 
 @pytest.mark.parametrize(
@@ -83,10 +84,25 @@ def test_a_running_stream_knows_the_files_that_were_delivered_since_it_started(s
     assert_same_rows(job.result().collect(), [(0, "order_items", 1, 0), (1, "", 1, 0)])
 
 
-def test_a_batch_loaded_fact_table_is_not_streamed_into(spark, warehouse, awkward_dir):
-    fact_order_items(spark, awkward_dir, warehouse.location)
+def test_a_fact_table_that_a_batch_load_has_replaced_is_not_streamed_into(spark, warehouse, export):
+    folder = export(**sales(("ann", "o1", None, "5.00")))
+    fact_load.stream_fact_load(spark, folder, warehouse.location)
+    fact_order_items(spark, folder, warehouse.location)
     with pytest.raises(ValueError, match="double its rows"):
-        fact_load.stream_fact_load(spark, awkward_dir, warehouse.location)
+        fact_load.stream_fact_load(spark, folder, warehouse.location)
+    assert warehouse.read(FACT_ORDER_ITEMS).count() == 1
+
+
+def test_a_lookup_is_prepared_once_and_again_when_its_feed_changes(spark, warehouse, export):
+    folder, wanted = export(raw_order_items=[{"order_id": "o1"}]), spark.sql("SELECT 'o2' AS order_id")
+
+    def found() -> tuple[int, int]:
+        rows = BASKETS.rows_for(wanted, Feeds(spark, folder), warehouse)
+        return rows.count(), len(warehouse.superseded_folders())
+
+    assert found() == found() == (0, 0)
+    write_table(Path(folder, "raw_order_items.parquet", "more.parquet"), "raw_order_items", [{"order_id": "o2"}])
+    assert found() == (1, 1)
 
 
 def test_a_stream_that_lost_its_checkpoint_fails_rather_than_skip_rows(spark, warehouse, awkward_dir):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -86,23 +88,29 @@ def test_small_upserts_rewrite_nothing_and_large_ones_are_folded_in(spark, wareh
     warehouse.upsert(NOTES, notes((0, "old"), (-1, "new"), (None, "a")), {"step": 1})
     warehouse.upsert(NOTES, notes((0, None), (None, "b")), {"step": 2})
     changed = [(0, None), (-1, "new"), (None, "b")]
-    assert warehouse.superseded_folders("notes") == []
+    assert warehouse.superseded_folders() == []
     assert_same_rows(warehouse.read(NOTES).where("coalesce(id, 0) <= 0").collect(), changed)
 
     warehouse.upsert(NOTES, many_notes(spark, 15_000).where("id > 0"))
-    assert len(warehouse.superseded_folders("notes")) == 4
+    assert len(warehouse.superseded_folders()) == 4
     assert_same_rows(warehouse.read(NOTES).where("coalesce(id, 0) <= 0").collect(), changed)
     assert (warehouse.read(NOTES).count(), warehouse.progress(NOTES)) == (20_002, {"step": 2})
 
 
-def test_buckets_are_sorted_and_spare_the_shuffle_even_after_an_append(spark, tmp_path):
-    warehouse = Warehouse(spark, os.path.relpath(tmp_path))
+def test_an_append_stays_out_of_the_sorted_buckets_until_compaction(spark, tmp_path):
+    warehouse, catalog = Warehouse(spark, os.path.relpath(tmp_path)), spark.catalog.listTables()
     warehouse.replace(BUCKETED, many_notes(spark, 300), rebalance=True)
-    warehouse.append(BUCKETED, many_notes(spark, 100))
+    warehouse.append(BUCKETED, many_notes(spark, 100).coalesce(1))
+    assert len(warehouse.read_last_load(BUCKETED).inputFiles()) == 1
+    assert warehouse.read_bucketed(BUCKETED).groupBy("id").count().where("count = 2").count() == 100
+
+    warehouse.compact(BUCKETED)
+    warehouse.reclaim()
     files = [pq.ParquetFile(path).read()["note"].to_pylist() for path in tmp_path.rglob("*.parquet")]
-    assert len(files) == 16 and all(file == sorted(file) for file in files)
+    assert len(files) == 8 and all(file == sorted(file) for file in files)
     counts = warehouse.read_bucketed(BUCKETED).groupBy("id").count()
     assert "Exchange" not in executed_plan(counts)
+    assert spark.catalog.listTables() == catalog
     assert_same_rows(counts.collect(), [(number, 2 if number < 100 else 1) for number in range(300)])
 
 
@@ -146,3 +154,67 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse, n
     assert_same_rows(upkeep.compact_table(spark, warehouse.location, "notes").collect(), [(n, "a") for n in range(3)])
     freed = [Path(row.folder).name for row in upkeep.superseded_folders(spark, warehouse.location).collect()]
     assert freed == ["load=000000001", "load=000000002", "load=000000003"]
+
+
+def test_a_table_is_committed_while_later_ones_are_written_and_a_failure_stops_them(spark, warehouse, notes, tmp_path):
+    first, held, endless = (Table(name, NOTES.columns) for name in ("first", "held", "endless"))
+    go_on = str(tmp_path / "_go_on")
+
+    def fail_when_told(batches):
+        while not os.path.exists(go_on):
+            time.sleep(0.05)
+        raise RuntimeError("made to fail")
+
+    rows = {
+        first: notes((1, "new")),
+        held: spark.range(1, numPartitions=1).mapInArrow(fail_when_told, NOTES.ddl),
+        endless: spark.range(10**15, numPartitions=1).where("xxhash64(id) = 0").withColumn("note", F.lit("")),
+    }
+    with ThreadPoolExecutor() as pool:
+        load, deadline = pool.submit(warehouse.replace_in_order, rows), time.monotonic() + 60
+        while not warehouse.exists(first) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        meanwhile = warehouse.table_names()
+        Path(go_on).touch()
+        assert "made to fail" in str(load.exception(timeout=60))
+    assert meanwhile == warehouse.table_names() == ["first"]
+
+
+def test_reclaiming_frees_this_runs_replaced_and_dropped_loads_and_nothing_else(spark, warehouse, notes, tmp_path):
+    by_note = Table("by_note", NOTES.columns, partition_by="note")
+    notes((9, "half")).write.parquet(str(tmp_path / "notes" / "load=000000001"))
+    for note in ("old", "new"):
+        warehouse.replace(NOTES, notes((1, note)))
+    warehouse.replace(by_note, notes((1, "a"), (2, "b")))
+    warehouse.drop(by_note)
+    (tmp_path / "notes" / "load=mine").mkdir()
+
+    def reclaimed() -> list[tuple]:
+        report = upkeep.reclaim_space(spark, warehouse.location).where("bytes > 0").collect()
+        return [(row.table_name, row.folder[-1], row.is_freed) for row in report]
+
+    assert reclaimed() == [("by_note", "1", True), ("notes", "1", False), ("notes", "2", True)]
+    assert reclaimed() == [("notes", "1", False)]
+    assert sorted(path.name[-1] for path in tmp_path.glob("notes/*")) == ["1", "3", "e"]
+    assert not list(tmp_path.glob("by_note/**/*.parquet")) and not warehouse.exists(by_note)
+    assert warehouse.read(NOTES).collect() == [(1, "new")]
+
+
+def test_a_table_ends_with_the_load_that_it_belongs_to(warehouse, notes):
+    remarks = Table("remarks", NOTES.columns, belongs_to=NOTES.name)
+    for end in (lambda: warehouse.replace(NOTES, notes()), lambda: warehouse.drop(NOTES)):
+        warehouse.append(NOTES, notes((1, "a")))
+        warehouse.append(remarks, notes((1, "seen")), {"step": 1})
+        warehouse.compact(NOTES)
+        assert warehouse.read(remarks).collect() == [(1, "seen")]
+        end()
+        assert not warehouse.exists(remarks) and warehouse.progress(remarks) == {}
+
+
+@pytest.mark.parametrize("wanted", [[], [None, 7, 55_555, -1], range(0, 90_000, 300)], ids=["none", "few", "many"])
+def test_a_lookup_finds_its_rows_and_hands_a_few_keys_to_the_scan(spark, warehouse, wanted):
+    keyed = Table("keyed", NOTES.columns, lookup_by="id")
+    warehouse.replace(keyed, many_notes(spark, 100_000).orderBy("note").withColumn("id", F.nullif("id", F.lit(1))))
+    found = warehouse.lookup(keyed, local_frame(spark, [(key,) for key in wanted], "id bigint")).select("id")
+    assert_same_rows(found.collect(), [(key,) for key in wanted if key != -1])
+    assert ("EqualNullSafe(id," in executed_plan(found) or "EqualTo(id," in executed_plan(found)) == (7 in wanted)
