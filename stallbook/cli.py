@@ -8,17 +8,22 @@ import json
 import logging
 import textwrap
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from stallbook.jobs import JOB_GROUPS, JOBS, Job
+from stallbook.jobs import JOB_GROUPS, Job
 from stallbook.session import build_session, error_summary
 from stallbook.streaming.runner import Pace
 
 log = logging.getLogger("stallbook")
 
+JobGroups = Mapping[str, Sequence[Job]]
+
+_OWN_OPTIONS = ("job", "function", "output", "rows", "conf")
+
 
 class _ErrorWatch(logging.Handler):
     """Notices the errors that jobs log and carry on from, such as a table or an analysis that failed."""
@@ -29,8 +34,8 @@ class _ErrorWatch(logging.Handler):
         self.seen = True
 
 
-def build_parser() -> argparse.ArgumentParser:
-    groups = ["\n".join([f"{title}:", *map(_listing, jobs)]) for title, jobs in JOB_GROUPS.items()]
+def build_parser(job_groups: JobGroups = JOB_GROUPS) -> argparse.ArgumentParser:
+    groups = ["\n".join([f"{title}:", *map(_listing, jobs)]) for title, jobs in job_groups.items()]
     parser = argparse.ArgumentParser(
         prog="stallbook",
         description="Analytics for marketplace sellers on Spark. 'stallbook JOB --help' describes a job.",
@@ -38,8 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job))
+    for job in chain.from_iterable(job_groups.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job))
+        command.set_defaults(function=job)
         _add_parameters(command, job)
         command.add_argument("--output", help="write the whole result as Parquet to this new folder")
         command.add_argument("--rows", type=int, default=50, help="rows to print without --output (default: 50)")
@@ -49,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _listing(job: Job) -> str:
     summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
-    return textwrap.fill(summary, 120, initial_indent=f"  {job.__name__:30}", subsequent_indent=" " * 32)
+    return textwrap.fill(summary, 120, initial_indent=f"  {job.__name__:29} ", subsequent_indent=" " * 32)
 
 
 def _add_parameters(command: argparse.ArgumentParser, function: Job | type[Pace]) -> None:
@@ -72,13 +78,13 @@ def _add_parameters(command: argparse.ArgumentParser, function: Job | type[Pace]
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the chosen job and deliver its result. The exit status is 1 if it, or any part of it, failed."""
-    arguments = {key: value for key, value in vars(options).items() if key not in ("job", "output", "rows", "conf")}
+    arguments = {key: value for key, value in vars(options).items() if key not in _OWN_OPTIONS}
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("batch_files"))
     errors = _ErrorWatch(logging.ERROR)
     log.addHandler(errors)
     try:
-        result = JOBS[options.job](spark, **arguments)
+        result = options.function(spark, **arguments)
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -90,8 +96,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(errors.seen)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, job_groups: JobGroups = JOB_GROUPS) -> int:
+    options = build_parser(job_groups).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.conf)
