@@ -8,8 +8,11 @@ keep their document's id. Further columns pass through, and an empty corpus give
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.cli import main
 from stallbook.llm.corpus import read_table, shuffles_freed
 from stallbook.llm.line_dedup import drop_repeated_lines
 from stallbook.llm.mixing import size_table
@@ -62,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(job_groups={"The corpus pipeline": (run,)}))
