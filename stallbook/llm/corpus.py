@@ -62,13 +62,14 @@ def packed_once(docs: DataFrame) -> DataFrame:
     return rows.withColumn("repeat", repeat).where("repeat = 1").select("row", "document")
 
 
-def lookup_side(table: DataFrame, max_rows: int | None = None) -> DataFrame:
+def lookup_side(table: DataFrame, row_count: int | None = None, max_rows: int | None = None) -> DataFrame:
     """A stored table, marked for a join with rows in which one key may be hot.
 
-    It is counted, and broadcast if that shows it to be small. Otherwise the join is held to a shuffle, in which
-    adaptive execution splits hot keys; left to itself it might first shuffle and then not split them.
+    It is counted, unless the caller has done so, and broadcast if it is small. Otherwise the join is held to a shuffle,
+    in which adaptive execution splits hot keys; left to itself it might first shuffle and then not split them.
     """
-    return F.broadcast(table) if table.count() <= (max_rows or MAX_BROADCAST_ROWS) else table.hint("merge")
+    is_small = (row_count or table.count()) <= (max_rows or MAX_BROADCAST_ROWS)
+    return F.broadcast(table) if is_small else table.hint("merge")
 
 
 def use_small_batches(spark: SparkSession) -> None:

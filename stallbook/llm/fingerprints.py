@@ -52,7 +52,7 @@ def fingerprints(
     copies; that includes null and empty texts. Rows that agree in text and ``carry``, nulls included, give one row.
     """
     hashes = lexicon.select(F.xxhash64("term").alias("hash"), F.lit(True).alias("in_lexicon"))
-    hashes = lookup_side(hashes, MAX_BROADCAST_TERMS)
+    hashes = lookup_side(hashes, max_rows=MAX_BROADCAST_TERMS)
     texts = docs.select(F.struct(*carry).alias("carried"), F.xxhash64(text_or_empty()).alias("text_hash"), "text")
     terms = texts.select("carried", "text_hash", F.posexplode(_distinct_terms()).alias("place", "term"))
     # A text's first term goes along in any case, so that a text without lexicon terms still gets its row.

@@ -133,10 +133,10 @@ def _solve_dual(lengths: DataFrame, targets: DataFrame, max_copies: int, length_
     state = store(targets.withColumns(start))
     for _ in range(MAX_NEWTON_STEPS):
         unsolved = state.where(~F.col("solved"))
-        if unsolved.isEmpty():
+        if not (n_unsolved := unsolved.count()):
             return state.drop("step", "solved")
         trials = F.array_distinct(F.transform(F.lit(_STEP_LENGTHS), lambda length: tilt + length * F.col("step")))
-        tried = lengths.join(lookup_side(unsolved), "origin").withColumn("tilt", F.explode(trials))
+        tried = lengths.join(lookup_side(unsolved, n_unsolved), "origin").withColumn("tilt", F.explode(trials))
         rate = _rate(tilt, max_copies, length_power)
         slope = F.when((rate < max_copies) | (tilt == 0), rate * F.pow("size", length_power)).otherwise(0.0)
         derivatives = tried.groupBy("origin", "source_size", "target", "tilt").agg(

@@ -59,10 +59,13 @@ def _with_first_of_group(docs: DataFrame, similarity: Similarity, block_shingles
     components = store(connected_components(edges, "node", "component"))
 
     entries = _open_lists(store(_with_components(entries.drop("component"), components)))
-    entries = _open_lists(_within_reach(entries, sets, similarity))
-    edges = _edges(_meeting_blocks(entries, block_shingles), sets, similarity)
-    nodes = store(_with_components(nodes, connected_components(components.union(edges), "node", "component")))
+    if not entries.isEmpty():
+        entries = _open_lists(_within_reach(entries, sets, similarity))
+    if not entries.isEmpty():
+        edges = _edges(_meeting_blocks(entries, block_shingles), sets, similarity)
+        components = connected_components(components.union(edges), "node", "component")
 
+    nodes = store(_with_components(nodes, components))
     firsts = lookup_join(nodes, nodes.groupBy("component").agg(F.min("document").alias("first")), "component")
     rows = rows.join(firsts.select("digest", "first"), "digest", "left")
     return rows.select("document", "n_shingles", F.coalesce("first", "document").alias("first"))

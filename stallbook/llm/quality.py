@@ -75,7 +75,7 @@ def fit_norms(counts: DataFrame, support: float = 0.55, min_group_size: int = 30
     large = memberships.groupBy("group").agg(F.sum("count").alias("size")).where(F.col("size") >= min_group_size)
     narrowest = F.min_by("group", "width").alias("group")
     chosen = store(lookup_join(memberships, large, "group").groupBy("origin").agg(narrowest))
-    members = points.select("point", groups).join(lookup_side(chosen), "group", "left_semi")
+    members = store(points.select("point", groups).join(lookup_side(chosen), "group", "left_semi"))
     return store(lookup_join(chosen, fit_mcd(members, _RESOLUTIONS, support), "group"))
 
 

@@ -44,8 +44,8 @@ def fit_mcd(points: DataFrame, resolutions: Sequence[float], support: float) ->
         return _concentrate(rings, ridge, support, inflation)
 
     # The ridge bounds the determinant from below and every unsettled step lowers it, so this ends.
-    while not (moving := estimates.where(~F.col("settled"))).isEmpty():
-        rings = _rings(points.join(lookup_side(moving), "group"), size)
+    while n_moving := (moving := estimates.where("NOT settled")).count():
+        rings = _rings(points.join(lookup_side(moving, n_moving), "group"), size)
         improved = rings.groupBy("group", "start").applyInArrow(concentrate, _ESTIMATE)
         estimates = store(estimates.where("settled").unionByName(improved))
     best = F.min_by(F.struct("centre", "whitening"), F.struct(F.round("log_det", 6), "start")).alias("best")
