@@ -50,7 +50,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n")
     lines = lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("raw_line"))
     is_partial = F.col("raw_line").contains('"') & ~is_well_quoted(_bare(), stray_quotes=True)
-    # No more names than the listing of the folder, which the driver holds anyway.
+    # No more names than the listing of the folder, which Spark keeps in memory anyway.
     if unsplittable := [row.file_path for row in lines.where(is_partial).select("file_path").distinct().collect()]:
         is_unsplittable = F.col("file_path").isin(unsplittable)
         whole = read_records(spark, path, ",").where(is_unsplittable).withColumn("file_block_start", F.lit(0))
