@@ -9,8 +9,10 @@ only one encoding, so a position that has failed once is never tried again, and
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Mapping
 from functools import lru_cache
+from itertools import starmap
 
 import ahocorasick
 
@@ -35,8 +37,9 @@ class BacktrackingEncoder:
     def split(self, text: str) -> list[str]:
         """The pieces of a text whose every character is a piece."""
         size, compatible, shorter = len(text), self._compatible, self._shorter
-        # The automaton reports the longest match of a place first; it is to be the one that stays.
-        longest = dict(reversed(list(self._matches.iter(text[::-1]))))
+        # The automaton reports the longest match of a place first, and that one stays. The deque only drains them.
+        longest: dict[int, str] = {}
+        deque(starmap(longest.setdefault, self._matches.iter(text[::-1])), maxlen=0)
         failed = bytearray(size // 8 + 1)
         pieces, position, piece = [""], 0, longest.get(size - 1)
         while position < size:

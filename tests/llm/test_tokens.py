@@ -59,6 +59,12 @@ def test_any_ids_decode_as_in_the_library(id_lists):
     assert decoded.to_pylist() == [LIBRARY.decode(ids) if ids else "" for ids in id_lists]
 
 
+@pytest.mark.parametrize("run", [" ", "=", "ab"])
+def test_a_very_long_run_without_a_place_to_cut(run):
+    text = run * 100_001
+    assert PieceModel.load(tokens.read_model()).encode(pa.array([text]))[0].as_py()[1:-1] == LIBRARY.encode(text)
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr("stallbook.llm.piece_model.CACHED_SEGMENTS", 10)
     model = PieceModel.load(tokens.read_model())
