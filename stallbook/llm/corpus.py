@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\v\f\r"
 
 # A batch of text takes some twenty times its size in arrays of words and hashes.
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 # With a few hundred bytes to the row, some tens of megabytes.
 MAX_BROADCAST_ROWS = 100_000

@@ -17,7 +17,6 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from stallbook.llm.backtracking import BacktrackingEncoder
 from stallbook.llm.words import as_binaries, as_bytes, as_lists, offsets_of
 
-CACHED_SEGMENTS = 1 << 19
 LONGEST_CACHED_SEGMENT = 64
 
 _Kind = ModelProto.SentencePiece
@@ -28,6 +27,9 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 class PieceModel:
     """Encodes by backtracking. Raises ``ValueError`` for a model whose results it could not reproduce exactly."""
 
+    # At about 150 bytes each. A worker holds on to them while other operators run in it.
+    cached_segments = 1 << 18
+
     @classmethod
     @lru_cache(maxsize=2)
     def load(cls, serialized: bytes) -> PieceModel:
@@ -89,9 +91,9 @@ class PieceModel:
         new = segments[is_new]
         packed = [array("i", ids).tobytes() for ids in self._encode_segments([segment.decode() for segment in new])]
         encoded[is_new] = np.fromiter(packed, object, len(packed))
-        if len(self._segment_ids) >= CACHED_SEGMENTS:
+        if len(self._segment_ids) >= self.cached_segments:
             # Frequent segments were met first, so the older half is the one worth keeping.
-            self._segment_ids = dict(islice(self._segment_ids.items(), CACHED_SEGMENTS // 2))
+            self._segment_ids = dict(islice(self._segment_ids.items(), self.cached_segments // 2))
         self._segment_ids.update(entry for entry in zip(new, packed) if len(entry[0]) <= LONGEST_CACHED_SEGMENT)
         return encoded
 
@@ -159,6 +161,8 @@ class PieceModel:
 class CompiledPieceModel(PieceModel):
     """Gives the same ids, but leaves segments that it meets for the first time to the library's compiled code."""
 
+    cached_segments = 1 << 19
+
     def _encode_segments(self, segments: list[str]) -> Iterable[Iterable[int]]:
         return self._processor.encode(segments, num_threads=1)
 

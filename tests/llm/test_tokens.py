@@ -66,7 +66,7 @@ def test_a_very_long_run_without_a_place_to_cut(run):
 
 
 def test_a_full_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr("stallbook.llm.piece_model.CACHED_SEGMENTS", 10)
+    monkeypatch.setattr(PieceModel, "cached_segments", 10)
     model = PieceModel.load(tokens.read_model())
     for text in [row[1] for row in awkward_rows()[5:12]]:
         assert model.encode(pa.array([text]))[0].as_py()[1:-1] == LIBRARY.encode(text)
