@@ -62,12 +62,13 @@ def fit_toxicity(
     examples = texts.join(F.broadcast(sample), "doc_id")
     sizes = examples.select("doc_id", F.xxhash64("text"), F.octet_length("text").alias("size")).distinct()
     size = sizes.agg(F.sum(F.greatest("size", F.lit(_LEAST_BYTES)))).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(size / SHARD_BYTES)))
+    n_shards = math.ceil(size / SHARD_BYTES)
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")
 
     def fit(rows: pa.Table) -> pa.Table:
         return _fit_shard(rows, learner)
 
-    shards = store(examples.distinct()).withColumn("shard", shard).groupBy("shard")
+    shards = store(examples.distinct()).withColumn("shard", shard).repartitionById(n_shards, "shard").groupBy("shard")
     fits = store(shards.applyInArrow(fit, "feature long, weight double, examples long"))
     total = fits.where(F.col("feature") == INTERCEPT).agg(F.sum("examples")).first()[0]
     averaged = fits.groupBy("feature").agg((F.sum(F.col("weight") * F.col("examples")) / total).alias("weight"))
