@@ -3,41 +3,58 @@
 After Floyd and Rivest, "Expected Time Bounds for Selection" (CACM 1975). A sample shows between which
 keys each place is likely to lie; counting the rows between those keys shows where it really does. Only
 these stretches, about a twentieth of the table, are searched further, until few enough keys are left to
-sort. The sample decides how fast that goes, never the result.
+sort. The sample decides how fast that goes, never the result. Several orderings share every pass.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.scratch import materialize
 
-# The size of a sample, and so about the most keys that one task ever sorts.
+# The size of a sample, and so about the most keys of one ordering that a task ever sorts.
 SORTED_KEYS = 50_000
 
 
+class _Search(NamedTuple):
+    """How many keys of an ordering are left, and the places wanted among them."""
+
+    size: int
+    places: Sequence[int]
+
+    def shares_around_places(self) -> list[float]:
+        # Three standard errors of a share estimated from the sample, but never so much that the stretches meet.
+        margin = min(1.5 / math.sqrt(SORTED_KEYS), 0.25 / len(self.places))
+        return [place / self.size + side * margin for place in self.places for side in (-1, 1)]
+
+    def shares_at_places(self) -> list[float]:
+        return [(place + 0.5) / self.size for place in self.places]
+
+
 def keys_at_places(rows: DataFrame, row_count: int, key: Column, places: Sequence[int]) -> list[Column]:
     """As constants, the values of a ``sort_key`` without ties at the ascending ``places``, counted from 0."""
+    return keys_of_orderings(rows, row_count, {"key": key}, places)["key"]
+
+
+def keys_of_orderings(
+    rows: DataFrame, row_count: int, orderings: Mapping[str, Column], places: Sequence[int]
+) -> dict[str, list[Column]]:
+    """``keys_at_places`` for each named ordering, in as many passes as one alone would take."""
     if not places:
-        return []
-    keys = rows.select(key.alias("key"))
-    # Three standard errors of a share estimated from the sample, but never so much that the stretches meet.
-    margin = min(1.5 / math.sqrt(SORTED_KEYS), 0.25 / len(places))
-    while row_count > SORTED_KEYS:
-        sample = keys.sample(SORTED_KEYS / row_count, seed=row_count)
-        cuts = _keys_at_shares(sample, [place / row_count + side * margin for place in places for side in (-1, 1)])
-        stretch = count_reached(F.col("key"), cuts)
-        kept, places = _stretches_around(places, dict(keys.groupBy(stretch).count().collect()))
-        if sum(kept.values()) == row_count:
-            raise ValueError("the key has ties; end it with a unique column")
-        keys, row_count = keys.where(stretch.isin(*kept)), sum(kept.values())
-        if row_count > SORTED_KEYS:
+        return {name: [] for name in orderings}
+    keys = rows.select(*[key.alias(name) for name, key in orderings.items()])
+    searches = dict.fromkeys(orderings, _Search(row_count, places))
+    while wide := {name: search for name, search in searches.items() if search.size > SORTED_KEYS}:
+        keys, narrowed = _narrow(keys, wide)
+        searches |= narrowed
+        if any(search.size > SORTED_KEYS for search in narrowed.values()):
             keys = materialize(keys)
-    return _keys_at_shares(keys, [(place + 0.5) / row_count for place in places])
+    return _keys_at_shares(keys, {name: search.shares_at_places() for name, search in searches.items()})
 
 
 def count_reached(key: Column, cuts: Sequence[Column], before: int = 0) -> Column:
@@ -50,13 +67,40 @@ def count_reached(key: Column, cuts: Sequence[Column], before: int = 0) -> Colum
     return F.when(key < cuts[middle], lower).otherwise(upper)
 
 
-def _keys_at_shares(few_keys: DataFrame, shares: Sequence[float]) -> list[Column]:
-    """For each share between 0 and 1, from the lowest up, the key that this share of the keys comes before."""
-    in_order = few_keys.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    indexes = [(F.size("keys") * share).cast("int") for share in sorted(shares) if 0 <= share < 1]
-    found = in_order.select(*[F.get("keys", index) for index in indexes]).first()
-    ((_, key_type),) = few_keys.dtypes
-    return [F.struct(*map(F.lit, key)).cast(key_type) for key in found]
+def _narrow(keys: DataFrame, searches: Mapping[str, _Search]) -> tuple[DataFrame, dict[str, _Search]]:
+    """Keep, in each searched column, only the stretches of keys that hold a place."""
+    drawn = {name: F.rand(search.size) < SORTED_KEYS / search.size for name, search in searches.items()}
+    shares = {name: search.shares_around_places() for name, search in searches.items()}
+    cuts = _keys_at_shares(_only(keys.select(*searches), drawn), shares)
+    stretches = {name: F.when(F.isnotnull(name), count_reached(F.col(name), cuts[name])) for name in searches}
+    numbered = keys.select(F.posexplode(F.array(*stretches.values())).alias("ordering", "stretch"))
+    counts = numbered.dropna().groupBy("ordering", "stretch").count().collect()
+    wanted, narrowed = {}, {}
+    for number, (name, search) in enumerate(searches.items()):
+        sizes = {stretch: size for ordering, stretch, size in counts if ordering == number}
+        kept, places = _stretches_around(search.places, sizes)
+        wanted[name], narrowed[name] = stretches[name].isin(*kept), _Search(sum(kept.values()), places)
+        if narrowed[name].size == search.size:
+            raise ValueError("the key has ties; end it with a unique column")
+    return _only(keys, wanted), narrowed
+
+
+def _only(keys: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Blank each named key where its condition fails, and drop the rows in which none is left."""
+    blanked = keys.withColumns({name: F.when(holds, F.col(name)) for name, holds in conditions.items()})
+    return blanked.dropna("all")
+
+
+def _keys_at_shares(few_keys: DataFrame, shares: Mapping[str, Sequence[float]]) -> dict[str, list[Column]]:
+    """For each column and share between 0 and 1, from the lowest up, the key that this share of its keys precedes."""
+
+    def picked(name: str) -> Column:
+        indexes = [(F.size(name) * share).cast("int") for share in sorted(shares[name]) if 0 <= share < 1]
+        return F.array(*[F.get(name, index) for index in indexes]).alias(name)
+
+    in_order = few_keys.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in shares])
+    found, types = in_order.select(*map(picked, shares)).first(), dict(few_keys.dtypes)
+    return {name: [F.struct(*map(F.lit, key)).cast(types[name]) for key in found[name]] for name in shares}
 
 
 def _stretches_around(places: Sequence[int], sizes: Mapping[int, int]) -> tuple[dict[int, int], list[int]]:

@@ -7,15 +7,13 @@ without ties.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.running_totals import with_running_totals
-from stallbook.operators.selection import count_reached, keys_at_places
+from stallbook.operators.selection import count_reached, keys_of_orderings
 from stallbook.scratch import materialize
-from stallbook.session import side_by_side
 
 # A group of up to this many rows is left to a plain window.
 SMALL_GROUP_ROWS = 250_000
@@ -30,8 +28,7 @@ def with_tiles(rows: DataFrame, orderings: Mapping[str, Column], tiles: int) ->
     row_count = rows.count()
     size, larger_tiles = divmod(row_count, tiles)
     starts = [tile * size + min(tile, larger_tiles) for tile in range(1, min(tiles, row_count))]
-    searches = [partial(keys_at_places, rows, row_count, key, starts) for key in orderings.values()]
-    first_keys = dict(zip(orderings, side_by_side(rows.sparkSession, searches), strict=True))
+    first_keys = keys_of_orderings(rows, row_count, orderings, starts)
     return rows.withColumns(dict(orderings)).withColumns(
         {name: (count_reached(F.col(name), keys) + 1).cast("bigint") for name, keys in first_keys.items()}
     )

@@ -59,6 +59,20 @@ def test_selection_is_exact_however_poor_the_samples(spark, monkeypatch):
     assert [-key[1] for key in spark.range(1).select(*keys).first()] == [4999 - place for place in places]
 
 
+def test_several_orderings_share_their_passes(spark):
+    def jobs(*terms) -> int:
+        group, context = f"{len(terms)} orderings", spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            keys = {f"key_{number}": sort_key(term) for number, term in enumerate(terms)}
+            selection.keys_of_orderings(spark.range(120_000), 120_000, keys, [40_000, 80_000])
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(ascending("id"), descending("id"), ascending("id")) < 2 * jobs(ascending("id"))
+
+
 def test_selection_refuses_a_key_that_tells_no_rows_apart(spark, monkeypatch):
     monkeypatch.setattr(selection, "SORTED_KEYS", 40)
     with pytest.raises(ValueError, match="ties"):
