@@ -16,14 +16,19 @@ from stallbook.scratch import materialize
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Every ``node`` that is linked to another, with the smallest node it can reach as its ``component``."""
+    stars = links_to_roots(links, left, right)
+    return stars.union(stars.select("component", "component").distinct())
+
+
+def links_to_roots(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``connected_components`` without the rows of the smallest nodes themselves, as a stored table."""
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    roots = edges.select("low", "low").distinct()
-    return edges.union(roots).toDF("node", "component")
+    return edges.toDF("node", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
