@@ -6,6 +6,7 @@ blocks of bounded size, and a task that holds one or two blocks counts the overl
 estimate, verifies them on the whole sets, and returns at most one edge per node. That is done twice:
 
 1. Each block is taken by itself. This joins up a group of near copies, even a third of the corpus, in linear work.
+   The edges of neighbouring blocks are contracted within tasks, which spares most passes over all edges.
 2. Lists that still span several components are settled exactly, by taking together all blocks that meet in them.
    Nodes with too few shingles in other components to have a link there are left out first.
 
@@ -20,13 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.bottom_k import SKETCHES, Similarity
+from stallbook.llm.contraction import contracted
 from stallbook.llm.corpus import document_key, of_texts, packed_once, store, stored_meanwhile, unpacked
-from stallbook.operators.components import connected_components
+from stallbook.operators.components import links_to_roots
 from stallbook.operators.joins import lookup_join
 
 # The shingles in a block, on average. A short document counts as a 500th of that, which bounds the nodes too.
 BLOCK_SHINGLES = 1_000_000
 _BLOCK_NODES = 500
+# One task contracts the edges of as many nodes as fill this many blocks.
+_REGION_BLOCKS = 8
 
 
 def near_duplicate_groups(
@@ -53,19 +57,22 @@ def _with_first_of_group(docs: DataFrame, similarity: Similarity, block_shingles
     texts = docs.select(document_key().alias("document"), "text")
     rows, nodes, entries = _index(texts, similarity)
     entries = _open_lists(entries.withColumn("component", F.col("node")))
-    sets = _shingle_sets(texts, nodes.join(entries.select("node").distinct(), "node"), similarity)
+    homes = _homes(entries, block_shingles)
+    sets = _shingle_sets(texts, nodes.join(homes.select("node"), "node"), similarity)
 
-    edges = _edges(_own_blocks(entries, block_shingles), sets, similarity)
-    components = store(connected_components(edges, "node", "component"))
+    edges = _edges(_own_blocks(homes), sets, similarity, "region")
+    components = links_to_roots(contracted(edges), "node", "component")
+    nodes = _with_components(nodes, components)
 
     entries = _open_lists(store(_with_components(entries.drop("component"), components)))
     if not entries.isEmpty():
         entries = _open_lists(_within_reach(entries, sets, similarity))
     if not entries.isEmpty():
         edges = _edges(_meeting_blocks(entries, block_shingles), sets, similarity)
-        components = connected_components(components.union(edges), "node", "component")
+        merges = links_to_roots(edges, "node", "component").toDF("component", "merged")
+        nodes = nodes.join(merges, "component", "left").withColumn("component", F.coalesce("merged", "component"))
 
-    nodes = store(_with_components(nodes, components))
+    nodes = store(nodes.select("digest", "document", "component"))
     firsts = lookup_join(nodes, nodes.groupBy("component").agg(F.min("document").alias("first")), "component")
     rows = rows.join(firsts.select("digest", "first"), "digest", "left")
     return rows.select("document", "n_shingles", F.coalesce("first", "document").alias("first"))
@@ -149,11 +156,13 @@ def _block(deal: int) -> Column:
     return F.xxhash64("group", F.lit(deal), F.pmod(F.xxhash64("node", F.lit(deal)), F.col("blocks")))
 
 
-def _own_blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
+def _own_blocks(homes: DataFrame) -> DataFrame:
     """A ``task`` per block. A home of several blocks is dealt out twice, so that the two deals tie them together."""
-    homes = _with_block_count(_homes(entries, block_shingles), F.col("home"))
+    homes = _with_block_count(homes, F.col("home"))
     tasks = F.when(F.col("blocks") > 1, F.array(_block(0), _block(1))).otherwise(F.array(_block(0)))
-    return homes.select(F.explode(tasks).alias("task"), "node", "component")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("blocks") / _REGION_BLOCKS))
+    region = F.when(F.col("blocks") > 1, F.xxhash64("home", part))
+    return homes.select(F.explode(tasks).alias("task"), "node", "component", region.alias("region"))
 
 
 def _blocks_by_component(entries: DataFrame, block_shingles: int) -> DataFrame:
@@ -182,13 +191,15 @@ def _meeting_blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
     return lookup_join(meetings.select(task, "party").distinct(), members, "party").drop("party").distinct()
 
 
-def _edges(tasks: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _edges(tasks: DataFrame, sets: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
     """An edge from each component that a task finds linked, as ``node``, to the smallest ``component`` it reaches."""
 
     def connect(rows: pa.Table) -> pa.Table:
         shingles = rows["shingles"].combine_chunks()
         before = rows["component"].to_numpy()
         after = similarity.connect(np.split(shingles.values.to_numpy(), shingles.offsets.to_numpy())[1:-1], before)
-        return pa.table({"node": before[before != after], "component": after[before != after]})
+        edges = pa.table({"node": before, "component": after, **{name: rows[name] for name in carried}})
+        return edges.filter(before != after)
 
-    return store(tasks.join(sets, "node").groupBy("task").applyInArrow(connect, "node long, component long"))
+    columns = ", ".join(f"{name} long" for name in ("node", "component", *carried))
+    return store(tasks.join(sets, "node").groupBy("task").applyInArrow(connect, columns))
