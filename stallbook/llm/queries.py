@@ -47,7 +47,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's matches by kind, and their ``spans`` along with one of kind ``live`` for each live secret.
 
-    A document stands for a repository and its source for the owner. An assignment's span is that of its value.
+    A document stands for a repository and its source for the owner. An assignment's span is the whole match, from
+    its keyword on; a ``live`` span covers only the secret.
     """
 
     def listed(secrets: Column) -> Column:
@@ -57,13 +58,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def those(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
-    def ranked(secret: Column, kind: Column) -> Column:
+    def ranked(secret: Column, kind: Column, start: str = "start") -> Column:
         rank = F.array_position(F.lit([*BASE_KINDS, "live"]), kind)
-        fields = {"start": secret["start"], "rank": rank, "end": secret["end"], "kind": kind}
+        fields = {"start": secret[start], "rank": rank, "end": secret["end"], "kind": kind}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     base = those("kind", *BASE_KINDS)
-    live = F.array_distinct(F.transform(those("verdict", "live"), lambda secret: ranked(secret, F.lit("live"))))
+    values = F.transform(those("verdict", "live"), lambda secret: ranked(secret, F.lit("live"), "value_start"))
+    live = F.array_distinct(values)
     spans = F.sort_array(F.concat(F.transform(base, lambda secret: ranked(secret, secret["kind"])), live))
     return scan_secrets(read_table(spark, data_dir), owner="source", repository="doc_id").select(
         "doc_id",

@@ -29,10 +29,11 @@ _ANY_KIND = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[A-Za
 _PLACEHOLDER = re.compile(r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|passw|xxxx|12345678")
 _LEAST_BITS_PER_CHARACTER = 2.5
 
-CANDIDATES = "array<struct<start: long, end: long, kind: string, digest: binary, looks_live: boolean>>"
-_CANDIDATE = pa.struct(
-    {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "digest": pa.binary(), "looks_live": pa.bool_()}
+CANDIDATES = (
+    "array<struct<start: long, value_start: long, end: long, kind: string, digest: binary, looks_live: boolean>>"
 )
+_PLACES = dict.fromkeys(("start", "value_start", "end"), pa.int64())
+_CANDIDATE = pa.struct({**_PLACES, "kind": pa.string(), "digest": pa.binary(), "looks_live": pa.bool_()})
 
 
 def find_candidates(texts: pa.Array) -> pa.Array:
@@ -41,23 +42,28 @@ def find_candidates(texts: pa.Array) -> pa.Array:
     for number in np.flatnonzero(pc.match_substring_regex(texts, _ANY_KIND).to_numpy(zero_copy_only=False)):
         text = texts[number].as_py()
         found[number] = [
-            (start, end, kind, hashlib.sha256(text[start:end].encode()).digest()[:16], _looks_live(text[start:end]))
-            for kind, start, end in _spans(text)
+            (start, value_start, end, kind, _digest(text[value_start:end]), _looks_live(text[value_start:end]))
+            for kind, start, value_start, end in _spans(text)
         ]
     return pa.array(found, pa.list_(_CANDIDATE))
 
 
-def _spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _digest(secret: str) -> bytes:
+    return hashlib.sha256(secret.encode()).digest()[:16]
+
+
+def _spans(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """Each match's kind, its start, the start of the secret within it, and the end of both."""
     claimed = np.zeros(len(text), bool)
     for kind, (pattern, shortest) in BASE_KINDS.items():
         for match in re.finditer(pattern, text):
             start, end = match.span(match.lastindex)
             if end - start >= shortest:
                 claimed[start:end] = True
-                yield kind, start, end
+                yield kind, match.start(), start, end
     for match in _LONG_WORD.finditer(text):
         if _looks_generated(match[0]) and not claimed[match.start() : match.end()].any():
-            yield OPAQUE, match.start(), match.end()
+            yield OPAQUE, match.start(), *match.span()
 
 
 def _looks_generated(word: str) -> bool:

@@ -32,7 +32,7 @@ TRICKY_TEXTS = [
 
 def base_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, shortest)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -51,6 +51,15 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, supplied_dir, tmp_pat
         assert row.n_live == row.spans.count("live")
 
 
+def test_an_assignment_spans_its_keyword_but_is_judged_by_its_value(spark, tmp_path):
+    docs = corpus(spark, [f'😀 Password = "{HEX}"', f"token:{HEX}"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    first = document_secrets(spark, str(tmp_path)).orderBy("doc_id").first()
+    assert first.base_sha256 == hashlib.sha256(b"assign:2:46,hex:14:46").hexdigest()
+    assert (first.spans, first.n_live) == ("assign:2:46,hex:14:46,live:14:46", 1)
+    assert [secret.repositories for row in scan_secrets(docs).collect() for secret in row.secrets] == [2] * 4
+
+
 def test_ownership_tells_examples_from_live_secrets(spark):
     rows = [
         *[(1, f"{ACCESS} {OPAQUE[::-1]}", owner, name) for owner in ("ann", "bob", None) for name in ("app", None)],
@@ -61,10 +70,10 @@ def test_ownership_tells_examples_from_live_secrets(spark):
     found = scan_secrets(docs, owner="account", repository="project").collect()
     assert len(found) == len(rows)
     assert {(row.doc_id, *secret) for row in found for secret in row.secrets} == {
-        (1, 0, 20, "access", 3, 6, "example"),
-        (2, 0, 32, "hex", 1, 40, "live"),
-        (2, 33, 59, "opaque", 1, 40, "live"),
-        (3, 11, 26, "assign", 1, 1, "placeholder"),
+        (1, 0, 20, "access", 3, 6, "example", 0),
+        (2, 0, 32, "hex", 1, 40, "live", 0),
+        (2, 33, 59, "opaque", 1, 40, "live", 33),
+        (3, 0, 26, "assign", 1, 1, "placeholder", 11),
     }
 
 
