@@ -16,11 +16,14 @@ def changes_by_key(before: DataFrame, after: DataFrame) -> DataFrame:
     """For each value of the first column whose rows differ: how many it had and has, and how many went and came.
 
     Rows are compared in all columns, nulls being equal, and repeats count. Both steps are aggregations, so a key with
-    any number of rows is reduced before it is shuffled.
+    any number of rows is reduced before it is shuffled. Sides that come in the same buckets of the key are compared
+    bucket by bucket, without any shuffle.
     """
+    key, *others = before.columns
 
     def marked(rows: DataFrame, is_new: bool) -> DataFrame:
-        return rows.select(*before.columns, F.lit(is_new).alias("_is_new"))
+        # A union keeps its sides' buckets only if the key has a new name, free of the table that it came from.
+        return rows.select(F.col(key).alias("_key"), *others, F.lit(is_new).alias("_is_new"))
 
     old, new, is_new = F.col("_old"), F.col("_new"), F.col("_is_new")
     change_type = (
@@ -35,12 +38,12 @@ def changes_by_key(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         marked(before, False)
         .union(marked(after, True))
-        .groupBy(*before.columns)
+        .groupBy("_key", *others)
         .agg(F.count_if(~is_new).alias("_old"), F.count_if(is_new).alias("_new"))
-        .groupBy(F.col(before.columns[0]).cast("string").alias("key_value"))
+        .groupBy("_key")
         .agg(*[F.sum(count).alias(name) for name, count in counts.items()])
         .where("rows_removed > 0 OR rows_added > 0")
-        .select("key_value", change_type.alias("change_type"), *counts)
+        .select(F.col("_key").cast("string").alias("key_value"), change_type.alias("change_type"), *counts)
     )
 
 
@@ -53,6 +56,7 @@ def compare_warehouses(
     def changes(name: str) -> DataFrame:
         table = old.declaration(name)
         table.check(new.declaration(name).columns)
-        return changes_by_key(old.read(table), new.read(table)).select(F.lit(name).alias("table_name"), "*")
+        found = changes_by_key(old.read_bucketed(table), new.read_bucketed(table))
+        return found.select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.union, map(changes, tables or [table.name for table in STAR_TABLES]))

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.fence import computed_once
@@ -21,6 +21,9 @@ HOT_BUCKET_BYTES = 256 * 2**20
 # Parquet finds a key to within a page, so this is how many rows a lookup reads per key.
 LOOKUP_PAGE_ROWS = 1000
 
+# Most of a table's bytes are hexadecimal ids, which Spark's default codec hardly shrinks.
+CODEC = "zstd"
+
 
 def by_bucket(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
     """Bring each bucket's rows together. Unlike a repartition, a rebalance still splits a hot bucket."""
@@ -36,19 +39,24 @@ def write_rows(rows: DataFrame, table: Table, folder: str, buckets: int | None =
     rows = table.project(rows)
     if table.lookup_by:
         order = [*filter(None, [table.partition_by]), table.lookup_by]
-        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        writer = _writer(rows.repartitionByRange(*order).sortWithinPartitions(*order))
         writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS).parquet(folder, "append", table.partition_by)
     elif table.bucket_by and buckets:
         _write_buckets(rows, table, folder, buckets)
     else:
-        rows.write.parquet(folder, "append", table.partition_by)
+        _writer(rows).parquet(folder, "append", table.partition_by)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Compresses with ``CODEC``, unless the user has chosen one for the session."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", CODEC))
 
 
 def _write_buckets(rows: DataFrame, table: Table, folder: str, buckets: int) -> None:
-    writer = rows.write
+    writer = _writer(rows)
     if table.sort_by:
         # The writer's own sort hashes both ids in every comparison. Rows that come sorted need only one each.
-        writer = computed_once(rows.sortWithinPartitions(*table.sort_by)).write.sortBy(*table.sort_by)
+        writer = _writer(computed_once(rows.sortWithinPartitions(*table.sort_by))).sortBy(*table.sort_by)
     writer = writer.bucketBy(buckets, table.bucket_by)
     with _passing_entry(rows.sparkSession, table) as name:
         writer.saveAsTable(name, "parquet", "append", table.partition_by, path=folder)
