@@ -8,7 +8,8 @@ estimate, verifies them on the whole sets, and returns at most one edge per node
 1. Each block is taken by itself. This joins up a group of near copies, even a third of the corpus, in linear work.
    The edges of neighbouring blocks are contracted within tasks, which spares most passes over all edges.
 2. Lists that still span several components are settled exactly, by taking together all blocks that meet in them.
-   Nodes with too few shingles in other components to have a link there are left out first.
+   Nodes with too few shingles in other components to have a link there are left out first. Those that share most
+   of their lists form a family, whose blocks meet once; only lists that join several families are looked into.
 
 Shared values and candidate nodes grow with the corpus, so their joins are held to a shuffle at every size.
 """
@@ -31,6 +32,8 @@ BLOCK_SHINGLES = 1_000_000
 _BLOCK_NODES = 500
 # One task contracts the edges of as many nodes as fill this many blocks.
 _REGION_BLOCKS = 8
+# A home joins the family of a longer list if it holds this share of it. That affects only the work, never the links.
+_FAMILY_SHARE = 0.25
 
 
 def near_duplicate_groups(
@@ -141,9 +144,9 @@ def _within_reach(entries: DataFrame, sets: DataFrame, similarity: Similarity) -
 
 def _homes(entries: DataFrame, block_shingles: int) -> DataFrame:
     """Each node's longest list as its ``home``, where it meets most others, and the share of a block that it fills."""
-    home = F.max(F.struct("length", "value"))["value"].alias("home")
+    home, length = F.max(F.struct("length", "value"))["value"].alias("home"), F.max("length").alias("home_length")
     load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _BLOCK_NODES)).cast("decimal(18,6)")
-    return store(entries.groupBy("node", "component", load.alias("load")).agg(home))
+    return store(entries.groupBy("node", "component", load.alias("load")).agg(home, length))
 
 
 def _with_block_count(homes: DataFrame, group: Column) -> DataFrame:
@@ -165,30 +168,62 @@ def _own_blocks(homes: DataFrame) -> DataFrame:
     return homes.select(F.explode(tasks).alias("task"), "node", "component", region.alias("region"))
 
 
+def _families(entries: DataFrame, block_shingles: int) -> DataFrame:
+    """``_homes`` with each home's ``family``: the longest home of whose list it holds a good share, or else itself.
+
+    Edits scatter near copies over many homes that list much the same nodes. This brings them together again.
+    """
+    homes = _homes(entries, block_shingles)
+    shares = entries.select("value", "node").join(homes, "node").groupBy("value", "home", "home_length").count()
+    close = shares.where(F.col("count") >= _FAMILY_SHARE * F.col("home_length"))
+    families = close.groupBy("value").agg(F.max(F.struct("home_length", "home"))["home"]).toDF("home", "family")
+    return store(lookup_join(homes, families, "home", "left").withColumn("family", F.coalesce("family", "home")))
+
+
 def _blocks_by_component(entries: DataFrame, block_shingles: int) -> DataFrame:
     """Each node's ``block`` and its ``size``. A component that fills several is the ``sole`` one in its blocks."""
-    homes = _with_block_count(_homes(entries, block_shingles), F.xxhash64("home", "component"))
+    homes = _with_block_count(_families(entries, block_shingles), F.xxhash64("family", "component"))
     homes = store(homes.withColumn("sole", F.when(F.col("blocks") > 1, F.col("component"))).drop("group", "blocks"))
-    blocks = _with_block_count(homes, F.xxhash64("home", "sole")).withColumn("block", _block(0))
+    blocks = _with_block_count(homes, F.xxhash64("family", "sole")).withColumn("block", _block(0))
     size = F.count("*").over(Window.partitionBy("block"))
-    return store(blocks.select("node", "component", "block", "sole", size.alias("size")))
+    return store(blocks.select("node", "component", "family", "home_length", "block", "sole", size.alias("size")))
 
 
 def _meeting_blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
-    """A ``task`` for every two blocks that meet in a list, unless both hold one and the same component alone.
+    """A ``task`` for every two blocks of a family or a list, unless both hold one and the same component alone.
 
-    The nodes in that list go to the task. Where they are most of their block, the block goes as one ``party``, so
-    that a long list has a row per block rather than per node.
+    The blocks of a family meet whole, and once, however many lists they share.
     """
     blocks = _blocks_by_component(entries, block_shingles)
-    is_most = 2 * F.count("*").over(Window.partitionBy("value", "block")) >= F.col("size")
-    party = F.when(is_most, F.col("block")).otherwise(F.col("node")).alias("party")
-    parties = store(entries.join(blocks, "node").select("value", "block", "sole", party).distinct())
-    others = parties.selectExpr("value", "block AS other", "sole AS other_sole").distinct()
-    meetings = lookup_join(parties, others, "value").where("sole IS NULL OR NOT sole <=> other_sole")
+    may_link = "sole IS NULL OR NOT sole <=> other_sole"
     task = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("task")
+    relatives = blocks.selectExpr("family", "block AS other", "sole AS other_sole").distinct()
+    within = lookup_join(blocks, relatives, "family").where(may_link).select(task, "node", "component")
+    visits = _meetings_of_families(entries, blocks).where(may_link).select(task, "party").distinct()
     members = blocks.select(F.explode(F.array("block", "node")).alias("party"), "node", "component")
-    return lookup_join(meetings.select(task, "party").distinct(), members, "party").drop("party").distinct()
+    return within.unionByName(lookup_join(visits, members, "party").drop("party").distinct())
+
+
+def _meetings_of_families(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``party`` in a list that several families share, with each ``other`` block there of another family.
+
+    A party is a node, or its block if most of that is in the list, so that a long list has a row per block. The family
+    with the longest home is the list's host. Its parties look up only the guests, never the host's own many blocks.
+    """
+    listed = entries.select("value", "node").join(blocks, "node")
+    is_shared = (F.min("family") < F.max("family")).alias("is_shared")
+    host = F.max(F.struct("home_length", "family"))["family"].alias("host")
+    shared = lookup_join(listed, listed.groupBy("value").agg(is_shared, host).where("is_shared"), "value")
+    is_most = 2 * F.count("*").over(Window.partitionBy("value", "block")) >= F.col("size")
+    party = F.when(is_most, F.col("block")).otherwise(F.col("node")).alias("party")
+    is_guest = (F.col("family") != F.col("host")).alias("is_guest")
+    parties = store(shared.select("value", "family", "block", "sole", is_guest, party).distinct())
+
+    guests, hosts = F.xxhash64("value", F.lit(True)), F.xxhash64("value", F.lit(False))
+    seen_by = F.explode(F.when(F.col("is_guest"), F.array(guests, hosts)).otherwise(F.array(guests)))
+    others = parties.select(seen_by, "family", "block", "sole").toDF("side", "other_family", "other", "other_sole")
+    meetings = lookup_join(parties.withColumn("side", F.xxhash64("value", "is_guest")), others.distinct(), "side")
+    return meetings.where("family != other_family")
 
 
 def _edges(tasks: DataFrame, sets: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:

@@ -89,6 +89,24 @@ def test_large_groups_and_common_templates_take_linear_work(spark, monkeypatch):
     assert sum(dealt) <= 2 * 1200
 
 
+def test_loosely_edited_copies_meet_once_rather_than_in_every_list(spark, monkeypatch):
+    draw, meetings, join = random.Random(3), [], near_duplicates.lookup_join
+    original, texts = words(draw, 150), []
+    for _ in range(500):
+        edited = set(draw.sample(range(150), draw.randint(3, 6)))
+        texts.append(" ".join("the" if place in edited else word for place, word in enumerate(original)))
+
+    def counting(rows, per_key, *others):
+        joined = join(rows, per_key, *others)
+        if "other" in per_key.columns:
+            meetings.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(near_duplicates, "lookup_join", counting)
+    assert_same_rows(near_duplicate_groups(corpus(spark, texts), block_shingles=15_000).collect(), by_all_pairs(texts))
+    assert 0 < sum(meetings) <= 20 * len(texts)
+
+
 def test_awkward_and_empty_corpora(spark):
     docs, twin = awkward_corpus(spark), awkward_rows()[5][1]
     expected = [
